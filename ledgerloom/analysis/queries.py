@@ -6,6 +6,7 @@ from ledgerloom.analysis import outlook
 from ledgerloom.books import Books
 from ledgerloom.functions.period import REPORTING_PERIOD, Period
 from ledgerloom.mart.queries import monthly_expenses, monthly_mrr, monthly_revenue
+from ledgerloom.operators.series import MONTHS_AHEAD
 
 
 def expense_share_by_category(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
@@ -18,14 +19,27 @@ def mrr_share_by_plan(spark: SparkSession, data_dir: str, period: Period = REPOR
     return outlook.plan_shares(monthly_mrr(spark, data_dir, period))
 
 
+def monthly_series(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
+    """Total revenue, spend and MRR by month: the series that trends and forecasts are drawn from."""
+    views = (view(spark, data_dir, period) for view in (monthly_revenue, monthly_expenses, monthly_mrr))
+    return outlook.MonthlyViews(*views).monthly_totals()
+
+
+def monthly_forecast(
+    spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD, months_ahead: int = MONTHS_AHEAD
+) -> DataFrame:
+    """The straight-line forecasts of revenue, spend and MRR, each for the months after its own last."""
+    return outlook.forecasts(monthly_series(spark, data_dir, period), months_ahead)
+
+
 def trend_statistics(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
     """Level, total change and volatility of monthly revenue, spend and MRR."""
-    return outlook.trends(_monthly_totals(spark, data_dir, period))
+    return outlook.trends(monthly_series(spark, data_dir, period))
 
 
 def projected_margin(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
     """Revenue, spend and MRR forecast three months ahead, and the margin that follows."""
-    return outlook.projected_margin(_monthly_totals(spark, data_dir, period))
+    return outlook.projected_margin(monthly_series(spark, data_dir, period))
 
 
 def projected_margin_by_country(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
@@ -43,8 +57,3 @@ def customer_revenue_forecast(spark: SparkSession, data_dir: str, period: Period
 def forecast_backtest(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
     """How well the forecast would have predicted each country's revenue, against repeating the last month."""
     return outlook.backtest(monthly_revenue(spark, data_dir, period), period)
-
-
-def _monthly_totals(spark: SparkSession, data_dir: str, period: Period) -> DataFrame:
-    views = (view(spark, data_dir, period) for view in (monthly_revenue, monthly_expenses, monthly_mrr))
-    return outlook.MonthlyViews(*views).monthly_totals()

@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerloom.functions.period import Period
 from ledgerloom.operators.cleaning import is_bookable, tidy
@@ -49,8 +50,10 @@ class Books:
         return self.booked(feeds.SUBSCRIPTIONS, keep_copies=keep_copies)
 
     def customers(self) -> DataFrame:
-        """Customer rows that differ once cleaned; an id with conflicting rows keeps them all."""
-        return self.booked(feeds.CUSTOMERS, keep_copies=True).distinct()
+        """One row per customer id. Where its rows conflict, each column takes its least non-null value."""
+        rows = self.booked(feeds.CUSTOMERS, keep_copies=True).where(F.col("customer_id").isNotNull())
+        attributes = (*feeds.CUSTOMERS.labels, *feeds.CUSTOMERS.dates)
+        return rows.groupBy("customer_id").agg(*[F.min(name).alias(name) for name in attributes])
 
     def employees(self) -> DataFrame:
         """Employee rows that differ once cleaned."""

@@ -18,3 +18,8 @@ def for_each(spark: SparkSession, items: Iterable[Item], work: Callable[[Item],
     with ThreadPoolExecutor(_JOBS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
     return [job.result() for job in running]
+
+
+def side_by_side(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """The results of calling all `jobs`, in order."""
+    return for_each(spark, jobs, lambda job: job())

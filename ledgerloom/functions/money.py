@@ -5,18 +5,29 @@ from pyspark.sql import functions as F
 
 
 def round_cents(amount: Column | str) -> Column:
-    """An amount rounded to cents, halves away from zero."""
-    return F.round(amount, 2)
+    """An amount rounded to cents, halves away from zero.
 
+    Spark rounds through decimal text, which is slow, so it is only asked about amounts near half a cent.
+    """
+    cents = _column(amount) * 100
+    nearest = F.rint(cents)
+    # Adding zero turns -0.0 into 0.0.
+    return F.when(F.abs(cents - nearest) < 0.4, nearest / 100 + 0.0).otherwise(F.round(amount, 2))
 
-def exact_cents(amount: Column) -> Column:
+
+def exact_cents(amount: Column | str) -> Column:
     """An amount as a decimal with two places, for sums that must not depend on their order."""
-    return amount.cast("decimal(30, 2)")
+    return _column(amount).cast("decimal(30, 2)")
 
 
-def whole_cents(amount: Column) -> Column:
+def whole_cents(amount: Column | str) -> Column:
     """An amount as a whole number of cents, halves away from zero."""
-    return (exact_cents(amount) * 100).cast("bigint")
+    return F.rint(round_cents(amount) * 100).cast("bigint")
+
+
+def size_band(amount: Column | str) -> Column:
+    """The order of magnitude of a non-negative amount: one band for every doubling."""
+    return F.rint(F.log2(_column(amount) + 1))
 
 
 def total(amount: Column | str) -> Column:
@@ -26,4 +37,8 @@ def total(amount: Column | str) -> Column:
 
 def total_if(condition: Column, amount: Column | str) -> Column:
     """The sum of an amount over the rows that meet `condition`, 0 if none does."""
-    return total(F.when(condition, F.col(amount) if isinstance(amount, str) else amount))
+    return total(F.when(condition, _column(amount)))
+
+
+def _column(amount: Column | str) -> Column:
+    return F.col(amount) if isinstance(amount, str) else amount

@@ -37,6 +37,11 @@ class Period:
         years = range(self.first_year, self.last_year + 1)
         return [date(year, month, 1) for year in years for month in range(1, 13)]
 
+    @property
+    def month_before(self) -> date:
+        """The first day of the last month before the period."""
+        return date(self.first_year - 1, 12, 1)
+
     def days(self) -> Column:
         """An array of every day."""
         return F.sequence(F.lit(self.first_day), F.lit(self.last_day))
@@ -79,4 +84,5 @@ class Period:
         return self.month_numbers(first, F.lit(len(self.months) - 1))
 
 
-REPORTING_PERIOD = Period.of(2024)
+REPORTING_YEAR = 2024
+REPORTING_PERIOD = Period.of(REPORTING_YEAR)

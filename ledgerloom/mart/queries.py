@@ -3,14 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.books import Books
-from ledgerloom.functions.period import REPORTING_PERIOD, Period
+from ledgerloom.functions.period import REPORTING_PERIOD, REPORTING_YEAR, Period
 from ledgerloom.mart import currency, questions, star, views
 from ledgerloom.mart.staging import stage_booked
 from ledgerloom.sources.feeds import CURRENCIES, FX_RATES
 from ledgerloom.sources.warehouse import Warehouse
 
-_YEAR = REPORTING_PERIOD.last_year
-
 
 def dim_customers(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Stage the customer feed and replace the customer dimension. No row is filtered out."""
@@ -91,34 +89,34 @@ def cac_by_channel(spark: SparkSession, data_dir: str, period: Period = REPORTIN
     )
 
 
-def mrr_of_month(spark: SparkSession, data_dir: str, year: int = _YEAR, month: int = 8) -> DataFrame:
+def mrr_of_month(spark: SparkSession, data_dir: str, year: int = REPORTING_YEAR, month: int = 8) -> DataFrame:
     """Total recurring revenue of one month."""
     return questions.mrr_of_month(monthly_mrr(spark, data_dir, Period.of(year)), year, month)
 
 
-def new_customers_of_quarter(spark: SparkSession, data_dir: str, year: int = _YEAR, quarter: int = 1) -> DataFrame:
+def new_customers_of_quarter(spark: SparkSession, data_dir: str, year: int = REPORTING_YEAR, quarter: int = 1) -> DataFrame:
     """How many customers registered in one quarter."""
     view = new_customers_by_channel(spark, data_dir, Period.of(year))
     return questions.new_customers_of_quarter(view, year, quarter)
 
 
-def marketing_spend_half_year(spark: SparkSession, data_dir: str, year: int = _YEAR, half: int = 1) -> DataFrame:
+def marketing_spend_half_year(spark: SparkSession, data_dir: str, year: int = REPORTING_YEAR, half: int = 1) -> DataFrame:
     """Marketing spend of one half of a year."""
     view = monthly_expenses(spark, data_dir, Period.of(year))
     return questions.spend_of_half_year(view, views.MARKETING, year, half)
 
 
-def free_cash_flow_of_month(spark: SparkSession, data_dir: str, year: int = _YEAR, month: int = 12) -> DataFrame:
+def free_cash_flow_of_month(spark: SparkSession, data_dir: str, year: int = REPORTING_YEAR, month: int = 12) -> DataFrame:
     """Revenue, spend and free cash flow of one month."""
     return questions.free_cash_flow_of_month(monthly_free_cash_flow(spark, data_dir, Period.of(year)), year, month)
 
 
-def top_revenue_country(spark: SparkSession, data_dir: str, year: int = _YEAR) -> DataFrame:
+def top_revenue_country(spark: SparkSession, data_dir: str, year: int = REPORTING_YEAR) -> DataFrame:
     """The country with a year's highest revenue."""
     return questions.top_revenue_country(monthly_revenue(spark, data_dir, Period.of(year)), year)
 
 
-def average_cac(spark: SparkSession, data_dir: str, year: int = _YEAR) -> DataFrame:
+def average_cac(spark: SparkSession, data_dir: str, year: int = REPORTING_YEAR) -> DataFrame:
     """A year's customer acquisition cost, averaged over channels."""
     return questions.average_cac(cac_by_channel(spark, data_dir, Period.of(year)), year)
 

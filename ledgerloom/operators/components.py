@@ -15,9 +15,13 @@ from ledgerloom.sources.scratch import materialize
 BATCHES_PER_CHUNK = 200
 
 
-def connected_components(
-    links: DataFrame, near: str = "b", batches_per_chunk: int = BATCHES_PER_CHUNK
-) -> DataFrame:
+def with_component(rows: DataFrame, node: str, links: DataFrame, near: str = "b") -> DataFrame:
+    """Add the `component` of each row's `node`. A node without links is a component of its own."""
+    components = connected_components(links, near).withColumnRenamed("node", node)
+    return rows.join(components, node, "left").withColumn("component", F.coalesce("component", node))
+
+
+def connected_components(links: DataFrame, near: str = "b") -> DataFrame:
     """Give each node of the bigint links (`a`, `b`) a `component`: the id of some node in it.
 
     Each task contracts bounded chunks of links to stars. A node that occurs in several chunks links
@@ -28,7 +32,7 @@ def connected_components(
     levels = []
     while not levels or not links.isEmpty():
         chunks = links.hint("rebalance", near).select("a", "b")
-        contract = _contraction(len(levels), batches_per_chunk)
+        contract = _contraction(len(levels), BATCHES_PER_CHUNK)
         stars = materialize(chunks.mapInPandas(contract, "node bigint, centre bigint"), "stars")
         chosen = stars.groupBy("node").agg(F.min("centre").alias("component"))
         levels.append(chosen)

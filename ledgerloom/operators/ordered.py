@@ -1,19 +1,21 @@
-"""Running totals and neighbouring rows over groups of any size, the whole table included.
+"""Running totals and neighbouring values over groups of any size, the whole table included.
 
-A window function sorts each group in one task. Here a group too large for that is cut into slices of
-consecutive rows. Windows run within the slices, and what a slice needs to know of the others, one
-value each, is carried across.
+A window function sorts each group in one task. Where a group is too large for that, the rows are cut
+into slices of consecutive rows. Windows run within the slices, and what a slice needs to know of the
+others, one value each, is carried across.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.joins import join_nulls_equal, union_all
+from ledgerloom.operators.joins import join_nulls_equal
 from ledgerloom.sources.scratch import materialize
 
+# The largest group that is left to a single task.
 ROWS_PER_TASK = 100_000
 
 _SLICE = "_slice"
@@ -23,106 +25,98 @@ _SLICE = "_slice"
 class OrderedRows:
     """Rows in ascending `order` within each `group`. Build one with `in_order`."""
 
+    frame: DataFrame
     group: Sequence[str]
     order: Sequence[str]
-    small_groups: DataFrame | None
-    sliced_groups: DataFrame | None
+    is_sliced: bool
 
-    def with_running_total(self, name: str, amount: Column) -> "OrderedRows":
-        """Add the sum of a non-null amount up to and including each row."""
+    def with_running_totals(self, **amounts: Column) -> "OrderedRows":
+        """Add, under each name, the sum of a non-null amount up to and including the row."""
+        before = self._scan(amounts, fold=F.sum, summarise=F.sum, combine=_add)
+        totals = {name: _add(F.col(name), amount) for name, amount in amounts.items()}
+        return replace(self, frame=before.withColumns(totals))
 
-        def so_far(window: WindowSpec) -> Column:
-            return F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    def with_previous(self, **values: Column) -> "OrderedRows":
+        """Add, under each name, the last non-null value before the row in its group."""
+        return self._with_nearest(values, F.max_by, F.asc)
 
-        return self._with(
-            name,
-            within=so_far,
-            summary=F.sum(amount),
-            carry=lambda sums, slices: F.sum(sums).over(slices.rowsBetween(Window.unboundedPreceding, -1)),
-            combine=lambda own, carried: own + F.coalesce(carried, F.lit(0)),
-        )
-
-    def with_previous(self, name: str, *columns: str) -> "OrderedRows":
-        """Add a struct of the previous row's `columns`, null for a group's first row."""
-        return self._with_neighbour(name, F.struct(*columns), F.lag, F.max_by)
-
-    def with_next(self, name: str, *columns: str) -> "OrderedRows":
-        """Add a struct of the next row's `columns`, null for a group's last row."""
-        return self._with_neighbour(name, F.struct(*columns), F.lead, F.min_by)
-
-    def where(self, condition: Column) -> "OrderedRows":
-        """Keep some rows, in the same order."""
-        small, sliced = (None if part is None else part.where(condition) for part in self._parts)
-        return replace(self, small_groups=small, sliced_groups=sliced)
+    def with_next(self, **values: Column) -> "OrderedRows":
+        """Add, under each name, the first non-null value after the row in its group."""
+        return self._with_nearest(values, F.min_by, F.desc)
 
     def rows(self) -> DataFrame:
         """The rows with all added columns."""
-        return union_all(part.drop(_SLICE) for part in self._parts if part is not None)
-
-    @property
-    def _parts(self) -> tuple[DataFrame | None, DataFrame | None]:
-        return self.small_groups, self.sliced_groups
-
-    def _with_neighbour(self, name: str, value: Column, shift: Callable, at_edge: Callable) -> "OrderedRows":
-        return self._with(
-            name,
-            within=lambda window: shift(value).over(window),
-            summary=at_edge(value, F.struct(*self.order)),
-            carry=lambda edges, slices: shift(edges).over(slices),
-            combine=F.coalesce,
-        )
+        return self.frame.drop(_SLICE)
+
+    def _with_nearest(self, values: Mapping[str, Column], at_edge: Callable, direction: Callable) -> "OrderedRows":
+        def outermost(value: Column) -> Column:
+            return at_edge(value, F.when(value.isNotNull(), F.struct(*self.order)))
+
+        latest = partial(F.last, ignorenulls=True)
+        return replace(self, frame=self._scan(values, latest, outermost, F.coalesce, direction))
 
-    def _with(
+    def _scan(
         self,
-        name: str,
-        within: Callable[[WindowSpec], Column],
-        summary: Column,
-        carry: Callable[[Column, WindowSpec], Column],
+        values: Mapping[str, Column],
+        fold: Callable[[Column], Column],
+        summarise: Callable[[Column], Column],
         combine: Callable[[Column, Column], Column],
-    ) -> "OrderedRows":
-        small, sliced = self._parts
-        if small is not None:
-            small = small.withColumn(name, within(Window.partitionBy(*self.group).orderBy(*self.order)))
-        if sliced is not None:
-            piece = [_SLICE, *self.group]
-            slices = Window.partitionBy(*self.group).orderBy(_SLICE)
-            carried = (
-                sliced.groupBy(*piece)
-                .agg(summary.alias("_summary"))
-                .select(*piece, carry(F.col("_summary"), slices).alias("_carried"))
-                .where(F.col("_carried").isNotNull())
-            )
-            own = sliced.withColumn(name, within(Window.partitionBy(*piece).orderBy(*self.order)))
-            # At most one group crosses each border between slices, so `carried` has fewer rows than
-            # there are shuffle partitions.
-            sliced = (
-                join_nulls_equal(own, F.broadcast(carried), piece, "left")
-                .withColumn(name, combine(F.col(name), F.col("_carried")))
-                .drop("_carried")
-            )
-        return replace(self, small_groups=small, sliced_groups=sliced)
+        direction: Callable[[str], Column] = F.asc,
+    ) -> DataFrame:
+        """Add the `fold` of each value over the rows that come earlier in `direction`.
+
+        `summarise` gives the fold of a whole slice without sorting it, and `combine` joins the fold
+        within a row's own slice to that of the slices before.
+        """
+
+        def earlier(partition: Sequence[str], order: Sequence[str]) -> WindowSpec:
+            window = Window.partitionBy(*partition).orderBy(*map(direction, order))
+            return window.rowsBetween(Window.unboundedPreceding, -1)
+
+        piece = [_SLICE, *self.group] if self.is_sliced else self.group
+        rows_before = earlier(piece, self.order)
+        scanned = self.frame.withColumns({name: fold(value).over(rows_before) for name, value in values.items()})
+        if not self.is_sliced:
+            return scanned
+
+        slices_before = earlier(self.group, [_SLICE])
+        carry = {name: f"_carried_{name}" for name in values}
+        carried = (
+            self.frame.groupBy(*piece)
+            .agg(*[summarise(value).alias(name) for name, value in values.items()])
+            .select(*piece, *[fold(F.col(name)).over(slices_before).alias(carry[name]) for name in values])
+            .dropna(how="all", subset=list(carry.values()))
+        )
+        # At most one group crosses each border between slices, so `carried` has fewer rows than there
+        # are shuffle partitions.
+        return (
+            join_nulls_equal(scanned, F.broadcast(carried), piece, "left")
+            .withColumns({name: combine(F.col(name), F.col(carry[name])) for name in values})
+            .drop(*carry.values())
+        )
 
 
 def in_order(
-    rows: DataFrame, order: Sequence[str], group: Sequence[str] = (), rows_per_task: int = ROWS_PER_TASK
+    rows: DataFrame, order: Sequence[str], group: Sequence[str] = (), census: DataFrame | None = None
 ) -> OrderedRows:
-    """Prepare `rows` for ordered scans, slicing the groups that have more than `rows_per_task` rows.
+    """Prepare `rows` for ordered scans, slicing them if a group has more than `ROWS_PER_TASK` rows.
 
     Without `group` the whole table is one group and is always sliced. Rows that tie on `order` stay in
-    one slice, so it should tell nearly all rows apart.
+    one slice, so it should tell nearly all rows apart. Groups are measured in `census`, if given: a frame
+    that is cheaper to count and has at least as many rows in each, such as `rows` before deduplication.
     """
-    if not group:
-        return OrderedRows(group, order, None, _slice(rows, order))
-    hashed = rows.withColumn("_group", F.xxhash64(*group))
-    large = hashed.groupBy("_group").count().where(F.col("count") > rows_per_task).select("_group")
-    large = materialize(large, "large-groups")
-    if large.isEmpty():
-        return OrderedRows(group, order, rows, None)
-    small, crowded = (hashed.join(large, "_group", how).drop("_group") for how in ("anti", "semi"))
-    return OrderedRows(group, order, small, _slice(crowded, [*group, *order]))
-
-
-def _slice(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    if group and not _has_large_group(rows if census is None else census, group):
+        return OrderedRows(rows, group, order, is_sliced=False)
     # Range borders come from a random sample. Writing the slices down makes every later read, also one
     # repeated after a lost executor, see the same ones.
-    return materialize(rows.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id()), "slices")
+    sliced = rows.repartitionByRange(*group, *order).withColumn(_SLICE, F.spark_partition_id())
+    return OrderedRows(materialize(sliced, "slices"), group, order, is_sliced=True)
+
+
+def _has_large_group(rows: DataFrame, group: Sequence[str]) -> bool:
+    # Only hashes are shuffled. A collision can make a group look larger, never smaller.
+    return not rows.groupBy(F.xxhash64(*group)).count().where(F.col("count") > ROWS_PER_TASK).isEmpty()
+
+
+def _add(left: Column, right: Column) -> Column:
+    return F.coalesce(left + right, left, right)

@@ -1,4 +1,4 @@
-"""The transform and analysis jobs, run on a folder of feed tables instead of a CSV delivery."""
+"""The batch jobs, run on a folder of feed tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,10 +10,28 @@ from ledgerloom.functions.period import REPORTING_PERIOD, Period
 from ledgerloom.mart.queries import monthly_expenses, monthly_mrr, monthly_revenue
 from ledgerloom.mart.star import CALENDAR
 from ledgerloom.plans import analysis, transform
-from ledgerloom.plans.extract import load_feeds
+from ledgerloom.plans.daily import DailyRun
+from ledgerloom.plans.extract import extract, load_feeds
+from ledgerloom.sources.delivery import Delivery
+from ledgerloom.sources.feeds import FEEDS
+from ledgerloom.sources.scratch import scratch_path
 from ledgerloom.sources.warehouse import Warehouse
 
 
+def extract_load_raw(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Export the feeds as a CSV delivery, validate it into the raw tables, and report on each feed."""
+    return extract(_as_delivery(spark, data_dir), Warehouse(spark, warehouse_dir))
+
+
+def daily_full_run(
+    spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Export the feeds as a CSV delivery and run every step on it, down to monthly actuals and forecasts."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    DailyRun(warehouse, _as_delivery(spark, data_dir), period).run()
+    return warehouse.read(analysis.OUTLOOK)
+
+
 def build_finance_mart(
     spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD, warehouse_dir: str | None = None
 ) -> DataFrame:
@@ -50,6 +68,12 @@ def analysis_narrative(
     return analysis.write_narrative(_write_report(data_dir, period, warehouse), warehouse, language_model)
 
 
+def _as_delivery(spark: SparkSession, data_dir: str) -> Delivery:
+    books, delivery = Books(spark, data_dir), Delivery(scratch_path(spark, "delivery"))
+    for_each(spark, FEEDS, lambda feed: delivery.write(books.delivered(feed), feed))
+    return delivery
+
+
 def _with_raw_tables(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> Warehouse:
     warehouse = Warehouse(spark, warehouse_dir)
     load_feeds(Books(spark, data_dir).delivered, warehouse)

@@ -1,4 +1,4 @@
-"""Reading the daily delivery: a folder with one CSV export per feed."""
+"""The daily delivery: a folder with one CSV export per feed."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -53,6 +53,16 @@ class Delivery:
         text = reader.schema(as_text).option("enforceSchema", False).csv(self.path(feed))
         return nan_as_null(text.select([self._typed(feed, name, header) for name in header]), feed)
 
+    def write(self, rows: DataFrame, feed: Feed) -> None:
+        """Export a feed's rows unchanged, as a folder of CSV files with headers. Fails if it exists."""
+        rows.write.options(
+            header=True,
+            escape='"',
+            ignoreLeadingWhiteSpace=False,
+            ignoreTrailingWhiteSpace=False,
+            timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
+        ).csv(self.path(feed))
+
     def _typed(self, feed: Feed, written_name: str, header: list[str]) -> Column:
         name = feed.header_aliases.get(written_name, written_name)
         if name in header:

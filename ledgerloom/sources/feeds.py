@@ -195,3 +195,5 @@ FX_RATES = Table(
     "fx_rates",
     {"conv_rate_key": "bigint", "currency_key": "bigint", "date_key": "int", "usd_conv_rate": "double"},
 )
+
+TABLES = (*FEEDS, SUBSCRIPTION_UPDATES, CUSTOMER_UPDATES, EXPENSE_CSV_LINES, CURRENCIES, FX_RATES)

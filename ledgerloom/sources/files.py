@@ -43,11 +43,15 @@ class Files:
 
     def publish_text(self, path: str, text: str) -> None:
         """Create a new file that readers see whole or not at all. Fails if it exists."""
-        if self.exists(path):
-            raise FileExistsError(path)
         draft = f"{path}.draft"
         self.write_text(draft, text)
+        self.publish(draft, path)
+
+    def publish(self, draft: str, path: str) -> None:
+        """Give a finished file or folder the name under which readers look for it. Fails if that is taken."""
         system, located = self._locate(path)
+        if system.exists(located):
+            raise FileExistsError(path)
         if not system.rename(self._path(draft), located):
             raise OSError(f"Could not publish {path}")
 

@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.sources.files import Files
 
+# The most rows of an aggregate that the application holds in its own memory.
+SUMMARY_ROWS = 10_000
+
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """An unused path under `spark.checkpoint.dir` that lasts until the application ends."""
@@ -26,6 +29,14 @@ def materialize(frame: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def materialize_summary(frame: DataFrame, name: str) -> DataFrame:
+    """Like `materialize`, for an aggregate that is usually tiny: up to `SUMMARY_ROWS` rows need no files."""
+    head = frame.limit(SUMMARY_ROWS + 1).toArrow()
+    if head.num_rows > SUMMARY_ROWS:
+        return materialize(frame, name)
+    return frame.sparkSession.createDataFrame(head, frame.schema)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may go without naming one."""
     context = spark.sparkContext
