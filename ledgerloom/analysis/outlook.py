@@ -1,8 +1,9 @@
 """Where the money goes and where it is heading, from the revenue, expense and MRR views."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import month_start
@@ -25,15 +26,20 @@ class MonthlyViews:
         return {SPEND: self.expenses, REVENUE: self.revenue, MRR: self.mrr}
 
     def monthly_totals(self) -> DataFrame:
-        """The three series in one frame, told apart by `series`."""
-        return union_all(monthly_series(view, name) for name, view in self.by_series().items())
+        """The three series in one frame, told apart by `series`.
 
+        At three rows a month, one partition holds them all and spares later steps their shuffles.
+        """
+        return monthly_series(self.by_series()).coalesce(1)
 
-def monthly_series(view: DataFrame, name: str, *keys: str) -> DataFrame:
-    """Sum a view's `<name>_usd` by month and `keys`."""
-    return view.groupBy(F.lit(name).alias("series"), *keys, _first_day()).agg(
-        F.sum(f"{name}_usd").alias("value_usd")
+
+def monthly_series(views: Mapping[str, DataFrame], *keys: str) -> DataFrame:
+    """Sum each named view's `<name>_usd` by month and `keys`."""
+    cells = union_all(
+        view.selectExpr(f"'{name}' AS series", *keys, "make_date(anio, mes, 1) AS periodo", f"{name}_usd AS value_usd")
+        for name, view in views.items()
     )
+    return cells.groupBy("series", *keys, "periodo").agg(F.sum("value_usd").alias("value_usd"))
 
 
 def category_shares(expense_view: DataFrame) -> DataFrame:
@@ -87,7 +93,7 @@ def projected_margin(totals: DataFrame, months_ahead: int = series.MONTHS_AHEAD)
 
 def projected_margin_by_country(revenue_view: DataFrame, expense_view: DataFrame) -> DataFrame:
     """The unrounded projected margin of each named country, whose series end in their own last months."""
-    totals = union_all([monthly_series(revenue_view, REVENUE, "pais"), monthly_series(expense_view, SPEND, "pais")])
+    totals = monthly_series({REVENUE: revenue_view, SPEND: expense_view}, "pais")
     lines = series.linear_forecast(totals.where(F.col("pais").isNotNull()), ["series", "pais"])
     return _side_by_side(lines, ["pais", "periodo"], [REVENUE, SPEND]).withColumn(
         "margen_usd", F.col("ingresos_forecast") - F.col("gastos_forecast")
@@ -99,7 +105,7 @@ def backtest(revenue_view: DataFrame, period: Period) -> DataFrame:
 
     A month without sales counts as 0; months after the period are unknown and not compared.
     """
-    monthly = monthly_series(revenue_view.where(F.col("pais").isNotNull()), REVENUE, "pais")
+    monthly = monthly_series({REVENUE: revenue_view.where(F.col("pais").isNotNull())}, "pais")
     monthly = monthly.select(F.col("pais").alias("country"), "periodo", "value_usd")
     outcomes = monthly.select("country", F.col("periodo").alias("target"), F.col("value_usd").alias("actual"))
     actual = F.coalesce("actual", F.lit(0.0))
@@ -126,10 +132,6 @@ def customer_forecasts(sales: DataFrame, period: Period) -> DataFrame:
     return series.linear_forecast(monthly, ["customer_id"])
 
 
-def _first_day() -> Column:
-    return F.make_date("anio", "mes", F.lit(1)).alias("periodo")
-
-
 def _side_by_side(lines: DataFrame, keys: list[str], names: list[str]) -> DataFrame:
     columns = [
         F.max(F.when(F.col("series") == name, F.col("forecast_usd"))).alias(f"{name}_forecast") for name in names

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.period import Period
+from ledgerloom.functions.period import Days
 from ledgerloom.operators.cleaning import is_bookable, tidy
 from ledgerloom.sources import feeds
 from ledgerloom.sources.feeds import Feed, Table
@@ -28,22 +28,21 @@ class Books:
         """A table before any cleaning."""
         return read_table(self.spark, self.data_dir, table)
 
-    def booked(self, feed: Feed, period: Period | None = None, keep_copies: bool = False) -> DataFrame:
+    def booked(self, feed: Feed, period: Days | None = None, keep_copies: bool = False) -> DataFrame:
         narrow = is_bookable(feed)
         if period:
             narrow &= period.may_hold_text(feed.dates[0])
-        # Stored NaNs pass the filter at the scan, and fail it once they are null.
-        rows = read_table(self.spark, self.data_dir, feed, narrow).where(is_bookable(feed))
+        rows = read_table(self.spark, self.data_dir, feed, narrow)
         rows = tidy(rows if keep_copies else rows.distinct(), feed)
         return rows.where(period.holds(feed.dates[0])) if period else rows
 
-    def sales(self, period: Period | None = None, keep_copies: bool = False) -> DataFrame:
+    def sales(self, period: Days | None = None, keep_copies: bool = False) -> DataFrame:
         return self.booked(feeds.TRANSACTIONS, period, keep_copies)
 
-    def payments(self, period: Period | None = None) -> DataFrame:
+    def payments(self, period: Days | None = None) -> DataFrame:
         return self.booked(feeds.PAYMENTS, period)
 
-    def expenses(self, period: Period | None = None, keep_copies: bool = False) -> DataFrame:
+    def expenses(self, period: Days | None = None, keep_copies: bool = False) -> DataFrame:
         return self.booked(feeds.EXPENSES, period, keep_copies)
 
     def subscriptions(self, keep_copies: bool = False) -> DataFrame:

@@ -1 +1,5 @@
-"""Column expressions shared by the whole library."""
+"""Column expressions shared by the whole library.
+
+Those that nearly every job uses take column names and are written as SQL, which reaches the JVM in one
+call rather than in a dozen per operator.
+"""

@@ -1,5 +1,7 @@
 """Reading date text and deriving calendar attributes."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,39 +9,44 @@ from pyspark.sql import functions as F
 _DATE_LAYOUT = r"\A(?!0000)\d{4}-\d{1,2}-\d{1,2}\z"
 
 
-def parse_date(text: Column) -> Column:
-    """The day that `text` names, or null unless it is exactly a valid yyyy-M-d.
+def parse_date(text: str) -> Column:
+    """The day that the column `text` names, or null unless it is exactly a valid yyyy-M-d.
 
     A bare cast would also accept `2024-06`, padding and a time of day, and so invent dates.
     """
-    return F.when(text.rlike(_DATE_LAYOUT), text.try_cast("date"))
+    return F.expr(f"CASE WHEN {text} RLIKE r'{_DATE_LAYOUT}' THEN try_cast({text} AS DATE) END")
+
+
+def date_key(day: str) -> Column:
+    """A date column as the integer yyyymmdd that facts use to point at the calendar."""
+    return F.expr(f"year({day}) * 10000 + month({day}) * 100 + day({day})")
 
 
-def date_key(day: Column | str) -> Column:
-    """A date as the integer yyyymmdd that facts use to point at the calendar."""
-    return F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)
+def key_of(day: date) -> int:
+    """One day's yyyymmdd key."""
+    return day.year * 10000 + day.month * 100 + day.day
 
 
-def key_year(key: Column) -> Column:
+def key_year(key: str) -> Column:
     """The year of a yyyymmdd key."""
-    return (key / 10000).cast("int")
+    return F.expr(f"int({key} DIV 10000)")
 
 
-def key_month(key: Column) -> Column:
+def key_month(key: str) -> Column:
     """The month, 1 to 12, of a yyyymmdd key."""
-    return (key / 100).cast("int") % 100
+    return F.expr(f"int({key} DIV 100 % 100)")
 
 
-def month_start(day: Column | str) -> Column:
+def month_start(day: str) -> Column:
     """The first day of the month that `day` lies in."""
     return F.trunc(day, "month")
 
 
 def quarter_label(month: Column) -> Column:
     """`Q1` to `Q4` for a month from 1 to 12."""
-    return F.concat(F.lit("Q"), F.ceil(month / 3).cast("string"))
+    return F.concat(F.lit("Q"), F.ceil(month / 3))
 
 
-def mondays_so_far(day: Column | str) -> Column:
+def mondays_so_far(day: str) -> Column:
     """Week of the year, where week 1 begins on the first Monday and earlier days are week 0."""
-    return ((F.dayofyear(day) + 6 - F.weekday(day)) / 7).cast("int")
+    return F.expr(f"int((dayofyear({day}) + 6 - weekday({day})) DIV 7)")

@@ -1,87 +1,89 @@
-"""The span of time that a report covers."""
+"""The spans of time that reports cover."""
 
+import calendar
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.dates import key_of
+
 
 @dataclass(frozen=True)
-class Period:
-    """One or more whole calendar years. Its months are numbered from 0."""
+class Days:
+    """The days from `first_day` through `last_day`."""
 
-    first_year: int
-    last_year: int
+    first_day: date
+    last_day: date
 
     def __post_init__(self) -> None:
-        if not 1000 <= self.first_year <= self.last_year < 9999:
-            raise ValueError(f"Not a span of four-digit years: {self.first_year} to {self.last_year}")
+        if not date(1000, 1, 1) <= self.first_day <= self.last_day < date(9999, 1, 1):
+            raise ValueError(f"Not a span within four-digit years: {self.first_day} to {self.last_day}")
 
-    @classmethod
-    def of(cls, year: int) -> "Period":
-        """The single year `year`."""
-        return cls(year, year)
-
-    @property
-    def first_day(self) -> date:
-        return date(self.first_year, 1, 1)
-
-    @property
-    def last_day(self) -> date:
-        return date(self.last_year, 12, 31)
-
-    @property
-    def months(self) -> list[date]:
-        """The first day of each month, in order."""
-        years = range(self.first_year, self.last_year + 1)
-        return [date(year, month, 1) for year in years for month in range(1, 13)]
-
-    @property
-    def month_before(self) -> date:
-        """The first day of the last month before the period."""
-        return date(self.first_year - 1, 12, 1)
+    @staticmethod
+    def of_months(year: int, first: int, last: int) -> "Days":
+        """The months `first` through `last` of a year."""
+        return Days(date(year, first, 1), date(year, last, calendar.monthrange(year, last)[1]))
 
     def days(self) -> Column:
         """An array of every day."""
         return F.sequence(F.lit(self.first_day), F.lit(self.last_day))
 
     def holds(self, day: str) -> Column:
-        """Whether the date column `day` lies in the period."""
-        return F.col(day).between(self.first_day, self.last_day)
+        """Whether the date column `day` is one of the days."""
+        return F.expr(f"{day} >= DATE '{self.first_day}' AND {day} <= DATE '{self.last_day}'")
 
     def holds_key(self, key: str) -> Column:
-        """Whether the yyyymmdd column `key` lies in the period."""
-        return F.col(key).between(self.first_year * 10000 + 101, self.last_year * 10000 + 1231)
+        """Whether the yyyymmdd column `key` is one of the days."""
+        return F.expr(f"{key} >= {key_of(self.first_day)} AND {key} <= {key_of(self.last_day)}")
 
     def may_hold_text(self, text: str) -> Column:
-        """A test on unparsed date text that every date of the period passes and Parquet can evaluate."""
-        return (F.col(text) >= str(self.first_year)) & (F.col(text) < str(self.last_year + 1))
+        """A test on unparsed date text that each of the days passes and that Parquet can evaluate."""
+        first, last = self.first_day, self.last_day
+        months = range(first.month, last.month + 1)
+        if first.year < last.year or len(months) == 12:
+            return F.expr(f"{text} >= '{first.year}' AND {text} < '{last.year + 1}'")
+        spellings = sorted({f"{first.year}-{month:0{digits}d}-" for month in months for digits in (1, 2)})
+        return F.expr(" OR ".join(f"startswith({text}, '{spelling}')" for spelling in spellings))
+
 
-    def month_number(self, year: Column, month: Column) -> Column:
-        """How many months after the period's first a month comes; negative before the period."""
-        return (year - self.first_year) * 12 + month - 1
+@dataclass(frozen=True)
+class Period(Days):
+    """One or more whole calendar years. Its months are numbered from 0."""
 
-    def month_of(self, day: Column | str) -> Column:
-        """The number of the month that `day` lies in."""
-        return self.month_number(F.year(day), F.month(day))
+    def __post_init__(self) -> None:
+        super().__post_init__()
+        if f"{self.first_day:%m%d}-{self.last_day:%m%d}" != "0101-1231":
+            raise ValueError(f"Not whole years: {self.first_day} to {self.last_day}")
 
-    def month_start(self, number: Column | str) -> Column:
-        """The first day of the month with that number."""
-        return F.add_months(F.lit(self.first_day), number)
+    @classmethod
+    def of(cls, first_year: int, last_year: int | None = None) -> "Period":
+        """The year `first_year`, or all years from it through `last_year`."""
+        return cls(date(first_year, 1, 1), date(last_year or first_year, 12, 31))
 
-    def overlaps_months(self, first: Column, last: Column) -> Column:
-        """Whether any month numbered `first` through `last` is in the period. A null `last` has no end."""
-        return (first < len(self.months)) & (last.isNull() | ((last >= 0) & (last >= first)))
+    @property
+    def months(self) -> list[date]:
+        """The first day of each month, in order."""
+        years = range(self.first_day.year, self.last_day.year + 1)
+        return [date(year, month, 1) for year in years for month in range(1, 13)]
+
+    @property
+    def month_before(self) -> date:
+        """The first day of the last month before the period."""
+        return date(self.first_day.year - 1, 12, 1)
+
+    def month_of(self, day: str) -> Column:
+        """The number of the month that `day` lies in; negative before the period."""
+        return F.expr(f"(year({day}) - {self.first_day.year}) * 12 + month({day}) - 1")
 
-    def month_numbers(self, first: Column, last: Column) -> Column:
-        """An array of the period's month numbers from `first` through `last`; null if there are none."""
-        within = F.sequence(F.greatest(first, F.lit(0)), F.least(last, F.lit(len(self.months) - 1)))
-        return F.when(self.overlaps_months(first, last), within)
+    def month_start(self, number: str) -> Column:
+        """The first day of the month with that number."""
+        return F.add_months(F.lit(self.first_day), number)
 
     def month_numbers_from(self, first: Column) -> Column:
-        """An array of the month numbers from `first` through the end of the period."""
-        return self.month_numbers(first, F.lit(len(self.months) - 1))
+        """An array of the period's month numbers from `first` on, which must not lie after the period."""
+        return F.sequence(F.greatest(first, F.lit(0)), F.lit(len(self.months) - 1), F.lit(1))
 
 
 REPORTING_YEAR = 2024

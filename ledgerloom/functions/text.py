@@ -11,19 +11,19 @@ NULL_MARKERS = ("", "NA", "N/A", "n/a", "#N/A", "NULL", "null", "NaN", "nan", "N
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 
 
-def column_named(name: str) -> Column:
-    """The column with exactly this name, which as a CSV header may hold dots or any other character."""
-    return F.col("`" + name.replace("`", "``") + "`")
+def quoted(name: str) -> str:
+    """A column name as SQL, for CSV headers, which may hold dots or any other character."""
+    return "`" + name.replace("`", "``") + "`"
 
 
-def clean_label(label: Column | str) -> Column:
+def clean_label(label: str) -> Column:
     """A label without outer spaces and in upper case. Accents and tabs are left alone."""
-    return F.upper(F.trim(label))
+    return F.expr(f"upper(trim({label}))")
 
 
-def null_if_marker(text: Column) -> Column:
-    """`text`, or null if it is one of the markers for a missing value."""
-    return F.when(~text.isin(*NULL_MARKERS), text)
+def null_if_marker(text: str) -> Column:
+    """The SQL expression `text`, or null if it is one of the markers for a missing value."""
+    return F.expr(f"CASE WHEN {text} NOT IN {NULL_MARKERS} THEN {text} END")
 
 
 def csv_fields(line: Column) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.books import Books
-from ledgerloom.functions.period import REPORTING_PERIOD, REPORTING_YEAR, Period
+from ledgerloom.functions.period import REPORTING_PERIOD, REPORTING_YEAR, Days, Period
 from ledgerloom.mart import currency, questions, star, views
 from ledgerloom.mart.staging import stage_booked
 from ledgerloom.sources.feeds import CURRENCIES, FX_RATES
@@ -102,13 +102,16 @@ def new_customers_of_quarter(spark: SparkSession, data_dir: str, year: int = REP
 
 def marketing_spend_half_year(spark: SparkSession, data_dir: str, year: int = REPORTING_YEAR, half: int = 1) -> DataFrame:
     """Marketing spend of one half of a year."""
-    view = monthly_expenses(spark, data_dir, Period.of(year))
-    return questions.spend_of_half_year(view, views.MARKETING, year, half)
+    expenses = star.FACT_EXPENSES.from_books(Books(spark, data_dir), Days.of_months(year, 6 * half - 5, 6 * half))
+    return questions.spend_of_half_year(views.monthly_expenses(expenses, Period.of(year)), views.MARKETING, year, half)
 
 
 def free_cash_flow_of_month(spark: SparkSession, data_dir: str, year: int = REPORTING_YEAR, month: int = 12) -> DataFrame:
     """Revenue, spend and free cash flow of one month."""
-    return questions.free_cash_flow_of_month(monthly_free_cash_flow(spark, data_dir, Period.of(year)), year, month)
+    books, days = Books(spark, data_dir), Days.of_months(year, month, month)
+    revenue = views.monthly_revenue(star.FACT_TRANSACTIONS.from_books(books, days), Period.of(year))
+    spend = views.monthly_expenses(star.FACT_EXPENSES.from_books(books, days), Period.of(year))
+    return questions.free_cash_flow_of_month(views.monthly_free_cash_flow(revenue, spend), year, month)
 
 
 def top_revenue_country(spark: SparkSession, data_dir: str, year: int = REPORTING_YEAR) -> DataFrame:

@@ -18,7 +18,7 @@ def stage_raw(raw: DataFrame, feed: Feed, keep_open_ended: bool = False) -> Data
 
 def stage_booked(booked: DataFrame, feed: Feed, keep_open_ended: bool = False) -> DataFrame:
     """Stage rows that are already filtered and cleaned, as those from `Books` are."""
-    staged = booked.withColumns({name: F.col(name).cast("string") for name in feed.ids})
+    staged = booked.withColumns({name: F.expr(f"string({name})") for name in feed.ids})
     return order_dates(staged, keep_open_ended) if feed is SUBSCRIPTIONS else staged
 
 
@@ -28,7 +28,7 @@ def order_dates(subscriptions: DataFrame, keep_open_ended: bool = False) -> Data
     The mart takes a term without an end for incomplete and clears its start as well, so it never adds
     to MRR. With `keep_open_ended` it keeps its start and runs forever.
     """
-    has_end = F.col("end_date").isNotNull()
+    has_end = F.isnotnull("end_date")
     earlier, later = F.least("start_date", "end_date"), F.greatest("start_date", "end_date")
     return subscriptions.withColumns(
         {

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.books import Books
 from ledgerloom.functions.dates import date_key, mondays_so_far, quarter_label
-from ledgerloom.functions.period import Period
+from ledgerloom.functions.period import Days, Period
 from ledgerloom.mart.staging import stage_booked, staging_name
 from ledgerloom.sources import feeds
 from ledgerloom.sources.feeds import Feed
@@ -30,15 +30,11 @@ class StarTable:
     is_dimension: bool = False
 
     def from_staged(self, staged: DataFrame) -> DataFrame:
-        rows = staged.select(
-            [
-                (date_key(source) if source in self.feed.dates else F.col(source)).alias(name)
-                for name, source in self.columns.items()
-            ]
-        )
+        sources = [date_key(source) if source in self.feed.dates else source for source in self.columns.values()]
+        rows = staged.select(sources).toDF(*self.columns)
         return rows.distinct() if self.is_dimension else rows
 
-    def from_books(self, books: Books, period: Period | None = None) -> DataFrame:
+    def from_books(self, books: Books, period: Days | None = None) -> DataFrame:
         """The table computed straight from its feed, or only the part dated in `period`."""
         booked = books.booked(self.feed, period, keep_copies=self.is_dimension)
         return self.from_staged(stage_booked(booked, self.feed))

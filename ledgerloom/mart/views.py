@@ -7,10 +7,10 @@ stands in for the join to it, and is pushed into the scan of the fact.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.dates import key_month, key_year, quarter_label
+from ledgerloom.functions.dates import key_month, key_of, key_year, quarter_label
 from ledgerloom.functions.money import round_cents, total
 from ledgerloom.functions.period import Period
-from ledgerloom.operators.joins import union_all, with_group_totals
+from ledgerloom.operators.joins import join_nulls_equal, union_all, with_group_totals
 
 ACTIVE = "ACTIVE"
 MARKETING = "MARKETING"
@@ -40,7 +40,7 @@ def new_customers_by_channel(dim_customers: DataFrame, period: Period, per_quart
     So up to three rows share their labels, unless `per_quarter` adds them up.
     """
     year, month, country = _month_and_country("registration_date_key")
-    quarter = quarter_label(key_month(F.col("registration_date_key"))).alias("trimestre")
+    quarter = quarter_label(key_month("registration_date_key")).alias("trimestre")
     return (
         dim_customers.where(period.holds_key("registration_date_key"))
         .groupBy(year, quarter, country, "acquisition_channel", *([] if per_quarter else [month]))
@@ -53,30 +53,21 @@ def monthly_mrr(fact_subscriptions: DataFrame, dim_customers: DataFrame, period:
     """Active subscriptions and their prices on each month's first day, per customer country and plan.
 
     A subscription runs from its start up to, but not on, its end. Its price counts once for each row
-    of its customer, so not at all without one. Each term is expanded into its own months, which keeps
-    the range condition out of the join.
+    of its customer, so not at all without one. Each term is expanded into its own months after the join,
+    which keeps the range condition out of it.
     """
-    start, end = F.col("start_date_key"), F.col("end_date_key")
-    first = period.month_number(key_year(start), key_month(start)) + (start % 100 > 1).cast("int")
-    last = period.month_number(key_year(end), key_month(end)) - (end % 100 == 1).cast("int")
-    terms = (
-        fact_subscriptions.where(F.col("status") == ACTIVE)
-        .select("subscription_key", "customer_key", "plan", "monthly_price_usd", first.alias("first"), last.alias("last"))
-        .where(period.overlaps_months(F.col("first"), F.col("last")))
-    )
-    countries = dim_customers.groupBy("customer_key", F.col("country").alias("pais")).agg(
-        F.count("*").alias("customer_rows")
-    )
-    month = period.month_start("month")
+    months = [key_of(month) for month in period.months]
+    terms = fact_subscriptions.where(F.col("status") == ACTIVE).where(_runs_between(months[0], months[-1]))
+    countries = dim_customers.groupBy("customer_key", "country").agg(F.count("*").alias("customer_rows"))
     return (
-        terms.join(countries, "customer_key")
-        .withColumn("month", F.explode(period.month_numbers(F.col("first"), F.col("last"))))
-        .groupBy("month", "pais", "plan")
+        join_nulls_equal(terms, countries.where("customer_key IS NOT NULL"), ["customer_key"])
+        .withColumn("month_key", F.explode(F.lit(months)))
+        .where(_runs_between("month_key", "month_key"))
+        .groupBy(*_month_and_country("month_key"), "plan")
         .agg(
             F.count_distinct("subscription_key").alias("total_suscripciones"),
             F.sum(F.col("monthly_price_usd") * F.col("customer_rows")).alias("mrr_usd"),
         )
-        .select(F.year(month).alias("anio"), F.month(month).alias("mes"), "pais", "plan", "total_suscripciones", "mrr_usd")
     )
 
 
@@ -107,5 +98,9 @@ def cac_by_channel(expense_view: DataFrame, new_customer_view: DataFrame, catego
     )
 
 
+def _runs_between(first_key: int | str, last_key: int | str) -> str:
+    return f"start_date_key <= {last_key} AND (end_date_key IS NULL OR end_date_key > {first_key})"
+
+
 def _month_and_country(key: str) -> tuple[Column, Column, Column]:
-    return key_year(F.col(key)).alias("anio"), key_month(F.col(key)).alias("mes"), F.col("country").alias("pais")
+    return key_year(key).alias("anio"), key_month(key).alias("mes"), F.col("country").alias("pais")

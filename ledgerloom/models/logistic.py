@@ -1,0 +1,71 @@
+"""The chance of a yes-or-no outcome from categorical features, by logistic regression."""
+
+import json
+import math
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ledgerloom.operators.joins import union_all
+from ledgerloom.sources.scratch import materialize
+from ledgerloom.sources.tables import small_frame
+
+# The most frequent feature values get an effect of their own; the others, and nulls, count as average.
+MOST_EFFECTS = 1000
+
+# The ridge penalty holds each effect near zero about as firmly as this many examples without it would.
+_PRIOR_EXAMPLES = 50.0
+
+
+@dataclass(frozen=True)
+class LogisticModel:
+    """Log-odds: the `intercept`, plus for each feature the effect of its value, written as text."""
+
+    intercept: float
+    effects: Mapping[str, Mapping[str, float]]
+
+    @classmethod
+    def fit(cls, examples: DataFrame, features: Sequence[str], outcome: str) -> "LogisticModel":
+        """Examples are read once, into a count per combination of values; the solver iterates over those."""
+        terms = F.array_compact(F.array([F.expr(f"'{name}=' || string({name})") for name in features]))
+        counts = examples.groupBy(*features, outcome).count()
+        cells = counts.select(terms.alias("terms"), F.col(outcome).cast("double").alias("label"), "count")
+        # One imagined example of each outcome keeps the fit finite when the real ones lack either.
+        imagined = [([], 0.0, 1), ([], 1.0, 1)]
+        prior = small_frame(examples.sparkSession, imagined, "terms array<string>, label double, count bigint")
+        cells = materialize(union_all([cells, prior]).hint("rebalance"), "outcome-counts")
+
+        frequent = (
+            cells.select(F.explode("terms").alias("term"), "count")
+            .groupBy("term")
+            .agg(F.sum("count").alias("examples"))
+            .orderBy(F.desc("examples"), "term")
+        )
+        vocabulary = [row.term for row in frequent.take(MOST_EFFECTS)]
+        weight, positive = cells.select(F.sum("count"), F.sum(F.col("count") * F.col("label"))).first()
+        if not vocabulary:
+            return cls(math.log(positive / (weight - positive)), {})
+
+        encoder = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="features")
+        solver = GeneralizedLinearRegression(
+            family="binomial", weightCol="count", regParam=_PRIOR_EXAMPLES / weight, tol=1e-3
+        )
+        fitted = solver.fit(encoder.transform(cells))
+        effects = defaultdict(dict)
+        for term, effect in zip(vocabulary, fitted.coefficients.toArray().tolist(), strict=True):
+            name, value = term.split("=", 1)
+            effects[name][value] = effect
+        return cls(fitted.intercept, dict(effects))
+
+    def probability(self) -> Column:
+        """The chance of the outcome, as a plain expression over the feature columns."""
+        log_odds = F.lit(self.intercept)
+        for name, effects in self.effects.items():
+            lookup = F.from_json(F.lit(json.dumps(effects)), "map<string, double>")
+            log_odds += F.zeroifnull(F.try_element_at(lookup, F.col(name).cast("string")))
+        return 1 / (1 + F.exp(-log_odds))

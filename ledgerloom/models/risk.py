@@ -1,20 +1,15 @@
 """The risks that a subscription is cancelled and that a sale is paid late, by logistic regression."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import round_cents, size_band, total_if
 from ledgerloom.mart.views import ACTIVE
-from ledgerloom.operators.joins import join_nulls_equal, union_all
+from ledgerloom.models.logistic import LogisticModel
+from ledgerloom.operators.joins import join_nulls_equal
 from ledgerloom.sources.scratch import materialize
-from ledgerloom.sources.tables import small_frame
 
 CANCELLED = "CANCELLED"
 PAYMENT_TERM_DAYS = 30
@@ -22,40 +17,6 @@ PAYMENT_TERM_DAYS = 30
 # A customer's own record and that of similar sales weigh the same once the customer has this many sales.
 RECORD_BREAK_EVEN = 25
 
-_HASHED_FEATURES = 2**14
-# The precision of the normal prior on each coefficient: effects of half a log-odds are thought typical.
-_PRIOR_PRECISION = 4.0
-
-
-@dataclass(frozen=True)
-class RiskModel:
-    """The chance of a yes-or-no outcome from categorical features. Unseen and null values add nothing."""
-
-    hasher: FeatureHasher
-    regression: LogisticRegressionModel
-
-    @classmethod
-    def fit(cls, examples: DataFrame, features: Sequence[str], outcome: str) -> "RiskModel":
-        """Examples are read once, into a count per combination of values; the solver iterates over those."""
-        cells = examples.groupBy(*features, F.col(outcome).cast("double").alias("label")).count()
-        # One imagined example of each outcome keeps the fit finite when the real ones lack either.
-        imagined = small_frame(examples.sparkSession, [(0.0, 1), (1.0, 1)], "label double, count bigint")
-        cells = materialize(union_all([cells, imagined]).hint("rebalance"), "outcome-counts")
-        (weight,) = cells.select(F.sum("count")).first()
-
-        hasher = FeatureHasher(
-            inputCols=list(features), categoricalCols=list(features), outputCol="features", numFeatures=_HASHED_FEATURES
-        )
-        solver = LogisticRegression(
-            weightCol="count", regParam=_PRIOR_PRECISION / weight, standardization=False, family="binomial", tol=1e-4
-        )
-        return cls(hasher, solver.fit(hasher.transform(cells)))
-
-    def score(self, rows: DataFrame) -> DataFrame:
-        """Add the outcome's `probability`."""
-        scored = self.regression.transform(self.hasher.transform(rows))
-        return scored.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias("probability"))
-
 
 def cancellation_risk(subscriptions: DataFrame, customers: DataFrame, new_from: date) -> DataFrame:
     """Learn from subscriptions that started before `new_from`, and score those that started since.
@@ -68,13 +29,13 @@ def cancellation_risk(subscriptions: DataFrame, customers: DataFrame, new_from:
         {
             "cancelled": F.col("status") == CANCELLED,
             "price_band": size_band("monthly_price_usd"),
-            "offer": F.xxhash64("plan", F.lit(0), "acquisition_channel"),
+            "offer": F.concat("plan", F.lit(" via "), "acquisition_channel"),
         }
     )
     is_new = F.col("start_date") >= new_from
     features = ["plan", "acquisition_channel", "offer", "segment", "price_band"]
-    scored = RiskModel.fit(cases.where(~is_new), features, "cancelled").score(cases.where(is_new))
-    return scored.select("subscription_id", "customer_id", "cancelled", "probability")
+    probability = LogisticModel.fit(cases.where(~is_new), features, "cancelled").probability()
+    return cases.where(is_new).select("subscription_id", "customer_id", "cancelled", probability.alias("probability"))
 
 
 def settlements(sales: DataFrame, payments: DataFrame) -> DataFrame:
@@ -103,10 +64,10 @@ def late_payment_risk(settled: DataFrame, customers: DataFrame, new_from: date)
     cases = join_nulls_equal(settled, segments, ["customer_id"], "left").withColumn("size_band", size_band("total_usd"))
     cases = materialize(cases.drop("total_usd"), "settlements")
     known = cases.where(F.col("sale_date") < new_from - timedelta(PAYMENT_TERM_DAYS))
-    scored = RiskModel.fit(known, ["segment", "size_band"], "late").score(cases.where(F.col("sale_date") >= new_from))
+    model = LogisticModel.fit(known, ["segment", "size_band"], "late")
 
     records = known.groupBy("customer_id").agg(F.count("*").alias("sales"), F.count_if("late").alias("late_sales"))
-    expected_late = F.zeroifnull("late_sales") + F.col("probability") * RECORD_BREAK_EVEN
+    expected_late = F.zeroifnull("late_sales") + model.probability() * RECORD_BREAK_EVEN
     probability = expected_late / (F.zeroifnull("sales") + RECORD_BREAK_EVEN)
-    with_record = join_nulls_equal(scored, records.dropna(), ["customer_id"], "left")
-    return with_record.select("transaction_id", "late", probability.alias("probability"))
+    new = join_nulls_equal(cases.where(F.col("sale_date") >= new_from), records.dropna(), ["customer_id"], "left")
+    return new.select("transaction_id", "late", probability.alias("probability"))

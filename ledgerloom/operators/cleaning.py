@@ -1,32 +1,26 @@
 """The rules that turn delivered rows into rows that belong in the books."""
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import parse_date
-from ledgerloom.functions.text import clean_label
+from ledgerloom.functions.text import clean_label, quoted
 from ledgerloom.sources.feeds import Feed, Table
 
 
 def has_key(feed: Feed) -> Column:
     """Whether a row has the id that its feed requires."""
-    return F.col(feed.key).isNotNull() if feed.needs_key else F.lit(True)
+    return all_of(_key_rules(feed))
 
 
 def has_sound_amounts(feed: Feed) -> Column:
     """True if no amount is missing or negative and the row is worth something; else false or null."""
-    rules = [F.col(name) >= 0 for name in feed.amounts]
-    if rules and not feed.may_be_free:
-        rules[0] = F.col(feed.amounts[0]) > 0
-    return reduce(and_, rules, F.lit(True))
+    return all_of(_amount_rules(feed))
 
 
 def is_bookable(feed: Feed) -> Column:
     """A filter for the rows that count: those with their id and sound amounts."""
-    return has_key(feed) & has_sound_amounts(feed)
+    return all_of(_key_rules(feed) + _amount_rules(feed))
 
 
 def rejection(feed: Feed) -> Column:
@@ -35,16 +29,21 @@ def rejection(feed: Feed) -> Column:
     return F.when(~has_key(feed), "no_id").when(~sound, "bad_amount")
 
 
+def all_of(conditions: list[str]) -> Column:
+    """Whether every SQL condition holds; true if there are none."""
+    return F.expr(" AND ".join(conditions) or "TRUE")
+
+
 def parse_dates(rows: DataFrame, table: Table) -> DataFrame:
     """Turn the table's date text into dates, null where unreadable. Absent columns are skipped."""
-    names = [name for name in table.dates if name in rows.columns]
-    if not names:
+    dates = [name for name in table.dates if name in rows.columns]
+    if not dates:
         return rows
     # Spark copies a projected expression into every later filter that mentions it. As the output of a
     # one-element generator, each date is parsed once per row.
-    parsed = F.explode(F.array(F.struct(*[parse_date(F.col(name)).alias(name) for name in names])))
-    dated = rows.withColumn("_parsed", parsed)
-    return dated.withColumns({name: F.col("_parsed")[name] for name in names}).drop("_parsed")
+    parsed = F.inline(F.array(F.struct(*map(parse_date, dates)))).alias(*dates)
+    others = [quoted(name) for name in rows.columns if name not in dates]
+    return rows.select(*others, parsed).selectExpr(*map(quoted, rows.columns))
 
 
 def clean_labels(rows: DataFrame, table: Table) -> DataFrame:
@@ -55,3 +54,12 @@ def clean_labels(rows: DataFrame, table: Table) -> DataFrame:
 def tidy(rows: DataFrame, table: Table) -> DataFrame:
     """Parse dates and clean labels, keeping every row."""
     return clean_labels(parse_dates(rows, table), table)
+
+
+def _key_rules(feed: Feed) -> list[str]:
+    return [f"{feed.key} IS NOT NULL"] if feed.needs_key else []
+
+
+def _amount_rules(feed: Feed) -> list[str]:
+    must_be_positive = () if feed.may_be_free else feed.amounts[:1]
+    return [f"{name} {'>' if name in must_be_positive else '>='} 0 AND NOT isnan({name})" for name in feed.amounts]

@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator
 from itertools import islice
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +14,9 @@ from ledgerloom.sources.scratch import materialize
 # Arrow batches of links that a task holds at once: two million links at Spark's default batch size.
 BATCHES_PER_CHUNK = 200
 
+# 2^64 divided by the square of the golden ratio: multiplying by it spreads consecutive ids evenly.
+_ODD_MULTIPLIER = 0x61C8864680B583EB
+
 
 def with_component(rows: DataFrame, node: str, links: DataFrame, near: str = "b") -> DataFrame:
     """Add the `component` of each row's `node`. A node without links is a component of its own."""
@@ -33,7 +36,7 @@ def connected_components(links: DataFrame, near: str = "b") -> DataFrame:
     while not levels or not links.isEmpty():
         chunks = links.hint("rebalance", near).select("a", "b")
         contract = _contraction(len(levels), BATCHES_PER_CHUNK)
-        stars = materialize(chunks.mapInPandas(contract, "node bigint, centre bigint"), "stars")
+        stars = materialize(chunks.mapInArrow(contract, "node bigint, centre bigint"), "stars")
         chosen = stars.groupBy("node").agg(F.min("centre").alias("component"))
         levels.append(chosen)
         disputed = stars.join(chosen, "node").where(F.col("centre") != F.col("component"))
@@ -52,9 +55,10 @@ def connected_components(links: DataFrame, near: str = "b") -> DataFrame:
 def _contraction(level: int, batches_per_chunk: int) -> Callable:
     """The task's function. As a closure it travels by value, so executors need not import this package."""
 
-    def stars(chunk: pd.DataFrame) -> pd.DataFrame:
+    def stars(chunk: pa.Table) -> pa.RecordBatch:
         nodes, ends = np.unique(np.concatenate([chunk["a"], chunk["b"]]), return_inverse=True)
-        by_hash = np.argsort(pd.util.hash_array(nodes ^ level))
+        scrambled = (nodes + level) * _ODD_MULTIPLIER
+        by_hash = np.argsort((scrambled ^ (scrambled >> 32)) * _ODD_MULTIPLIER, kind="stable")
         nodes, ends = nodes[by_hash], np.argsort(by_hash)[ends].reshape(2, -1)
         centre = np.arange(len(nodes))
         while ends.size:
@@ -63,10 +67,10 @@ def _contraction(level: int, batches_per_chunk: int) -> Callable:
                 centre = jumped
             ends = centre[ends]
             ends = ends[:, ends[0] != ends[1]]
-        return pd.DataFrame({"node": nodes, "centre": nodes[centre]})
+        return pa.record_batch({"node": nodes, "centre": nodes[centre]})
 
-    def contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while chunk := list(islice(batches, batches_per_chunk)):
-            yield stars(pd.concat(chunk))
+            yield stars(pa.Table.from_batches(chunk))
 
     return contract

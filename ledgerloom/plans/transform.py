@@ -74,7 +74,7 @@ def transform(
         build.models += [model.name for model in layer]
         build.tables |= built
         due = [check for check in _CHECKS if check.table in built and check.parent in (None, *build.tables)]
-        build.failures |= _count_failures(warehouse, build.tables, due)
+        build.failures |= _count_failures(build.tables, due)
     _write_reports(warehouse, build)
     return build
 
@@ -127,16 +127,12 @@ def _layers(warehouse: Warehouse, period: Period, keep_open_ended: bool) -> list
     ]
 
 
-def _count_failures(warehouse: Warehouse, tables: dict[str, DataFrame], checks: Sequence[Check]) -> dict:
-    def check_table(name: str) -> list:
-        return run_checks(tables, [check for check in checks if check.table == name]).collect()
-
-    failures = {}
-    for results in for_each(warehouse.spark, dict.fromkeys(check.table for check in checks), check_table):
-        for table, column, kind, count in results:
-            failures[table, column, kind] = count
-            if count:
-                log.warning("Check %s failed on %s.%s: %d violations", kind, table, column, count)
+def _count_failures(tables: dict[str, DataFrame], checks: Sequence[Check]) -> dict[tuple[str, str, str], int]:
+    results = run_checks(tables, checks).collect() if checks else []
+    failures = {(row.table_name, row.column_name, row.check_name): row.failures for row in results}
+    for (table, column, kind), count in sorted(failures.items()):
+        if count:
+            log.warning("Check %s failed on %s.%s: %d violations", kind, table, column, count)
     return failures
 
 

@@ -1,14 +1,14 @@
 """Data checks on named tables: unique, not null, relationships and column types.
 
-Each kind of check makes one pass per table, however many of its columns are checked, and counts
-values before shuffling or joining them, so a value that fills a third of a table costs nothing extra.
+Each kind of check is a query for its violations, and one aggregation counts those of all checks. Values
+are counted before they are shuffled or joined, so one that fills a third of a table costs nothing extra.
 """
 
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -39,110 +39,80 @@ def of_kind(checks: Iterable[Check], kind: str) -> list[Check]:
 
 
 def run_checks(tables: Tables, checks: Sequence[Check]) -> DataFrame:
-    """One row per check: `table_name`, `column_name`, `check_name` and `failures`, 0 if it passes."""
-    counters = {
-        UNIQUE: count_repeated_values,
-        NOT_NULL: count_nulls,
-        RELATIONSHIP: count_orphans,
-        IS_DOUBLE: count_wrong_types,
-    }
-    return union_all(
-        counters[kind](tables, of_kind(checks, kind)).select(
-            "table_name", "column_name", F.lit(kind).alias("check_name"), "failures"
+    """One row per check, with its `parent`, its `failures` and the number of `offending_values`.
+
+    A failure is a repeated value for `unique`, a row for `not_null` and `relationships`, and the column
+    itself for `is_double`. A check that passes has none.
+    """
+    declared = small_frame(
+        tables[checks[0].table].sparkSession,
+        [(check.table, check.column, check.kind, check.parent, None, 0) for check in checks],
+        "table_name string, column_name string, check_name string, parent string, value string, failures bigint",
+    )
+    return (
+        union_all([declared, violations(tables, checks)])
+        .groupBy("table_name", "column_name", "check_name")
+        .agg(
+            F.any_value("parent", ignoreNulls=True).alias("parent"),
+            F.sum("failures").alias("failures"),
+            F.count("value").alias("offending_values"),
         )
-        for kind in sorted({check.kind for check in checks})
     )
 
 
-def count_nulls(tables: Tables, checks: Sequence[Check]) -> DataFrame:
-    """`failures` is the number of rows in which the column is null."""
+def violations(tables: Tables, checks: Sequence[Check]) -> DataFrame:
+    """What the checks object to. A repeated or orphaned `value` is given as text, with its `occurrences`."""
+    finders = {UNIQUE: _repeated_values, NOT_NULL: _nulls, RELATIONSHIP: _orphans, IS_DOUBLE: _wrong_types}
+    together = defaultdict(list)
+    for check in checks:
+        together[check.table, check.kind].append(check)
     return union_all(
-        measure_columns(tables[table], table, {name: {"failures": F.count_if(F.isnull(name))} for name in columns})
-        for table, columns in _columns_by_table(checks).items()
+        finders[kind](tables, own).selectExpr(f"'{table}' AS table_name", f"'{kind}' AS check_name", "*")
+        for (table, kind), own in together.items()
     )
 
 
-def repeated_values(tables: Tables, checks: Sequence[Check]) -> DataFrame:
-    """Each non-null `value`, as text, that a checked column holds more than once, and its `occurrences`."""
+def _repeated_values(tables: Tables, checks: Sequence[Check]) -> DataFrame:
     return union_all(
-        _repeated(tables[table], columns).withColumn("table_name", F.lit(table))
-        for table, columns in _columns_by_table(checks).items()
+        tables[check.table]
+        .groupBy(check.column)
+        .count()
+        .where(f"count > 1 AND {check.column} IS NOT NULL")
+        .selectExpr(*_labelled(check.column, check.column), "count AS occurrences", "1L AS failures")
+        for check in checks
     )
 
 
-def count_repeated_values(tables: Tables, checks: Sequence[Check]) -> DataFrame:
-    """`failures` is the number of distinct non-null values that occur more than once."""
-    return union_all(
-        measure_columns(
-            _repeated(tables[table], columns),
-            table,
-            {name: {"failures": F.count_if(F.col("column_name") == name)} for name in columns},
-        )
-        for table, columns in _columns_by_table(checks).items()
+def _nulls(tables: Tables, checks: Sequence[Check]) -> DataFrame:
+    cells = ", ".join(f"if({check.column} IS NULL, '{check.column}', NULL)" for check in checks)
+    return (
+        tables[checks[0].table]
+        .where(" OR ".join(f"{check.column} IS NULL" for check in checks))
+        .selectExpr(f"explode(array({cells})) AS column_name", "1L AS failures")
+        .where("column_name IS NOT NULL")
     )
 
 
-def count_orphans(tables: Tables, checks: Sequence[Check]) -> DataFrame:
-    """`failures` counts rows whose non-null value the `parent` lacks, `missing_values` those values."""
-    results = []
-    for table, columns in _columns_by_table(checks).items():
-        own = [check for check in checks if check.table == table]
-        known = union_all(
-            tables[check.parent].select(
-                F.lit(check.column).alias("column_name"), F.col(check.parent_column).cast("string").alias("value")
-            )
-            for check in own
-        )
-        orphans = _value_counts(tables[table], columns).join(known.distinct(), ["column_name", "value"], "anti")
-        measures = {}
-        for check in own:
-            occurrences = F.when(F.col("column_name") == check.column, F.col("occurrences"))
-            measures[check.column] = {
-                "parent": F.lit(check.parent),
-                "failures": F.coalesce(F.sum(occurrences), F.lit(0)),
-                "missing_values": F.count(occurrences),
-            }
-        results.append(measure_columns(orphans, table, measures))
-    return union_all(results)
-
-
-def count_wrong_types(tables: Tables, checks: Sequence[Check]) -> DataFrame:
-    """`failures` is 1 if the column is stored as anything but a double. No rows are read."""
-    rows = [
-        (check.table, check.column, int(tables[check.table].schema[check.column].dataType != DoubleType()))
-        for check in checks
-    ]
-    spark = tables[checks[0].table].sparkSession
-    return small_frame(spark, rows, "table_name string, column_name string, failures bigint")
-
-
-def measure_columns(rows: DataFrame, table: str, measures: Mapping[str, Mapping[str, Column]]) -> DataFrame:
-    """One row of named aggregates for each column in `measures`, from a single pass; also for no rows."""
-    cells = [
-        F.struct(
-            F.lit(table).alias("table_name"),
-            F.lit(column).alias("column_name"),
-            *[aggregate.alias(name) for name, aggregate in aggregates.items()],
-        )
-        for column, aggregates in measures.items()
-    ]
-    return rows.agg(F.array(cells).alias("cells")).select(F.inline("cells"))
-
-
-def _columns_by_table(checks: Iterable[Check]) -> dict[str, list[str]]:
-    columns = defaultdict(list)
-    for check in checks:
-        columns[check.table].append(check.column)
-    return columns
+def _orphans(tables: Tables, checks: Sequence[Check]) -> DataFrame:
+    """The checked columns are stacked, so that the table is read once for all its relationships."""
+    cells = ", ".join(f"struct({', '.join(_labelled(check.column, check.column))})" for check in checks)
+    known = union_all(tables[check.parent].selectExpr(*_labelled(check.column, check.parent_column)) for check in checks)
+    return (
+        tables[checks[0].table]
+        .selectExpr(f"inline(array({cells}))")
+        .where("value IS NOT NULL")
+        .groupBy("column_name", "value")
+        .count()
+        .join(known.distinct(), ["column_name", "value"], "anti")
+        .selectExpr("column_name", "value", "count AS occurrences", "count AS failures")
+    )
 
 
-def _value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    cells = [
-        F.struct(F.lit(name).alias("column_name"), F.col(name).cast("string").alias("value")) for name in columns
-    ]
-    values = rows.select(F.inline(F.array(cells))).where(F.col("value").isNotNull())
-    return values.groupBy("column_name", "value").agg(F.count("*").alias("occurrences"))
+def _wrong_types(tables: Tables, checks: Sequence[Check]) -> DataFrame:
+    rows = tables[checks[0].table]
+    wrong = [(check.column, 1) for check in checks if rows.schema[check.column].dataType != DoubleType()]
+    return small_frame(rows.sparkSession, wrong, "column_name string, failures bigint")
 
 
-def _repeated(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return _value_counts(rows, columns).where(F.col("occurrences") > 1)
+def _labelled(name: str, column: str) -> list[str]:
+    return [f"'{name}' AS column_name", f"string({column}) AS value"]

@@ -39,7 +39,7 @@ def parse_expense_lines(lines: DataFrame) -> DataFrame:
     split = body.join(_layouts(lines), "file_name", "left").withColumn(
         "fields", F.explode(F.array(csv_fields(F.col("line_text"))))
     )
-    texts = [null_if_marker(F.get("fields", F.col(f"{name}_at"))).alias(name) for name in _HEADER_NAMES]
+    texts = [null_if_marker(f"get(fields, {name}_at)").alias(name) for name in _HEADER_NAMES]
     cells = split.select(
         *lines.columns, (F.array_size("fields") <= F.col("width")).alias("fits"), F.inline(F.array(F.struct(*texts)))
     )
@@ -51,7 +51,7 @@ def parse_expense_lines(lines: DataFrame) -> DataFrame:
     )
     typed = {
         "expense_id": F.col("expense_id").try_cast("bigint"),
-        "expense_date": parse_date(F.col("date")),
+        "expense_date": parse_date("date"),
         "amount_usd": F.col("amount_usd").try_cast("double"),
     }
     values = [F.when(F.col("outcome") == OK, typed.get(name, F.col(name))).alias(name) for name in EXPENSE_COLUMNS]

@@ -1,5 +1,7 @@
 """Reports on the feeds as delivered: what is missing, and what cleaning will lose."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -8,7 +10,6 @@ from ledgerloom.functions.money import total, total_if
 from ledgerloom.functions.period import Period
 from ledgerloom.operators.cleaning import rejection
 from ledgerloom.operators.joins import union_all
-from ledgerloom.quality.checks import measure_columns
 from ledgerloom.sources.feeds import Feed
 from ledgerloom.sources.tables import small_frame
 from ledgerloom.sources.warehouse import Warehouse
@@ -18,28 +19,26 @@ REPORTED = "reported"
 
 def null_counts(rows: DataFrame, feed: Feed) -> DataFrame:
     """Each column's `null_count` beside the `row_count`. Blank text and markers are not null."""
-    measures = {
-        name: {"row_count": F.count("*"), "null_count": F.count_if(F.isnull(name))} for name in feed.columns
-    }
-    return measure_columns(rows, feed.name, measures)
+    measures = {name: {"row_count": "count(*)", "null_count": f"count(*) - count({name})"} for name in feed.columns}
+    return _measure_columns(rows, feed, measures)
 
 
 def date_losses(rows: DataFrame, feed: Feed, period: Period) -> DataFrame:
     """For each date column of the distinct rows: how many values parse, how many don't, and their range."""
     days = {name: f"{name}_parsed" for name in feed.dates}
-    parsed = rows.distinct().withColumns({day: parse_date(F.col(name)) for name, day in days.items()})
+    parsed = rows.distinct().withColumns({day: parse_date(name) for name, day in days.items()})
     measures = {
         name: {
-            "missing": F.count_if(F.isnull(name)),
-            "unreadable": F.count(name) - F.count(day),
-            "parsed": F.count(day),
-            "outside_calendar": F.count_if(~period.holds(day)),
-            "first_date": F.min(day),
-            "last_date": F.max(day),
+            "missing": f"count(*) - count({name})",
+            "unreadable": f"count({name}) - count({day})",
+            "parsed": f"count({day})",
+            "outside_calendar": f"count_if({day} < DATE '{period.first_day}' OR {day} > DATE '{period.last_day}')",
+            "first_date": f"min({day})",
+            "last_date": f"max({day})",
         }
         for name, day in days.items()
     }
-    return measure_columns(parsed, feed.name, measures)
+    return _measure_columns(parsed, feed, measures)
 
 
 def reconcile_feed(rows: DataFrame, feed: Feed, period: Period, warehouse: Warehouse) -> DataFrame:
@@ -58,7 +57,7 @@ def reconcile_feed(rows: DataFrame, feed: Feed, period: Period, warehouse: Wareh
     outcomes = (
         rows.groupBy(*feed.columns)
         .count()
-        .withColumn("day", parse_date(F.col(feed.dates[0])))
+        .withColumn("day", parse_date(feed.dates[0]))
         .select(*feed.columns, F.inline(F.array(first_copy, surplus)))
         .where(F.col("copies") > 0)
     )
@@ -72,3 +71,12 @@ def reconcile_feed(rows: DataFrame, feed: Feed, period: Period, warehouse: Wareh
     counted = [] if rows.isEmpty() else [(REPORTED, passed.get["rows"], passed.get["usd"])]
     reported = small_frame(warehouse.spark, counted, "outcome string, row_count bigint, gross_usd double")
     return union_all([reported.where(F.col("row_count") > 0), lost]).select(F.lit(feed.name).alias("feed"), "*")
+
+
+def _measure_columns(rows: DataFrame, feed: Feed, measures: Mapping[str, Mapping[str, str]]) -> DataFrame:
+    """One row of named SQL aggregates for each column in `measures`, from a single pass; also for no rows."""
+    cells = []
+    for column, aggregates in measures.items():
+        fields = {"table_name": f"'{feed.name}'", "column_name": f"'{column}'", **aggregates}
+        cells.append(F.struct(*[F.expr(f"{sql} AS {name}") for name, sql in fields.items()]))
+    return rows.agg(F.array(cells).alias("cells")).select(F.inline("cells"))

@@ -61,25 +61,26 @@ def check_source_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unique and not-null checks on the feeds as validation leaves them, with their failures."""
     books = Books(spark, data_dir)
     raw = for_each(spark, FEEDS, lambda feed: (feed.name, validated(books.delivered(feed), feed)))
-    return checks.run_checks(dict(raw), RAW_CHECKS)
+    return checks.run_checks(dict(raw), RAW_CHECKS).select("table_name", "column_name", "check_name", "failures")
 
 
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that more than one row of a dimension or fact holds."""
-    declared = checks.of_kind(STAR_CHECKS, checks.UNIQUE)
-    repeated = checks.repeated_values(_star(spark, data_dir), declared)
+    repeated = checks.violations(_star(spark, data_dir), checks.of_kind(STAR_CHECKS, checks.UNIQUE))
     return repeated.select("table_name", F.col("value").alias("key_value"), "occurrences")
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls in the columns of the dimensions and facts that should have none."""
-    return checks.count_nulls(_star(spark, data_dir), checks.of_kind(STAR_CHECKS, checks.NOT_NULL))
+    results = checks.run_checks(_star(spark, data_dir), checks.of_kind(STAR_CHECKS, checks.NOT_NULL))
+    return results.select("table_name", "column_name", "failures")
 
 
 def check_relationships(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
     """Fact rows whose day is not in the calendar or whose customer is not in the customer dimension."""
     tables = _star(spark, data_dir) | {star.CALENDAR: star.dim_calendar(spark, period)}
-    return checks.count_orphans(tables, checks.of_kind(STAR_CHECKS, checks.RELATIONSHIP))
+    results = checks.run_checks(tables, checks.of_kind(STAR_CHECKS, checks.RELATIONSHIP))
+    return results.drop("check_name").withColumnRenamed("offending_values", "missing_values")
 
 
 def _star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

@@ -1,20 +1,23 @@
 """The ingest rules that stand between a delivered feed and its raw table."""
 
 import logging
+from collections import Counter
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 
-from pyspark.sql import Column, DataFrame, GroupedData, Observation, Row
+from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.text import column_named
-from ledgerloom.operators.cleaning import parse_dates
+from ledgerloom.functions.text import quoted
+from ledgerloom.operators.cleaning import all_of, parse_dates
 from ledgerloom.sources.feeds import Feed
 from ledgerloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# How many rows with a negative amount are looked at in the hope of sparing a pass over the whole feed.
+FIRST_NEGATIVES = 100
+
 
 @dataclass(frozen=True)
 class Validation:
@@ -48,39 +51,42 @@ def validated(rows: DataFrame, feed: Feed) -> DataFrame:
     enforced if a remaining row is negative in it: rows negative or null there are dropped. A column
     without negatives keeps its nulls. Rules for columns that `rows` lacks are skipped.
     """
-    enforced = _enforced_amounts(_by_signs(rows, feed).agg(F.count("*")).collect(), feed)
-    return parse_dates(rows.where(_not_negative(enforced)).distinct(), feed)
+    return parse_dates(rows.where(all_of(_not_negative(_enforced_amounts(rows, feed)))).distinct(), feed)
 
 
 def load_raw_table(rows: DataFrame, feed: Feed, warehouse: Warehouse) -> Validation:
     """Replace the raw table named after `feed` with its `validated` rows, and report what was found.
 
-    One pass without a shuffle profiles the feed; a second removes repeats, counts and writes.
+    Rows are counted on their way out, after the one shuffle: in the writing stage, Spark counts a task
+    once even if it has to run it again.
     """
-    null_counts = F.array([F.count_if(column_named(name).isNull()) for name in rows.columns])
-    profile = _by_signs(rows, feed).agg(F.count("*").alias("rows"), null_counts.alias("nulls")).collect()
-    rows_read = sum(group.rows for group in profile)
-    nulls = {name: sum(group.nulls[at] for group in profile) for at, name in enumerate(rows.columns)}
-
-    enforced = _enforced_amounts(profile, feed)
-    negatives = [
-        F.count_if(_not_negative(enforced[:turn]) & (F.col(name) < 0)).alias(name)
-        for turn, name in enumerate(enforced)
-    ]
-    distinct = Observation()
-    observed = rows.distinct().observe(distinct, F.count("*").alias("rows"), *negatives)
-    stored = warehouse.write(feed.name, parse_dates(observed.where(_not_negative(enforced)), feed))
-    seen = distinct.get if rows_read else {"rows": 0}
-
-    dates = [name for name in feed.dates if name in stored.columns]
-    rows_loaded, *dated = stored.select(F.count("*"), *[F.count(name) for name in dates]).first()
+    enforced = _enforced_amounts(rows, feed)
+    measures = {"read": "sum(_copies)", "distinct": "count(*)"}
+    measures |= {f"null {name}": f"sum(if({quoted(name)} IS NULL, _copies, 0))" for name in rows.columns}
+    for turn, name in enumerate(enforced):
+        measures[f"negative {name}"] = f"count_if({' AND '.join([*_not_negative(enforced[:turn]), f'{name} < 0'])})"
+
+    observation = Observation()
+    survivors = (
+        rows.groupBy(*map(quoted, rows.columns))
+        .agg(F.count("*").alias("_copies"))
+        .observe(observation, *[F.expr(f"{sql} AS {quoted(name)}") for name, sql in measures.items()])
+        .where(all_of(_not_negative(enforced)))
+        .drop("_copies")
+    )
+    stored = warehouse.write(feed.name, parse_dates(survivors, feed))
+
+    dates = [name for name in feed.dates if name in rows.columns]
+    rows_loaded, *dated = stored.select(F.count("*"), *map(F.count, dates)).first()
+    # Of an empty feed nothing is observed.
+    seen = Counter(observation.get if rows_loaded or enforced else {})
     validation = Validation(
         feed=feed.name,
-        rows_read=rows_read,
-        nulls={name: count for name, count in nulls.items() if count},
-        repeats_dropped=rows_read - seen["rows"],
-        negatives={name: seen[name] for name in enforced},
-        amount_dropped=seen["rows"] - rows_loaded,
+        rows_read=seen["read"],
+        nulls={name: seen[f"null {name}"] for name in rows.columns if seen[f"null {name}"]},
+        repeats_dropped=seen["read"] - seen["distinct"],
+        negatives={name: seen[f"negative {name}"] for name in enforced},
+        amount_dropped=seen["distinct"] - rows_loaded,
         rows_loaded=rows_loaded,
         null_dates=sum(rows_loaded - count for count in dated),
     )
@@ -88,23 +94,31 @@ def load_raw_table(rows: DataFrame, feed: Feed, warehouse: Warehouse) -> Validat
     return validation
 
 
-def _by_signs(rows: DataFrame, feed: Feed) -> GroupedData:
-    """Group by whether each amount is negative, not negative or null: 27 groups for three amounts."""
-    return rows.groupBy([(F.col(name) < 0).alias(name) for name in feed.amounts if name in rows.columns])
+def _enforced_amounts(rows: DataFrame, feed: Feed) -> list[str]:
+    """The amounts that still hold a negative when their turn comes. Repeated rows cannot change this.
 
-
-def _enforced_amounts(signs: list[Row], feed: Feed) -> list[str]:
-    """The amounts that still hold a negative when their turn comes. Repeated rows cannot change this."""
-    remaining, enforced = [group.asDict() for group in signs], []
-    for name in feed.amounts:
-        if any(group.get(name) for group in remaining):
+    Only the pattern of a row's signs matters, and three amounts have at most 27 of those.
+    """
+    amounts = [name for name in feed.amounts if name in rows.columns]
+    if not amounts:
+        return []
+    signs = rows.selectExpr(*[f"{name} < 0 AS {name}" for name in amounts]).where(" OR ".join(amounts))
+    first = signs.take(FIRST_NEGATIVES)
+    is_settled = len(first) < FIRST_NEGATIVES or _enforce_in_turn(amounts, first) == amounts
+    return _enforce_in_turn(amounts, first if is_settled else signs.distinct().collect())
+
+
+def _enforce_in_turn(amounts: Sequence[str], remaining: list[Row]) -> list[str]:
+    enforced = []
+    for name in amounts:
+        if any(is_negative[name] for is_negative in remaining):
             enforced.append(name)
-            remaining = [group for group in remaining if group[name] is False]
+            remaining = [is_negative for is_negative in remaining if is_negative[name] is False]
     return enforced
 
 
-def _not_negative(amounts: list[str]) -> Column:
-    return reduce(and_, [F.col(name) >= 0 for name in amounts], F.lit(True))
+def _not_negative(amounts: Sequence[str]) -> list[str]:
+    return [f"{name} >= 0" for name in amounts]
 
 
 def _listed(counts: dict[str, int]) -> str:

@@ -3,27 +3,26 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from ledgerloom.functions.text import column_named, null_if_marker
+from ledgerloom.functions.text import null_if_marker, quoted
 from ledgerloom.sources.feeds import FEEDS, Feed
 from ledgerloom.sources.files import Files
 from ledgerloom.sources.tables import nan_as_null
 
+# A file up to this size is no more than one task's work anyway.
+UNSPLIT_BYTES = 128 * 2**20
+
 
 @dataclass(frozen=True)
 class Delivery:
     """A folder in which each feed's `file_name` is a CSV file with a header, or a folder of such files.
 
-    With `multi_line`, quoted fields may hold line breaks, but Spark must then read each file in one
-    task: turn it off for exports that come as a single huge file. With `text_ids`, ids are kept as
-    written instead of being read as whole numbers.
+    With `text_ids`, ids are kept as written instead of being read as whole numbers.
     """
 
     folder: str
-    multi_line: bool = True
     text_ids: bool = False
 
     def path(self, feed: Feed) -> str:
@@ -45,13 +44,22 @@ class Delivery:
         does not declare are kept as text. A value that is not of its column's type fails the job
         rather than vanishing from the books.
         """
-        reader = spark.read.options(header=True, escape='"', multiLine=self.multi_line)
-        header = reader.csv(self.path(feed)).columns
+        path = self.path(feed)
+        reader = spark.read.options(header=True, escape='"', multiLine=not _should_split(spark, path))
+        header = reader.csv(path).columns
         if not header:
-            raise ValueError(f"{self.path(feed)} has no header")
+            raise ValueError(f"{path} has no header")
         as_text = StructType([StructField(name, StringType()) for name in header])
-        text = reader.schema(as_text).option("enforceSchema", False).csv(self.path(feed))
-        return nan_as_null(text.select([self._typed(feed, name, header) for name in header]), feed)
+        aliases = {alias: name for alias, name in feed.header_aliases.items() if name not in header}
+        names = [aliases.get(name, name) for name in header]
+        text = (
+            reader.schema(as_text)
+            .option("enforceSchema", False)
+            .csv(path)
+            .select([null_if_marker(quoted(name)) for name in header])
+            .toDF(*names)
+        )
+        return nan_as_null(text.selectExpr(*[self._typed(feed, name) for name in names]), feed)
 
     def write(self, rows: DataFrame, feed: Feed) -> None:
         """Export a feed's rows unchanged, as a folder of CSV files with headers. Fails if it exists."""
@@ -63,14 +71,17 @@ class Delivery:
             timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
         ).csv(self.path(feed))
 
-    def _typed(self, feed: Feed, written_name: str, header: list[str]) -> Column:
-        name = feed.header_aliases.get(written_name, written_name)
-        if name in header:
-            name = written_name
+    def _typed(self, feed: Feed, name: str) -> str:
         kind = "string" if self.text_ids and name in feed.ids else feed.columns.get(name, "string")
-        text = null_if_marker(column_named(written_name))
         if kind == "string":
-            return text.alias(name)
-        complaint = F.concat(F.lit(f"{feed.file_name}: {name} is not a {kind}: "), text)
-        unreadable = F.when(F.trim(text) != "", F.raise_error(complaint))
-        return F.coalesce(text.try_cast(kind), unreadable).alias(name)
+            return quoted(name)
+        complaint = f"raise_error('{feed.file_name}: {name} is not a {kind}: ' || {name})"
+        return f"coalesce(try_cast({name} AS {kind}), CASE WHEN trim({name}) != '' THEN {complaint} END) AS {name}"
+
+
+def _should_split(spark: SparkSession, path: str) -> bool:
+    """Whether a file is large, and may be cut at any line end because no quoted field runs across one."""
+    if Files(spark).largest_size(path) <= UNSPLIT_BYTES:
+        return False
+    leaves_quote_open = """(length(value) - length(replace(value, '"'))) % 2 = 1"""
+    return spark.read.text(path).where(leaves_quote_open).isEmpty()

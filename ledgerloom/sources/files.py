@@ -25,6 +25,11 @@ class Files:
             return []
         return sorted(entry.getPath().getName() for entry in system.listStatus(located))
 
+    def largest_size(self, path: str) -> int:
+        """The bytes in a file, or in the largest file of a folder."""
+        system, located = self._locate(path)
+        return max((entry.getLen() for entry in system.listStatus(located)), default=0)
+
     def read_text(self, path: str) -> str:
         system, located = self._locate(path)
         stream = system.open(located)

@@ -23,7 +23,7 @@ def read_table(spark: SparkSession, data_dir: str, table: Table, narrow: Column
 def nan_as_null(rows: DataFrame, table: Table) -> DataFrame:
     """Replace NaN, which exports use for a missing amount but Spark ranks above every number."""
     amounts = [name for name, kind in table.columns.items() if kind == "double" and name in rows.columns]
-    return rows.withColumns({name: F.nanvl(name, F.lit(None)) for name in amounts}) if amounts else rows
+    return rows.withColumns({name: F.expr(f"nanvl({name}, NULL)") for name in amounts}) if amounts else rows
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

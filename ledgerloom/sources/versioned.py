@@ -13,6 +13,9 @@ from ledgerloom.sources.files import Files
 from ledgerloom.sources.tables import small_frame
 from ledgerloom.sources.warehouse import Warehouse
 
+# Up to this many files, rewriting them all is quicker than finding out which of them a merge touches.
+FEW_FILES = 4
+
 
 @dataclass(frozen=True)
 class Version:
@@ -69,8 +72,8 @@ class VersionedTable:
         self._publish(current, [name for name in current.files if name not in touched], rows, current.batch)
 
     def _files_holding(self, files: Sequence[str], keys: DataFrame) -> set[str]:
-        if not files:
-            return set()
+        if len(files) <= FEW_FILES:
+            return set(files)
         located = self._scan(files).select(*keys.columns, "_metadata.file_name")
         holding = join_nulls_equal(located, keys, keys.columns, "semi").select("file_name").distinct()
         names = {row.file_name for row in holding.collect()}

@@ -87,15 +87,15 @@ class CurrentMrr(StreamJob):
     name = "live_mrr"
     inputs = (SUBSCRIPTION_UPDATES,)
 
-    def __init__(self, warehouse: Warehouse, day: date = MRR_DAY):
+    def __init__(self, warehouse: Warehouse, as_of: date = MRR_DAY):
         super().__init__(warehouse)
-        self._day = day
+        self._as_of = as_of
         self.subscriptions = CurrentSubscriptions(self.home)
         self._totals = VersionedTable(self.home, "totals", "plan string, subscriptions bigint, mrr_usd double")
 
     def process(self, batch: int, updates: DataFrame) -> None:
         self.subscriptions.merge(updates)
-        totals = mrr_on(self.subscriptions.read().where(is_bookable(SUBSCRIPTIONS)), self._day)
+        totals = mrr_on(self.subscriptions.read().where(is_bookable(SUBSCRIPTIONS)), self._as_of)
         self._totals.update(lambda _: totals, batch)
 
     def result(self) -> DataFrame:
