@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.definitions import sql_definition
 from ledgerloom.sources import feeds
+from ledgerloom.sources.delivery import Delivery
 from ledgerloom.sources.feeds import Table
 
 _ARROW_TYPES = {
@@ -26,6 +27,39 @@ _ARROW_TYPES = {
 
 NOON = datetime(2024, 3, 1, 12)
 
+# A made-up delivery that passes every check: revenue grows by 100 a month and spend stays at 50.
+CLEAN_CSV = {
+    "transactions": """\
+transaction_id,customer_id,product_id,date,country,quantity,unit_price_usd,total_usd
+1,1,9,2024-01-10,norland,1,100,100
+2,1,9,2024-02-10, Norland,2,100,200
+3,2,9,2024-03-10,Sudland,3,100,300
+""",
+    "payments": """\
+payment_id,transaction_id,payment_date,method,amount_usd
+1,1,2024-01-20,card,100
+""",
+    "expenses": """\
+expense_id,date,provider,category,amount_usd,country
+1,2024-01-05,Acme,marketing,50,Norland
+2,2024-02-05,Acme,marketing,50,Norland
+3,2024-03-05,Hall,rent,50,Norland
+""",
+    "customers": """\
+customer_id,country,acquisition_channel,segment,registration_date
+1,Norland,web,small,2024-01-02
+2,Sudland,fair,large,2024-02-02
+""",
+    "employees": """\
+employee_id,area,salary_usd,country,hire_date
+1,sales,3000,Norland,2023-05-01
+""",
+    "subscriptions": """\
+subscription_id,customer_id,plan,start_date,end_date,status,monthly_price_usd
+1,1,basic,2024-01-01,2024-04-01,active,10
+""",
+}
+
 
 def sale(transaction_id: int | None, total_usd: float | None = 100.0, **columns) -> dict:
     usual = {"customer_id": 1, "transaction_date": "2024-03-01", "country": "Norland", "received_at": NOON}
@@ -77,6 +111,15 @@ def write_tables(folder: Path, **rows: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def write_delivery(folder: Path, **files: str | None) -> Delivery:
+    """Write `CLEAN_CSV`, with other text for some files, or without those given as None."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, text in (CLEAN_CSV | files).items():
+        if text is not None:
+            (folder / f"{name}.csv").write_text(text)
+    return Delivery(str(folder))
+
+
 def defined(name: str, data_dir: str) -> pa.Table:
     """What DuckDB makes of a SQL definition."""
     with duckdb.connect() as database:
