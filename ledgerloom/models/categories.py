@@ -1,21 +1,24 @@
 """A naive Bayes classifier of expenses by provider, size and country.
 
-The model is three tables of counts that are joined to the expenses, not a matrix that each task must hold,
-so it has room for any number of providers. A row of such a table holds one count per category.
+The model is three tables that are joined to the expenses, not a matrix that each task must hold, so it has
+room for any number of providers. A row of such a table holds one weight per category.
 """
 
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import size_band
 from ledgerloom.functions.text import clean_label
-from ledgerloom.operators.joins import join_nulls_equal
+from ledgerloom.operators.joins import join_skewed
 from ledgerloom.sources.scratch import materialize
 
+# The model chooses among this many categories, the most frequent. Rarer labels are taken for slips.
+MOST_CATEGORIES = 200
+
 # For each feature, how many imagined expenses of the usual mix are added to those seen with a value.
 # Providers mostly keep to one category, so a single invoice of theirs is already telling.
 _SMOOTHING = {"provider_name": 0.2, "size_band": 20.0, "country": 200.0}
@@ -23,48 +26,54 @@ _SMOOTHING = {"provider_name": 0.2, "size_band": 20.0, "country": 200.0}
 
 @dataclass(frozen=True)
 class CategoryModel:
-    """`categories` counts the training expenses per category, `evidence` per feature value and category."""
+    """`priors` has each category's share of the training expenses.
+
+    `evidence` has a table per feature, with the factors by which each of its values multiplies those shares.
+    """
 
-    categories: DataFrame
+    priors: Mapping[str, float]
     evidence: Mapping[str, DataFrame]
 
     @classmethod
     def fit(cls, expenses: DataFrame) -> "CategoryModel":
-        """Learn from expenses that all have a category."""
+        """Learn from expenses that all have a category. They are read once, into a table of counts."""
         cells = materialize(_with_features(expenses).groupBy("category", *_SMOOTHING).count(), "category-counts")
+        sizes = cells.groupBy("category").agg(F.sum("count").alias("expenses"))
+        frequent = dict(sizes.orderBy(F.desc("expenses"), "category").take(MOST_CATEGORIES))
+        priors = {category: count / sum(frequent.values()) for category, count in frequent.items()}
 
-        def counts(*features: str) -> DataFrame:
-            seen = cells.groupBy(*features, "category").agg(F.sum("count").alias("count"))
-            by_category = F.map_from_entries(F.collect_list(F.struct("category", "count")))
-            return seen.groupBy(*features).agg(by_category.alias("counts"), F.sum("count").alias("total"))
+        def factors(feature: str) -> DataFrame:
+            per_category = [
+                F.sum(F.when(F.col("category") == category, F.col("count")).otherwise(0)) / prior + _SMOOTHING[feature]
+                for category, prior in priors.items()
+            ]
+            return cells.groupBy(feature).agg(F.array(per_category).alias(f"by_{feature}"))
 
-        evidence = {name: counts(name).select(name, F.col("counts").alias(f"by_{name}")).dropna() for name in _SMOOTHING}
-        return cls(counts(), evidence)
+        return cls(priors, {feature: factors(feature) for feature in _SMOOTHING})
 
     def predict(self, expenses: DataFrame) -> DataFrame:
         """Add `predicted_category`: the likeliest one, or null if nothing was learned."""
-        rows = _with_features(expenses).withColumn("usual", self.categories.select(F.struct("*")).scalar())
-        for name, counts in self.evidence.items():
-            rows = join_nulls_equal(rows, counts, [name], "left")
-
-        def rated(entry: Column) -> Column:
-            category, prior = entry["key"], entry["value"] / F.col("usual.total")
-            likelihood = prior
-            for name, smoothing in _SMOOTHING.items():
-                likelihood *= F.coalesce(F.col(f"by_{name}")[category], F.lit(0)) / prior + smoothing
-            return F.struct((-likelihood).alias("rank"), category.alias("category"))
-
-        likeliest = F.array_min(F.transform(F.map_entries("usual.counts"), rated))["category"]
-        return rows.select(*expenses.columns, likeliest.alias("predicted_category"))
+        if not self.priors:
+            return expenses.withColumn("predicted_category", F.lit(None).cast("string"))
+        rows = _with_features(expenses)
+        for feature, factors in self.evidence.items():
+            rows = join_skewed(rows, factors, [feature], "left")
+        scores = F.array(
+            [
+                F.expr(" * ".join(f"coalesce(by_{feature}[{at}], 1)" for feature in self.evidence)) * prior
+                for at, prior in enumerate(self.priors.values())
+            ]
+        )
+        best = F.array_position("scores", F.array_max("scores")).cast("int")
+        likeliest = F.element_at(F.lit(list(self.priors)), best)
+        return rows.withColumn("scores", scores).select(*expenses.columns, likeliest.alias("predicted_category"))
 
 
 def classify_new_expenses(expenses: DataFrame, new_from: date) -> DataFrame:
-    """Learn from the categorised expenses dated before `new_from`, and classify all the others."""
+    """Learn from the categorised expenses dated before `new_from`, if any, and classify all the others."""
     is_example = ((F.col("expense_date") < new_from) & (F.col("category") != "")).eqNullSafe(True)
-    examples = expenses.where(is_example)
-    model = CategoryModel.fit(examples)
-    has_learned = model.categories.select(F.struct("*")).scalar()["total"] > 0
-    classified = model.predict(expenses.where(~is_example & has_learned))
+    model = CategoryModel.fit(expenses.where(is_example))
+    classified = model.predict(expenses.where(~is_example) if model.priors else expenses.limit(0))
     return classified.select("expense_id", "amount_usd", "category", "predicted_category")
 
 

@@ -31,29 +31,35 @@ class LogisticModel:
 
     @classmethod
     def fit(cls, examples: DataFrame, features: Sequence[str], outcome: str) -> "LogisticModel":
-        """Examples are read once, into a count per combination of values; the solver iterates over those."""
+        """Examples are read once, into the outcome's rate per combination of values; the solver fits those.
+
+        Given the two outcomes as separate, heavily weighted rows instead, it starts from extreme odds and
+        diverges.
+        """
         terms = F.array_compact(F.array([F.expr(f"'{name}=' || string({name})") for name in features]))
-        counts = examples.groupBy(*features, outcome).count()
-        cells = counts.select(terms.alias("terms"), F.col(outcome).cast("double").alias("label"), "count")
+        cells = (
+            examples.groupBy(*features)
+            .agg(F.avg(F.col(outcome).cast("double")).alias("rate"), F.count("*").alias("examples"))
+            .select(terms.alias("terms"), "rate", "examples")
+        )
         # One imagined example of each outcome keeps the fit finite when the real ones lack either.
-        imagined = [([], 0.0, 1), ([], 1.0, 1)]
-        prior = small_frame(examples.sparkSession, imagined, "terms array<string>, label double, count bigint")
-        cells = materialize(union_all([cells, prior]).hint("rebalance"), "outcome-counts")
+        prior = small_frame(examples.sparkSession, [([], 0.5, 2)], "terms array<string>, rate double, examples bigint")
+        cells = materialize(union_all([cells, prior]).hint("rebalance"), "outcome-rates")
 
         frequent = (
-            cells.select(F.explode("terms").alias("term"), "count")
+            cells.select(F.explode("terms").alias("term"), "examples")
             .groupBy("term")
-            .agg(F.sum("count").alias("examples"))
+            .agg(F.sum("examples").alias("examples"))
             .orderBy(F.desc("examples"), "term")
         )
         vocabulary = [row.term for row in frequent.take(MOST_EFFECTS)]
-        weight, positive = cells.select(F.sum("count"), F.sum(F.col("count") * F.col("label"))).first()
+        weight, positive = cells.select(F.sum("examples"), F.sum(F.col("examples") * F.col("rate"))).first()
         if not vocabulary:
             return cls(math.log(positive / (weight - positive)), {})
 
         encoder = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="features")
         solver = GeneralizedLinearRegression(
-            family="binomial", weightCol="count", regParam=_PRIOR_EXAMPLES / weight, tol=1e-3
+            family="binomial", labelCol="rate", weightCol="examples", regParam=_PRIOR_EXAMPLES / weight, tol=1e-3
         )
         fitted = solver.fit(encoder.transform(cells))
         effects = defaultdict(dict)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.money import round_cents, size_band, total_if
 from ledgerloom.mart.views import ACTIVE
 from ledgerloom.models.logistic import LogisticModel
-from ledgerloom.operators.joins import join_nulls_equal
+from ledgerloom.operators.joins import join_skewed
 from ledgerloom.sources.scratch import materialize
 
 CANCELLED = "CANCELLED"
@@ -25,7 +25,7 @@ def cancellation_risk(subscriptions: DataFrame, customers: DataFrame, new_from:
     among the features.
     """
     decided = subscriptions.where(F.col("status").isin(ACTIVE, CANCELLED) & F.col("start_date").isNotNull())
-    cases = join_nulls_equal(decided, customers, ["customer_id"], "left").withColumns(
+    cases = join_skewed(decided, customers, ["customer_id"], "left").withColumns(
         {
             "cancelled": F.col("status") == CANCELLED,
             "price_band": size_band("monthly_price_usd"),
@@ -61,7 +61,7 @@ def late_payment_risk(settled: DataFrame, customers: DataFrame, new_from: date)
     customer's own record of paying late, the more so the longer the record is.
     """
     segments = customers.select("customer_id", "segment")
-    cases = join_nulls_equal(settled, segments, ["customer_id"], "left").withColumn("size_band", size_band("total_usd"))
+    cases = join_skewed(settled, segments, ["customer_id"], "left").withColumn("size_band", size_band("total_usd"))
     cases = materialize(cases.drop("total_usd"), "settlements")
     known = cases.where(F.col("sale_date") < new_from - timedelta(PAYMENT_TERM_DAYS))
     model = LogisticModel.fit(known, ["segment", "size_band"], "late")
@@ -69,5 +69,5 @@ def late_payment_risk(settled: DataFrame, customers: DataFrame, new_from: date)
     records = known.groupBy("customer_id").agg(F.count("*").alias("sales"), F.count_if("late").alias("late_sales"))
     expected_late = F.zeroifnull("late_sales") + model.probability() * RECORD_BREAK_EVEN
     probability = expected_late / (F.zeroifnull("sales") + RECORD_BREAK_EVEN)
-    new = join_nulls_equal(cases.where(F.col("sale_date") >= new_from), records.dropna(), ["customer_id"], "left")
+    new = join_skewed(cases.where(F.col("sale_date") >= new_from), records, ["customer_id"], "left")
     return new.select("transaction_id", "late", probability.alias("probability"))

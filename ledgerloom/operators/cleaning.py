@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import parse_date
-from ledgerloom.functions.text import clean_label, quoted
+from ledgerloom.functions.text import clean_label
 from ledgerloom.sources.feeds import Feed, Table
 
 
@@ -37,13 +37,7 @@ def all_of(conditions: list[str]) -> Column:
 def parse_dates(rows: DataFrame, table: Table) -> DataFrame:
     """Turn the table's date text into dates, null where unreadable. Absent columns are skipped."""
     dates = [name for name in table.dates if name in rows.columns]
-    if not dates:
-        return rows
-    # Spark copies a projected expression into every later filter that mentions it. As the output of a
-    # one-element generator, each date is parsed once per row.
-    parsed = F.inline(F.array(F.struct(*map(parse_date, dates)))).alias(*dates)
-    others = [quoted(name) for name in rows.columns if name not in dates]
-    return rows.select(*others, parsed).selectExpr(*map(quoted, rows.columns))
+    return rows.withColumns({name: parse_date(name) for name in dates}) if dates else rows
 
 
 def clean_labels(rows: DataFrame, table: Table) -> DataFrame:
@@ -52,8 +46,20 @@ def clean_labels(rows: DataFrame, table: Table) -> DataFrame:
 
 
 def tidy(rows: DataFrame, table: Table) -> DataFrame:
-    """Parse dates and clean labels, keeping every row."""
-    return clean_labels(parse_dates(rows, table), table)
+    """Parse dates and clean labels for a report to work with, keeping every row."""
+    return clean_labels(computed_once(parse_dates(rows, table), *table.dates), table)
+
+
+def computed_once(rows: DataFrame, *names: str) -> DataFrame:
+    """The same rows, with the named columns evaluated once per row whatever is done with them later.
+
+    Spark copies a column's expression into every filter that mentions it, which is costly for a regular
+    expression. It cannot do so for the output of a generator, here one with a single element.
+    """
+    if not names:
+        return rows
+    others = [name for name in rows.columns if name not in names]
+    return rows.selectExpr(*others, f"inline(array(struct({', '.join(names)})))").selectExpr(*rows.columns)
 
 
 def _key_rules(feed: Feed) -> list[str]:

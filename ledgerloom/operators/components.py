@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.joins import join_nulls_equal
+from ledgerloom.operators.joins import join_skewed
 from ledgerloom.sources.scratch import materialize
 
 # Arrow batches of links that a task holds at once: two million links at Spark's default batch size.
@@ -46,7 +46,7 @@ def connected_components(links: DataFrame, near: str = "b") -> DataFrame:
     components = levels.pop()
     for level in reversed(levels):
         merged = components.select(F.col("node").alias("component"), F.col("component").alias("merged"))
-        components = join_nulls_equal(level, merged, ["component"], "left").select(
+        components = join_skewed(level, merged, ["component"], "left").select(
             "node", F.coalesce("merged", "component").alias("component")
         )
     return components

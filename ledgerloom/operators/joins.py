@@ -15,14 +15,23 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on `keys`, with null matching null, and keep the left side's key columns.
 
-    Unless a side is broadcast, both are shuffled for this join alone, even one that was just grouped by
-    `keys`. That is the plan in which adaptive execution can split a hot key over several tasks.
+    A hot key on the left, null included, is split over several tasks as in `join_skewed`.
     """
     renamed = {key: f"_right_{key}" for key in keys}
-    same = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    same = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
+def join_skewed(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An ordinary join of `rows`, in which a key may be hot, to a `lookup` that was grouped by `keys`.
+
+    Spark would join straight on top of the grouping's shuffle, and adaptive execution cannot split a hot
+    key in such a plan. A null-safe comparison gives the join a shuffle of its own, in which it can. A
+    lookup that turns out to be small is broadcast either way.
+    """
+    return join_nulls_equal(rows, lookup.where(" AND ".join(f"{key} IS NOT NULL" for key in keys)), keys, how)
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Add aggregates over each row's whole group, without a window that puts a group in one task."""
     return join_nulls_equal(rows, rows.groupBy(*keys).agg(*aggregates), keys)

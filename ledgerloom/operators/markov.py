@@ -1,7 +1,7 @@
 """Carrying a population forward by the moves between states that it has made so far."""
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.joins import join_nulls_equal, union_all, with_group_totals

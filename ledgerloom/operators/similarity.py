@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.joins import join_nulls_equal
+from ledgerloom.operators.joins import join_skewed
 
 
 def one_edit_links(names: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def one_edit_links(names: DataFrame) -> DataFrame:
     )
     for end in ("a", "b"):
         spelled = names.select(F.col("id").alias(end), F.col("name").alias(f"name_{end}"))
-        candidates = join_nulls_equal(candidates, spelled, [end])
+        candidates = join_skewed(candidates, spelled, [end])
     # Patterns were compared by hash; comparing the text rules out a collision.
     same_head = F.left("name_a", "head") == F.left("name_b", "head")
     same_tail = F.right("name_a", "tail") == F.right("name_b", "tail")
