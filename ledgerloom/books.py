@@ -1,4 +1,4 @@
-"""The rows that count, read from a folder of feed tables: the starting point of every report."""
+"""The rows that count: the starting point of every report."""
 
 from dataclasses import dataclass
 
@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.period import Days
-from ledgerloom.operators.cleaning import is_bookable, tidy
+from ledgerloom.operators.cleaning import clean_labels, is_bookable, tidy
 from ledgerloom.sources import feeds
 from ledgerloom.sources.feeds import Feed, Table
-from ledgerloom.sources.tables import read_table
+from ledgerloom.sources.tables import read_table, with_declared_columns
+from ledgerloom.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
@@ -17,8 +18,10 @@ class Books:
     """Feed rows that have their id and sound amounts, with dates parsed and labels cleaned.
 
     Exact copies, equal in every column as written, count once; different rows under one id all count.
-    Given a `period`, only rows dated in it are read. `keep_copies` saves the shuffle that removes
-    copies, for uses that they cannot affect, such as a minimum.
+
+    `data_dir` holds either the feeds as delivered, one `<table>.parquet` each, or the raw tables that the
+    extract job has made of them. Both give the same rows. Removing copies takes a shuffle of the whole
+    feed, which for most reports is the only large one, and the raw tables have it behind them.
     """
 
     spark: SparkSession
@@ -29,11 +32,18 @@ class Books:
         return read_table(self.spark, self.data_dir, table)
 
     def booked(self, feed: Feed, period: Days | None = None, keep_copies: bool = False) -> DataFrame:
-        narrow = is_bookable(feed)
-        if period:
-            narrow &= period.may_hold_text(feed.dates[0])
-        rows = read_table(self.spark, self.data_dir, feed, narrow)
-        rows = tidy(rows if keep_copies else rows.distinct(), feed)
+        """The feed's rows that count, or only those dated in `period`.
+
+        `keep_copies` saves the shuffle where copies cannot affect the result, as in a minimum.
+        """
+        warehouse = Warehouse(self.spark, self.data_dir)
+        if warehouse.has(feed.name):
+            raw = with_declared_columns(warehouse.read(feed.name, period), feed)
+            rows = clean_labels(raw.where(is_bookable(feed)), feed)
+        else:
+            wanted = is_bookable(feed) & period.may_hold_text(feed.dates[0]) if period else is_bookable(feed)
+            delivered = read_table(self.spark, self.data_dir, feed, wanted)
+            rows = tidy(delivered if keep_copies else delivered.distinct(), feed)
         return rows.where(period.holds(feed.dates[0])) if period else rows
 
     def sales(self, period: Days | None = None, keep_copies: bool = False) -> DataFrame:

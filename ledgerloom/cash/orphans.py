@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.cash.receivables import open_sales
 from ledgerloom.functions.money import round_cents
-from ledgerloom.operators.joins import join_nulls_equal, union_all
+from ledgerloom.operators.joins import join_skewed, union_all
 from ledgerloom.operators.ordered import in_order
 from ledgerloom.sources.scratch import materialize
 
@@ -17,8 +17,8 @@ def orphan_payments(payments: DataFrame, delivered_sales: DataFrame) -> DataFram
 
     A payment for a sale that the books rejected is no orphan: its sale is known and needs correcting.
     """
-    known = delivered_sales.select("transaction_id").dropna().distinct()
-    return join_nulls_equal(payments, known, ["transaction_id"], "anti")
+    known = delivered_sales.select("transaction_id").distinct()
+    return join_skewed(payments, known, ["transaction_id"], "anti")
 
 
 def propose_sales(
@@ -50,7 +50,7 @@ def propose_sales(
     paired = _pair_with_latest_free_sale(events)
     delay = F.datediff("day", "sale.sale_date")
     return (
-        join_nulls_equal(paired, _count_candidates(events, longest_delay), ["due", "day"])
+        join_skewed(paired, _count_candidates(events, longest_delay), ["due", "day"])
         .withColumn("sale", F.when(delay <= longest_delay, F.col("sale")))
         .select(
             "payment.payment_id",

@@ -6,6 +6,7 @@ from ledgerloom.functions.dates import date_key
 from ledgerloom.operators.cleaning import has_key, has_sound_amounts, tidy
 from ledgerloom.operators.joins import greatest_per_key
 from ledgerloom.sources.feeds import TRANSACTIONS
+from ledgerloom.sources.tables import nan_as_null
 from ledgerloom.sources.versioned import VersionedTable
 from ledgerloom.sources.warehouse import Warehouse
 
@@ -30,7 +31,8 @@ class CurrentSales:
 
     def merge(self, delivery: DataFrame) -> None:
         """Insert, replace or remove the sales that a delivery of the sales feed names."""
-        rows = tidy(delivery.where(has_key(TRANSACTIONS)), TRANSACTIONS).select(
+        identified = nan_as_null(delivery, TRANSACTIONS).where(has_key(TRANSACTIONS))
+        rows = tidy(identified, TRANSACTIONS).select(
             "transaction_id",
             "customer_id",
             date_key("transaction_date").alias("date_key"),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ledgerloom.operators.cleaning import has_key, tidy
 from ledgerloom.operators.joins import greatest_per_key, union_all
 from ledgerloom.sources.feeds import SUBSCRIPTION_UPDATES, SUBSCRIPTIONS
+from ledgerloom.sources.tables import nan_as_null
 from ledgerloom.sources.versioned import VersionedTable
 from ledgerloom.sources.warehouse import Warehouse
 
@@ -28,12 +29,13 @@ class CurrentSubscriptions:
     def start_from(self, export: DataFrame) -> None:
         """Store the export that the change log follows. A table that was started before is left alone."""
         if not self._table.version().number:
-            rows = tidy(export.where(has_key(SUBSCRIPTIONS)).distinct(), SUBSCRIPTIONS)
+            rows = tidy(nan_as_null(export, SUBSCRIPTIONS).where(has_key(SUBSCRIPTIONS)).distinct(), SUBSCRIPTIONS)
             self._table.update(lambda empty: union_all([empty, rows.withColumn("is_deleted", F.lit(False))]), batch=0)
 
     def merge(self, updates: DataFrame) -> None:
         """Apply a batch of the change log."""
-        self._table.merge(tidy(updates, SUBSCRIPTION_UPDATES), SUBSCRIPTIONS.key, _latest)
+        changes = tidy(nan_as_null(updates, SUBSCRIPTION_UPDATES), SUBSCRIPTION_UPDATES)
+        self._table.merge(changes, SUBSCRIPTIONS.key, _latest)
 
     def read(self) -> DataFrame:
         """The subscriptions that exist. `updated_at` is null for those that are still as exported."""

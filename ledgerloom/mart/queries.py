@@ -44,7 +44,7 @@ def calendar_daily_revenue(
     spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Replace the calendar dimension and lay daily sales on it, days without sales included."""
-    calendar = Warehouse(spark, warehouse_dir).write(star.CALENDAR, star.dim_calendar(spark, period))
+    calendar = star.store_calendar(Warehouse(spark, warehouse_dir), period)
     return star.daily_revenue(calendar, star.FACT_TRANSACTIONS.from_books(Books(spark, data_dir), period))
 
 

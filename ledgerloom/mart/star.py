@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.books import Books
-from ledgerloom.functions.dates import date_key, mondays_so_far, quarter_label
+from ledgerloom.functions.dates import date_key, key_year, mondays_so_far, quarter_label
 from ledgerloom.functions.period import Days, Period
 from ledgerloom.mart.staging import stage_booked, staging_name
 from ledgerloom.sources import feeds
@@ -30,6 +30,7 @@ class StarTable:
     is_dimension: bool = False
 
     def from_staged(self, staged: DataFrame) -> DataFrame:
+        """The table's rows, made from those of its staging table."""
         sources = [date_key(source) if source in self.feed.dates else source for source in self.columns.values()]
         rows = staged.select(sources).toDF(*self.columns)
         return rows.distinct() if self.is_dimension else rows
@@ -40,9 +41,13 @@ class StarTable:
         return self.from_staged(stage_booked(booked, self.feed))
 
     def store(self, staged: DataFrame, warehouse: Warehouse) -> DataFrame:
-        """Replace the feed's staging table, then this table, and return it as stored."""
+        """Replace the feed's staging table, then this table, and return it as stored.
+
+        The facts of sales, payments and expenses are partitioned by year.
+        """
         staged = warehouse.write(staging_name(self.feed), staged)
-        return warehouse.write(self.name, self.from_staged(staged))
+        day = next(name for name, source in self.columns.items() if source in self.feed.dates)
+        return warehouse.write(self.name, self.from_staged(staged), key_year(day) if self.feed.is_journal else None)
 
 
 DIM_CUSTOMERS = StarTable(
@@ -142,6 +147,11 @@ def dim_calendar(spark: SparkSession, period: Period) -> DataFrame:
     )
 
 
+def store_calendar(warehouse: Warehouse, period: Period) -> DataFrame:
+    """Replace the calendar dimension and return it as stored."""
+    return warehouse.write(CALENDAR, dim_calendar(warehouse.spark, period))
+
+
 def sales_with_customers(fact_transactions: DataFrame, dim_customers: DataFrame) -> DataFrame:
     """Each sale with its customer's country and segment, once for each row that the customer has."""
     sales = fact_transactions.select("transaction_key", "customer_key", "total_usd")

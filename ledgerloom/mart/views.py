@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.dates import key_month, key_of, key_year, quarter_label
 from ledgerloom.functions.money import round_cents, total
 from ledgerloom.functions.period import Period
-from ledgerloom.operators.joins import join_nulls_equal, union_all, with_group_totals
+from ledgerloom.operators.joins import union_all, with_group_totals
 
 ACTIVE = "ACTIVE"
 MARKETING = "MARKETING"
@@ -53,21 +53,29 @@ def monthly_mrr(fact_subscriptions: DataFrame, dim_customers: DataFrame, period:
     """Active subscriptions and their prices on each month's first day, per customer country and plan.
 
     A subscription runs from its start up to, but not on, its end. Its price counts once for each row
-    of its customer, so not at all without one. Each term is expanded into its own months after the join,
-    which keeps the range condition out of it.
+    of its customer, so not at all without one. Months are columns until the very end: that needs no range
+    join to the calendar, and counting distinct subscriptions shuffles each once, not once per month.
     """
     months = [key_of(month) for month in period.months]
     terms = fact_subscriptions.where(F.col("status") == ACTIVE).where(_runs_between(months[0], months[-1]))
     countries = dim_customers.groupBy("customer_key", "country").agg(F.count("*").alias("customer_rows"))
+    prices = [
+        F.expr(f"sum(if({_runs_between(month, month)}, monthly_price_usd * customer_rows, NULL)) AS usd_{month}")
+        for month in months
+    ]
+    totals = ", ".join(
+        f"struct({month} AS month_key, count(usd_{month}) AS total_suscripciones, sum(usd_{month}) AS mrr_usd)"
+        for month in months
+    )
     return (
-        join_nulls_equal(terms, countries.where("customer_key IS NOT NULL"), ["customer_key"])
-        .withColumn("month_key", F.explode(F.lit(months)))
-        .where(_runs_between("month_key", "month_key"))
-        .groupBy(*_month_and_country("month_key"), "plan")
-        .agg(
-            F.count_distinct("subscription_key").alias("total_suscripciones"),
-            F.sum(F.col("monthly_price_usd") * F.col("customer_rows")).alias("mrr_usd"),
-        )
+        terms.join(countries, "customer_key")
+        .groupBy("country", "plan", "subscription_key")
+        .agg(*prices)
+        .groupBy("country", "plan")
+        .agg(F.expr(f"array({totals}) AS months"))
+        .select("country", "plan", F.inline("months"))
+        .where("total_suscripciones > 0")
+        .select(*_month_and_country("month_key"), "plan", "total_suscripciones", "mrr_usd")
     )
 
 
@@ -98,7 +106,7 @@ def cac_by_channel(expense_view: DataFrame, new_customer_view: DataFrame, catego
     )
 
 
-def _runs_between(first_key: int | str, last_key: int | str) -> str:
+def _runs_between(first_key: int, last_key: int) -> str:
     return f"start_date_key <= {last_key} AND (end_date_key IS NULL OR end_date_key > {first_key})"
 
 

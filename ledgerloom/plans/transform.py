@@ -1,12 +1,11 @@
 """The transform job: from raw tables to staging, the star schema and the reporting views, with checks."""
 
 import logging
-from collections import Counter
-from collections.abc import Callable, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Callable
 from dataclasses import dataclass, field
-from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.concurrency import for_each
@@ -14,9 +13,9 @@ from ledgerloom.functions.period import REPORTING_PERIOD, Period
 from ledgerloom.mart import star, views
 from ledgerloom.mart.staging import stage_raw
 from ledgerloom.operators.joins import union_all
-from ledgerloom.quality.checks import Check, run_checks
-from ledgerloom.quality.expectations import CALENDAR_CHECKS, RAW_CHECKS, STAR_CHECKS
-from ledgerloom.sources.feeds import FEEDS
+from ledgerloom.quality.checks import UNIQUE, Check, run_checks
+from ledgerloom.quality.expectations import ALL_CHECKS
+from ledgerloom.sources.feeds import FEEDS, Feed
 from ledgerloom.sources.tables import small_frame
 from ledgerloom.sources.warehouse import Warehouse
 
@@ -27,30 +26,31 @@ BUILD_STATUS = "build_status"
 
 PASSED, FAILED, SKIPPED = "passed", "failed", "skipped"
 
-_CHECKS = (*RAW_CHECKS, *CALENDAR_CHECKS, *STAR_CHECKS)
-
 
 @dataclass(frozen=True)
 class _Model:
-    """A table or view. `build` takes the stored `inputs`, stores the model and returns it."""
+    """A table or view. Once its `inputs` are stored, `build` stores it too and returns it."""
 
     name: str
     inputs: tuple[str, ...]
-    build: Callable[..., DataFrame]
+    build: Callable[[], DataFrame]
 
 
 @dataclass
 class Build:
-    """What one run of the job has stored and found. A model that was skipped is not among `tables`."""
+    """What one run of the job has stored and found.
+
+    A model that was skipped is not among `tables`, and a check that was not run is not among `results`.
+    """
 
     models: list[str] = field(default_factory=list)
     tables: dict[str, DataFrame] = field(default_factory=dict)
-    failures: dict[tuple[str, str, str], int] = field(default_factory=dict)
+    results: dict[Check, Row] = field(default_factory=dict)
 
     @property
     def failed_checks(self) -> Counter[str]:
         """The number of failing checks per model."""
-        return Counter(table for (table, _, _), failures in self.failures.items() if failures)
+        return Counter(check.table for check, result in self.results.items() if result.failures)
 
     def status(self, model: str) -> str:
         if model not in self.tables:
@@ -61,20 +61,20 @@ class Build:
 def transform(
     warehouse: Warehouse, period: Period = REPORTING_PERIOD, gate: bool = False, keep_open_ended: bool = False
 ) -> Build:
-    """Build and check the mart layer by layer, and write `check_report` and `build_status`.
+    """Build the mart from the raw tables, check it, and write `check_report` and `build_status`.
 
-    Failing checks are reported and the build goes on. With `gate`, whatever is made from a failed or
-    skipped model is skipped and keeps its earlier version, while other branches are still built.
+    Failing checks are reported and stop nothing. With `gate`, each layer is checked before the next is
+    built: whatever is made from a failed or skipped model is skipped and keeps its earlier version,
+    while other branches are still built.
     """
     build = Build()
     for layer in _layers(warehouse, period, keep_open_ended):
-        ready = [model for model in layer if not gate or all(build.status(name) == PASSED for name in model.inputs)]
-        stored = for_each(warehouse.spark, ready, lambda model: model.build(*map(build.tables.get, model.inputs)))
-        built = dict(zip((model.name for model in ready), stored, strict=True))
         build.models += [model.name for model in layer]
-        build.tables |= built
-        due = [check for check in _CHECKS if check.table in built and check.parent in (None, *build.tables)]
-        build.failures |= _count_failures(build.tables, due)
+        if gate:
+            _run_due_checks(warehouse.spark, build)
+            layer = [model for model in layer if all(build.status(name) == PASSED for name in model.inputs)]
+        build.tables.update(for_each(warehouse.spark, layer, lambda model: (model.name, model.build())))
+    _run_due_checks(warehouse.spark, build)
     _write_reports(warehouse, build)
     return build
 
@@ -85,12 +85,15 @@ def table_summary(build: Build) -> DataFrame:
     summaries = []
     for name, rows in build.tables.items():
         if name in amounts:
+            # The unique check has already shuffled the keys and counted those that repeat.
+            key = rows.columns[0]
+            repeated = build.results[Check(name, key, UNIQUE)]
             amount = F.col(amounts[name][0]) if amounts[name] else F.lit(None).cast("double")
             summaries.append(
                 rows.agg(
                     F.lit(name).alias("table_name"),
                     F.count("*").alias("row_count"),
-                    F.count_distinct(rows.columns[0]).alias("key_count"),
+                    (F.count(key) - repeated.offending_rows + repeated.offending_values).alias("key_count"),
                     F.sum(amount).alias("amount_usd"),
                 )
             )
@@ -100,20 +103,26 @@ def table_summary(build: Build) -> DataFrame:
 def _layers(warehouse: Warehouse, period: Period, keep_open_ended: bool) -> list[list[_Model]]:
     """The models in the order they are built. Those of one layer don't depend on each other."""
 
-    def stored(table: star.StarTable) -> _Model:
-        def build(raw: DataFrame) -> DataFrame:
-            return table.store(stage_raw(raw, table.feed, keep_open_ended), warehouse)
+    def raw(feed: Feed) -> _Model:
+        return _Model(feed.name, (), lambda: warehouse.read(feed.name))
+
+    def star_table(table: star.StarTable) -> _Model:
+        def build() -> DataFrame:
+            return table.store(stage_raw(warehouse.read(table.feed.name), table.feed, keep_open_ended), warehouse)
 
         return _Model(table.name, (table.feed.name,), build)
 
     def view(compute: Callable[..., DataFrame], *inputs: str, **options) -> _Model:
-        name = compute.__name__
-        return _Model(name, inputs, lambda *frames: warehouse.publish(name, compute(*frames, **options)))
+        def build() -> DataFrame:
+            frames = [warehouse.read(name, period) for name in inputs]
+            return warehouse.publish(compute.__name__, compute(*frames, **options))
 
-    calendar = partial(warehouse.write, star.CALENDAR, star.dim_calendar(warehouse.spark, period))
+        return _Model(compute.__name__, inputs, build)
+
+    calendar = _Model(star.CALENDAR, (), lambda: star.store_calendar(warehouse, period))
     return [
-        [_Model(feed.name, (), partial(warehouse.read, feed.name)) for feed in FEEDS],
-        [*map(stored, star.TABLES), _Model(star.CALENDAR, (), calendar)],
+        [raw(feed) for feed in FEEDS],
+        [*map(star_table, star.TABLES), calendar],
         [
             view(views.monthly_revenue, "fact_transactions", period=period),
             view(views.monthly_expenses, "fact_expenses", period=period),
@@ -127,19 +136,28 @@ def _layers(warehouse: Warehouse, period: Period, keep_open_ended: bool) -> list
     ]
 
 
-def _count_failures(tables: dict[str, DataFrame], checks: Sequence[Check]) -> dict[tuple[str, str, str], int]:
-    results = run_checks(tables, checks).collect() if checks else []
-    failures = {(row.table_name, row.column_name, row.check_name): row.failures for row in results}
-    for (table, column, kind), count in sorted(failures.items()):
-        if count:
-            log.warning("Check %s failed on %s.%s: %d violations", kind, table, column, count)
-    return failures
+def _run_due_checks(spark: SparkSession, build: Build) -> None:
+    """Run the checks not yet run whose table, and parent if they have one, has been built: a job per table."""
+    due = defaultdict(list)
+    for check in ALL_CHECKS:
+        if check not in build.results and check.table in build.tables and check.parent in (None, *build.tables):
+            due[check.table].append(check)
+
+    def run(checks: list[Check]) -> dict[Check, Row]:
+        found = {(row.column_name, row.check_name): row for row in run_checks(build.tables, checks).collect()}
+        return {check: found[check.column, check.kind] for check in checks}
+
+    for results in for_each(spark, due.values(), run):
+        build.results |= results
+        for check, result in results.items():
+            if result.failures:
+                log.warning("%s.%s fails the check %s %d times", check.table, check.column, check.kind, result.failures)
 
 
 def _write_reports(warehouse: Warehouse, build: Build) -> None:
     """A check that was not run has null failures, and a skipped model null failed checks."""
-    names = [(check.table, check.column, check.kind) for check in _CHECKS]
-    checks = [(*name, build.failures.get(name)) for name in names]
+    failures = {check: result.failures for check, result in build.results.items()}
+    checks = [(check.table, check.column, check.kind, failures.get(check)) for check in ALL_CHECKS]
     schema = "table_name string, column_name string, check_name string, failures bigint"
     warehouse.write(CHECK_REPORT, small_frame(warehouse.spark, checks, schema))
 

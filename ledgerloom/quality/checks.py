@@ -39,80 +39,77 @@ def of_kind(checks: Iterable[Check], kind: str) -> list[Check]:
 
 
 def run_checks(tables: Tables, checks: Sequence[Check]) -> DataFrame:
-    """One row per check, with its `parent`, its `failures` and the number of `offending_values`.
+    """One row per check, with its `parent`, `failures`, `offending_rows` and distinct `offending_values`.
 
     A failure is a repeated value for `unique`, a row for `not_null` and `relationships`, and the column
     itself for `is_double`. A check that passes has none.
     """
     declared = small_frame(
         tables[checks[0].table].sparkSession,
-        [(check.table, check.column, check.kind, check.parent, None, 0) for check in checks],
-        "table_name string, column_name string, check_name string, parent string, value string, failures bigint",
-    )
+        [(check.table, check.column, check.kind, check.parent, _is_mistyped(tables, check)) for check in checks],
+        "table_name string, column_name string, check_name string, parent string, is_mistyped boolean",
+    ).selectExpr("*", "string(NULL) AS value", "0L AS occurrences")
+    rows, values, kind = F.sum("occurrences"), F.count("value"), F.col("check_name")
+    failures = F.when(kind == UNIQUE, values).when(kind == IS_DOUBLE, F.count_if("is_mistyped")).otherwise(rows)
     return (
-        union_all([declared, violations(tables, checks)])
-        .groupBy("table_name", "column_name", "check_name")
-        .agg(
-            F.any_value("parent", ignoreNulls=True).alias("parent"),
-            F.sum("failures").alias("failures"),
-            F.count("value").alias("offending_values"),
-        )
+        union_all([declared, *_violations(tables, checks)])
+        .groupBy("table_name", "column_name", "check_name", "parent")
+        .agg(failures.alias("failures"), rows.alias("offending_rows"), values.alias("offending_values"))
     )
 
 
-def violations(tables: Tables, checks: Sequence[Check]) -> DataFrame:
-    """What the checks object to. A repeated or orphaned `value` is given as text, with its `occurrences`."""
-    finders = {UNIQUE: _repeated_values, NOT_NULL: _nulls, RELATIONSHIP: _orphans, IS_DOUBLE: _wrong_types}
-    together = defaultdict(list)
-    for check in checks:
-        together[check.table, check.kind].append(check)
-    return union_all(
-        finders[kind](tables, own).selectExpr(f"'{table}' AS table_name", f"'{kind}' AS check_name", "*")
-        for (table, kind), own in together.items()
-    )
+def offending_values(tables: Tables, checks: Sequence[Check]) -> DataFrame:
+    """Each `value` that a check of the rows objects to, as text or null, with its `occurrences`."""
+    return union_all(_violations(tables, checks))
 
 
-def _repeated_values(tables: Tables, checks: Sequence[Check]) -> DataFrame:
-    return union_all(
-        tables[check.table]
-        .groupBy(check.column)
-        .count()
-        .where(f"count > 1 AND {check.column} IS NOT NULL")
-        .selectExpr(*_labelled(check.column, check.column), "count AS occurrences", "1L AS failures")
-        for check in checks
-    )
+def _violations(tables: Tables, checks: Sequence[Check]) -> list[DataFrame]:
+    required = defaultdict(list)
+    for check in of_kind(checks, NOT_NULL):
+        required[check.table].append(check.column)
+    return [
+        *(_repeated_values(tables, check) for check in of_kind(checks, UNIQUE)),
+        *(_orphaned_values(tables, check) for check in of_kind(checks, RELATIONSHIP)),
+        *(_nulls(tables, table, columns) for table, columns in required.items()),
+    ]
 
 
-def _nulls(tables: Tables, checks: Sequence[Check]) -> DataFrame:
-    cells = ", ".join(f"if({check.column} IS NULL, '{check.column}', NULL)" for check in checks)
-    return (
-        tables[checks[0].table]
-        .where(" OR ".join(f"{check.column} IS NULL" for check in checks))
-        .selectExpr(f"explode(array({cells})) AS column_name", "1L AS failures")
-        .where("column_name IS NOT NULL")
-    )
+def _repeated_values(tables: Tables, check: Check) -> DataFrame:
+    return _labelled(_value_counts(tables, check).where("count > 1"), check)
 
 
-def _orphans(tables: Tables, checks: Sequence[Check]) -> DataFrame:
-    """The checked columns are stacked, so that the table is read once for all its relationships."""
-    cells = ", ".join(f"struct({', '.join(_labelled(check.column, check.column))})" for check in checks)
-    known = union_all(tables[check.parent].selectExpr(*_labelled(check.column, check.parent_column)) for check in checks)
+def _orphaned_values(tables: Tables, check: Check) -> DataFrame:
+    known = tables[check.parent].select(F.col(check.parent_column).alias(check.column)).distinct()
+    unknown = _value_counts(tables, check).join(known, check.column, "anti")
+    return _labelled(unknown, check).withColumn("parent", F.lit(check.parent))
+
+
+def _nulls(tables: Tables, table: str, columns: Sequence[str]) -> DataFrame:
+    """All of a table's columns are checked in one pass, which lets only rows with a null go on."""
+    lacking = ", ".join(f"if({column} IS NULL, '{column}', NULL)" for column in columns)
     return (
-        tables[checks[0].table]
-        .selectExpr(f"inline(array({cells}))")
-        .where("value IS NOT NULL")
-        .groupBy("column_name", "value")
-        .count()
-        .join(known.distinct(), ["column_name", "value"], "anti")
-        .selectExpr("column_name", "value", "count AS occurrences", "count AS failures")
+        tables[table]
+        .where(" OR ".join(f"{column} IS NULL" for column in columns))
+        .selectExpr(f"explode(array_compact(array({lacking}))) AS column_name")
+        .groupBy("column_name")
+        .agg(F.count("*").alias("occurrences"))
+        .selectExpr(f"'{table}' AS table_name", f"'{NOT_NULL}' AS check_name", "string(NULL) AS value", "*")
     )
 
 
-def _wrong_types(tables: Tables, checks: Sequence[Check]) -> DataFrame:
-    rows = tables[checks[0].table]
-    wrong = [(check.column, 1) for check in checks if rows.schema[check.column].dataType != DoubleType()]
-    return small_frame(rows.sparkSession, wrong, "column_name string, failures bigint")
+def _is_mistyped(tables: Tables, check: Check) -> bool:
+    return check.kind == IS_DOUBLE and tables[check.table].schema[check.column].dataType != DoubleType()
+
 
+def _value_counts(tables: Tables, check: Check) -> DataFrame:
+    return tables[check.table].where(f"{check.column} IS NOT NULL").groupBy(check.column).count()
 
-def _labelled(name: str, column: str) -> list[str]:
-    return [f"'{name}' AS column_name", f"string({column}) AS value"]
+
+def _labelled(counts: DataFrame, check: Check) -> DataFrame:
+    return counts.selectExpr(
+        f"'{check.table}' AS table_name",
+        f"'{check.column}' AS column_name",
+        f"'{check.kind}' AS check_name",
+        f"string({check.column}) AS value",
+        "count AS occurrences",
+    )

@@ -58,3 +58,5 @@ STAR_CHECKS = (
         customer="customer_key",
     ),
 )
+
+ALL_CHECKS = (*RAW_CHECKS, *CALENDAR_CHECKS, *STAR_CHECKS)

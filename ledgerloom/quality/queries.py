@@ -7,6 +7,8 @@ from ledgerloom.books import Books
 from ledgerloom.concurrency import for_each
 from ledgerloom.functions.period import REPORTING_PERIOD, Period
 from ledgerloom.mart import star
+from ledgerloom.mart.staging import stage_raw
+from ledgerloom.operators.cleaning import parse_dates
 from ledgerloom.operators.joins import union_all
 from ledgerloom.quality import checks, csv_lines, profiling
 from ledgerloom.quality.expectations import RAW_CHECKS, STAR_CHECKS
@@ -66,7 +68,7 @@ def check_source_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that more than one row of a dimension or fact holds."""
-    repeated = checks.violations(_star(spark, data_dir), checks.of_kind(STAR_CHECKS, checks.UNIQUE))
+    repeated = checks.offending_values(_star(spark, data_dir), checks.of_kind(STAR_CHECKS, checks.UNIQUE))
     return repeated.select("table_name", F.col("value").alias("key_value"), "occurrences")
 
 
@@ -80,9 +82,16 @@ def check_relationships(spark: SparkSession, data_dir: str, period: Period = REP
     """Fact rows whose day is not in the calendar or whose customer is not in the customer dimension."""
     tables = _star(spark, data_dir) | {star.CALENDAR: star.dim_calendar(spark, period)}
     results = checks.run_checks(tables, checks.of_kind(STAR_CHECKS, checks.RELATIONSHIP))
-    return results.drop("check_name").withColumnRenamed("offending_values", "missing_values")
+    return results.drop("check_name", "offending_rows").withColumnRenamed("offending_values", "missing_values")
 
 
 def _star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    books = Books(spark, data_dir)
-    return {table.name: table.from_books(books) for table in star.TABLES}
+    """The dimensions and facts as plain projections of the distinct feed rows.
+
+    Spark moves a check's condition through those, so that only the rows that fail it are deduplicated.
+    """
+    books, tables = Books(spark, data_dir), {}
+    for table in star.TABLES:
+        raw = parse_dates(books.delivered(table.feed).distinct(), table.feed)
+        tables[table.name] = table.from_staged(stage_raw(raw, table.feed))
+    return tables

@@ -74,9 +74,10 @@ def load_raw_table(rows: DataFrame, feed: Feed, warehouse: Warehouse) -> Validat
         .where(all_of(_not_negative(enforced)))
         .drop("_copies")
     )
-    stored = warehouse.write(feed.name, parse_dates(survivors, feed))
-
     dates = [name for name in feed.dates if name in rows.columns]
+    year = F.year(dates[0]) if feed.is_journal and dates else None
+    stored = warehouse.write(feed.name, parse_dates(survivors, feed), year)
+
     rows_loaded, *dated = stored.select(F.count("*"), *map(F.count, dates)).first()
     # Of an empty feed nothing is observed.
     seen = Counter(observation.get if rows_loaded or enforced else {})

@@ -11,8 +11,8 @@ from ledgerloom.sources.feeds import FEEDS, Feed
 from ledgerloom.sources.files import Files
 from ledgerloom.sources.tables import nan_as_null
 
-# A file up to this size is no more than one task's work anyway.
-UNSPLIT_BYTES = 128 * 2**20
+# One task parses a file of this size about as fast as a job finds out whether it can be split.
+UNSPLIT_BYTES = 8 * 2**20
 
 
 @dataclass(frozen=True)
@@ -80,8 +80,13 @@ class Delivery:
 
 
 def _should_split(spark: SparkSession, path: str) -> bool:
-    """Whether a file is large, and may be cut at any line end because no quoted field runs across one."""
-    if Files(spark).largest_size(path) <= UNSPLIT_BYTES:
+    """Whether a task per file would leave cores idle, and files may be cut at any line end.
+
+    They may if no quoted field runs across one.
+    """
+    sizes = Files(spark).sizes(path)
+    fair_share = sum(sizes) / spark.sparkContext.defaultParallelism
+    if max(sizes, default=0) <= max(UNSPLIT_BYTES, 2 * fair_share):
         return False
     leaves_quote_open = """(length(value) - length(replace(value, '"'))) % 2 = 1"""
     return spark.read.text(path).where(leaves_quote_open).isEmpty()

@@ -33,13 +33,15 @@ class Feed(Table):
 
     `amounts` may not be negative and are validated in their order; the first is the row's value in
     dollars, and may be zero only if `may_be_free`. `header_aliases` maps other names that a CSV
-    header may use to the declared ones.
+    header may use to the declared ones. A feed that `is_journal` lists events, each of which belongs
+    to the day it is dated on.
     """
 
     file_name: str
     amounts: tuple[str, ...] = ()
     may_be_free: bool = False
     needs_key: bool = True
+    is_journal: bool = False
     header_aliases: Mapping[str, str] = field(default_factory=dict)
 
     @property
@@ -65,6 +67,7 @@ TRANSACTIONS = Feed(
     dates=("transaction_date",),
     labels=("country",),
     amounts=("total_usd", "unit_price_usd", "quantity"),
+    is_journal=True,
     file_name="transactions.csv",
     header_aliases={"date": "transaction_date"},
 )
@@ -82,6 +85,7 @@ PAYMENTS = Feed(
     dates=("payment_date",),
     labels=("payment_method",),
     amounts=("amount_usd",),
+    is_journal=True,
     file_name="payments.csv",
     header_aliases={"method": "payment_method"},
 )
@@ -100,6 +104,7 @@ EXPENSES = Feed(
     dates=("expense_date",),
     labels=("category", "country"),
     amounts=("amount_usd",),
+    is_journal=True,
     file_name="expenses.csv",
     header_aliases={"date": "expense_date"},
 )

@@ -25,10 +25,10 @@ class Files:
             return []
         return sorted(entry.getPath().getName() for entry in system.listStatus(located))
 
-    def largest_size(self, path: str) -> int:
-        """The bytes in a file, or in the largest file of a folder."""
+    def sizes(self, path: str) -> list[int]:
+        """The bytes in a file, or in each file of a folder."""
         system, located = self._locate(path)
-        return max((entry.getLen() for entry in system.listStatus(located)), default=0)
+        return [entry.getLen() for entry in system.listStatus(located)]
 
     def read_text(self, path: str) -> str:
         system, located = self._locate(path)
@@ -60,6 +60,12 @@ class Files:
         if not system.rename(self._path(draft), located):
             raise OSError(f"Could not publish {path}")
 
+    def make_folder(self, folder: str) -> None:
+        """Create a folder unless it exists."""
+        system, located = self._locate(folder)
+        if not system.exists(located):
+            system.mkdirs(located)
+
     def make_temporary_folder(self, folder: str) -> None:
         """Create a new folder that is removed again when the application ends. Fails if it exists."""
         system, located = self._locate(folder)

@@ -20,6 +20,13 @@ def read_table(spark: SparkSession, data_dir: str, table: Table, narrow: Column
     return nan_as_null(rows if narrow is None else rows.where(narrow), table)
 
 
+def with_declared_columns(rows: DataFrame, table: Table) -> DataFrame:
+    """Exactly the table's declared columns. One that `rows` lacks, as an export may, is null."""
+    return rows.selectExpr(
+        *[name if name in rows.columns else f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.columns.items()]
+    )
+
+
 def nan_as_null(rows: DataFrame, table: Table) -> DataFrame:
     """Replace NaN, which exports use for a missing amount but Spark ranks above every number."""
     amounts = [name for name, kind in table.columns.items() if kind == "double" and name in rows.columns]

@@ -7,8 +7,9 @@ from posixpath import basename
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ledgerloom.operators.joins import join_nulls_equal, union_all
+from ledgerloom.operators.joins import join_skewed, union_all
 from ledgerloom.sources.files import Files
 from ledgerloom.sources.tables import small_frame
 from ledgerloom.sources.warehouse import Warehouse
@@ -59,23 +60,28 @@ class VersionedTable:
         """Replace the rows of each key in `changes` with what `resolve` makes of its stored and new rows.
 
         Only files that hold such a key are rewritten; of the others, nothing but the key column is read.
+        Where those are many, they are rewritten in ranges of the key. Old keys, which seldom change, so
+        end up in files of their own that later merges leave alone.
         """
         current = self.version()
         keys = changes.select(key).distinct()
         touched = self._files_holding(current.files, keys)
         if touched:
             stored = self._scan(sorted(touched))
-            unchanged, earlier = (join_nulls_equal(stored, keys, [key], how) for how in ("anti", "semi"))
+            unchanged, earlier = (join_skewed(stored, keys, [key], how) for how in ("anti", "semi"))
             rows = union_all([unchanged, resolve(union_all([earlier, changes]))])
         else:
             rows = resolve(changes)
+        if len(touched) > FEW_FILES:
+            # The hash lets a key with very many rows span several files.
+            rows = rows.repartitionByRange(key, F.hash(*rows.columns))
         self._publish(current, [name for name in current.files if name not in touched], rows, current.batch)
 
     def _files_holding(self, files: Sequence[str], keys: DataFrame) -> set[str]:
         if len(files) <= FEW_FILES:
             return set(files)
         located = self._scan(files).select(*keys.columns, "_metadata.file_name")
-        holding = join_nulls_equal(located, keys, keys.columns, "semi").select("file_name").distinct()
+        holding = join_skewed(located, keys, keys.columns, "semi").select("file_name").distinct()
         names = {row.file_name for row in holding.collect()}
         return {name for name in files if basename(name) in names}
 

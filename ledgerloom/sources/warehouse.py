@@ -2,11 +2,17 @@
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from ledgerloom.functions.period import Days
 from ledgerloom.sources.files import Files
 from ledgerloom.sources.scratch import scratch_path
 
+# The partition column of the tables that grow with time. It is null for undated rows.
+BOOKING_YEAR = "booking_year"
+
 
 class UnreadableTable(RuntimeError):
     """A table or view that a job starts from has not been built or cannot be opened."""
@@ -18,14 +24,26 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = (root or scratch_path(spark, "warehouse")).rstrip("/")
+        self._written: dict[str, StructType] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def write(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace the table and return it as stored."""
-        rows.write.mode("overwrite").parquet(self.path(name))
-        return self.spark.read.schema(rows.schema).parquet(self.path(name))
+    def write(self, name: str, rows: DataFrame, year: Column | None = None) -> DataFrame:
+        """Replace the table and return it as stored. Given each row's `year`, it is partitioned by that.
+
+        Reports cover whole years, so years are what they skip. There are also few enough of them for
+        each task to write its own files, where months or days would call for a shuffle first.
+        """
+        partitions = [] if year is None else [BOOKING_YEAR]
+        if partitions:
+            rows = rows.withColumn(BOOKING_YEAR, year)
+        rows.write.parquet(self.path(name), mode="overwrite", partitionBy=partitions or None)
+        if partitions and not any(entry.startswith(BOOKING_YEAR) for entry in Files(self.spark).names(self.path(name))):
+            # A partitioned write of no rows leaves no file from which a later job could learn the columns.
+            rows.limit(0).write.parquet(self.path(name), mode="append")
+        self._written[name] = rows.schema
+        return self.read(name)
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the table and make it available to `spark.sql` under its name."""
@@ -33,18 +51,29 @@ class Warehouse:
         stored.createOrReplaceTempView(name)
         return stored
 
-    def read(self, name: str) -> DataFrame:
-        try:
-            return self.spark.read.parquet(self.path(name))
-        except (PySparkException, Py4JJavaError) as error:
-            raise UnreadableTable(f"Cannot read {name} from {self.root}") from error
+    def read(self, name: str, period: Days | None = None) -> DataFrame:
+        """The table's rows. Of a partitioned one, only the years that `period` touches are read."""
+        rows = self._open(name)
+        if period and BOOKING_YEAR in rows.columns:
+            rows = rows.where(F.col(BOOKING_YEAR).between(period.first_day.year, period.last_day.year))
+        return rows.drop(BOOKING_YEAR)
+
+    def has(self, name: str) -> bool:
+        """Whether the table has been written completely."""
+        return Files(self.spark).exists(f"{self.path(name)}/_SUCCESS")
 
     def tables(self) -> list[str]:
         """The names of all completely written tables."""
-        files = Files(self.spark)
-        return [name for name in files.names(self.root) if files.exists(f"{self.path(name)}/_SUCCESS")]
+        return [name for name in Files(self.spark).names(self.root) if self.has(name)]
 
     def attach(self) -> None:
-        """Make every stored table available to `spark.sql`, as a new session needs."""
+        """Make every stored table available to `spark.sql`, with its partition column if it has one."""
         for name in self.tables():
-            self.read(name).createOrReplaceTempView(name)
+            self._open(name).createOrReplaceTempView(name)
+
+    def _open(self, name: str) -> DataFrame:
+        reader = self.spark.read.schema(self._written[name]) if name in self._written else self.spark.read
+        try:
+            return reader.parquet(self.path(name))
+        except (PySparkException, Py4JJavaError) as error:
+            raise UnreadableTable(f"Cannot read {name} from {self.root}") from error

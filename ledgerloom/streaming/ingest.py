@@ -45,8 +45,8 @@ class ExpenseIngest(StreamJob):
         )
         side_by_side(
             self.spark,
-            lambda: self.fact.append(batch, judged.where(F.col("outcome") == LOADED)),
-            lambda: self.quarantine.append(batch, judged.where(F.col("outcome") != LOADED)),
+            lambda: self.fact.write(batch, judged.where(F.col("outcome") == LOADED)),
+            lambda: self.quarantine.write(batch, judged.where(F.col("outcome") != LOADED)),
         )
 
     def result(self) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.operators.joins import union_all
 from ledgerloom.sources.feeds import Table
+from ledgerloom.sources.files import Files
 from ledgerloom.sources.tables import nan_as_null
 from ledgerloom.sources.warehouse import Warehouse
 
@@ -17,9 +18,16 @@ BYTES_PER_BATCH = 256 * 2**30
 
 
 def landed(spark: SparkSession, landing_dir: str, table: Table) -> DataFrame:
-    """The stream of Parquet files that appear anywhere under `<landing_dir>/<table>`."""
-    reader = spark.readStream.schema(table.schema).options(recursiveFileLookup=True, maxBytesPerTrigger=BYTES_PER_BATCH)
-    return reader.parquet(f"{landing_dir}/{table.name}")
+    """The stream of Parquet files that appear anywhere under `<landing_dir>/<table>`.
+
+    The landing folder must exist. The table's own is created if it has delivered nothing yet.
+    """
+    files, folder = Files(spark), f"{landing_dir}/{table.name}"
+    if not files.exists(landing_dir):
+        raise FileNotFoundError(f"The landing folder does not exist: {landing_dir}")
+    files.make_folder(folder)
+    reader = spark.readStream.schema(table.schema).option("maxBytesPerTrigger", BYTES_PER_BATCH)
+    return reader.parquet(folder, recursiveFileLookup=True)
 
 
 class StreamJob(ABC):

@@ -1,6 +1,6 @@
 """Append-only tables for streams, and the one that tells new rows from copies."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -17,55 +17,64 @@ class BatchLog:
     """A Parquet table partitioned by `batch`. A batch that is repeated replaces its own earlier rows."""
 
     def __init__(self, warehouse: Warehouse, name: str, schema: str):
-        self._warehouse = warehouse
-        self._name = name
-        self._schema = f"{schema}, batch bigint"
+        self._spark = warehouse.spark
+        self._path = warehouse.path(name)
+        self._schema = schema
 
-    def append(self, batch: int, rows: DataFrame) -> DataFrame:
-        """Store a batch's rows and return them as stored."""
-        return self._warehouse.write(f"{self._name}/batch={batch}", rows)
+    def write(self, batch: int, rows: DataFrame, partition_by: str | None = None, mode: str = "overwrite") -> DataFrame:
+        """Store a batch's rows, or with the mode `append` more of them, and return the batch as stored."""
+        folder = f"{self._path}/batch={batch}"
+        rows.write.parquet(folder, mode, partition_by)
+        return self._spark.read.schema(self._schema).parquet(folder)
 
     def read(self) -> DataFrame:
-        spark, path = self._warehouse.spark, self._warehouse.path(self._name)
-        if not Files(spark).exists(path):
-            return small_frame(spark, [], self._schema)
-        return spark.read.schema(self._schema).parquet(path)
+        """The rows of all batches, each with its `batch`."""
+        schema = f"{self._schema}, batch bigint"
+        if not Files(self._spark).exists(self._path):
+            return small_frame(self._spark, [], schema)
+        return self._spark.read.schema(schema).parquet(self._path)
 
 
 class Admitted(NamedTuple):
-    """A batch's new `rows`, none of which is stamped before `earliest`."""
+    """A batch's new `rows`, which are stamped from `earliest` to `latest`. An empty batch has neither."""
 
     rows: DataFrame
     earliest: datetime | None
+    latest: datetime | None
+
+    def reaches(self, back: timedelta, ahead: timedelta) -> Column:
+        """Whether `received_at` lies within the batch's stamps, widened by so much on either side."""
+        return F.col("received_at").between(instant(self.earliest) - F.lit(back), instant(self.latest) + F.lit(ahead))
 
 
 class Arrivals:
     """One of each distinct row that a feed's stream has brought, with the `batch` that brought it first.
 
-    A copy carries the `received_at` of its original. Rows stamped after all earlier ones are therefore
-    new, and the others are looked up only in the part of the log that has their stamps.
+    A copy carries the `received_at` of its original, so a row stamped after all earlier ones is new.
+    The others are suspects. A watermark would drop them; here they are looked up in the part of the log
+    that has their stamps, and count as new if they are not found.
     """
 
     def __init__(self, warehouse: Warehouse, feed: Feed):
-        self._log = BatchLog(warehouse, feed.name, feed.schema)
+        self._log = BatchLog(warehouse, feed.name, f"{feed.schema}, standing string")
         self._files = Files(warehouse.spark)
         self._clocks = warehouse.path(f"{feed.name}_clock")
 
     def admit(self, batch: int, rows: DataFrame) -> Admitted:
-        """Record a batch and return the rows in it that no earlier one had."""
-        earliest, latest = rows.select(F.min("received_at"), F.max("received_at")).first()
-        clock = self.clock(batch - 1)
-        fresh = rows.distinct()
+        """Record a batch, reading it once, and return the rows in it that no earlier one had."""
+        clock, stamp = self.clock(batch - 1), F.col("received_at")
+        standing = F.when(stamp <= instant(clock), "suspect").otherwise("new")
+        stored = self._log.write(batch, rows.distinct().withColumn("standing", standing), "standing")
+
+        earliest, latest = stored.select(F.min(stamp), F.max(stamp)).first()
         if earliest and clock and earliest <= clock:
-            stamped_then = F.col("received_at").between(instant(earliest), instant(min(latest, clock)))
-            earlier = self.read().where((F.col("batch") < batch) & stamped_then)
-            # Looking for the few suspects first spares the log a shuffle.
-            copied = join_nulls_equal(earlier, fresh.where(stamped_then), rows.columns, "semi")
-            fresh = join_nulls_equal(fresh, copied, rows.columns, "anti")
-        stored = self._log.append(batch, fresh)
+            earlier = self.read(before=batch).where(stamp.between(instant(earliest), instant(latest)))
+            cleared = _absent_from(earlier, _with_standing(stored, "suspect"))
+            stored = self._log.write(batch, cleared.withColumn("standing", F.lit("new")), "standing", mode="append")
+
         clock = max(filter(None, (clock, latest)), default=None)
         self._files.write_text(f"{self._clocks}/{batch}", clock.isoformat() if clock else "")
-        return Admitted(stored, earliest)
+        return Admitted(_with_standing(stored, "new"), earliest, latest)
 
     def clock(self, batch: int | None = None) -> datetime | None:
         """The latest `received_at` up to and including a batch, by default the last; None without rows."""
@@ -74,10 +83,22 @@ class Arrivals:
         text = self._files.read_text(f"{self._clocks}/{batch}") if batch >= 0 else ""
         return datetime.fromisoformat(text) if text else None
 
-    def read(self) -> DataFrame:
-        return self._log.read()
+    def read(self, before: int | None = None) -> DataFrame:
+        """All rows, or those that came `before` a batch."""
+        rows = _with_standing(self._log.read(), "new")
+        return rows if before is None else rows.where(F.col("batch") < before)
 
 
 def instant(moment: datetime | None) -> Column:
     """A literal to compare arrival stamps with, whatever the time zone of the session."""
     return F.lit(moment and moment.isoformat()).cast("timestamp_ntz")
+
+
+def _with_standing(rows: DataFrame, standing: str) -> DataFrame:
+    return rows.where(F.col("standing") == standing).drop("standing")
+
+
+def _absent_from(log: DataFrame, suspects: DataFrame) -> DataFrame:
+    """Looking for the suspects in the log, not the other way round, spares it a shuffle while they are few."""
+    copies = join_nulls_equal(log, suspects, suspects.columns, "semi")
+    return join_nulls_equal(suspects, copies, suspects.columns, "anti")

@@ -7,28 +7,26 @@ from pyspark.sql import functions as F
 
 from ledgerloom.concurrency import side_by_side
 from ledgerloom.operators.cleaning import is_bookable
-from ledgerloom.operators.joins import union_all
+from ledgerloom.operators.joins import join_skewed, union_all
 from ledgerloom.sources.feeds import PAYMENTS, TRANSACTIONS
 from ledgerloom.sources.warehouse import Warehouse
 from ledgerloom.streaming.job import StreamJob
-from ledgerloom.streaming.logs import Arrivals, BatchLog, instant
+from ledgerloom.streaming.logs import Admitted, Arrivals, BatchLog, instant
 
 # How long before and after its sale a payment may be received.
 LONGEST_ADVANCE = timedelta(days=7)
 LONGEST_WAIT = timedelta(days=60)
 
-_SALE = ["transaction_id", "sale_received_at"]
-_SCHEMA = (
-    "transaction_id bigint, sale_received_at timestamp_ntz, total_usd double, "
-    "payment_id bigint, payment_received_at timestamp_ntz, amount_usd double"
-)
+_SALE_SCHEMA = "transaction_id bigint, sale_received_at timestamp_ntz, total_usd double"
+_PAYMENT_SCHEMA = "payment_id bigint, payment_received_at timestamp_ntz, amount_usd double"
 
 
 class PaymentMatching(StreamJob):
-    """Appends to `outcomes` each pair of a sale and a payment for it, as soon as both are there.
+    """Appends to `matches` each pair of a sale and a payment for it, as soon as both are there.
 
-    A sale is appended without a payment once the payment stream has passed the end of its wait. Either
-    stream may run ahead, and a batch joins only what was received within reach of its own rows.
+    A sale without one is appended to `overdue` once the payment stream has passed the end of its wait.
+    Either stream may run ahead. Only a batch's new rows are joined, and only to those rows of the other
+    stream that were received within their reach.
     """
 
     name = "payment_matching"
@@ -38,54 +36,62 @@ class PaymentMatching(StreamJob):
         super().__init__(warehouse)
         self._sales = Arrivals(self.home, TRANSACTIONS)
         self._payments = Arrivals(self.home, PAYMENTS)
-        self.outcomes = BatchLog(self.home, "outcomes", _SCHEMA)
+        self.matches = BatchLog(self.home, "matches", f"{_SALE_SCHEMA}, {_PAYMENT_SCHEMA}")
+        self.overdue = BatchLog(self.home, "overdue", _SALE_SCHEMA)
 
     def process(self, batch: int, sales: DataFrame, payments: DataFrame) -> None:
+        payments = payments.where(is_bookable(PAYMENTS) & F.isnotnull("transaction_id"))
         new_sales, new_payments = side_by_side(
             self.spark,
             lambda: self._sales.admit(batch, sales.where(is_bookable(TRANSACTIONS))),
-            lambda: self._payments.admit(batch, payments.where(is_bookable(PAYMENTS)).dropna(subset="transaction_id")),
+            lambda: self._payments.admit(batch, payments),
         )
-        clock_before, clock = self._payments.clock(batch - 1), self._payments.clock(batch)
-        since = F.least(
-            instant(new_sales.earliest),
-            instant(new_payments.earliest) - F.lit(LONGEST_WAIT),
-            _waiting_since(clock_before),
-        )
-
-        received, is_new = F.col("sale_received_at"), F.col("sale_batch") == batch
-        has_run_out = (received < _waiting_since(clock)) & (is_new | (received >= _waiting_since(clock_before)))
-        is_news = F.when(F.isnull("payment_id"), has_run_out).otherwise(is_new | (F.col("payment_batch") == batch))
-        self.outcomes.append(batch, self._paired(since).where(is_news).drop("sale_batch", "payment_batch"))
+        self.matches.write(batch, self._new_matches(batch, new_sales, new_payments))
+        self.overdue.write(batch, self._newly_overdue(batch, new_sales))
 
     def result(self) -> DataFrame:
-        """All pairs, and each sale without one, whether its wait has run out or not.
+        """All matches, and each sale without one, whether its wait has run out or not.
 
-        A payment that was held up in transit can overturn an earlier finding that its sale went unpaid.
+        A payment that was held up in transit overturns an earlier finding that its sale is overdue.
         """
-        outcomes = self.outcomes.read().drop("batch")
-        pairs = outcomes.where(F.col("payment_id").isNotNull())
-        waiting = self._sales_since(_waiting_since(self._payments.clock())).drop("sale_batch")
-        unpaid = union_all([outcomes.where(F.isnull("payment_id")), waiting])
-        return union_all([pairs, unpaid.join(pairs.select(_SALE).distinct(), _SALE, "anti")])
-
-    def _sales_since(self, since: Column) -> DataFrame:
-        sales = self._sales.read().where(F.col("received_at") >= since)
-        return sales.select("transaction_id", "received_at", "total_usd", "batch").withColumnsRenamed(
-            {"received_at": "sale_received_at", "batch": "sale_batch"}
+        waiting = self._sales.read().where(F.col("received_at") >= _waiting_since(self._payments.clock()))
+        matches = self.matches.read()
+        unpaid = _unmatched(union_all([self.overdue.read(), _as_sales(waiting)]), matches)
+        return union_all([matches, unpaid]).drop("batch")
+
+    def _new_matches(self, batch: int, new_sales: Admitted, new_payments: Admitted) -> DataFrame:
+        """New sales with any payments, and earlier sales with new payments."""
+        payments = self._payments.read().where(new_sales.reaches(LONGEST_ADVANCE, LONGEST_WAIT))
+        earlier_sales = self._sales.read(before=batch).where(new_payments.reaches(LONGEST_WAIT, LONGEST_ADVANCE))
+        return union_all([_matched(new_sales.rows, payments), _matched(earlier_sales, new_payments.rows)])
+
+    def _newly_overdue(self, batch: int, new_sales: Admitted) -> DataFrame:
+        """The unmatched sales whose wait ended during this batch, or had ended before they arrived."""
+        waited_before, waits_now = (_waiting_since(self._payments.clock(number)) for number in (batch - 1, batch))
+        undecided = union_all(
+            [new_sales.rows, self._sales.read(before=batch).where(F.col("received_at") >= waited_before)]
         )
-
-    def _paired(self, since: Column) -> DataFrame:
-        payments = (
-            self._payments.read()
-            .where(F.col("received_at") >= since - F.lit(LONGEST_ADVANCE))
-            .select(F.col("transaction_id").alias("paid_for"), "payment_id", "received_at", "amount_usd", "batch")
-            .withColumnsRenamed({"received_at": "payment_received_at", "batch": "payment_batch"})
+        matches = self.matches.read().where(
+            F.col("sale_received_at") >= F.least(waited_before, instant(new_sales.earliest))
         )
-        sold = F.col("sale_received_at")
-        in_time = F.col("payment_received_at").between(sold - F.lit(LONGEST_ADVANCE), sold + F.lit(LONGEST_WAIT))
-        is_match = (F.col("paid_for") == F.col("transaction_id")) & in_time
-        return self._sales_since(since).join(payments, is_match, "left").drop("paid_for")
+        return _unmatched(_as_sales(undecided.where(F.col("received_at") < waits_now)), matches)
+
+
+def _as_sales(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("transaction_id", "received_at AS sale_received_at", "total_usd")
+
+
+def _matched(sales: DataFrame, payments: DataFrame) -> DataFrame:
+    """An inner join, so that a transaction id may be hot in either stream and still be split."""
+    paid = payments.selectExpr("transaction_id", "payment_id", "received_at AS payment_received_at", "amount_usd")
+    sold = F.col("sale_received_at")
+    in_time = F.col("payment_received_at").between(sold - F.lit(LONGEST_ADVANCE), sold + F.lit(LONGEST_WAIT))
+    return _as_sales(sales).join(paid, "transaction_id").where(in_time)
+
+
+def _unmatched(sales: DataFrame, matches: DataFrame) -> DataFrame:
+    sale = ["transaction_id", "sale_received_at"]
+    return join_skewed(sales, matches.select(sale).distinct(), sale, "anti")
 
 
 def _waiting_since(clock: datetime | None) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.components import with_component
-from ledgerloom.operators.joins import join_nulls_equal, with_group_totals
+from ledgerloom.operators.joins import join_skewed, with_group_totals
 from ledgerloom.subscriptions.terms import running_terms, unreversed
 
 
@@ -47,7 +47,7 @@ def renewal_chains(subscriptions: DataFrame) -> DataFrame:
         .agg(F.min("subscription_id").alias("a"), (F.min("step") < F.max("step")).alias("has_both"))
         .where("has_both")
     )
-    links = join_nulls_equal(edges, renewals, meeting).select("a", F.col("subscription_id").alias("b"), "customer_id")
+    links = join_skewed(edges, renewals, meeting).select("a", F.col("subscription_id").alias("b"), "customer_id")
 
     ids = terms.groupBy("subscription_id").agg(F.min("start_date").alias("start_date"))
     return with_group_totals(

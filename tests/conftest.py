@@ -17,7 +17,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         # No result may depend on the time zone, so the tests use one with daylight saving.
         "spark.sql.session.timeZone": "America/St_Johns",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "2g",
+        "spark.buffer.pageSize": "1m",
         # Tiny inputs never repay the optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC",
         "spark.log.level": "OFF",

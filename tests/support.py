@@ -123,8 +123,12 @@ def write_delivery(folder: Path, **files: str | None) -> Delivery:
 def defined(name: str, data_dir: str) -> pa.Table:
     """What DuckDB makes of a SQL definition."""
     with duckdb.connect() as database:
+        # Unicode's upper case of ß is SS. DuckDB maps one character to one, and would give ẞ.
+        database.execute("CREATE MACRO upper(label) AS ucase(replace(label, 'ß', 'ss'))")
         for table in feeds.TABLES:
-            database.read_parquet(f"{data_dir}/{table.name}.parquet").create_view(table.name)
+            # Parquet statistics leave NaN out, and DuckDB would conclude from them that there is none.
+            rows = f"read_parquet('{data_dir}/{table.name}.parquet', can_have_nan = true)"
+            database.execute(f"CREATE VIEW {table.name} AS FROM {rows}")
         return database.sql(sql_definition(name)).to_arrow_table()
 
 

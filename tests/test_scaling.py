@@ -19,8 +19,8 @@ QUERIES = all_queries()
 def plan(capsys, configure):
     configure({"spark.sql.maxMetadataStringLength": "2000"})
 
-    def explain(rows: DataFrame) -> str:
-        rows.explain()
+    def explain(rows: DataFrame, mode: str = "simple") -> str:
+        rows.explain(mode)
         return capsys.readouterr().out
 
     return explain
@@ -37,7 +37,7 @@ def test_a_question_about_one_month_reads_that_month(spark, sample_dir, plan):
 
 
 def test_dates_are_parsed_once(spark, sample_dir, plan):
-    assert plan(QUERIES["monthly_revenue"](spark, sample_dir)).count("RLIKE") == 1
+    assert plan(QUERIES["monthly_revenue"](spark, sample_dir), "formatted").count("RLIKE") == 1
 
 
 def test_leading_providers_are_picked_before_the_shuffle(spark, sample_dir, plan):

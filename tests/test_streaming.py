@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ledgerloom.books import Books
+from ledgerloom.operators.joins import union_all
 from ledgerloom.sources.feeds import PAYMENTS, SUBSCRIPTIONS, TRANSACTIONS, Table
 from ledgerloom.streaming.ingest import ExpenseIngest
 from ledgerloom.streaming.matching import PaymentMatching
@@ -71,7 +72,7 @@ def test_a_sale_is_flagged_once_payments_have_passed_its_wait(warehouse, tmp_pat
 
     def after_payment(payment_id: int, transaction_id: int, delay: timedelta):
         job.follow(land(tmp_path, PAYMENTS, [payment(payment_id, transaction_id, received_at=NOON + delay)]))
-        return job.outcomes.read().select("transaction_id", "payment_id")
+        return union_all([job.matches.read(), job.overdue.read()]).select("transaction_id", "payment_id")
 
     job.follow(land(tmp_path, TRANSACTIONS, [sale(1), sale(2)]))
     assert_rows(job.result().select("transaction_id", "payment_id"), [(1, None), (2, None)])
