@@ -1 +1 @@
-"""Shares, trends, forecasts and the written analysis, all drawn from the reporting views."""
+"""Shares, trends, forecasts, the causes of change and the written analysis."""

@@ -2,25 +2,35 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.analysis import outlook
+from ledgerloom.analysis import bridge, outlook
 from ledgerloom.books import Books
-from ledgerloom.functions.period import REPORTING_PERIOD, Period
+from ledgerloom.functions.period import REPORTING_PERIOD, Days, Period
 from ledgerloom.mart.queries import monthly_expenses, monthly_mrr, monthly_revenue
 from ledgerloom.operators.series import MONTHS_AHEAD
 
 
 def expense_share_by_category(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
-    """Each expense category's total and share of the spend."""
+    """Where the money went: spend per named category and its percentage of the whole.
+
+    One row per category. `transacciones` counts the category's rows in the monthly expense view, not its
+    expenses.
+    """
     return outlook.category_shares(monthly_expenses(spark, data_dir, period))
 
 
 def mrr_share_by_plan(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
-    """Each plan's recurring revenue over all months and its share."""
+    """Which plans carry recurring revenue: their MRR summed over the months, and its percentage.
+
+    One row per named plan. `suscripciones` counts a subscription once for every month in which it runs.
+    """
     return outlook.plan_shares(monthly_mrr(spark, data_dir, period))
 
 
 def monthly_series(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
-    """Total revenue, spend and MRR by month: the series that trends and forecasts are drawn from."""
+    """Company-wide revenue, spend and MRR by month.
+
+    One row per series and month that has data. Trends and forecasts are drawn from these.
+    """
     views = (view(spark, data_dir, period) for view in (monthly_revenue, monthly_expenses, monthly_mrr))
     return outlook.MonthlyViews(*views).monthly_totals()
 
@@ -28,32 +38,66 @@ def monthly_series(spark: SparkSession, data_dir: str, period: Period = REPORTIN
 def monthly_forecast(
     spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD, months_ahead: int = MONTHS_AHEAD
 ) -> DataFrame:
-    """The straight-line forecasts of revenue, spend and MRR, each for the months after its own last."""
+    """The straight-line forecasts of revenue, spend and MRR.
+
+    One row per series and month after that series' own last, rounded to cents and never below zero. A series
+    needs three months.
+    """
     return outlook.forecasts(monthly_series(spark, data_dir, period), months_ahead)
 
 
 def trend_statistics(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
-    """Level, total change and volatility of monthly revenue, spend and MRR."""
+    """How high, how changed and how steady revenue, spend and MRR have been.
+
+    One row per series of at least two months: mean, extremes, percent change from first to last month, and
+    volatility, which tells how far to trust a forecast.
+    """
     return outlook.trends(monthly_series(spark, data_dir, period))
 
 
 def projected_margin(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
-    """Revenue, spend and MRR forecast three months ahead, and the margin that follows."""
+    """The margin to expect in the next three months if revenue and spend keep to their lines.
+
+    One row per month with a revenue forecast, beside the forecasts of spend and MRR, with the margin in dollars
+    and percent.
+    """
     return outlook.projected_margin(monthly_series(spark, data_dir, period))
 
 
 def projected_margin_by_country(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
-    """Each country's forecast revenue, spend and margin for the next three months."""
+    """The margin to expect in each country in the next three months.
+
+    One row per named country and month with a revenue forecast. Each series is continued from its own last
+    month, so the margin is null where the two forecasts don't overlap.
+    """
     return outlook.projected_margin_by_country(
         monthly_revenue(spark, data_dir, period), monthly_expenses(spark, data_dir, period)
     )
 
 
 def customer_revenue_forecast(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
-    """Three months of forecast revenue for every customer who bought in at least three months."""
+    """What each customer can be expected to buy in the next three months.
+
+    Three rows per customer who bought in at least three months, for account managers to spot those who are
+    fading.
+    """
     return outlook.customer_forecasts(Books(spark, data_dir).sales(period), period)
 
 
 def forecast_backtest(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
-    """How well the forecast would have predicted each country's revenue, against repeating the last month."""
+    """Whether the straight-line forecast is better than assuming no change.
+
+    One row per country and horizon, with the mean absolute error that each method would have made from every
+    past month.
+    """
     return outlook.backtest(monthly_revenue(spark, data_dir, period), period)
+
+
+def revenue_bridge(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
+    """Why revenue rose or fell from month to month.
+
+    One row per month, leading from the previous month's revenue to its own through the effects of volume,
+    price, new products and dropped products.
+    """
+    with_month_before = Days(period.months_before(1)[0], period.last_day)
+    return bridge.price_volume_bridge(Books(spark, data_dir).sales(with_month_before), period)

@@ -1,5 +1,10 @@
 WITH lines AS (
-    SELECT series, max(periodo) AS latest, count(*) AS n, regr_slope(value_usd, x) AS b, regr_intercept(value_usd, x) AS a
+    SELECT
+        series,
+        max(periodo) AS latest,
+        count(*) AS n,
+        regr_slope(value_usd, x) AS b,
+        regr_intercept(value_usd, x) AS a
     FROM (SELECT *, row_number() OVER (PARTITION BY series ORDER BY periodo) - 1 AS x FROM monthly_series)
     GROUP BY series
     HAVING n >= 3

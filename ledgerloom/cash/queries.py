@@ -5,31 +5,65 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.books import Books
-from ledgerloom.cash import flow, orphans, receivables
+from ledgerloom.cash import allowance, flow, orphans, receivables
 from ledgerloom.functions.period import REPORTING_PERIOD, Period
 from ledgerloom.sources.feeds import TRANSACTIONS
 
 
 def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which sales are paid, short, overpaid or unpaid, and which payments have no sale."""
+    """Set each sale against its payments.
+
+    One row per transaction id in either feed, with the dollars billed and paid and a status: paid, short,
+    overpaid, unpaid, or orphan for payments without a sale.
+    """
     books = Books(spark, data_dir)
     return receivables.reconcile(books.sales(), books.payments())
 
 
 def receivables_aging(spark: SparkSession, data_dir: str, as_of: date = REPORTING_PERIOD.last_day) -> DataFrame:
-    """What each customer still owed at the end of a day, by age of the sale."""
+    """Who owed how much at the end of a day, and for how long.
+
+    One row per customer with an open sale, with the balances in four age brackets: the work list for
+    collections.
+    """
     books = Books(spark, data_dir)
     return receivables.aging(books.sales(), books.payments(), as_of)
 
 
+def receivables_rollforward(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
+    """How billing and collection moved the receivables balance.
+
+    One row per month of the period, with opening and closing balance and days sales outstanding.
+    """
+    books = Books(spark, data_dir)
+    return receivables.rollforward(books.sales(), books.payments(), period)
+
+
+def credit_loss_allowance(spark: SparkSession, data_dir: str, as_of: date = REPORTING_PERIOD.last_day) -> DataFrame:
+    """How much of the open receivables to provide for as lost.
+
+    One row per age bracket, with its open dollars, the loss rate that past sales of that age went on to have,
+    and the product of the two.
+    """
+    books = Books(spark, data_dir)
+    return allowance.loss_allowance(books.sales(), books.payments(), as_of)
+
+
 def collections_by_method(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
-    """Cash collected per month and payment method, and how long after the sale it came."""
+    """How much cash each payment method brought in, and how quickly.
+
+    One row per month and method, with the exact median and 90th percentile of the days from sale to payment.
+    """
     books = Books(spark, data_dir)
     return receivables.collections(books.payments(period), books.sales(keep_copies=True))
 
 
 def match_orphan_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each payment with a missing or unknown transaction id, the open sale it most likely settles."""
+    """Suggest the sale behind each payment whose transaction id is missing or unknown.
+
+    One row per such payment, with a recent open sale on which exactly its amount is owed, or nulls. No sale is
+    suggested twice, and `candidates` tells how many would have fitted. Nothing is booked.
+    """
     books = Books(spark, data_dir)
     payments = books.payments()
     unassigned = orphans.orphan_payments(payments, books.delivered(TRANSACTIONS))
@@ -37,12 +71,20 @@ def match_orphan_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def country_cash_flow(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
-    """Monthly and year-to-date revenue, spend and free cash flow per country."""
+    """Which countries pay their way.
+
+    One row per country and month with a sale or expense: revenue, spend, their difference, and that difference
+    since January, all rounded to cents.
+    """
     return flow.by_country(_ledger(spark, data_dir, period))
 
 
 def late_restatement(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
-    """How much of each month's revenue and spend arrived only after its books were closed."""
+    """How far late arrivals have moved each month's figures since its close.
+
+    One row per month for revenue and one for spend, split into what had arrived when the 6th of the next month
+    began and what came later.
+    """
     return flow.restatements(_ledger(spark, data_dir, period))
 
 

@@ -1,7 +1,7 @@
 """Sales against their payments.
 
-Balances are found by grouping the union of both feeds rather than by joining them, so ids that repeat on
-either side never multiply, and an id with very many rows is added up before it is shuffled.
+Both feeds are added up per transaction before they meet, so ids that repeat on either side never multiply,
+and an id with very many rows is reduced to a few before it is shuffled.
 """
 
 from datetime import date
@@ -11,7 +11,17 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import month_start
 from ledgerloom.functions.money import round_cents, total, total_if
+from ledgerloom.functions.period import Period
 from ledgerloom.operators.joins import union_all
+from ledgerloom.sources.tables import small_frame
+
+# The least and greatest age of a sale in each bracket, in days.
+AGE_BRACKETS = {
+    "days_0_30": (0, 30),
+    "days_31_60": (31, 60),
+    "days_61_90": (61, 90),
+    "over_90": (91, (date.max - date.min).days),
+}
 
 
 def accounts(sales: DataFrame, payments: DataFrame) -> DataFrame:
@@ -36,6 +46,22 @@ def accounts(sales: DataFrame, payments: DataFrame) -> DataFrame:
     )
 
 
+def with_payments(sales: DataFrame, payments: DataFrame) -> DataFrame:
+    """Each transaction's `billed` dollars, once for each day on which something was `paid` for it.
+
+    `days_after_sale` tells the day. A transaction without payments has one row, with nulls for both.
+    """
+    billed = sales.groupBy("transaction_id").agg(
+        F.min("customer_id").alias("customer_id"),
+        F.min("transaction_date").alias("sale_date"),
+        F.sum("total_usd").alias("billed"),
+    )
+    paid = payments.groupBy("transaction_id", "payment_date").agg(F.sum("amount_usd").alias("paid"))
+    return billed.join(paid, "transaction_id", "left").select(
+        *billed.columns, F.datediff("payment_date", "sale_date").alias("days_after_sale"), "paid"
+    )
+
+
 def open_sales(sales: DataFrame, payments: DataFrame) -> DataFrame:
     """The transactions on which at least a cent is owed, with that `balance_usd`."""
     balance = round_cents(F.col("billed") - F.col("paid"))
@@ -66,15 +92,44 @@ def aging(sales: DataFrame, payments: DataFrame, as_of: date) -> DataFrame:
     """What each customer owed at the end of a day, by the age of the sale. Overpayments offset nothing."""
     owed = open_sales(sales.where(F.col("transaction_date") <= as_of), payments.where(F.col("payment_date") <= as_of))
     age = F.datediff(F.lit(as_of), "sale_date")
-    brackets = {
-        "days_0_30_usd": age <= 30,
-        "days_31_60_usd": age.between(31, 60),
-        "days_61_90_usd": age.between(61, 90),
-        "over_90_usd": age > 90,
+    brackets = [
+        round_cents(total_if(age.between(*ages), "balance_usd")).alias(f"{name}_usd")
+        for name, ages in AGE_BRACKETS.items()
+    ]
+    return owed.groupBy("customer_id").agg(F.count("*").alias("open_sales"), *brackets)
+
+
+def rollforward(sales: DataFrame, payments: DataFrame, period: Period) -> DataFrame:
+    """The receivables account month by month: opening balance, plus billed, less collected.
+
+    This is the account's net balance, which advances and payments without a sale reduce too.
+    `days_sales_outstanding` is the closing balance in days of the month's billing.
+    """
+    entries = union_all(
+        [
+            sales.selectExpr("transaction_date AS day", "total_usd AS billed"),
+            payments.selectExpr("payment_date AS day", "amount_usd AS collected"),
+            small_frame(sales.sparkSession, [(period.first_day,)], "day date"),
+        ]
+    )
+    monthly = (
+        entries.where(F.col("day") <= period.last_day)
+        .groupBy(period.month_of("day").alias("booked_in"))
+        .agg(total("billed").alias("billed"), total("collected").alias("collected"))
+    )
+    is_current, change = F.col("booked_in") == F.col("month"), F.col("billed") - F.col("collected")
+    amounts = {
+        "opening_usd": total_if(~is_current, change),
+        "billed_usd": total_if(is_current, "billed"),
+        "collected_usd": total_if(is_current, "collected"),
+        "closing_usd": total(change),
     }
-    return owed.groupBy("customer_id").agg(
-        F.count("*").alias("open_sales"),
-        *[round_cents(total_if(is_in, "balance_usd")).alias(name) for name, is_in in brackets.items()],
+    outstanding = F.try_divide("closing_usd", "billed_usd") * F.dayofmonth(F.last_day("month_start"))
+    return (
+        monthly.withColumn("month", F.explode(period.month_numbers_from(F.col("booked_in"))))
+        .groupBy(period.month_start("month").alias("month_start"))
+        .agg(*[round_cents(amount).alias(name) for name, amount in amounts.items()])
+        .withColumn("days_sales_outstanding", outstanding)
     )
 
 

@@ -38,6 +38,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         for name, query in all_queries().items():
             print(f"{name:32} {inspect.getdoc(query).splitlines()[0]}")
         return 0
+    if options.command == "describe":
+        print(inspect.getdoc(all_queries()[options.name]))
+        return 0
     try:
         options.act(spark or build_session(), options)
     except Exception:
@@ -107,7 +110,9 @@ def _parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser(prog="ledgerloom", description="A finance mart for subscription businesses.")
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="name and describe all queries")
+    commands.add_parser("list", help="name all queries, with a line on each")
+    describe = commands.add_parser("describe", help="tell what one query returns")
+    describe.add_argument("name", choices=all_queries(), metavar="name", help="see the command list")
 
     run = commands.add_parser("run", parents=[stored, dated], help="the daily run, or one step of it")
     run.set_defaults(act=_run)
@@ -120,10 +125,10 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--announce", type=resolve_name, help="module:function to be told how the run ended")
     run.add_argument("--retry-wait-seconds", type=float, help="the pause before a failed step is tried again")
 
-    query = commands.add_parser("query", parents=[dated, shown], help="one query over a folder of feed tables")
+    query = commands.add_parser("query", parents=[dated, shown], help="one query over feed tables or a warehouse")
     query.set_defaults(act=_query)
     query.add_argument("name", choices=all_queries(), metavar="name", help="see the command list")
-    query.add_argument("--data-dir", required=True, help="the folder with a <table>.parquet for each input")
+    query.add_argument("--data-dir", required=True, help="a folder with a <table>.parquet per input, or a warehouse")
     query.add_argument("--warehouse", dest="warehouse_dir", help="keep the tables that the query stores here")
     query.add_argument("--month", type=int, choices=range(1, 13), metavar="1-12")
     query.add_argument("--quarter", type=int, choices=range(1, 5))

@@ -10,40 +10,67 @@ from ledgerloom.sources.feeds import CUSTOMER_UPDATES
 
 
 def revenue_cube(spark: SparkSession, data_dir: str, year: int = REPORTING_YEAR) -> DataFrame:
-    """A year's revenue, sales and buyers by quarter, country and customer segment, with every subtotal."""
+    """A year's sales, buyers and revenue for dashboards to slice without computing.
+
+    One row per group of every subset of quarter, country and segment. `totalled` tells subtotals from real
+    nulls. Buyers are exact; they could not be added up from finer rows.
+    """
     books = Books(spark, data_dir)
     return revenue.cube(books.sales(Period.of(year)), books.customers())
 
 
 def revenue_concentration(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
-    """All customers ranked by revenue, showing how few of them bring in most of it."""
+    """How much the business depends on its largest customers.
+
+    One row per buying customer, ranked by revenue, with the cumulative share and a tier: A up to 80% of
+    revenue, B up to 95%, and C.
+    """
     return revenue.concentration(Books(spark, data_dir).sales(period))
 
 
 def revenue_by_segment_at_sale(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
-    """Monthly revenue by the segment each customer was in on the day of the sale."""
+    """Monthly revenue by customer segment, as segments stood at the time.
+
+    One row per month and segment. A customer who moves to another segment does not take earlier revenue along.
+    """
     books = Books(spark, data_dir)
     updates = tidy(books.delivered(CUSTOMER_UPDATES), CUSTOMER_UPDATES)
     return revenue.by_segment_at_sale(books.sales(period), books.customers(), updates, period)
 
 
 def channel_payback(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
-    """How far each channel's new customers have earned back its share of marketing spend, month by month."""
+    """When each acquisition channel pays for itself.
+
+    One row per channel and month, with its equal part of marketing spend, the revenue of its new customers so
+    far, and the ratio of the two.
+    """
     books = Books(spark, data_dir)
     return acquisition.channel_payback(books.sales(period), books.expenses(period), books.customers(), period)
 
 
 def cohort_retention(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
-    """For each month's new customers, how many buy in each later month and what they spend."""
+    """Whether new customers keep buying.
+
+    One row per month of registration and month since, with the cohort's size, its buyers, their share and their
+    revenue.
+    """
     books = Books(spark, data_dir)
     return acquisition.cohort_retention(books.sales(period), books.customers(), period)
 
 
 def approx_buyers(spark: SparkSession, data_dir: str, year: int = REPORTING_YEAR) -> DataFrame:
-    """Estimated distinct buyers per month and country, with totals for the year and across countries."""
+    """About how many different customers bought, by month and country.
+
+    One row per group at four levels: month and country, each alone, and the year. Sales are exact; buyers come
+    from a sketch with a standard error below 1%.
+    """
     return estimates.distinct_buyers(Books(spark, data_dir).sales(Period.of(year)))
 
 
 def approx_sale_quantiles(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
-    """The estimated median and upper quantiles of sale size per month and country."""
+    """How large the typical and the largest sales are, by month and country.
+
+    One row per month and country, with estimates of the 50th, 90th and 99th percentile, each within 0.1% of its
+    rank.
+    """
     return estimates.sale_quantiles(Books(spark, data_dir).sales(period))

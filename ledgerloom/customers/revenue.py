@@ -79,9 +79,7 @@ def concentration(sales: DataFrame) -> DataFrame:
 def by_segment_at_sale(sales: DataFrame, customers: DataFrame, updates: DataFrame, period: Period) -> DataFrame:
     """Monthly sales and revenue by the segment that each customer was in as the day of the sale began."""
     first_full_day = F.date_add((F.col("updated_at") - F.expr("INTERVAL 1 MICROSECOND")).cast("date"), 1)
-    states = union_all(
-        [customers.select("customer_id", "segment"), updates.select("customer_id", "segment", "updated_at", "update_id")]
-    )
+    states = union_all([customers, updates]).select("customer_id", "segment", "updated_at", "update_id")
     # The registration and all earlier updates compete for the period's first day.
     states = states.withColumn("day", F.greatest(first_full_day, F.lit(period.first_day))).where(period.holds("day"))
     changes = greatest_per_key(states, ["customer_id", "day"], ["updated_at", "update_id"])

@@ -1,6 +1,7 @@
 """The spans of time that reports cover."""
 
 import calendar
+import math
 from dataclasses import dataclass
 from datetime import date
 
@@ -68,10 +69,9 @@ class Period(Days):
         years = range(self.first_day.year, self.last_day.year + 1)
         return [date(year, month, 1) for year in years for month in range(1, 13)]
 
-    @property
-    def month_before(self) -> date:
-        """The first day of the last month before the period."""
-        return date(self.first_day.year - 1, 12, 1)
+    def months_before(self, count: int) -> list[date]:
+        """The first days of the last `count` months before the period, in order."""
+        return Period.of(self.first_day.year - math.ceil(count / 12), self.first_day.year - 1).months[-count:]
 
     def month_of(self, day: str) -> Column:
         """The number of the month that `day` lies in; negative before the period."""

@@ -14,7 +14,11 @@ from ledgerloom.sources.warehouse import Warehouse
 def upsert_fact_transactions(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Merge the sales feed into the stored fact in order of arrival; corrections replace or void sales."""
+    """Merge the sales feed into the stored current sales, delivery by delivery.
+
+    One row per transaction as its latest version has it; a correction with unsound amounts voids the sale.
+    Merging a delivery again changes nothing.
+    """
     sales = CurrentSales(Warehouse(spark, warehouse_dir))
     for delivery in in_batches(Books(spark, data_dir).delivered(TRANSACTIONS), "received_at", batches):
         sales.merge(delivery)
@@ -24,7 +28,11 @@ def upsert_fact_transactions(
 def merge_subscriptions(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Store the exported subscriptions and apply the change log's inserts, updates and removals."""
+    """Store the exported subscriptions and bring them up to date from the change log.
+
+    One row per subscription as its latest update left it, unless that removed it. One without updates keeps its
+    exported rows.
+    """
     books, subscriptions = Books(spark, data_dir), CurrentSubscriptions(Warehouse(spark, warehouse_dir))
     subscriptions.start_from(books.delivered(SUBSCRIPTIONS))
     for updates in in_batches(books.delivered(SUBSCRIPTION_UPDATES), "update_id", batches):
@@ -35,7 +43,11 @@ def merge_subscriptions(
 def customer_history(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Store the customers as registered and add a version for each change of country or segment."""
+    """Store every state that each customer's country and segment have been in.
+
+    One row per customer and version, with the time from and until which it held. An update that arrives late
+    corrects the versions after it.
+    """
     books, history = Books(spark, data_dir), CustomerHistory(Warehouse(spark, warehouse_dir))
     history.start_from(books.customers())
     for updates in in_batches(books.delivered(CUSTOMER_UPDATES), "update_id", batches):

@@ -11,103 +11,174 @@ from ledgerloom.sources.warehouse import Warehouse
 
 
 def dim_customers(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Stage the customer feed and replace the customer dimension. No row is filtered out."""
+    """Stage the customer feed and replace the customer dimension.
+
+    One row per distinct cleaned customer row. Nothing is filtered out, so null ids and ids with conflicting
+    rows stay visible for the checks to find.
+    """
     return _build(star.DIM_CUSTOMERS, spark, data_dir, warehouse_dir)
 
 
 def dim_employees(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Stage the employees that have an id and a salary, and replace the employee dimension."""
+    """Stage the employees that have an id and a salary, and replace the employee dimension.
+
+    One row per distinct cleaned employee row; an id whose rows conflict keeps them all.
+    """
     return _build(star.DIM_EMPLOYEES, spark, data_dir, warehouse_dir)
 
 
 def fact_transactions(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Stage the sales feed and replace the sales fact."""
+    """Stage the sales feed and replace the sales fact.
+
+    One row per sale that counts, of any date or none, with ids as text and the day as a yyyymmdd key. The
+    product id stays behind in staging.
+    """
     return _build(star.FACT_TRANSACTIONS, spark, data_dir, warehouse_dir)
 
 
 def fact_payments(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Stage the payment feed and replace the payment fact."""
+    """Stage the payment feed and replace the payment fact.
+
+    One row per payment that counts. Cash is booked even if its sale is missing or unknown.
+    """
     return _build(star.FACT_PAYMENTS, spark, data_dir, warehouse_dir)
 
 
 def fact_expenses(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Stage the expense feed and replace the expense fact."""
+    """Stage the expense feed and replace the expense fact.
+
+    One row per expense that counts. The provider stays as written, so that it can be traced to the invoice.
+    """
     return _build(star.FACT_EXPENSES, spark, data_dir, warehouse_dir)
 
 
 def fact_subscriptions(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Stage the subscription feed, putting reversed dates in order, and replace the subscription fact."""
+    """Stage the subscription feed and replace the subscription fact.
+
+    One row per term, free ones included. Reversed dates are put in order, a lone end date serves as both, and a
+    term without an end has no date keys.
+    """
     return _build(star.FACT_SUBSCRIPTIONS, spark, data_dir, warehouse_dir)
 
 
 def calendar_daily_revenue(
     spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Replace the calendar dimension and lay daily sales on it, days without sales included."""
+    """Replace the calendar dimension and show each of its days with that day's sales.
+
+    One row per day of the period, with zeros where nothing was sold, so that charts and averages don't skip
+    quiet days.
+    """
     calendar = star.store_calendar(Warehouse(spark, warehouse_dir), period)
     return star.daily_revenue(calendar, star.FACT_TRANSACTIONS.from_books(Books(spark, data_dir), period))
 
 
 def sales_with_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales fact joined to the customer dimension by its natural key."""
+    """The sales fact with its customers' country and segment.
+
+    One row per sale and dimension row of its customer: a sale of an unknown customer is left out, and one whose
+    customer has conflicting rows is repeated.
+    """
     books = Books(spark, data_dir)
     return star.sales_with_customers(star.FACT_TRANSACTIONS.from_books(books), star.DIM_CUSTOMERS.from_books(books))
 
 
 def monthly_revenue(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
-    """Sales count and revenue per month and country."""
+    """How many sales were made, and for how much, per month and country.
+
+    One row per year (`anio`), month (`mes`) and country of sale (`pais`) that has sales. This is the revenue
+    that all later analysis starts from.
+    """
     return views.monthly_revenue(star.FACT_TRANSACTIONS.from_books(Books(spark, data_dir), period), period)
 
 
 def monthly_expenses(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
-    """Spend per month, country and category."""
+    """What was spent per month, country and category.
+
+    One row per combination that has expenses. Cash flow, acquisition cost and the spend forecast are drawn from
+    it.
+    """
     return views.monthly_expenses(star.FACT_EXPENSES.from_books(Books(spark, data_dir), period), period)
 
 
 def new_customers_by_channel(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
-    """New customers per month, country and acquisition channel, labelled by quarter."""
+    """Registrations by country and acquisition channel.
+
+    One row per month, country and channel, though labelled only with its quarter (`trimestre`), so up to three
+    rows look alike and are meant to be summed.
+    """
     return views.new_customers_by_channel(star.DIM_CUSTOMERS.from_books(Books(spark, data_dir), period), period)
 
 
 def monthly_mrr(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
-    """Active subscriptions and recurring revenue on each month's first day, per country and plan."""
+    """Monthly recurring revenue and active subscriptions per customer country and plan.
+
+    One row per month, country and plan, taken on the month's first day. Only terms with both dates and a known
+    customer count; `daily_mrr` has the others too.
+    """
     books = Books(spark, data_dir)
     return views.monthly_mrr(star.FACT_SUBSCRIPTIONS.from_books(books), star.DIM_CUSTOMERS.from_books(books), period)
 
 
 def monthly_free_cash_flow(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
-    """Revenue, spend and free cash flow per month."""
+    """Whether each month earned more than it spent.
+
+    One row per month with a sale or an expense: revenue (`ingresos_usd`), spend (`gastos_usd`) and their
+    difference.
+    """
     return views.monthly_free_cash_flow(
         monthly_revenue(spark, data_dir, period), monthly_expenses(spark, data_dir, period)
     )
 
 
 def cac_by_channel(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
-    """Yearly customer acquisition cost per channel."""
+    """What it cost to win a customer through each channel.
+
+    One row per year and channel. Expenses name no channel, so each gets an equal part of the year's marketing
+    spend, divided by its new customers.
+    """
     return views.cac_by_channel(
         monthly_expenses(spark, data_dir, period), new_customers_by_channel(spark, data_dir, period)
     )
 
 
 def mrr_of_month(spark: SparkSession, data_dir: str, year: int = REPORTING_YEAR, month: int = 8) -> DataFrame:
-    """Total recurring revenue of one month."""
+    """The company's recurring revenue on the first day of one month.
+
+    Always one row; the amount is null if no subscription counts.
+    """
     return questions.mrr_of_month(monthly_mrr(spark, data_dir, Period.of(year)), year, month)
 
 
-def new_customers_of_quarter(spark: SparkSession, data_dir: str, year: int = REPORTING_YEAR, quarter: int = 1) -> DataFrame:
-    """How many customers registered in one quarter."""
+def new_customers_of_quarter(
+    spark: SparkSession, data_dir: str, year: int = REPORTING_YEAR, quarter: int = 1
+) -> DataFrame:
+    """The number of registrations in one quarter.
+
+    Always one row; the number is null if no customer row falls in the quarter.
+    """
     view = new_customers_by_channel(spark, data_dir, Period.of(year))
     return questions.new_customers_of_quarter(view, year, quarter)
 
 
-def marketing_spend_half_year(spark: SparkSession, data_dir: str, year: int = REPORTING_YEAR, half: int = 1) -> DataFrame:
-    """Marketing spend of one half of a year."""
+def marketing_spend_half_year(
+    spark: SparkSession, data_dir: str, year: int = REPORTING_YEAR, half: int = 1
+) -> DataFrame:
+    """What marketing cost in one half of a year.
+
+    Always one row; the amount is null if there was no such expense.
+    """
     expenses = star.FACT_EXPENSES.from_books(Books(spark, data_dir), Days.of_months(year, 6 * half - 5, 6 * half))
     return questions.spend_of_half_year(views.monthly_expenses(expenses, Period.of(year)), views.MARKETING, year, half)
 
 
-def free_cash_flow_of_month(spark: SparkSession, data_dir: str, year: int = REPORTING_YEAR, month: int = 12) -> DataFrame:
-    """Revenue, spend and free cash flow of one month."""
+def free_cash_flow_of_month(
+    spark: SparkSession, data_dir: str, year: int = REPORTING_YEAR, month: int = 12
+) -> DataFrame:
+    """One month's revenue, spend and their difference.
+
+    One row, or none if nothing was booked in the month. Only that month's rows are deduplicated.
+    """
     books, days = Books(spark, data_dir), Days.of_months(year, month, month)
     revenue = views.monthly_revenue(star.FACT_TRANSACTIONS.from_books(books, days), Period.of(year))
     spend = views.monthly_expenses(star.FACT_EXPENSES.from_books(books, days), Period.of(year))
@@ -115,37 +186,59 @@ def free_cash_flow_of_month(spark: SparkSession, data_dir: str, year: int = REPO
 
 
 def top_revenue_country(spark: SparkSession, data_dir: str, year: int = REPORTING_YEAR) -> DataFrame:
-    """The country with a year's highest revenue."""
+    """The market that brought in most in a year.
+
+    One row, or none without sales. Of countries equal to the cent, the first by name wins.
+    """
     return questions.top_revenue_country(monthly_revenue(spark, data_dir, Period.of(year)), year)
 
 
 def average_cac(spark: SparkSession, data_dir: str, year: int = REPORTING_YEAR) -> DataFrame:
-    """A year's customer acquisition cost, averaged over channels."""
+    """One figure for what a new customer cost in a year.
+
+    The plain mean of `cac_by_channel`, in whole dollars: every channel weighs the same, however many customers
+    it won.
+    """
     return questions.average_cac(cac_by_channel(spark, data_dir, Period.of(year)), year)
 
 
 def fx_current_rate(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Replace the currency dimension and convert each sale at its currency's current rate."""
+    """Replace the currency dimension and value each sale at today's rate.
+
+    One row per sale and row of its currency. Sales in unknown currencies are left out.
+    """
     books = Books(spark, data_dir)
     dim_currency = Warehouse(spark, warehouse_dir).write("dim_currency", books.delivered(CURRENCIES))
     return currency.at_current_rate(books.sales(), dim_currency)
 
 
 def fx_historical_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sale converted at the rate quoted on its own day."""
+    """Each sale valued at the rate of its own day.
+
+    One row per sale and quote for that day, so a weekend sale is left out and a restated day repeats its sales.
+    `fx_latest_known_rate` does neither.
+    """
     books = Books(spark, data_dir)
     return currency.at_same_day_rate(books.sales(), books.delivered(FX_RATES))
 
 
 def fx_latest_known_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every sale converted at the latest rate known on its day, bridging weekends and gaps."""
+    """Each sale valued at the last rate published on or before its day.
+
+    Exactly one row per sale, with the day its rate is from. A sale that precedes every rate of its currency
+    stays unconverted.
+    """
     books = Books(spark, data_dir)
     rates = currency.rates_in_force(books.sales(keep_copies=True), books.delivered(FX_RATES))
     return currency.at_latest_known_rate(books.sales(), rates)
 
 
 def fx_revaluation(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
-    """Currency exposure: monthly revenue per currency as booked and at the current rate."""
+    """How much exchange rates have changed the worth of past revenue.
+
+    One row per month and currency, with the dollars as booked, the same local amount at the current rate, and
+    the ratio of the two.
+    """
     books = Books(spark, data_dir)
     return currency.revaluation(books.sales(period), books.delivered(CURRENCIES), period)
 

@@ -11,8 +11,8 @@ from ledgerloom.functions.dates import key_month, key_of, key_year, quarter_labe
 from ledgerloom.functions.money import round_cents, total
 from ledgerloom.functions.period import Period
 from ledgerloom.operators.joins import union_all, with_group_totals
+from ledgerloom.subscriptions.terms import ACTIVE
 
-ACTIVE = "ACTIVE"
 MARKETING = "MARKETING"
 
 

@@ -1,4 +1,7 @@
-"""A day-by-day revenue forecast per country: one straight trend, and a level for each weekday."""
+"""A model of each country's daily revenue: one straight trend, and a level for each weekday.
+
+Days without sales count as 0.
+"""
 
 from datetime import timedelta
 
@@ -10,28 +13,50 @@ from ledgerloom.operators.series import floor_at_zero
 
 DAYS_AHEAD = 31
 
+# A day is unusual if the fit misses it by more than this many times its typical error.
+UNUSUAL_ERRORS = 3.0
+
 
 def weekday_forecast(sales: DataFrame, period: Period, days_ahead: int = DAYS_AHEAD) -> DataFrame:
-    """The least-squares forecast for the days after the period, with the fit's root mean squared error.
+    """The least-squares forecast for the days after the period, with the fit's root mean squared error."""
+    return (
+        _fitted(_every_day(sales, period, days_ahead))
+        .where(F.col("revenue").isNull())
+        .select("country", "date_day", floor_at_zero(F.col("fitted")).alias("forecast_usd"), "rmse_usd")
+    )
+
+
+def unusual_days(sales: DataFrame, period: Period, errors: float = UNUSUAL_ERRORS) -> DataFrame:
+    """The days of the period that the fit misses by more than `errors` times its root mean squared error."""
+    miss = F.col("revenue") - F.col("fitted")
+    return (
+        _fitted(_every_day(sales, period, days_ahead=0))
+        # A perfect fit leaves only rounding noise, which a miss of at least a cent rules out.
+        .where(F.abs(miss) > F.greatest(F.col("rmse_usd") * errors, F.lit(0.01)))
+        .select(
+            "country",
+            "date_day",
+            F.col("revenue").alias("revenue_usd"),
+            F.col("fitted").alias("expected_usd"),
+            (miss / F.col("rmse_usd")).alias("z_score"),
+        )
+    )
+
 
-    Days without sales count as 0. Measuring time and revenue from their weekday's means removes the seven
-    levels from the regression, which leaves one slope, so all countries are fitted by window functions.
+def _fitted(days: DataFrame) -> DataFrame:
+    """Add each day's `fitted` value, learned from the days that have a `revenue`, and the country's `rmse_usd`.
+
+    Measuring time and revenue from their weekday's means removes the seven levels from the regression.
+    That leaves one slope, so window functions fit all countries at once, each over a row per day.
     """
     weekday, country = Window.partitionBy("country", F.weekday("date_day")), Window.partitionBy("country")
     time, revenue = F.unix_date("date_day"), F.col("revenue")
+    mean_time = F.avg(F.when(revenue.isNotNull(), time)).over(weekday)
     return (
-        _every_day(sales, period, days_ahead)
-        .withColumns(
-            {
-                "level": F.avg(revenue).over(weekday),
-                "offset": time - F.avg(F.when(revenue.isNotNull(), time)).over(weekday),
-            }
-        )
+        days.withColumns({"level": F.avg(revenue).over(weekday), "offset": time - mean_time})
         .withColumn("slope", F.regr_slope(revenue - F.col("level"), "offset").over(country))
         .withColumn("fitted", F.col("level") + F.col("slope") * F.col("offset"))
         .withColumn("rmse_usd", F.sqrt(F.avg((revenue - F.col("fitted")) ** 2).over(country)))
-        .where(revenue.isNull())
-        .select("country", "date_day", floor_at_zero(F.col("fitted")).alias("forecast_usd"), "rmse_usd")
     )
 
 

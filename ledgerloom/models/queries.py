@@ -10,28 +10,56 @@ from ledgerloom.models import categories, clusters, daily_revenue, risk
 
 
 def expense_category_model(spark: SparkSession, data_dir: str, year: int = REPORTING_YEAR) -> DataFrame:
-    """Learn categories from the expenses before a year's last quarter; classify newer and uncategorised ones."""
+    """Suggest a category for new and uncategorised expenses.
+
+    Learns from the categorised expenses before a year's last quarter, by provider, size and country, and gives
+    one row for every other expense.
+    """
     return categories.classify_new_expenses(Books(spark, data_dir).expenses(), date(year, 10, 1))
 
 
 def subscription_cancellation_model(spark: SparkSession, data_dir: str, year: int = REPORTING_YEAR) -> DataFrame:
-    """Learn which subscriptions begun by mid-year were cancelled, and score newer ones by their risk."""
+    """The chance that each recent subscription is cancelled.
+
+    Learns from those begun before July of the year, by plan, price, channel and segment, and gives one row for
+    every later one, with what has actually happened so far.
+    """
     books = Books(spark, data_dir)
     return risk.cancellation_risk(books.subscriptions(), books.customers(), date(year, 7, 1))
 
 
 def late_payment_model(spark: SparkSession, data_dir: str, year: int = REPORTING_YEAR) -> DataFrame:
-    """Learn which of a year's sales were not settled within thirty days, and score its last quarter's."""
+    """The chance that each recent sale is not paid in full within thirty days.
+
+    Learns from a year's sales through August, whose terms have all ended by October, and gives one row per
+    transaction of the last quarter, with what actually happened.
+    """
     books = Books(spark, data_dir)
     settled = risk.settlements(books.sales(), books.payments()).where(Period.of(year).holds("sale_date"))
     return risk.late_payment_risk(settled, books.customers(), date(year, 10, 1))
 
 
 def daily_revenue_forecast(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
-    """Each country's revenue for the next month, day by day, from a trend with weekday effects."""
+    """Each country's revenue on each of the 31 days after the period.
+
+    One row per named country and day, from a least-squares trend with a level per weekday, beside the error of
+    that fit.
+    """
     return daily_revenue.weekday_forecast(Books(spark, data_dir).sales(period), period)
 
 
+def unusual_revenue_days(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
+    """The days on which a country sold far more or less than its trend and weekday suggest.
+
+    One row per such country and day. They are where to look for a missing delivery or a mistyped amount.
+    """
+    return daily_revenue.unusual_days(Books(spark, data_dir).sales(period), period)
+
+
 def customer_clusters(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
-    """Customers in five groups by how recently, how often and how much they bought."""
+    """Five groups of customers who buy alike, to be addressed differently.
+
+    One row per buying customer, with recency, number of sales, revenue and a k-means cluster, numbered from the
+    one that spends least.
+    """
     return clusters.with_cluster(clusters.buying_habits(Books(spark, data_dir).sales(period), period))

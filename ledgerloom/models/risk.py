@@ -5,13 +5,13 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.cash.receivables import with_payments
 from ledgerloom.functions.money import round_cents, size_band, total_if
-from ledgerloom.mart.views import ACTIVE
 from ledgerloom.models.logistic import LogisticModel
 from ledgerloom.operators.joins import join_skewed
 from ledgerloom.sources.scratch import materialize
+from ledgerloom.subscriptions.terms import ACTIVE, CANCELLED
 
-CANCELLED = "CANCELLED"
 PAYMENT_TERM_DAYS = 30
 
 # A customer's own record and that of similar sales weigh the same once the customer has this many sales.
@@ -40,17 +40,11 @@ def cancellation_risk(subscriptions: DataFrame, customers: DataFrame, new_from:
 
 def settlements(sales: DataFrame, payments: DataFrame) -> DataFrame:
     """One row per transaction, `late` unless payments dated within the payment term cover its total."""
-    billed = sales.groupBy("transaction_id").agg(
-        F.min("customer_id").alias("customer_id"),
-        F.min("transaction_date").alias("sale_date"),
-        F.sum("total_usd").alias("total_usd"),
-    )
-    paid_per_day = payments.groupBy("transaction_id", "payment_date").agg(F.sum("amount_usd").alias("amount_usd"))
-    paid_in_time = total_if(F.datediff("payment_date", "sale_date") <= PAYMENT_TERM_DAYS, "amount_usd")
+    paid_in_time = total_if(F.col("days_after_sale") <= PAYMENT_TERM_DAYS, "paid")
     return (
-        billed.join(paid_per_day, "transaction_id", "left")
-        .groupBy(*billed.columns)
-        .agg((round_cents(paid_in_time) < round_cents("total_usd")).alias("late"))
+        with_payments(sales, payments)
+        .groupBy("transaction_id", "customer_id", "sale_date", "billed")
+        .agg((round_cents(paid_in_time) < round_cents("billed")).alias("late"))
     )
 
 
@@ -61,8 +55,8 @@ def late_payment_risk(settled: DataFrame, customers: DataFrame, new_from: date)
     customer's own record of paying late, the more so the longer the record is.
     """
     segments = customers.select("customer_id", "segment")
-    cases = join_skewed(settled, segments, ["customer_id"], "left").withColumn("size_band", size_band("total_usd"))
-    cases = materialize(cases.drop("total_usd"), "settlements")
+    cases = join_skewed(settled, segments, ["customer_id"], "left").withColumn("size_band", size_band("billed"))
+    cases = materialize(cases.drop("billed"), "settlements")
     known = cases.where(F.col("sale_date") < new_from - timedelta(PAYMENT_TERM_DAYS))
     model = LogisticModel.fit(known, ["segment", "size_band"], "late")
 

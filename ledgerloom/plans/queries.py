@@ -19,14 +19,22 @@ from ledgerloom.sources.warehouse import Warehouse
 
 
 def extract_load_raw(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Export the feeds as a CSV delivery, validate it into the raw tables, and report on each feed."""
+    """Run the extract job on the feeds, exported unchanged as a CSV delivery.
+
+    Replaces the six raw tables and gives the load report: one row per feed, with the rows read, dropped and
+    loaded.
+    """
     return extract(_as_delivery(spark, data_dir), Warehouse(spark, warehouse_dir))
 
 
 def daily_full_run(
     spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Export the feeds as a CSV delivery and run every step on it, down to monthly actuals and forecasts."""
+    """Run extract, transform and analysis on the feeds, exported unchanged as a CSV delivery.
+
+    Replaces every table of the warehouse and gives the outlook: one row per series and month, actual or
+    forecast.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     DailyRun(warehouse, _as_delivery(spark, data_dir), period).run()
     return warehouse.read(analysis.OUTLOOK)
@@ -35,7 +43,11 @@ def daily_full_run(
 def build_finance_mart(
     spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Load the raw tables, build and check the whole mart, and sum up each dimension and fact."""
+    """Load the raw tables and run the transform job, which failing checks don't stop.
+
+    Replaces staging, star schema, views and check report. Gives one row per dimension and fact, with control
+    totals of rows, keys and dollars.
+    """
     warehouse = _with_raw_tables(spark, data_dir, warehouse_dir)
     return transform.table_summary(transform.transform(warehouse, period))
 
@@ -43,7 +55,11 @@ def build_finance_mart(
 def gated_mart_build(
     spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Build only what no failing check stands before, and tell which models passed, failed or were skipped."""
+    """Load the raw tables and run the transform job, building nothing on a table that fails its checks.
+
+    Gives one row per raw table, dimension, fact and view: passed, failed or skipped. Dashboards keep the last
+    good version of what was skipped.
+    """
     warehouse = _with_raw_tables(spark, data_dir, warehouse_dir)
     transform.transform(warehouse, period, gate=True)
     return warehouse.read(transform.BUILD_STATUS).where(F.col("model") != CALENDAR)
@@ -52,7 +68,10 @@ def gated_mart_build(
 def financial_analysis_report(
     spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Publish the three monthly views, and replace the report of shares, trends and forecasts drawn from them."""
+    """Publish the three monthly views and replace the report drawn from them.
+
+    One row per section, item and metric, so that row counts, shares, trends and forecasts fit one table.
+    """
     return _write_report(data_dir, period, Warehouse(spark, warehouse_dir))
 
 
@@ -63,7 +82,11 @@ def analysis_narrative(
     warehouse_dir: str | None = None,
     language_model: LanguageModel | None = None,
 ) -> DataFrame:
-    """The report's conclusions, risks and recommendations, by a language model if one is given, else by rule."""
+    """Replace the report and put it into words.
+
+    One row per conclusion, risk or recommendation, by `language_model` if one is given and answers, else by
+    fixed rules. The text is also saved beside the report.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     return analysis.write_narrative(_write_report(data_dir, period, warehouse), warehouse, language_model)
 

@@ -64,7 +64,9 @@ def reconcile_feed(rows: DataFrame, feed: Feed, period: Period, warehouse: Wareh
 
     is_reported, gross = F.col("outcome") == REPORTED, F.abs(feed.amounts[0]) * F.col("copies")
     passed = Observation()
-    observed = outcomes.observe(passed, F.count_if(is_reported).alias("rows"), total_if(is_reported, gross).alias("usd"))
+    observed = outcomes.observe(
+        passed, F.count_if(is_reported).alias("rows"), total_if(is_reported, gross).alias("usd")
+    )
     quarantine = warehouse.write(f"quarantine_{feed.name}", observed.where(~is_reported))
 
     lost = quarantine.groupBy("outcome").agg(F.sum("copies").alias("row_count"), total(gross).alias("gross_usd"))

@@ -10,7 +10,7 @@ from ledgerloom.mart import star
 from ledgerloom.mart.staging import stage_raw
 from ledgerloom.operators.cleaning import parse_dates
 from ledgerloom.operators.joins import union_all
-from ledgerloom.quality import checks, csv_lines, profiling
+from ledgerloom.quality import checks, consistency, csv_lines, profiling
 from ledgerloom.quality.expectations import RAW_CHECKS, STAR_CHECKS
 from ledgerloom.quality.validation import load_raw_table, validated
 from ledgerloom.sources.feeds import EXPENSE_CSV_LINES, EXPENSES, FEEDS, PAYMENTS, TRANSACTIONS
@@ -18,19 +18,32 @@ from ledgerloom.sources.warehouse import Warehouse
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing values in every column of the six feeds, before any cleaning."""
+    """How complete each column of the six feeds is on delivery.
+
+    One row per table and column, with its rows and nulls. A jump from one day to the next usually means that an
+    export has changed.
+    """
     books = Books(spark, data_dir)
     return union_all(profiling.null_counts(books.delivered(feed), feed) for feed in FEEDS)
 
 
 def date_coercion_report(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
-    """What parsing does to each date column: values lost, range found, dates outside the calendar."""
+    """What is lost when date text becomes dates.
+
+    One row per date column, counting the distinct rows that are missing, unreadable, parsed and outside the
+    calendar, with the first and last day found. All but the parsed days inside the calendar vanish from the
+    monthly views.
+    """
     books = Books(spark, data_dir)
     return union_all(profiling.date_losses(books.delivered(feed), feed, period) for feed in FEEDS)
 
 
 def validate_transactions(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """The raw sales table: repeats dropped, dates parsed, negative amounts dropped. Logs what it found."""
+    """Replace the raw sales table with the sales feed after the ingest rules.
+
+    Copies are dropped and dates parsed; an amount column that holds a negative loses its negative and null
+    rows. What was found is logged.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     load_raw_table(Books(spark, data_dir).delivered(TRANSACTIONS), TRANSACTIONS, warehouse)
     return warehouse.read(TRANSACTIONS.name)
@@ -39,7 +52,11 @@ def validate_transactions(spark: SparkSession, data_dir: str, warehouse_dir: str
 def feed_reconciliation(
     spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Every sale, payment and expense row and its money: reported, or quarantined for which reason."""
+    """Tie the reports back to the sales, payment and expense feeds, row for row and dollar for dollar.
+
+    One row per feed and outcome: reported, or the first reason why not. The unreported rows replace a
+    quarantine table per feed, for their owners to correct.
+    """
     books, warehouse = Books(spark, data_dir), Warehouse(spark, warehouse_dir)
     return union_all(
         for_each(
@@ -51,7 +68,11 @@ def feed_reconciliation(
 
 
 def parse_expense_csv(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Branch expense files as typed rows; unreadable lines go to quarantine with file, number and text."""
+    """Turn the branch offices' expense files into typed rows.
+
+    One row per data line, with its outcome and, if that is `ok`, its values. Readable lines replace
+    `branch_expenses`; the others go to quarantine with file, line number and text.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     lines = Books(spark, data_dir).delivered(EXPENSE_CSV_LINES)
     parsed, quarantine = csv_lines.load_expense_lines(lines, warehouse)
@@ -60,31 +81,65 @@ def parse_expense_csv(spark: SparkSession, data_dir: str, warehouse_dir: str | N
 
 
 def check_source_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unique and not-null checks on the feeds as validation leaves them, with their failures."""
+    """Whether the raw tables' ids are unique and their required columns filled.
+
+    One row per declared check, passing ones included, on the feeds as validation leaves them. These are the
+    checks that the gate applies before staging.
+    """
     books = Books(spark, data_dir)
     raw = for_each(spark, FEEDS, lambda feed: (feed.name, validated(books.delivered(feed), feed)))
     return checks.run_checks(dict(raw), RAW_CHECKS).select("table_name", "column_name", "check_name", "failures")
 
 
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys that more than one row of a dimension or fact holds."""
+    """The keys that more than one row of a dimension or fact holds.
+
+    One row per table and key, with its number of rows. In a dimension, each such key multiplies the facts
+    joined to it.
+    """
     repeated = checks.offending_values(_star(spark, data_dir), checks.of_kind(STAR_CHECKS, checks.UNIQUE))
     return repeated.select("table_name", F.col("value").alias("key_value"), "occurrences")
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls in the columns of the dimensions and facts that should have none."""
+    """Nulls in the columns of the dimensions and facts that should have none.
+
+    One row per declared check, passing ones included.
+    """
     results = checks.run_checks(_star(spark, data_dir), checks.of_kind(STAR_CHECKS, checks.NOT_NULL))
     return results.select("table_name", "column_name", "failures")
 
 
 def check_relationships(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
-    """Fact rows whose day is not in the calendar or whose customer is not in the customer dimension."""
+    """Facts that point at a day or customer their dimension lacks.
+
+    One row per declared relationship, with the rows and distinct values at fault. The mart has no foreign keys,
+    and such rows drop out of joins unnoticed.
+    """
     tables = _star(spark, data_dir) | {star.CALENDAR: star.dim_calendar(spark, period)}
     results = checks.run_checks(tables, checks.of_kind(STAR_CHECKS, checks.RELATIONSHIP))
     return results.drop("check_name", "offending_rows").withColumnRenamed("offending_values", "missing_values")
 
 
+def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labels that split a report's group in two by an accent or a stray tab.
+
+    One row per column and odd spelling, with its number of rows and the more frequent label that it probably
+    stands for.
+    """
+    books = Books(spark, data_dir)
+    return consistency.label_variants({feed: books.delivered(feed) for feed in FEEDS})
+
+
+def sale_total_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales whose total is more than a cent away from quantity times unit price.
+
+    One row per such sale. Revenue is reported from the total, so each is a discount, a surcharge or an error to
+    be explained.
+    """
+    return consistency.mismatched_totals(Books(spark, data_dir).sales())
+
+
 def _star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The dimensions and facts as plain projections of the distinct feed rows.
 

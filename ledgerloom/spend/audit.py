@@ -1,4 +1,4 @@
-"""Picking expenses for a second look: likely double bookings, and a sample in proportion to size."""
+"""Picking expenses for a second look: double bookings, odd digits, and a sample in proportion to size."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,3 +48,28 @@ def monetary_unit_sample(expenses: DataFrame, interval_usd: int = SAMPLING_INTER
         .select("running_cents", "expense_id", "expense_date", "amount_cents", hits.alias("hits"))
         .where(F.col("hits") > 0)
     )
+
+
+def leading_digits(expenses: DataFrame) -> DataFrame:
+    """How often each category's amounts begin with each digit from 1 to 9, against Benford's law.
+
+    `z_score` is the gap between `share` and `expected_share` in standard errors. Amounts that round to
+    no cent have no leading digit and are left out.
+    """
+    counted = (
+        expenses.select("category", F.substring(whole_cents("amount_usd").cast("string"), 1, 1).alias("first"))
+        .where(F.col("first") != "0")
+        .groupBy("category")
+        .agg(
+            F.count("*").alias("all_expenses"),
+            F.array([F.count_if(F.col("first") == digit) for digit in "123456789"]).alias("by_digit"),
+        )
+    )
+    share, expected = F.col("expenses") / F.col("all_expenses"), F.log10(1 + 1 / F.col("digit"))
+    z_score = (share - expected) / F.sqrt(expected * (1 - expected) / F.col("all_expenses"))
+    return (
+        counted.withColumn("digit", F.explode(F.sequence(F.lit(1), F.lit(9))))
+        .withColumn("expenses", F.element_at("by_digit", F.col("digit")))
+        .withColumns({"share": share, "expected_share": expected, "z_score": z_score})
+        .drop("all_expenses", "by_digit")
+    )

@@ -8,35 +8,70 @@ from ledgerloom.spend import audit, outliers, payroll, providers
 
 
 def payroll_by_month(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
-    """Headcount, hires and payroll per month, country and area."""
+    """What the staff cost each month, by country and area.
+
+    One row per month, country and area with someone on the payroll: headcount, that month's hires and the sum
+    of salaries.
+    """
     return payroll.monthly_payroll(Books(spark, data_dir).employees(), period)
 
 
 def top_providers(spark: SparkSession, data_dir: str, year: int = REPORTING_YEAR) -> DataFrame:
-    """The ten providers with the highest spend in each category and quarter of a year."""
+    """The providers worth negotiating with: the ten largest of each category and quarter.
+
+    One row per place in each ranking, with the provider as written, its spend and its share of the category's.
+    """
     return providers.largest_per_category(Books(spark, data_dir).expenses(Period.of(year)))
 
 
 def approx_frequent_providers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The providers that send at least one invoice in 200, with approximate counts."""
+    """The providers behind at least one invoice in 200.
+
+    One row per such provider. Counts come from a sketch of fixed size and are within 0.1% of all expenses.
+    """
     return providers.most_frequent(Books(spark, data_dir).expenses())
 
 
 def provider_name_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Misspelled provider names grouped through chains of small slips, with each real provider's spend."""
+    """Spend per real provider, however its name was mistyped.
+
+    One row per cleaned name, with the most used name, size and spend of its group. A group is all names
+    connected by steps of one inserted, deleted or replaced character.
+    """
     return providers.name_groups(Books(spark, data_dir).expenses())
 
 
 def double_booked_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Expenses that look like an invoice booked twice: same provider and amount within a week."""
+    """Invoices that may have been paid twice.
+
+    One row per expense that follows another with the same provider and amount within a week, with that one's
+    id.
+    """
     return audit.double_bookings(Books(spark, data_dir).expenses(keep_copies=True))
 
 
 def expense_audit_sample(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
-    """A repeatable sample of expenses in proportion to their size: one hit per 25,000 dollars spent."""
+    """The expenses for an auditor to examine, drawn in proportion to their size.
+
+    One row per expense in which the running spend passes a multiple of 25,000 dollars. No chance is involved,
+    so anyone can draw the same sample again.
+    """
     return audit.monetary_unit_sample(Books(spark, data_dir).expenses(period))
 
 
 def expense_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Expenses of unusual size for their category, those hidden behind extreme ones included."""
+    """Expenses that are far too large or small for their category.
+
+    One row per expense more than three standard deviations from its category's mean log amount. Passes are
+    repeated on the rest, so that the worst don't mask others.
+    """
     return outliers.unusual_expenses(Books(spark, data_dir).expenses())
+
+
+def expense_leading_digits(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
+    """Whether each category's amounts begin with the digits that naturally arising ones would.
+
+    Nine rows per category. A digit far above its expected share points to invented amounts or to invoices kept
+    just under an approval limit.
+    """
+    return audit.leading_digits(Books(spark, data_dir).expenses(period))

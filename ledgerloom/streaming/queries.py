@@ -16,34 +16,53 @@ from ledgerloom.streaming.totals import MRR_DAY, CurrentMrr, DailyCashFlow, Feed
 
 
 def stream_expense_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest expenses as they arrive: drop repeats, append good rows to the fact and quarantine the rest."""
+    """Book expenses as they arrive instead of once a day.
+
+    One row per distinct feed row, from the fact or from quarantine, with the outcome that sent it there.
+    """
     return _replayed(ExpenseIngest(Warehouse(spark)), data_dir)
 
 
 def stream_monthly_revenue(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
-    """Keep monthly revenue per country up to date as sales arrive, late ones included."""
+    """Monthly revenue per country, updated with each batch of sales.
+
+    The same rows as `monthly_revenue`. A late sale is added to the month it is dated in.
+    """
     return _replayed(MonthlyRevenue(Warehouse(spark), period), data_dir)
 
 
 def stream_daily_cash_flow(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
-    """Keep daily revenue, spend and the running balance up to date from the streams of sales and expenses."""
+    """Each day's revenue and spend and the balance so far, updated with each batch of either.
+
+    One row per day with a sale or an expense, rounded to cents.
+    """
     return _replayed(DailyCashFlow(Warehouse(spark), period), data_dir)
 
 
 def stream_payment_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match arriving payments to arriving sales, and flag sales that get none within sixty days."""
+    """Pair payments with their sales as both arrive, and report sales that stay unpaid.
+
+    One row per sale and payment received from 7 days before to 60 days after it, and one with null payment
+    columns for a sale that has none.
+    """
     return _replayed(PaymentMatching(Warehouse(spark)), data_dir)
 
 
 def stream_current_mrr(spark: SparkSession, data_dir: str, as_of: date = MRR_DAY) -> DataFrame:
-    """Keep one day's MRR per plan up to date from the stream of subscription changes."""
+    """One day's recurring revenue per plan, updated with each batch of subscription changes.
+
+    One row per plan with an active subscription running on that day.
+    """
     job = CurrentMrr(Warehouse(spark), as_of)
     job.subscriptions.start_from(Books(spark, data_dir).delivered(SUBSCRIPTIONS))
     return _replayed(job, data_dir)
 
 
 def stream_feed_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watch the sales feed hour by hour: volume, repeats, missing ids, bad values and late rows."""
+    """An hourly health record of the sales feed, to notice a broken export before the daily run does.
+
+    One row per hour of arrival, counting rows, copies, missing ids, negative amounts, bad dates and late rows.
+    """
     return _replayed(FeedMonitor(Warehouse(spark)), data_dir)
 
 

@@ -61,7 +61,5 @@ def renewal_chains(subscriptions: DataFrame) -> DataFrame:
 
 def _starts_and_ends(terms: DataFrame) -> DataFrame:
     """A `step` of 1 on the `day` that a known customer's term starts, and of -1 on the day it ends."""
-    steps = [
-        F.struct(F.col(day).alias("day"), F.lit(step).alias("step")) for day, step in (("start_date", 1), ("end_date", -1))
-    ]
-    return terms.select("subscription_id", "customer_id", F.inline(F.array(steps))).dropna()
+    steps = "stack(2, start_date, 1, end_date, -1) AS (day, step)"
+    return terms.selectExpr("subscription_id", "customer_id", steps).dropna()

@@ -1,37 +1,89 @@
 """Subscription reports, each computed straight from a folder of feed tables."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.books import Books
 from ledgerloom.functions.period import REPORTING_PERIOD, Period
-from ledgerloom.subscriptions import continuity, plan_mix, recurring
+from ledgerloom.subscriptions import continuity, plan_mix, recurring, survival
 
 
 def mrr_movements(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
-    """The MRR bridge: how new, growing, shrinking and lost customers move recurring revenue each month."""
+    """Where each month's change in recurring revenue came from.
+
+    One row per month, leading from opening to closing MRR through new, expanded, contracted and lost customers.
+    """
     return recurring.movements(Books(spark, data_dir).subscriptions(), period)
 
 
+def net_revenue_retention(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
+    """Whether recurring revenue would grow without any new customers.
+
+    One row per month, comparing the MRR of those who were customers a year before with what they pay now, net
+    and gross.
+    """
+    return recurring.revenue_retention(Books(spark, data_dir).subscriptions(), period)
+
+
 def daily_mrr(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
-    """Active subscriptions and recurring revenue on every day, per plan, open-ended ones included."""
+    """Recurring revenue per plan, day by day.
+
+    One row per day and plan with an active subscription running. Unlike `monthly_mrr`, it counts open-ended
+    terms and unknown customers.
+    """
     return recurring.daily_mrr(Books(spark, data_dir).subscriptions(), period)
 
 
 def prorated_subscription_revenue(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
-    """Subscription revenue earned in each month, prorated by the days each subscription ran."""
+    """The subscription revenue to recognise in each month.
+
+    One row per month and plan. A term of any status earns its price times the part of the month in which it
+    ran.
+    """
     return recurring.prorated_revenue(Books(spark, data_dir).subscriptions(), period)
 
 
+def subscription_backlog(spark: SparkSession, data_dir: str, as_of: date = REPORTING_PERIOD.last_day) -> DataFrame:
+    """The revenue that active subscriptions are committed to after a day.
+
+    One row per plan, split into the next twelve months and later. Open-ended terms commit to nothing and are
+    left out.
+    """
+    return recurring.backlog(Books(spark, data_dir).subscriptions(), as_of)
+
+
+def subscription_survival(spark: SparkSession, data_dir: str, as_of: date = REPORTING_PERIOD.last_day) -> DataFrame:
+    """How long subscriptions of each plan last before they are cancelled.
+
+    One row per plan and age in days at which some were cancelled, with the estimated share that gets past that
+    age.
+    """
+    return survival.survival_curves(Books(spark, data_dir).subscriptions(), as_of)
+
+
 def subscription_coverage_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's subscriptions merged into unbroken stretches of service, showing overlaps."""
+    """When each customer was served without a break.
+
+    One row per customer and stretch of days, with its number of subscriptions and the most that ran at once,
+    which shows double billing.
+    """
     return continuity.coverage_spans(Books(spark, data_dir).subscriptions())
 
 
 def subscription_renewal_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which subscriptions renew one another and so form one continuing agreement."""
+    """Which subscriptions renew one another and so form one continuing agreement.
+
+    One row per subscription id, with its chain's least id, size and first day. A renewal is a term of the same
+    customer that starts on the day another ends.
+    """
     return continuity.renewal_chains(Books(spark, data_dir).subscriptions(keep_copies=True))
 
 
 def plan_mix_projection(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
-    """Expected customers per plan over the next twelve months, if past moves between plans continue."""
+    """How customers will be spread over the plans if they go on switching as they have.
+
+    One row per plan and each of the twelve months after the period. The null plan holds those without a
+    subscription; nobody is added.
+    """
     return plan_mix.projected_mix(Books(spark, data_dir).subscriptions(keep_copies=True), period)

@@ -1,16 +1,15 @@
-"""Recurring revenue: day by day, as earned, and how it moves from month to month."""
+"""Recurring revenue: day by day, as earned, as still to be earned, and how it moves over time."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import round_cents, total, total_if
 from ledgerloom.functions.period import Period
-from ledgerloom.mart.views import ACTIVE
 from ledgerloom.operators.joins import union_all
 from ledgerloom.sources.tables import small_frame
-from ledgerloom.subscriptions.terms import running_terms, runs_on, terms_within
+from ledgerloom.subscriptions.terms import ACTIVE, running_terms, runs_on, terms_within
 
 
 def mrr_on(subscriptions: DataFrame, day: date) -> DataFrame:
@@ -94,7 +93,7 @@ def movements(subscriptions: DataFrame, period: Period) -> DataFrame:
     }
     every_month = small_frame(subscriptions.sparkSession, zip(period.months), "month_start date")
     return (
-        union_all([_customer_months(subscriptions, period), every_month])
+        union_all([_customer_months(subscriptions, period, months_back=1), every_month])
         .groupBy("month_start")
         .agg(
             *[F.round(amount, 2).alias(name) for name, amount in amounts.items()],
@@ -103,12 +102,62 @@ def movements(subscriptions: DataFrame, period: Period) -> DataFrame:
     )
 
 
-def _customer_months(subscriptions: DataFrame, period: Period) -> DataFrame:
-    """Each customer's MRR on each `month_start` and a month `before`.
+def revenue_retention(subscriptions: DataFrame, period: Period) -> DataFrame:
+    """What became of the MRR of the customers who had some a year before each month. Newer ones don't count.
 
-    With a column per month, one aggregation gives all of them, and neighbours need no window or join.
+    Net retention lets the growth of some make up for the loss of others. Gross retention counts nobody
+    above what they paid then, so it cannot exceed 1.
     """
-    months = [period.month_before, *period.months]
+    before, after = F.col("before"), F.col("after")
+    return (
+        _customer_months(subscriptions, period, months_back=12)
+        .where(before > 0)
+        .groupBy("month_start")
+        .agg(
+            F.count("*").alias("customers"),
+            F.count_if(after > 0).alias("retained_customers"),
+            F.round(F.sum(before), 2).alias("year_ago_usd"),
+            F.round(F.sum(after), 2).alias("now_usd"),
+            (F.sum(after) / F.sum(before)).alias("net_retention"),
+            (F.sum(F.least(before, after)) / F.sum(before)).alias("gross_retention"),
+        )
+    )
+
+
+def backlog(subscriptions: DataFrame, as_of: date) -> DataFrame:
+    """Per plan, what active subscriptions will still earn after a day: within twelve months, and later.
+
+    Months are prorated as in `prorated_revenue`. A term without an end binds the customer to nothing and
+    is left out.
+    """
+    first_day = F.lit(as_of + timedelta(days=1))
+    start, end = _in_months(F.greatest("start_date", first_day)), _in_months(F.col("end_date"))
+    border = F.least(F.greatest(start, _in_months(first_day) + 12), end)
+    price = F.col("monthly_price_usd")
+    return (
+        running_terms(subscriptions.where(F.col("status") == ACTIVE))
+        .where(F.col("end_date") > first_day)
+        .groupBy("plan")
+        .agg(
+            F.count("*").alias("subscriptions"),
+            F.sum(price * (border - start)).alias("within_year_usd"),
+            F.sum(price * (end - border)).alias("later_usd"),
+            F.max("end_date").alias("last_end_date"),
+        )
+    )
+
+
+def _in_months(day: Column) -> Column:
+    """The beginning of a day on a scale on which every calendar month has the length 1."""
+    return F.year(day) * 12 + F.month(day) + (F.dayofmonth(day) - 1) / F.dayofmonth(F.last_day(day))
+
+
+def _customer_months(subscriptions: DataFrame, period: Period, months_back: int) -> DataFrame:
+    """Each customer's MRR on each `month_start`, as `after`, and so many months `before`.
+
+    With a column per month, one aggregation gives all of them, and comparing them needs no window or join.
+    """
+    months = [*period.months_before(months_back), *period.months]
     wide = (
         running_terms(subscriptions.where(F.col("customer_id").isNotNull()))
         .groupBy("customer_id")
@@ -117,5 +166,5 @@ def _customer_months(subscriptions: DataFrame, period: Period) -> DataFrame:
     return wide.select("mrr", F.posexplode(F.lit(period.months)).alias("at", "month_start")).select(
         "month_start",
         round_cents(F.get("mrr", F.col("at"))).alias("before"),
-        round_cents(F.get("mrr", F.col("at") + 1)).alias("after"),
+        round_cents(F.get("mrr", F.col("at") + months_back)).alias("after"),
     )

@@ -16,7 +16,11 @@ reached AS (
     UNION
     SELECT subscription_id, other FROM reached JOIN links ON one = member
 )
-SELECT reached.subscription_id, min(member) AS chain_id, count(DISTINCT member) AS chain_size, min(starts) AS chain_start
+SELECT
+    reached.subscription_id,
+    min(member) AS chain_id,
+    count(DISTINCT member) AS chain_size,
+    min(starts) AS chain_start
 FROM reached
 JOIN dated ON dated.subscription_id = member
 GROUP BY reached.subscription_id

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.period import Period
 
+ACTIVE, CANCELLED = "ACTIVE", "CANCELLED"
+
 
 def unreversed(subscriptions: DataFrame) -> DataFrame:
     """Swap start and end where the end comes first. A missing date stays missing."""

@@ -11,7 +11,8 @@ from datetime import date, datetime, timedelta
 from ledgerloom.sources import feeds
 
 _BAD_DATES = [None, "31/01/2024", "2024-02-30", "2024-06", "2024-01-31 09:30:00", " 2024-01-05", "2024-01-05\n", "soon"]
-_EDGE_DATES = ["2023-12-01", "2023-12-31", "2024-2-29", "2024-12-31", "2025-01-01", "2025-5-1", "0987-6-5", "9999-12-31"]
+_EDGE_DATES = ["2023-12-01", "2023-12-31", "2024-2-29", "2024-12-31", "2025-01-01", "2025-5-1"]
+_FAR_DATES = ["0987-6-5", "9999-12-31"]
 _ODD_LABELS = [None, "  ", "web\t", "straße", "ｚ", "𝒜"]
 _ODD_AMOUNTS = [None, math.nan, 0.0, -0.0, -12.5, 31_000.0]
 _PROVIDERS = ["Acme", " acme ", "Acne", "Acnes", "Ac𝒜e", "A", "B", 'Say "hi", Ltd', "back\\slash\\", "#1", "two\nlines"]
@@ -21,7 +22,8 @@ _CSV_HEADERS = [
     'expense_id,"date',
     "",
 ]
-_CSV_FIELDS = ["7", "007", "-3.5", "1e3", "1.", " 4", "9" * 19, "2024-1-5", "NA", '"null"', "", '""', '"a,""b"""', 'x"y']
+_CSV_NUMBERS = ["7", "007", "-3.5", "1e3", "1.", " 4", "9" * 19]
+_CSV_FIELDS = [*_CSV_NUMBERS, "2024-1-5", "NA", '"null"', "", '""', '"a,""b"""', 'x"y']
 
 
 class _Maker(random.Random):
@@ -33,7 +35,8 @@ class _Maker(random.Random):
 
     def day(self) -> str | None:
         month, day = self.randint(1, 12), self.choice([1, 1, 2, 8, 9, 28])
-        return self.mostly([f"2024-{month}-{day}", f"2024-{month:02d}-{day:02d}"], _BAD_DATES + _EDGE_DATES)
+        odd = _BAD_DATES + _EDGE_DATES + _FAR_DATES
+        return self.mostly([f"2024-{month}-{day}", f"2024-{month:02d}-{day:02d}"], odd)
 
     def label(self, *names: str) -> str | None:
         name = self.choice(names)
@@ -77,7 +80,8 @@ def messy_rows(seed: int = 1) -> dict[str, list[dict]]:
     def sale(_: int) -> list:
         amounts = [make.mostly([1.0, 2.5], _ODD_AMOUNTS), make.amount(), make.amount()]
         where_and_when = [make.day(), make.country()]
-        return [make.id(400), make.id(40), make.id(3), *where_and_when, *amounts, make.id(4), make.amount(), make.stamp()]
+        ids = [make.id(400), make.id(40), make.id(3)]
+        return [*ids, *where_and_when, *amounts, make.id(4), make.amount(), make.stamp()]
 
     def payment(_: int) -> list:
         return [make.id(400), make.id(450), make.day(), make.label("Card", "Bank"), make.amount(), make.stamp()]
@@ -94,7 +98,8 @@ def messy_rows(seed: int = 1) -> dict[str, list[dict]]:
 
     def subscription_update(number: int) -> list:
         is_deleted = make.random() < 0.2
-        return [number, make.randrange(120, 200), *([None] * 6 if is_deleted else make.term()), is_deleted, make.stamp()]
+        row = [make.randrange(120, 200), *([None] * 6 if is_deleted else make.term())]
+        return [number, *row, is_deleted, make.stamp()]
 
     def customer_update(number: int) -> list:
         return [number, make.randrange(20, 40), make.label("Norland"), make.label("Small", "Large"), make.stamp()]

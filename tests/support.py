@@ -135,7 +135,8 @@ def defined(name: str, data_dir: str) -> pa.Table:
 def assert_matches_definition(result: DataFrame, name: str, data_dir: str) -> None:
     """The result has the columns, types and rows of the SQL definition."""
     actual, expected = result.toArrow(), defined(name, data_dir)
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert_rows(_tuples(actual), _tuples(expected))
 
 

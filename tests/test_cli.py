@@ -18,7 +18,8 @@ def test_a_run_with_text_ids_can_be_queried_with_sql(spark, warehouse, tmp_path,
     transactions = CLEAN_CSV["transactions"] + "T-4,C-1,P-9,2024-04-10,Sudland,1,1,177\n"
     delivery = write_delivery(tmp_path / "in", transactions=transactions)
     stored = ["--warehouse", warehouse.root]
-    assert main(["run", "--delivery", delivery.folder, "--text-ids", "--announce", "builtins:print", *stored], spark) == 0
+    options = ["--delivery", delivery.folder, "--text-ids", "--announce", "builtins:print"]
+    assert main(["run", *options, *stored], spark) == 0
     assert main(["sql", "SELECT sum(ingresos_usd) FROM monthly_revenue", *stored], spark) == 0
     printed = capsys.readouterr().out
     assert "Finance run completed: extract, transform, analysis" in printed
@@ -43,6 +44,6 @@ def test_a_stream_catches_up_and_stops(spark, warehouse, tmp_path):
     update = subscription(2, "2024-2-1", None, update_id=1, is_deleted=False, updated_at=NOON)
     (tmp_path / SUBSCRIPTION_UPDATES.name).mkdir()
     pq.write_table(arrow_table(SUBSCRIPTION_UPDATES, [update]), tmp_path / SUBSCRIPTION_UPDATES.name / "1.parquet")
-    options = ["--landing", str(tmp_path), "--data-dir", data_dir, "--as-of", "2024-06-01", "--warehouse", warehouse.root]
-    assert main(["stream", CurrentMrr.name, *options], spark) == 0
+    options = ["--landing", str(tmp_path), "--data-dir", data_dir, "--as-of", "2024-06-01"]
+    assert main(["stream", CurrentMrr.name, "--warehouse", warehouse.root, *options], spark) == 0
     assert_rows(CurrentMrr(warehouse).result(), [("BASIC", 2, 20.0)])

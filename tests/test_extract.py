@@ -65,7 +65,9 @@ def test_a_value_of_the_wrong_type_fails_rather_than_vanishes(spark, tmp_path):
 def test_an_export_reads_back_exactly(spark, tmp_path):
     providers = [' a, "b" ', "two\nlines", "cr\rlf\r\n", "back\\", '\\"', "#1", "\t", "é𝒜", '"', "x" * 100_000, None]
     stamp = datetime(2024, 3, 10, 2, 30, 0, 1)
-    rows = [expense(2**63 - 1 - at, math.pi * 10**at, provider=name, received_at=stamp) for at, name in enumerate(providers)]
+    rows = [
+        expense(2**63 - 1 - at, math.pi * 10**at, provider=name, received_at=stamp) for at, name in enumerate(providers)
+    ]
     original, delivery = frame(spark, EXPENSES, [*rows, {}]), Delivery(str(tmp_path))
     delivery.write(original, EXPENSES)
     assert set(delivery.read(spark, EXPENSES).collect()) == set(original.collect())

@@ -19,7 +19,8 @@ def evaluate(spark, expression, values, kind="string"):
 
 def test_only_exact_year_month_day_is_a_date(spark):
     readable = {"2024-02-29": date(2024, 2, 29), "2024-1-5": date(2024, 1, 5), "0001-01-01": date.min}
-    unreadable = [None, "", "2023-02-29", "2024-06", "2024-01-05 ", "2024-01-05\n", "2024-01-05T00", "24-1-5", "٢٠٢٤-1-5"]
+    unreadable = [None, "", "2023-02-29", "2024-06", "24-1-5", "٢٠٢٤-1-5"]
+    unreadable += ["2024-01-05 ", "2024-01-05\n", "2024-01-05T00"]
     assert evaluate(spark, parse_date("x"), readable) == list(readable.values())
     assert evaluate(spark, parse_date("x"), unreadable) == [None] * len(unreadable)
 

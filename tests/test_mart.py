@@ -21,7 +21,11 @@ def test_the_calendar_counts_weeks_from_the_first_monday_in_any_year(spark):
 
 
 def test_subscription_dates_are_put_in_order_and_need_an_end(spark, tmp_path):
-    terms = [subscription(1, "2024-5-1", "2024-2-1"), subscription(2, None, "2024-2-1"), subscription(3, "2024-2-1", None)]
+    terms = [
+        subscription(1, "2024-5-1", "2024-2-1"),
+        subscription(2, None, "2024-2-1"),
+        subscription(3, "2024-2-1", None),
+    ]
     fact = queries.fact_subscriptions(spark, write_tables(tmp_path, src_subscriptions=terms))
     expected = [("1", 20240201, 20240501), ("2", 20240201, 20240201), ("3", None, None)]
     assert_rows(fact.select("subscription_key", "start_date_key", "end_date_key"), expected)
@@ -60,7 +64,12 @@ def test_customers_without_a_channel_are_charged_but_take_no_share(spark, tmp_pa
 
 
 def test_countries_equal_in_cents_tie_by_name_with_null_last(spark, tmp_path):
-    sales = [sale(1, 0.3, country=None), sale(2, 0.1, country="b"), sale(3, 0.2, country="b"), sale(4, 0.3, country="a")]
+    sales = [
+        sale(1, 0.3, country=None),
+        sale(2, 0.1, country="b"),
+        sale(3, 0.2, country="b"),
+        sale(4, 0.3, country="a"),
+    ]
     assert_rows(queries.top_revenue_country(spark, write_tables(tmp_path, src_transactions=sales)), [("A", 2024, 0.3)])
 
 

@@ -21,7 +21,9 @@ from tests.support import assert_rows
 UNMERGED_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
-@pytest.mark.parametrize(("group", "rows_per_task", "is_sliced"), [([], 999, True), (["g"], 50, True), (["g"], 999, False)])
+@pytest.mark.parametrize(
+    ("group", "rows_per_task", "is_sliced"), [([], 999, True), (["g"], 50, True), (["g"], 999, False)]
+)
 def test_ordered_scans_equal_plain_windows(spark, configure, monkeypatch, group, rows_per_task, is_sliced):
     configure(UNMERGED_PARTITIONS)
     monkeypatch.setattr(ordered, "ROWS_PER_TASK", rows_per_task)
@@ -111,7 +113,9 @@ def test_null_is_a_group_and_ranks_least(spark):
 
 
 def monthly(spark, **values: dict[int, float]):
-    rows = [(name, date(2024, month, 1), float(usd)) for name, months in values.items() for month, usd in months.items()]
+    rows = [
+        (name, date(2024, month, 1), float(usd)) for name, months in values.items() for month, usd in months.items()
+    ]
     return small_frame(spark, rows, "name string, periodo date, value_usd double")
 
 

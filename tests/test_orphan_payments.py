@@ -37,7 +37,8 @@ def test_undated_rows_are_matched_by_their_arrival(spark, tmp_path):
 
 def test_every_orphan_among_messy_rows_is_listed_once(spark, messy_dir):
     delivered = set(defined("distinct_sales", messy_dir)["transaction_id"].drop_null().to_pylist())
-    orphans = [row for row in defined("booked_payments", messy_dir).to_pylist() if row["transaction_id"] not in delivered]
+    payments = defined("booked_payments", messy_dir).to_pylist()
+    orphans = [row for row in payments if row["transaction_id"] not in delivered]
     found = match_orphan_payments(spark, messy_dir).collect()
     proposed = [row.proposed_transaction_id for row in found if row.proposed_transaction_id is not None]
     assert sorted(row.payment_id for row in found) == sorted(row["payment_id"] for row in orphans)
