@@ -1,6 +1,7 @@
 """Shares, trends and forecasts, each computed straight from a folder of feed tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerloom.analysis import bridge, outlook
 from ledgerloom.books import Books
@@ -15,7 +16,7 @@ def expense_share_by_category(spark: SparkSession, data_dir: str, period: Period
     One row per category. `transacciones` counts the category's rows in the monthly expense view, not its
     expenses.
     """
-    return outlook.category_shares(monthly_expenses(spark, data_dir, period))
+    return outlook.category_shares(monthly_expenses(spark, data_dir, period)).orderBy(F.desc("total"), "category")
 
 
 def mrr_share_by_plan(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
@@ -23,7 +24,7 @@ def mrr_share_by_plan(spark: SparkSession, data_dir: str, period: Period = REPOR
 
     One row per named plan. `suscripciones` counts a subscription once for every month in which it runs.
     """
-    return outlook.plan_shares(monthly_mrr(spark, data_dir, period))
+    return outlook.plan_shares(monthly_mrr(spark, data_dir, period)).orderBy(F.desc("mrr_total"), "plan")
 
 
 def monthly_series(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:

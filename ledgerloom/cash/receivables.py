@@ -25,14 +25,14 @@ AGE_BRACKETS = {
 
 
 def accounts(sales: DataFrame, payments: DataFrame) -> DataFrame:
-    """One row per transaction id that a sale or payment names, with unrounded `billed` and `paid` dollars.
+    """One row per transaction id of a sale or payment, null included, with unrounded `billed` and `paid` dollars.
 
     Of several sales under one id, the earliest date and the least customer id stand for all.
     """
     entries = union_all(
         [
             sales.select("transaction_id", "customer_id", "transaction_date", "total_usd"),
-            payments.select("transaction_id", "payment_date", "amount_usd").dropna(subset="transaction_id"),
+            payments.select("transaction_id", "payment_date", "amount_usd"),
         ]
     )
     return entries.groupBy("transaction_id").agg(
@@ -82,7 +82,7 @@ def reconcile(sales: DataFrame, payments: DataFrame) -> DataFrame:
         .otherwise("paid")
     )
     return (
-        accounts(sales, payments)
+        accounts(sales, payments.where(F.col("transaction_id").isNotNull()))
         .withColumns({"billed_usd": round_cents("billed"), "paid_usd": round_cents("paid")})
         .select("transaction_id", "billed_usd", "paid_usd", "payments", "last_payment_date", status.alias("status"))
     )

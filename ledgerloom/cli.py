@@ -52,7 +52,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     DailyRun(
         Warehouse(spark, options.warehouse),
-        options.delivery and Delivery(options.delivery, options.text_ids),
+        options.delivery and Delivery(options.delivery, options.text_ids, options.date_format),
         gate=options.gate,
         keep_open_ended=options.keep_open_ended,
         **_given(DailyRun, options, "language_model", "announce", "retry_wait_seconds"),
@@ -119,6 +119,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--step", choices=(*STEPS, ALL), default=ALL)
     run.add_argument("--delivery", help="the folder with the six CSV exports; needed by the extract step")
     run.add_argument("--text-ids", action="store_true", help="ids are text rather than whole numbers")
+    run.add_argument("--date-format", help="the exports' date pattern, like dd/MM/yyyy (default: yyyy-M-d)")
     run.add_argument("--gate", action="store_true", help="build nothing downstream of a failing check")
     run.add_argument("--keep-open-ended", action="store_true", help="count subscriptions without an end in MRR")
     run.add_argument("--language-model", type=resolve_name, help="module:function that answers a prompt")

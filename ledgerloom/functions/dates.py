@@ -5,15 +5,17 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The one layout that feeds may use: yyyy-M-d. There is no year 0.
+# The layout that feeds use unless another is named: yyyy-M-d. There is no year 0.
 _DATE_LAYOUT = r"\A(?!0000)\d{4}-\d{1,2}-\d{1,2}\z"
 
 
-def parse_date(text: str) -> Column:
-    """The day that the column `text` names, or null unless it is exactly a valid yyyy-M-d.
+def parse_date(text: str, date_format: str | None = None) -> Column:
+    """The day that the column `text` names, or null unless it is exactly a valid yyyy-M-d or `date_format`.
 
     A bare cast would also accept `2024-06`, padding and a time of day, and so invent dates.
     """
+    if date_format:
+        return F.try_to_date(text, date_format)
     return F.expr(f"CASE WHEN {text} RLIKE r'{_DATE_LAYOUT}' THEN try_cast({text} AS DATE) END")
 
 

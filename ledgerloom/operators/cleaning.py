@@ -34,10 +34,10 @@ def all_of(conditions: list[str]) -> Column:
     return F.expr(" AND ".join(conditions) or "TRUE")
 
 
-def parse_dates(rows: DataFrame, table: Table) -> DataFrame:
+def parse_dates(rows: DataFrame, table: Table, date_format: str | None = None) -> DataFrame:
     """Turn the table's date text into dates, null where unreadable. Absent columns are skipped."""
     dates = [name for name in table.dates if name in rows.columns]
-    return rows.withColumns({name: parse_date(name) for name in dates}) if dates else rows
+    return rows.withColumns({name: parse_date(name, date_format) for name in dates}) if dates else rows
 
 
 def clean_labels(rows: DataFrame, table: Table) -> DataFrame:

@@ -22,12 +22,12 @@ _LOAD_REPORT_SCHEMA = (
 def extract(delivery: Delivery, warehouse: Warehouse) -> DataFrame:
     """Load a CSV delivery and return the load report. Nothing is loaded if a file is missing."""
     delivery.require(warehouse.spark)
-    return load_feeds(lambda feed: delivery.read(warehouse.spark, feed), warehouse)
+    return load_feeds(lambda feed: delivery.read(warehouse.spark, feed), warehouse, delivery.date_format)
 
 
-def load_feeds(read: Callable[[Feed], DataFrame], warehouse: Warehouse) -> DataFrame:
+def load_feeds(read: Callable[[Feed], DataFrame], warehouse: Warehouse, date_format: str | None = None) -> DataFrame:
     """Replace each raw table with the validated rows that `read` gives for its feed, and `load_report`."""
-    found = for_each(warehouse.spark, FEEDS, lambda feed: load_raw_table(read(feed), feed, warehouse))
+    found = for_each(warehouse.spark, FEEDS, lambda feed: load_raw_table(read(feed), feed, warehouse, date_format))
     rows = [
         (f.feed, f.rows_read, len(f.nulls), f.repeats_dropped, f.amount_dropped, f.rows_loaded, f.null_dates)
         for f in found

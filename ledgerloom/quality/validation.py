@@ -54,7 +54,7 @@ def validated(rows: DataFrame, feed: Feed) -> DataFrame:
     return parse_dates(rows.where(all_of(_not_negative(_enforced_amounts(rows, feed)))).distinct(), feed)
 
 
-def load_raw_table(rows: DataFrame, feed: Feed, warehouse: Warehouse) -> Validation:
+def load_raw_table(rows: DataFrame, feed: Feed, warehouse: Warehouse, date_format: str | None = None) -> Validation:
     """Replace the raw table named after `feed` with its `validated` rows, and report what was found.
 
     Rows are counted on their way out, after the one shuffle: in the writing stage, Spark counts a task
@@ -76,7 +76,7 @@ def load_raw_table(rows: DataFrame, feed: Feed, warehouse: Warehouse) -> Validat
     )
     dates = [name for name in feed.dates if name in rows.columns]
     year = F.year(dates[0]) if feed.is_journal and dates else None
-    stored = warehouse.write(feed.name, parse_dates(survivors, feed), year)
+    stored = warehouse.write(feed.name, parse_dates(survivors, feed, date_format), year)
 
     rows_loaded, *dated = stored.select(F.count("*"), *map(F.count, dates)).first()
     # Of an empty feed nothing is observed.
@@ -98,7 +98,8 @@ def load_raw_table(rows: DataFrame, feed: Feed, warehouse: Warehouse) -> Validat
 def _enforced_amounts(rows: DataFrame, feed: Feed) -> list[str]:
     """The amounts that still hold a negative when their turn comes. Repeated rows cannot change this.
 
-    Only the pattern of a row's signs matters, and three amounts have at most 27 of those.
+    One row is enough to prove that an amount is enforced, so the first few negative rows usually settle it.
+    If not, the whole feed is read for its patterns of signs, of which three amounts have at most 27.
     """
     amounts = [name for name in feed.amounts if name in rows.columns]
     if not amounts:

@@ -10,6 +10,10 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Hash rather than sort the smaller side of a join, once its partitions have been measured as small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The daily run generates several hundred classes, many of them more than once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # The jobs add no artifacts. Isolated, each streaming batch would compile its code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -4,9 +4,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from ledgerloom.functions.text import null_if_marker, quoted
+from ledgerloom.functions.text import csv_fields, null_if_marker, quoted
 from ledgerloom.sources.feeds import FEEDS, Feed
 from ledgerloom.sources.files import Files
 from ledgerloom.sources.tables import nan_as_null
@@ -19,11 +20,13 @@ UNSPLIT_BYTES = 8 * 2**20
 class Delivery:
     """A folder in which each feed's `file_name` is a CSV file with a header, or a folder of such files.
 
-    With `text_ids`, ids are kept as written instead of being read as whole numbers.
+    With `text_ids`, ids are kept as written instead of being read as whole numbers. `date_format` is a
+    Spark datetime pattern, for exports whose dates are not yyyy-M-d.
     """
 
     folder: str
     text_ids: bool = False
+    date_format: str | None = None
 
     def path(self, feed: Feed) -> str:
         return f"{self.folder.rstrip('/')}/{feed.file_name}"
@@ -44,21 +47,10 @@ class Delivery:
         does not declare are kept as text. A value that is not of its column's type fails the job
         rather than vanishing from the books.
         """
-        path = self.path(feed)
-        reader = spark.read.options(header=True, escape='"', multiLine=not _should_split(spark, path))
-        header = reader.csv(path).columns
-        if not header:
-            raise ValueError(f"{path} has no header")
-        as_text = StructType([StructField(name, StringType()) for name in header])
-        aliases = {alias: name for alias, name in feed.header_aliases.items() if name not in header}
-        names = [aliases.get(name, name) for name in header]
-        text = (
-            reader.schema(as_text)
-            .option("enforceSchema", False)
-            .csv(path)
-            .select([null_if_marker(quoted(name)) for name in header])
-            .toDF(*names)
-        )
+        written = _read_as_text(spark, self.path(feed))
+        aliases = {alias: name for alias, name in feed.header_aliases.items() if name not in written.columns}
+        names = [aliases.get(name, name) for name in written.columns]
+        text = written.select([null_if_marker(quoted(name)) for name in written.columns]).toDF(*names)
         return nan_as_null(text.selectExpr(*[self._typed(feed, name) for name in names]), feed)
 
     def write(self, rows: DataFrame, feed: Feed) -> None:
@@ -79,6 +71,24 @@ class Delivery:
         return f"coalesce(try_cast({name} AS {kind}), CASE WHEN trim({name}) != '' THEN {complaint} END) AS {name}"
 
 
+def _read_as_text(spark: SparkSession, path: str) -> DataFrame:
+    """A text column for each name in the header. A short line is filled with nulls, and a long one fails the job.
+
+    Spark would cut a long line short, leaving every value after the stray comma in the wrong column.
+    """
+    reader = spark.read.options(header=True, escape='"', multiLine=not _should_split(spark, path))
+    header = reader.csv(path).columns
+    if not header:
+        raise ValueError(f"{path} has no header")
+    schema = StructType([StructField(name, StringType()) for name in (*header, "_misfit")])
+    rows = reader.csv(path, schema, enforceSchema=False, columnNameOfCorruptRecord="_misfit")
+
+    line = F.regexp_replace("_misfit", r"[\r\n]", "")
+    is_too_long = F.col("_misfit").isNotNull() & (F.array_size(csv_fields(line)) > len(header))
+    complaint = F.raise_error(F.concat(F.lit(f"{path} has a line with more fields than its header: "), line))
+    return rows.where(F.when(is_too_long, complaint).otherwise(True)).drop("_misfit")
+
+
 def _should_split(spark: SparkSession, path: str) -> bool:
     """Whether a task per file would leave cores idle, and files may be cut at any line end.
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.joins import join_skewed, union_all
 from ledgerloom.sources.files import Files
+from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.tables import small_frame
 from ledgerloom.sources.warehouse import Warehouse
 
@@ -60,30 +61,29 @@ class VersionedTable:
         """Replace the rows of each key in `changes` with what `resolve` makes of its stored and new rows.
 
         Only files that hold such a key are rewritten; of the others, nothing but the key column is read.
-        Where those are many, they are rewritten in ranges of the key. Old keys, which seldom change, so
-        end up in files of their own that later merges leave alone.
         """
         current = self.version()
-        keys = changes.select(key).distinct()
-        touched = self._files_holding(current.files, keys)
+        keys, touched = changes.select(key).distinct(), set(current.files)
+        if len(current.files) > FEW_FILES:
+            keys, touched = self._locate(keys, current.files)
         if touched:
             stored = self._scan(sorted(touched))
-            unchanged, earlier = (join_skewed(stored, keys, [key], how) for how in ("anti", "semi"))
-            rows = union_all([unchanged, resolve(union_all([earlier, changes]))])
+            earlier = join_skewed(stored, keys, [key], "semi")
+            unchanged = join_skewed(stored.withColumn("_file", F.hash("_metadata.file_name")), keys, [key], "anti")
+            if len(touched) > FEW_FILES:
+                # A join by shuffle would mix old rows with recent ones, and the next merge touch them all.
+                unchanged = unchanged.hint("rebalance", "_file")
+            rows = union_all([unchanged.drop("_file"), resolve(union_all([earlier, changes]))])
         else:
             rows = resolve(changes)
-        if len(touched) > FEW_FILES:
-            # The hash lets a key with very many rows span several files.
-            rows = rows.repartitionByRange(key, F.hash(*rows.columns))
         self._publish(current, [name for name in current.files if name not in touched], rows, current.batch)
 
-    def _files_holding(self, files: Sequence[str], keys: DataFrame) -> set[str]:
-        if len(files) <= FEW_FILES:
-            return set(files)
-        located = self._scan(files).select(*keys.columns, "_metadata.file_name")
-        holding = join_skewed(located, keys, keys.columns, "semi").select("file_name").distinct()
-        names = {row.file_name for row in holding.collect()}
-        return {name for name in files if basename(name) in names}
+    def _locate(self, keys: DataFrame, files: Sequence[str]) -> tuple[DataFrame, set[str]]:
+        """Those of `keys` that are stored, which are often few enough to broadcast, and the files they are in."""
+        stored = self._scan(files).select(*keys.columns, "_metadata.file_name")
+        found = materialize(join_skewed(stored, keys, keys.columns, "semi").distinct(), "stored-keys")
+        names = {row.file_name for row in found.select("file_name").distinct().collect()}
+        return found.drop("file_name"), {name for name in files if basename(name) in names}
 
     def _scan(self, files: Sequence[str]) -> DataFrame:
         if not files:

@@ -38,7 +38,7 @@ class Warehouse:
         partitions = [] if year is None else [BOOKING_YEAR]
         if partitions:
             rows = rows.withColumn(BOOKING_YEAR, year)
-        rows.write.parquet(self.path(name), mode="overwrite", partitionBy=partitions or None)
+        rows.write.option("partitionOverwriteMode", "static").parquet(self.path(name), "overwrite", partitions or None)
         if partitions and not any(entry.startswith(BOOKING_YEAR) for entry in Files(self.spark).names(self.path(name))):
             # A partitioned write of no rows leaves no file from which a later job could learn the columns.
             rows.limit(0).write.parquet(self.path(name), mode="append")

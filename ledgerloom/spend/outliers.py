@@ -19,7 +19,8 @@ def unusual_expenses(expenses: DataFrame, deviations: float = DEVIATIONS) -> Dat
     Extreme expenses widen the deviation and hide milder ones, so passes are repeated on what is left
     until one flags nothing. `flagged_in` is the pass, from 1, and `z_score` is by that pass's figures.
     """
-    sized = expenses.select("expense_id", "category", "amount_usd", F.log("amount_usd").alias("size"))
+    amounts = materialize(expenses.select("expense_id", "category", "amount_usd"), "expense-amounts")
+    sized = amounts.withColumn("size", F.log("amount_usd"))
     sizes = materialize(sized.groupBy("category", "size").count(), "expense-sizes")
     fences = sizes.groupBy("category").agg(
         F.avg("size").alias("mean"), F.min("size").alias("low"), F.max("size").alias("high")

@@ -24,7 +24,7 @@ class BatchLog:
     def write(self, batch: int, rows: DataFrame, partition_by: str | None = None, mode: str = "overwrite") -> DataFrame:
         """Store a batch's rows, or with the mode `append` more of them, and return the batch as stored."""
         folder = f"{self._path}/batch={batch}"
-        rows.write.parquet(folder, mode, partition_by)
+        rows.write.option("partitionOverwriteMode", "static").parquet(folder, mode, partition_by)
         return self._spark.read.schema(self._schema).parquet(folder)
 
     def read(self) -> DataFrame:

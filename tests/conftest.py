@@ -2,7 +2,7 @@ import os
 from collections.abc import Callable, Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.session import build_session
 from ledgerloom.sources.warehouse import Warehouse
@@ -43,6 +43,18 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict], None]]:
         spark.conf.set(key, value)
 
 
+@pytest.fixture
+def plan(capsys, configure) -> Callable[..., str]:
+    """Gives a frame's physical plan as text."""
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+
+    def explain(rows: DataFrame, mode: str = "simple") -> str:
+        rows.explain(mode)
+        return capsys.readouterr().out
+
+    return explain
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -14,6 +14,11 @@ def test_list_describes_every_query(capsys):
     assert all(line.endswith(".") for line in lines)
 
 
+def test_describe_tells_what_a_row_is(capsys):
+    assert main(["describe", "receivables_aging"]) == 0
+    assert "One row per customer" in capsys.readouterr().out
+
+
 def test_a_run_with_text_ids_can_be_queried_with_sql(spark, warehouse, tmp_path, capsys):
     transactions = CLEAN_CSV["transactions"] + "T-4,C-1,P-9,2024-04-10,Sudland,1,1,177\n"
     delivery = write_delivery(tmp_path / "in", transactions=transactions)

@@ -1,5 +1,7 @@
 """Every query against its SQL definition, on realistic, messy and empty tables."""
 
+import re
+
 import pytest
 
 from ledgerloom.catalog import all_queries
@@ -12,9 +14,11 @@ DEFINED = [name for name in QUERIES if name in definitions()]
 
 @pytest.mark.parametrize("tables", ["sample_dir", "messy_dir", "empty_dir"])
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_returns_what_its_definition_states(spark, request, name, tables):
+def test_query_returns_what_its_definition_states(spark, request, plan, name, tables):
     data_dir = request.getfixturevalue(tables)
-    assert_matches_definition(QUERIES[name](spark, data_dir), name, data_dir)
+    result = QUERIES[name](spark, data_dir)
+    assert not re.search("Cartesian|NestedLoop|BatchEvalPython", plan(result))
+    assert_matches_definition(result, name, data_dir)
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in (*DEFINED, "analysis_narrative")])

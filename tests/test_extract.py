@@ -62,6 +62,22 @@ def test_a_value_of_the_wrong_type_fails_rather_than_vanishes(spark, tmp_path):
     assert_rows(read_csv(spark, tmp_path, PAYMENTS, "payment_id\nP-1\n", text_ids=True), [("P-1",)])
 
 
+@pytest.mark.parametrize("unsplit_bytes", [0, 1000])
+def test_a_short_line_is_filled_and_a_long_one_fails(spark, tmp_path, monkeypatch, unsplit_bytes):
+    monkeypatch.setattr(delivery_module, "UNSPLIT_BYTES", unsplit_bytes)
+    header = "expense_id,provider,category\n"
+    assert_rows(read_csv(spark, tmp_path, EXPENSES, header + '1,"Acme, Ltd"\n'), [(1, "Acme, Ltd", None)])
+    with pytest.raises(PySparkException, match="more fields than its header: 1,Acme, Ltd"):
+        read_csv(spark, tmp_path, EXPENSES, header + '1,Acme, Ltd,"Rent"\n').collect()
+
+
+def test_dates_may_come_in_another_named_format(warehouse, tmp_path):
+    payments = "payment_id,payment_date\n1,10/03/2024 02:30\n2,30/02/2024 10:00\n3,2024-03-10\n"
+    folder = write_delivery(tmp_path / "in", payments=payments).folder
+    extract(Delivery(folder, date_format="dd/MM/yyyy HH:mm"), warehouse)
+    assert_rows(warehouse.read(PAYMENTS.name), [(1, date(2024, 3, 10)), (2, None), (3, None)])
+
+
 def test_an_export_reads_back_exactly(spark, tmp_path):
     providers = [' a, "b" ', "two\nlines", "cr\rlf\r\n", "back\\", '\\"', "#1", "\t", "é𝒜", '"', "x" * 100_000, None]
     stamp = datetime(2024, 3, 10, 2, 30, 0, 1)

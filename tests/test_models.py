@@ -10,6 +10,7 @@ import pytest
 
 from ledgerloom.functions.period import REPORTING_PERIOD
 from ledgerloom.models import queries
+from ledgerloom.models.logistic import LogisticModel
 from ledgerloom.subscriptions.queries import plan_mix_projection
 from tests.support import assert_rows, defined, expense, payment, sale, subscription, write_tables
 
@@ -116,9 +117,9 @@ def test_messy_rows_all_get_a_probability(spark, messy_dir, model):
     assert len(probabilities) and probabilities.between(0, 1).all()
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "messy_dir"])
-def test_the_daily_forecast_is_the_least_squares_fit(spark, request, tables):
-    data_dir, revenue, expected = request.getfixturevalue(tables), defaultdict(Counter), []
+def least_squares_days(data_dir: str) -> list[tuple]:
+    """Each country's days of 2024 and the 31 after, with revenue, fitted value and the error of the fit."""
+    revenue, rows = defaultdict(Counter), []
     for row in defined("year_sales", data_dir).to_pylist():
         revenue[row["country"]][row["transaction_date"]] += row["total_usd"]
     days = [date(2024, 1, 1) + timedelta(number) for number in range(366 + 31)]
@@ -126,10 +127,48 @@ def test_the_daily_forecast_is_the_least_squares_fit(spark, request, tables):
     for country in revenue.keys() - {None}:
         fit, (squared_error,), *_ = np.linalg.lstsq(design[:366], [revenue[country][day] for day in days[:366]])
         error = np.sqrt(squared_error / 366)
-        expected += [(country, day, max(usd, 0.0), error) for day, usd in zip(days[366:], design[366:] @ fit)]
+        rows += [(country, day, revenue[country][day], usd, error) for day, usd in zip(days, design @ fit)]
+    return rows
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "messy_dir"])
+def test_the_daily_forecast_is_the_least_squares_fit(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    expected = [
+        (country, day, max(fitted, 0.0), error)
+        for country, day, _, fitted, error in least_squares_days(data_dir)
+        if day.year == 2025
+    ]
     assert_rows(queries.daily_revenue_forecast(spark, data_dir), expected)
 
 
+@pytest.mark.parametrize("tables", ["sample_dir", "messy_dir"])
+def test_unusual_days_are_those_far_from_the_least_squares_fit(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    expected = [
+        (country, day, revenue, fitted, (revenue - fitted) / error)
+        for country, day, revenue, fitted, error in least_squares_days(data_dir)
+        if day.year == 2024 and abs(revenue - fitted) > 3 * error
+    ]
+    assert expected
+    assert_rows(queries.unusual_revenue_days(spark, data_dir), expected)
+
+
+def test_a_missing_day_is_unusual_and_steady_sales_are_not(spark, tmp_path):
+    days = [date(2024, 1, 1) + timedelta(number) for number in range(366)]
+    sales = [sale(1, 0.1, transaction_date=str(day), country="Steady") for day in days]
+    sales += [sale(2, transaction_date=str(day)) for day in days if day != date(2024, 5, 6)]
+    found = queries.unusual_revenue_days(spark, write_tables(tmp_path, src_transactions=sales))
+    assert_rows(found.select("country", "date_day", "revenue_usd"), [("NORLAND", date(2024, 5, 6), 0.0)])
+
+
+def test_the_regression_finds_the_rates_among_very_many_examples(spark):
+    examples = spark.range(3_000_000).selectExpr("id % 2 AS kind", "id DIV 2 % 10 < if(id % 2 = 0, 1, 7) AS outcome")
+    model = LogisticModel.fit(examples, ["kind"], "outcome")
+    kinds = spark.range(2).toDF("kind").select(model.probability())
+    assert [row[0] for row in kinds.collect()] == pytest.approx([0.1, 0.7], abs=0.001)
+
+
 def test_clusters_are_settled_and_tighter_than_revenue_bands(spark, sample_dir):
     habits = table("year_sales", sample_dir).groupby("customer_id")
     recency = (pd.Timestamp("2024-12-31") - habits.transaction_date.max()).dt.days

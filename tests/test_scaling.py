@@ -1,6 +1,7 @@
 """Properties of the physical plans that small inputs would never show by their running time."""
 
 import re
+from itertools import pairwise
 from types import SimpleNamespace
 
 import pytest
@@ -15,17 +16,6 @@ from ledgerloom.sources import scratch
 QUERIES = all_queries()
 
 
-@pytest.fixture
-def plan(capsys, configure):
-    configure({"spark.sql.maxMetadataStringLength": "2000"})
-
-    def explain(rows: DataFrame, mode: str = "simple") -> str:
-        rows.explain(mode)
-        return capsys.readouterr().out
-
-    return explain
-
-
 def test_the_year_and_the_amount_rules_reach_the_scan(spark, sample_dir, plan):
     (pushed,) = re.findall(r"PushedFilters: \[(.*?)\]", plan(QUERIES["monthly_revenue"](spark, sample_dir)))
     assert "GreaterThan(total_usd,0.0)" in pushed
@@ -40,6 +30,12 @@ def test_dates_are_parsed_once(spark, sample_dir, plan):
     assert plan(QUERIES["monthly_revenue"](spark, sample_dir), "formatted").count("RLIKE") == 1
 
 
+def test_only_rows_with_a_null_are_deduplicated_for_the_null_check(spark, sample_dir, plan):
+    lines = plan(QUERIES["check_not_null"](spark, sample_dir)).splitlines()
+    (above_scan,) = [above for above, line in pairwise(lines) if "FileScan" in line and "src_transactions" in line]
+    assert "isnull(customer_id" in above_scan.replace("cast(", "")
+
+
 def test_leading_providers_are_picked_before_the_shuffle(spark, sample_dir, plan):
     assert re.search(r"WindowGroupLimit .*Partial", plan(QUERIES["top_providers"](spark, sample_dir)))
 

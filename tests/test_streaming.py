@@ -81,3 +81,8 @@ def test_a_sale_is_flagged_once_payments_have_passed_its_wait(warehouse, tmp_pat
 
     after_payment(9, 2, timedelta(-7))
     assert_rows(job.result().select("transaction_id", "payment_id"), [(1, 7), (2, 9)])
+
+
+def test_a_missing_landing_folder_is_named(warehouse, tmp_path):
+    with pytest.raises(FileNotFoundError, match="nowhere"):
+        MonthlyRevenue(warehouse).follow(str(tmp_path / "nowhere"))
