@@ -41,7 +41,8 @@ def _patterns(names: DataFrame) -> DataFrame:
     spelled = F.array_append(F.split("name", ""), "")
     characters = (
         names.repartition("id")
-        .select("id", F.length("name").alias("length"), F.posexplode(spelled).alias("head", "character"))
+        .withColumn("length", F.length("name"))
+        .select("id", "length", F.posexplode(spelled).alias("head", "character"))
         .withColumn("rest", F.col("length") - F.col("head"))
         .withColumn("in_head", F.xxhash64("head", "character"))
         .withColumn("in_tail", F.xxhash64(-F.col("rest") - 1, "character"))

@@ -1,5 +1,8 @@
 """The batch jobs, run on a folder of feed tables."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +17,7 @@ from ledgerloom.plans.daily import DailyRun
 from ledgerloom.plans.extract import extract, load_feeds
 from ledgerloom.sources.delivery import Delivery
 from ledgerloom.sources.feeds import FEEDS
-from ledgerloom.sources.scratch import scratch_path
+from ledgerloom.sources.scratch import scratch_folder
 from ledgerloom.sources.warehouse import Warehouse
 
 
@@ -24,7 +27,8 @@ def extract_load_raw(spark: SparkSession, data_dir: str, warehouse_dir: str | No
     Replaces the six raw tables and gives the load report: one row per feed, with the rows read, dropped and
     loaded.
     """
-    return extract(_as_delivery(spark, data_dir), Warehouse(spark, warehouse_dir))
+    with _as_delivery(spark, data_dir) as delivery:
+        return extract(delivery, Warehouse(spark, warehouse_dir))
 
 
 def daily_full_run(
@@ -36,7 +40,8 @@ def daily_full_run(
     forecast.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    DailyRun(warehouse, _as_delivery(spark, data_dir), period).run()
+    with _as_delivery(spark, data_dir) as delivery:
+        DailyRun(warehouse, delivery, period).run()
     return warehouse.read(analysis.OUTLOOK)
 
 
@@ -91,10 +96,12 @@ def analysis_narrative(
     return analysis.write_narrative(_write_report(data_dir, period, warehouse), warehouse, language_model)
 
 
-def _as_delivery(spark: SparkSession, data_dir: str) -> Delivery:
-    books, delivery = Books(spark, data_dir), Delivery(scratch_path(spark, "delivery"))
-    for_each(spark, FEEDS, lambda feed: delivery.write(books.delivered(feed), feed))
-    return delivery
+@contextmanager
+def _as_delivery(spark: SparkSession, data_dir: str) -> Iterator[Delivery]:
+    with scratch_folder(spark, "delivery") as folder:
+        books, delivery = Books(spark, data_dir), Delivery(folder)
+        for_each(spark, FEEDS, lambda feed: delivery.write(books.delivered(feed), feed))
+        yield delivery
 
 
 def _with_raw_tables(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> Warehouse:

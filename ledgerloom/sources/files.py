@@ -1,5 +1,9 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -66,10 +70,24 @@ class Files:
         if not system.exists(located):
             system.mkdirs(located)
 
-    def make_temporary_folder(self, folder: str) -> None:
-        """Create a new folder that is removed again when the application ends. Fails if it exists."""
+    def make_temporary_folder(self, parent: str, prefix: str) -> str:
+        """Create a folder of a new name that is removed again when the application ends, and return it."""
+        folder = self._make_new_folder(parent, prefix)
         system, located = self._locate(folder)
-        if system.exists(located):
-            raise FileExistsError(folder)
-        system.mkdirs(located)
         system.deleteOnExit(located)
+        return folder
+
+    @contextmanager
+    def temporary_folder(self, parent: str, prefix: str) -> Iterator[str]:
+        """A folder of a new name that is removed again when the block ends."""
+        folder = self._make_new_folder(parent, prefix)
+        try:
+            yield folder
+        finally:
+            system, located = self._locate(folder)
+            system.delete(located, True)
+
+    def _make_new_folder(self, parent: str, prefix: str) -> str:
+        folder = f"{parent}/{prefix}-{uuid4().hex}"
+        self.make_folder(folder)
+        return folder

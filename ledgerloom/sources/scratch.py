@@ -1,6 +1,7 @@
 """Intermediate tables in the cluster's shared checkpoint folder, where they outlive any executor."""
 
 import tempfile
+from contextlib import AbstractContextManager
 from functools import cache
 from uuid import uuid4
 
@@ -17,6 +18,11 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{_own_folder(spark, shared_folder(spark))}/{name}-{uuid4().hex[:12]}"
 
 
+def scratch_folder(spark: SparkSession, name: str) -> AbstractContextManager[str]:
+    """A new folder under `spark.checkpoint.dir` that lasts until the `with` block ends."""
+    return Files(spark).temporary_folder(_own_folder(spark, shared_folder(spark)), name)
+
+
 def materialize(frame: DataFrame, name: str) -> DataFrame:
     """Compute `frame` once into a scratch table and return that table.
 
@@ -51,6 +57,4 @@ def shared_folder(spark: SparkSession) -> str:
 
 @cache
 def _own_folder(spark: SparkSession, shared: str) -> str:
-    folder = f"{shared}/ledgerloom-{uuid4().hex}"
-    Files(spark).make_temporary_folder(folder)
-    return folder
+    return Files(spark).make_temporary_folder(shared, "ledgerloom")

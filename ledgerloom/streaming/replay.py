@@ -1,32 +1,27 @@
-"""Feeding a streaming job the stored history of its inputs, as a new job needs before it goes live."""
+"""Feeding a streaming job the stored history of its inputs, to see what it would have made of it."""
 
 from ledgerloom.books import Books
 from ledgerloom.concurrency import for_each
 from ledgerloom.sources.batches import BATCHES, in_batches
 from ledgerloom.sources.feeds import Table
 from ledgerloom.sources.files import Files
-from ledgerloom.sources.scratch import scratch_path
+from ledgerloom.sources.scratch import scratch_folder
 from ledgerloom.streaming.job import StreamJob
 
 
 def replay(job: StreamJob, books: Books, batches: int = BATCHES) -> None:
     """Land the unchanged rows of each input in order of arrival, and resume the job after each batch."""
-    spark, files, landing_dir = job.spark, Files(job.spark), scratch_path(job.spark, "landing")
+    files = Files(job.spark)
+    with scratch_folder(job.spark, "landing") as landing_dir:
+        for_each(job.spark, job.inputs, lambda table: _write_hidden(books, table, batches, landing_dir))
+        for number in range(batches):
+            for table in job.inputs:
+                files.publish(f"{landing_dir}/{table.name}/_{number}", f"{landing_dir}/{table.name}/{number}")
+            job.follow(landing_dir)
 
-    def folder(table: Table, number: int) -> str:
-        return f"{landing_dir}/{table.name}/{number}"
 
-    def draft(table: Table, number: int) -> str:
-        # A file stream does not look into folders whose names begin with an underscore.
-        return f"{landing_dir}/{table.name}/_{number}"
-
-    def prepare(table: Table) -> None:
-        arrival = "received_at" if "received_at" in table.columns else table.key
-        parts = in_batches(books.delivered(table), arrival, batches)
-        for_each(spark, range(batches), lambda number: parts[number].write.parquet(draft(table, number)))
-
-    for_each(spark, job.inputs, prepare)
-    for number in range(batches):
-        for table in job.inputs:
-            files.publish(draft(table, number), folder(table, number))
-        job.follow(landing_dir)
+def _write_hidden(books: Books, table: Table, batches: int, landing_dir: str) -> None:
+    """Write each batch to a folder whose name begins with an underscore, where a file stream does not look."""
+    arrival = "received_at" if "received_at" in table.columns else table.key
+    parts, folder = in_batches(books.delivered(table), arrival, batches), f"{landing_dir}/{table.name}"
+    for_each(books.spark, range(batches), lambda number: parts[number].write.parquet(f"{folder}/_{number}"))

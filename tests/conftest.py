@@ -19,6 +19,12 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.driver.memory": "2g",
         "spark.buffer.pageSize": "1m",
+        # By default the last thousand plans stay in memory.
+        "spark.sql.ui.retainedExecutions": "20",
+        "spark.ui.retainedJobs": "50",
+        "spark.ui.retainedStages": "50",
+        # This writer makes a file per partition and task, which takes longer than sorting a few rows.
+        "spark.shuffle.sort.bypassMergeThreshold": "1",
         # Tiny inputs never repay the optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC",
         "spark.log.level": "OFF",

@@ -132,9 +132,10 @@ def defined(name: str, data_dir: str) -> pa.Table:
         return database.sql(sql_definition(name)).to_arrow_table()
 
 
-def assert_matches_definition(result: DataFrame, name: str, data_dir: str) -> None:
+def assert_matches_definition(result: DataFrame | pa.Table, name: str, data_dir: str) -> None:
     """The result has the columns, types and rows of the SQL definition."""
-    actual, expected = result.toArrow(), defined(name, data_dir)
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
+    expected = defined(name, data_dir)
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert_rows(_tuples(actual), _tuples(expected))

@@ -1,6 +1,7 @@
 """Every query against its SQL definition, on realistic, messy and empty tables."""
 
 import re
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
@@ -12,13 +13,29 @@ QUERIES = all_queries()
 DEFINED = [name for name in QUERIES if name in definitions()]
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "messy_dir", "empty_dir"])
+@pytest.fixture(scope="module", params=["sample_dir", "messy_dir", "empty_dir"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def runs(spark, request, data_dir) -> dict[str, Future]:
+    """The frame and rows of each selected query. They run side by side, as one alone leaves most cores idle."""
+    selected = {item.callspec.params["name"] for item in request.session.items if "runs" in item.fixturenames}
+
+    def run(name: str) -> tuple:
+        result = QUERIES[name](spark, data_dir)
+        return result, result.toArrow()
+
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in sorted(selected)}
+
+
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_returns_what_its_definition_states(spark, request, plan, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    result = QUERIES[name](spark, data_dir)
+def test_query_returns_what_its_definition_states(runs, data_dir, plan, name):
+    result, rows = runs[name].result()
+    assert_matches_definition(rows, name, data_dir)
     assert not re.search("Cartesian|NestedLoop|BatchEvalPython", plan(result))
-    assert_matches_definition(result, name, data_dir)
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in (*DEFINED, "analysis_narrative")])
