@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import month_start
+from ledgerloom.functions.money import round_even
 from ledgerloom.functions.period import Period
 from ledgerloom.operators import series
 from ledgerloom.operators.joins import union_all
@@ -68,9 +69,9 @@ def trends(totals: DataFrame) -> DataFrame:
 
 
 def forecasts(totals: DataFrame, months_ahead: int = series.MONTHS_AHEAD) -> DataFrame:
-    """Each series' straight-line forecast, in cents."""
+    """Each series' straight-line forecast, rounded to cents."""
     lines = series.linear_forecast(totals, ["series"], months_ahead)
-    return lines.withColumn("forecast_usd", F.bround("forecast_usd", 2))
+    return lines.withColumn("forecast_usd", round_even("forecast_usd", 2))
 
 
 def actuals_and_forecasts(totals: DataFrame) -> DataFrame:
@@ -86,8 +87,8 @@ def projected_margin(totals: DataFrame, months_ahead: int = series.MONTHS_AHEAD)
     revenue = F.col("ingresos_forecast")
     return (
         _side_by_side(forecasts(totals, months_ahead), ["periodo"], [REVENUE, SPEND, MRR])
-        .withColumn("margen_usd", F.bround(revenue - F.col("gastos_forecast"), 2))
-        .withColumn("margen_pct", F.bround(series.percent(F.col("margen_usd"), revenue, if_zero=0.0), 1))
+        .withColumn("margen_usd", round_even(revenue - F.col("gastos_forecast"), 2))
+        .withColumn("margen_pct", round_even(series.percent(F.col("margen_usd"), revenue, if_zero=0.0), 1))
     )
 
 

@@ -1,3 +1,4 @@
+-- An exact half cent goes to the even one; the inner rounding removes the noise of the sums.
 WITH lines AS (
     SELECT
         series,
@@ -13,5 +14,5 @@ SELECT
     series,
     (latest + to_months(ahead))::DATE AS periodo,
     n::INT AS n_periodos,
-    round(greatest(a + b * (n - 1 + ahead), 0), 2) AS forecast_usd
+    round_even(round(greatest(a + b * (n - 1 + ahead), 0) * 100, 4), 0) / 100 AS forecast_usd
 FROM (SELECT *, unnest([1, 2, 3]) AS ahead FROM lines)

@@ -1,6 +1,7 @@
+-- An exact half cent goes to the even one; the inner rounding removes the noise of the sums.
 SELECT
     series,
-    round(avg(value_usd), 2) AS media_mensual,
+    round_even(round(avg(value_usd) * 100, 4), 0) / 100 AS media_mensual,
     round(max(value_usd), 2) AS max_mensual,
     round(min(value_usd), 2) AS min_mensual,
     coalesce(round(100 * (arg_max(value_usd, periodo) / nullif(arg_min(value_usd, periodo), 0) - 1), 1), 0)

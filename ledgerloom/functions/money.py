@@ -15,6 +15,15 @@ def round_cents(amount: Column | str) -> Column:
     return F.when(F.abs(cents - nearest) < 0.4, nearest / 100 + 0.0).otherwise(F.round(amount, 2))
 
 
+def round_even(value: Column | str, places: int) -> Column:
+    """A mean, forecast or percentage rounded to a few places, halves to even.
+
+    These often fall exactly on a half: a mean of twelve months does one time in twelve. Rounding to six places
+    first keeps the order in which Spark happened to add up the rows from deciding which way it goes.
+    """
+    return F.bround(F.round(value, 6), places)
+
+
 def exact_cents(amount: Column | str) -> Column:
     """An amount as a decimal with two places, for sums that must not depend on their order."""
     return _column(amount).cast("decimal(30, 2)")

@@ -40,7 +40,8 @@ def with_cluster(habits: DataFrame, clusters: int = CLUSTERS, seed: int = 1) ->
     if point is None:
         return habits.withColumn("cluster", F.lit(0))
     points = habits.withColumn("features", array_to_vector(point))
-    model = KMeans(k=clusters, seed=seed, tol=_SETTLED, maxIter=100).fit(points)
+    # Spark's block solver fails when there are fewer distinct points than clusters.
+    model = KMeans(k=clusters, seed=seed, initSteps=3, tol=_SETTLED, maxIter=100, solver="row").fit(points)
 
     spend = [centre[-1] for centre in model.clusterCenters()]
     by_spend = sorted(range(len(spend)), key=spend.__getitem__)

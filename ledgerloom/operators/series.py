@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.money import round_even
+
 MONTHS_AHEAD = 3
 SHORTEST_TREND = 2
 SHORTEST_FORECAST = 3
@@ -71,11 +73,11 @@ def trend(series: DataFrame, keys: Sequence[str]) -> DataFrame:
         series.withColumn("before", F.lag(value).over(_in_time(keys)))
         .groupBy(*keys)
         .agg(
-            F.bround(F.avg(value), 2).alias("media_mensual"),
-            F.bround(F.max(value), 2).alias("max_mensual"),
-            F.bround(F.min(value), 2).alias("min_mensual"),
-            F.bround(percent(last - first, first, if_zero=0.0), 1).alias("cambio_total_pct"),
-            F.when(rises_from_zero == 0, F.bround(volatility, 1)).alias("volatilidad_pct"),
+            round_even(F.avg(value), 2).alias("media_mensual"),
+            round_even(F.max(value), 2).alias("max_mensual"),
+            round_even(F.min(value), 2).alias("min_mensual"),
+            round_even(percent(last - first, first, if_zero=0.0), 1).alias("cambio_total_pct"),
+            F.when(rises_from_zero == 0, round_even(volatility, 1)).alias("volatilidad_pct"),
             F.count("*").alias("n_periodos"),
         )
         .where(F.col("n_periodos") >= SHORTEST_TREND)
@@ -90,7 +92,7 @@ def percent(part: Column, whole: Column, if_zero: float | None = None) -> Column
 def with_share(totals: DataFrame, amount: str) -> DataFrame:
     """Add `pct`, each row's percentage of the sum of `amount`; null if that sum is 0."""
     whole = totals.select(F.sum(amount)).scalar()
-    return totals.withColumn("pct", F.bround(F.try_divide(amount, whole) * 100, 2))
+    return totals.withColumn("pct", round_even(F.try_divide(amount, whole) * 100, 2))
 
 
 def _in_time(keys: Sequence[str]) -> WindowSpec:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import parse_date
-from ledgerloom.functions.money import round_cents, whole_cents
+from ledgerloom.functions.money import round_cents, round_even, whole_cents
 from ledgerloom.functions.period import Days, Period
 from ledgerloom.functions.text import clean_label, csv_fields, null_if_marker
 from ledgerloom.sources.tables import small_frame
@@ -55,6 +55,11 @@ def test_cents_round_like_decimal_text_with_halves_away_from_zero(spark):
     assert evaluate(spark, whole_cents("x"), amounts, "double") == [int(amount * 100) for amount in exact]
 
 
+def test_noise_does_not_decide_which_way_a_half_goes(spark):
+    halves = [half + noise for half in (43003.385, 43003.395) for noise in (-1e-8, 0, 1e-8)]
+    assert evaluate(spark, round_even("x", 2), halves, "double") == [43003.38] * 3 + [43003.4] * 3
+
+
 def test_a_tiny_loss_rounds_to_plain_zero(spark):
     (zero,) = evaluate(spark, round_cents("x"), [-0.001], "double")
     assert math.copysign(1, zero) == 1

@@ -192,6 +192,11 @@ def test_customers_who_buy_alike_share_a_cluster(spark, tmp_path):
     assert_rows(queries.customer_clusters(spark, data_dir), [(at, 305, 1, 100.0, 0) for at in range(3)])
 
 
+def test_fewer_customers_than_clusters_get_one_each(spark, tmp_path):
+    data_dir = write_tables(tmp_path, src_transactions=[sale(1, 900.0, customer_id=1), sale(2, 5.0, customer_id=2)])
+    assert_rows(queries.customer_clusters(spark, data_dir).select("customer_id", "cluster"), [(1, 1), (2, 0)])
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "messy_dir"])
 def test_the_plan_mix_follows_the_moves_of_each_customer(spark, request, tables):
     data_dir, offers = request.getfixturevalue(tables), defaultdict(lambda: defaultdict(list))
