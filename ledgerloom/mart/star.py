@@ -29,10 +29,10 @@ class StarTable:
     columns: Mapping[str, str]
     is_dimension: bool = False
 
-    def from_staged(self, staged: DataFrame) -> DataFrame:
-        """The table's rows, made from those of its staging table."""
+    def from_staged(self, staged: DataFrame, *carried: str) -> DataFrame:
+        """The table's rows, made from those of its staging table, and any columns to be `carried` along."""
         sources = [date_key(source) if source in self.feed.dates else source for source in self.columns.values()]
-        rows = staged.select(sources).toDF(*self.columns)
+        rows = staged.select(*sources, *carried).toDF(*self.columns, *carried)
         return rows.distinct() if self.is_dimension else rows
 
     def from_books(self, books: Books, period: Days | None = None) -> DataFrame:
@@ -129,7 +129,9 @@ FACT_SUBSCRIPTIONS = StarTable(
     },
 )
 
-TABLES = (FACT_TRANSACTIONS, FACT_PAYMENTS, FACT_EXPENSES, FACT_SUBSCRIPTIONS, DIM_CUSTOMERS, DIM_EMPLOYEES)
+FACTS = (FACT_TRANSACTIONS, FACT_PAYMENTS, FACT_EXPENSES, FACT_SUBSCRIPTIONS)
+DIMENSIONS = (DIM_CUSTOMERS, DIM_EMPLOYEES)
+TABLES = (*FACTS, *DIMENSIONS)
 
 
 def dim_calendar(spark: SparkSession, period: Period) -> DataFrame:

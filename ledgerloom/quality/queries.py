@@ -7,11 +7,10 @@ from ledgerloom.books import Books
 from ledgerloom.concurrency import for_each
 from ledgerloom.functions.period import REPORTING_PERIOD, Period
 from ledgerloom.mart import star
-from ledgerloom.mart.staging import stage_raw
-from ledgerloom.operators.cleaning import parse_dates
 from ledgerloom.operators.joins import union_all
 from ledgerloom.quality import checks, consistency, csv_lines, profiling
 from ledgerloom.quality.expectations import RAW_CHECKS, STAR_CHECKS
+from ledgerloom.quality.screening import failing_rows
 from ledgerloom.quality.validation import load_raw_table, validated
 from ledgerloom.sources.feeds import EXPENSE_CSV_LINES, EXPENSES, FEEDS, PAYMENTS, TRANSACTIONS
 from ledgerloom.sources.warehouse import Warehouse
@@ -97,27 +96,30 @@ def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per table and key, with its number of rows. In a dimension, each such key multiplies the facts
     joined to it.
     """
-    repeated = checks.offending_values(_star(spark, data_dir), checks.of_kind(STAR_CHECKS, checks.UNIQUE))
+    tables = {table.name: table.from_books(Books(spark, data_dir)) for table in star.TABLES}
+    repeated = checks.offending_values(tables, checks.of_kind(STAR_CHECKS, checks.UNIQUE))
     return repeated.select("table_name", F.col("value").alias("key_value"), "occurrences")
 
 
-def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_not_null(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Nulls in the columns of the dimensions and facts that should have none.
 
-    One row per declared check, passing ones included.
+    One row per declared check, passing ones included. Each fact's failing rows replace the table
+    `not_null_failures_<fact>`.
     """
-    results = checks.run_checks(_star(spark, data_dir), checks.of_kind(STAR_CHECKS, checks.NOT_NULL))
+    results = _check_rows(Books(spark, data_dir), checks.NOT_NULL, REPORTING_PERIOD, Warehouse(spark, warehouse_dir))
     return results.select("table_name", "column_name", "failures")
 
 
-def check_relationships(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
-    """Facts that point at a day or customer their dimension lacks.
+def check_relationships(
+    spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Facts that point at a day or customer their dimension lacks, and so drop out of joins unnoticed.
 
-    One row per declared relationship, with the rows and distinct values at fault. The mart has no foreign keys,
-    and such rows drop out of joins unnoticed.
+    One row per declared relationship, with the rows and distinct values at fault. Each fact's failing rows
+    replace the table `relationships_failures_<fact>`.
     """
-    tables = _star(spark, data_dir) | {star.CALENDAR: star.dim_calendar(spark, period)}
-    results = checks.run_checks(tables, checks.of_kind(STAR_CHECKS, checks.RELATIONSHIP))
+    results = _check_rows(Books(spark, data_dir), checks.RELATIONSHIP, period, Warehouse(spark, warehouse_dir))
     return results.drop("check_name", "offending_rows").withColumnRenamed("offending_values", "missing_values")
 
 
@@ -140,13 +142,14 @@ def sale_total_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     return consistency.mismatched_totals(Books(spark, data_dir).sales())
 
 
-def _star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The dimensions and facts as plain projections of the distinct feed rows.
+def _check_rows(books: Books, kind: str, period: Period, warehouse: Warehouse) -> DataFrame:
+    """The results of the star schema's checks of a kind that each row passes or fails on its own."""
+    wanted = checks.of_kind(STAR_CHECKS, kind)
+    dimensions = {table.name: table.from_books(books) for table in star.DIMENSIONS}
+    dimensions[star.CALENDAR] = star.dim_calendar(books.spark, period)
 
-    Spark moves a check's condition through those, so that only the rows that fail it are deduplicated.
-    """
-    books, tables = Books(spark, data_dir), {}
-    for table in star.TABLES:
-        raw = parse_dates(books.delivered(table.feed).distinct(), table.feed)
-        tables[table.name] = table.from_staged(stage_raw(raw, table.feed))
-    return tables
+    def store_failures(fact: star.StarTable) -> tuple[str, DataFrame]:
+        failing = failing_rows(books.delivered(fact.feed), fact, wanted, dimensions)
+        return fact.name, warehouse.write(f"{kind}_failures_{fact.name}", failing)
+
+    return checks.run_checks(dimensions | dict(for_each(books.spark, star.FACTS, store_failures)), wanted)

@@ -1,17 +1,22 @@
 """Properties of the physical plans that small inputs would never show by their running time."""
 
 import re
-from itertools import pairwise
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.books import Books
 from ledgerloom.catalog import all_queries
+from ledgerloom.functions.period import REPORTING_PERIOD
+from ledgerloom.mart import star
 from ledgerloom.operators.joins import with_group_totals
 from ledgerloom.operators.ordered import in_order
+from ledgerloom.quality.expectations import STAR_CHECKS
+from ledgerloom.quality.screening import failing_rows
 from ledgerloom.sources import scratch
+from ledgerloom.sources.feeds import TRANSACTIONS
 
 QUERIES = all_queries()
 
@@ -30,10 +35,20 @@ def test_dates_are_parsed_once(spark, sample_dir, plan):
     assert plan(QUERIES["monthly_revenue"](spark, sample_dir), "formatted").count("RLIKE") == 1
 
 
-def test_only_rows_with_a_null_are_deduplicated_for_the_null_check(spark, sample_dir, plan):
-    lines = plan(QUERIES["check_not_null"](spark, sample_dir)).splitlines()
-    (above_scan,) = [above for above, line in pairwise(lines) if "FileScan" in line and "src_transactions" in line]
-    assert "isnull(customer_id" in above_scan.replace("cast(", "")
+def test_sales_are_read_once_and_those_that_pass_their_checks_are_not_shuffled(spark, sample_dir, plan):
+    books = Books(spark, sample_dir)
+    dimensions = {
+        star.DIM_CUSTOMERS.name: star.DIM_CUSTOMERS.from_books(books),
+        star.CALENDAR: star.dim_calendar(spark, REPORTING_PERIOD),
+    }
+    failing = failing_rows(books.delivered(TRANSACTIONS), star.FACT_TRANSACTIONS, STAR_CHECKS, dimensions)
+    down_to_scan, _ = re.split(r"FileScan .*src_transactions", plan(failing))
+    assert re.search(r"Filter .*isnull\(customer_key", down_to_scan.rpartition("Exchange")[2])
+
+
+@pytest.mark.parametrize("name", ["check_not_null", "check_relationships"])
+def test_failures_are_counted_without_reading_the_sales_feed_again(spark, sample_dir, plan, name):
+    assert TRANSACTIONS.name not in plan(QUERIES[name](spark, sample_dir))
 
 
 def test_leading_providers_are_picked_before_the_shuffle(spark, sample_dir, plan):
