@@ -1,34 +1,24 @@
-"""The report in words: a briefing of its figures, and conclusions, risks and recommendations."""
+"""The report in words: conclusions, risks and recommendations."""
 
 import logging
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from ledgerloom.analysis.outlook import MRR, REVENUE, SPEND
+from ledgerloom.analysis.briefing import SERIES_TITLES, Items, key_figures, render_briefing
+from ledgerloom.analysis.outlook import REVENUE, SPEND
 
 log = logging.getLogger(__name__)
 
 # Takes a prompt and returns the answer. Any provider's client can be wrapped in such a function.
 LanguageModel = Callable[[str], str]
 
-# How many of the largest categories and plans a briefing names. The report table has them all.
-BRIEFED_ITEMS = 20
-
+# The rules call it a risk when one item has more than this share, or a series swings by more than this.
 CONCENTRATED_PCT = 30.0
 VOLATILE_PCT = 15.0
 
-_SERIES_TITLES = {REVENUE: "Revenue", SPEND: "Spend", MRR: "MRR"}
-_SECTION_TITLES = {
-    "records": "Rows in the monthly views",
-    "category": "Spend by category, largest first",
-    "plan": "MRR by plan, largest first",
-    "trend": "Monthly trends",
-    "forecast": "Forecast",
-}
 _INSTRUCTIONS = """\
 Below are the figures of a subscription business, in US dollars. Write a note for its finance team.
 Put each point on its own line and begin it with CONCLUSION:, RISK: or RECOMMENDATION:.
@@ -37,8 +27,6 @@ Say which spend categories need attention and whether the forecast margin can be
 """
 _POINT = re.compile(r"^\W*(?:\d+\W+)?(conclusion|risk|recommendation)s?[\s*_]*:[\s*_]*", re.I | re.M)
 
-Figures = dict[str, dict[str, dict[str, float | None]]]
-
 
 @dataclass(frozen=True)
 class Point:
@@ -75,39 +63,13 @@ def narrate(report: DataFrame, model: LanguageModel | None = None) -> Narrative:
     return Narrative(briefing, list(_points_by_rule(figures)), "rules")
 
 
-def key_figures(report: DataFrame) -> Figures:
-    """The report by section, item and metric, with only the `BRIEFED_ITEMS` largest items of a section."""
-    size = F.max(F.when(F.col("metric").isin("total", "mrr_total"), F.col("value")))
-    items = report.groupBy("section", "item").agg(
-        size.alias("size"), F.map_from_entries(F.collect_list(F.struct("metric", "value"))).alias("metrics")
-    )
-    rank = F.row_number().over(Window.partitionBy("section").orderBy(F.desc("size"), "item"))
-    largest = items.withColumn("rank", rank).where(F.col("rank") <= BRIEFED_ITEMS).collect()
-    figures: Figures = {section: {} for section in _SECTION_TITLES}
-    for row in sorted(largest, key=lambda row: row.rank):
-        figures[row.section][row.item] = dict(sorted(row.metrics.items()))
-    return figures
-
-
-def render_briefing(figures: Figures) -> str:
-    """The figures as plain text, a line per item."""
-    blocks = []
-    for section, items in figures.items():
-        lines = [
-            f"  {item or '(blank)'}: " + ", ".join(f"{name} {_number(value)}" for name, value in metrics.items())
-            for item, metrics in items.items()
-        ]
-        blocks.append("\n".join([_SECTION_TITLES[section], *(lines or ["  not enough data"])]))
-    return "\n\n".join(blocks)
-
-
 def _parse_points(answer: str) -> list[Point]:
     preamble, *marked = _POINT.split(answer)
     pairs = [("commentary", preamble), *zip(marked[::2], marked[1::2], strict=True)]
     return [Point(kind.lower(), text.strip()) for kind, text in pairs if text.strip()]
 
 
-def _points_by_rule(figures: Figures) -> Iterator[Point]:
+def _points_by_rule(figures: dict[str, Items]) -> Iterator[Point]:
     if not figures["trend"]:
         yield Point("conclusion", "There are too few months of data to show a trend.")
     yield from _trend_points(figures["trend"])
@@ -116,12 +78,12 @@ def _points_by_rule(figures: Figures) -> Iterator[Point]:
     yield from _margin_points(figures["forecast"])
 
 
-def _trend_points(trends: dict) -> Iterator[Point]:
+def _trend_points(trends: Items) -> Iterator[Point]:
     for name, trend in trends.items():
-        title, volatility = _SERIES_TITLES[name], trend["volatilidad_pct"]
+        title, volatility = SERIES_TITLES[name], trend["volatilidad_pct"]
         yield Point(
             "conclusion",
-            f"{title} averaged ${_number(trend['media_mensual'])} a month and changed by "
+            f"{title} averaged {_dollars(trend['media_mensual'])} a month and changed by "
             f"{trend['cambio_total_pct']:+.1f}% over {trend['n_periodos']:.0f} months.",
         )
         if volatility is not None and volatility > VOLATILE_PCT:
@@ -132,7 +94,7 @@ def _trend_points(trends: dict) -> Iterator[Point]:
             yield Point("risk", f"The change in spend is {lead:.1f} points above that in revenue.")
 
 
-def _share_points(shares: dict, whole: str, advice: str) -> Iterator[Point]:
+def _share_points(shares: Items, whole: str, advice: str) -> Iterator[Point]:
     name, largest = next(iter(shares.items()), (None, {}))
     if largest.get("pct") is not None:
         kind = "risk" if largest["pct"] > CONCENTRATED_PCT else "conclusion"
@@ -140,18 +102,18 @@ def _share_points(shares: dict, whole: str, advice: str) -> Iterator[Point]:
         yield Point("recommendation", advice.format(name))
 
 
-def _margin_points(forecast: dict) -> Iterator[Point]:
+def _margin_points(forecast: Items) -> Iterator[Point]:
     margins = {month: row["margen_usd"] for month, row in forecast.items() if row["margen_usd"] is not None}
     if not margins:
         return
     month = min(margins, key=margins.get)
     if margins[month] >= 0:
-        yield Point("conclusion", f"The forecast margin stays at or above ${_number(margins[month])} a month.")
+        yield Point("conclusion", f"The forecast margin stays at or above {_dollars(margins[month])} a month.")
     else:
-        gap = _number(-margins[month])
-        yield Point("risk", f"Forecast spend exceeds forecast revenue, by as much as ${gap} in {month}.")
-        yield Point("recommendation", f"Cut spend or raise revenue by ${gap} a month to break even.")
+        gap = _dollars(-margins[month])
+        yield Point("risk", f"Forecast spend exceeds forecast revenue, by as much as {gap} in {month}.")
+        yield Point("recommendation", f"Cut spend or raise revenue by {gap} a month to break even.")
 
 
-def _number(value: float | None) -> str:
-    return "unknown" if value is None else f"{value:,.2f}".removesuffix(".00")
+def _dollars(amount: float) -> str:
+    return f"${amount:,.2f}".removesuffix(".00")

@@ -153,7 +153,7 @@ def test_a_language_model_is_briefed_and_its_points_are_saved(built, warehouse):
         (4, "recommendation", "Add a plan.", "model"),
     ]
     assert_rows(narrative, expected)
-    assert "MARKETING: pct 66.67, total 100" in prompts[0]
+    assert ["MARKETING", "100.00", "66.67", "2"] in [line.split() for line in prompts[0].splitlines()]
     assert "Recommendation: Add a plan." in Path(warehouse.path(analysis.REPORT_TEXT)).read_text()
 
 
