@@ -5,8 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.concurrency import for_each
 from ledgerloom.functions.period import Days
 from ledgerloom.operators.cleaning import clean_labels, is_bookable, tidy
+from ledgerloom.operators.skew import distinct_by
 from ledgerloom.sources import feeds
 from ledgerloom.sources.feeds import Feed, Table
 from ledgerloom.sources.tables import read_table, with_declared_columns
@@ -31,19 +33,27 @@ class Books:
         """A table before any cleaning."""
         return read_table(self.spark, self.data_dir, table)
 
-    def booked(self, feed: Feed, period: Days | None = None, keep_copies: bool = False) -> DataFrame:
+    def booked(
+        self, feed: Feed, period: Days | None = None, keep_copies: bool = False, by: str | None = None
+    ) -> DataFrame:
         """The feed's rows that count, or only those dated in `period`.
 
-        `keep_copies` saves the shuffle where copies cannot affect the result, as in a minimum.
+        `keep_copies` saves the shuffle where copies cannot affect the result, as in a minimum. `by` names
+        an id that the rows will be grouped or joined by, so that one shuffle can serve for that too. Rows
+        without that id are left out.
         """
+        wanted = is_bookable(feed) & F.isnotnull(by) if by else is_bookable(feed)
         warehouse = Warehouse(self.spark, self.data_dir)
         if warehouse.has(feed.name):
             raw = with_declared_columns(warehouse.read(feed.name, period), feed)
-            rows = clean_labels(raw.where(is_bookable(feed)), feed)
+            rows = clean_labels(raw.where(wanted), feed)
         else:
-            wanted = is_bookable(feed) & period.may_hold_text(feed.dates[0]) if period else is_bookable(feed)
-            delivered = read_table(self.spark, self.data_dir, feed, wanted)
-            rows = tidy(delivered if keep_copies else delivered.distinct(), feed)
+            if period:
+                wanted &= period.may_hold_text(feed.dates[0])
+            rows = read_table(self.spark, self.data_dir, feed, wanted)
+            if not keep_copies:
+                rows = distinct_by(rows, by) if by else rows.distinct()
+            rows = tidy(rows, feed)
         return rows.where(period.holds(feed.dates[0])) if period else rows
 
     def sales(self, period: Days | None = None, keep_copies: bool = False) -> DataFrame:
@@ -52,6 +62,11 @@ class Books:
     def payments(self, period: Days | None = None) -> DataFrame:
         return self.booked(feeds.PAYMENTS, period)
 
+    def sales_and_their_payments(self) -> list[DataFrame]:
+        """All sales, and the payments that name a transaction, both ready to be grouped by transaction."""
+        both = (feeds.TRANSACTIONS, feeds.PAYMENTS)
+        return for_each(self.spark, both, lambda feed: self.booked(feed, by="transaction_id"))
+
     def expenses(self, period: Days | None = None, keep_copies: bool = False) -> DataFrame:
         return self.booked(feeds.EXPENSES, period, keep_copies)
 

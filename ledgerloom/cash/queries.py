@@ -16,8 +16,8 @@ def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per transaction id in either feed, with the dollars billed and paid and a status: paid, short,
     overpaid, unpaid, or orphan for payments without a sale.
     """
-    books = Books(spark, data_dir)
-    return receivables.reconcile(books.sales(), books.payments())
+    sales, payments = Books(spark, data_dir).sales_and_their_payments()
+    return receivables.reconcile(sales, payments)
 
 
 def receivables_aging(spark: SparkSession, data_dir: str, as_of: date = REPORTING_PERIOD.last_day) -> DataFrame:
@@ -26,8 +26,8 @@ def receivables_aging(spark: SparkSession, data_dir: str, as_of: date = REPORTIN
     One row per customer with an open sale, with the balances in four age brackets: the work list for
     collections.
     """
-    books = Books(spark, data_dir)
-    return receivables.aging(books.sales(), books.payments(), as_of)
+    sales, payments = Books(spark, data_dir).sales_and_their_payments()
+    return receivables.aging(sales, payments, as_of)
 
 
 def receivables_rollforward(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
@@ -45,8 +45,8 @@ def credit_loss_allowance(spark: SparkSession, data_dir: str, as_of: date = REPO
     One row per age bracket, with its open dollars, the loss rate that past sales of that age went on to have,
     and the product of the two.
     """
-    books = Books(spark, data_dir)
-    return allowance.loss_allowance(books.sales(), books.payments(), as_of)
+    sales, payments = Books(spark, data_dir).sales_and_their_payments()
+    return allowance.loss_allowance(sales, payments, as_of)
 
 
 def collections_by_method(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
@@ -65,9 +65,10 @@ def match_orphan_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     suggested twice, and `candidates` tells how many would have fitted. Nothing is booked.
     """
     books = Books(spark, data_dir)
-    payments = books.payments()
-    unassigned = orphans.orphan_payments(payments, books.delivered(TRANSACTIONS))
-    return orphans.propose_sales(unassigned, books.sales(), payments)
+    sales, payments = books.sales_and_their_payments()
+    misdirected = orphans.orphan_payments(payments, books.delivered(TRANSACTIONS))
+    unnamed = books.payments().where("transaction_id IS NULL")
+    return orphans.propose_sales(misdirected.unionByName(unnamed), sales, payments)
 
 
 def country_cash_flow(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:

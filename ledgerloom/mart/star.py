@@ -40,6 +40,13 @@ class StarTable:
         booked = books.booked(self.feed, period, keep_copies=self.is_dimension)
         return self.from_staged(stage_booked(booked, self.feed))
 
+    def keys_from_books(self, books: Books) -> DataFrame:
+        """The key of each row. A fact's stay numbers, so that counting them can reuse the feed's shuffle."""
+        key = next(iter(self.columns))
+        if self.is_dimension:
+            return self.from_books(books).select(key)
+        return books.booked(self.feed, by=self.feed.key).select(F.col(self.feed.key).alias(key))
+
     def store(self, staged: DataFrame, warehouse: Warehouse) -> DataFrame:
         """Replace the feed's staging table, then this table, and return it as stored.
 

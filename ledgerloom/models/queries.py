@@ -35,7 +35,7 @@ def late_payment_model(spark: SparkSession, data_dir: str, year: int = REPORTING
     transaction of the last quarter, with what actually happened.
     """
     books = Books(spark, data_dir)
-    settled = risk.settlements(books.sales(), books.payments()).where(Period.of(year).holds("sale_date"))
+    settled = risk.settlements(*books.sales_and_their_payments()).where(Period.of(year).holds("sale_date"))
     return risk.late_payment_risk(settled, books.customers(), date(year, 10, 1))
 
 

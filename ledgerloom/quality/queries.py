@@ -96,7 +96,8 @@ def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per table and key, with its number of rows. In a dimension, each such key multiplies the facts
     joined to it.
     """
-    tables = {table.name: table.from_books(Books(spark, data_dir)) for table in star.TABLES}
+    books = Books(spark, data_dir)
+    tables = dict(for_each(spark, star.TABLES, lambda table: (table.name, table.keys_from_books(books))))
     repeated = checks.offending_values(tables, checks.of_kind(STAR_CHECKS, checks.UNIQUE))
     return repeated.select("table_name", F.col("value").alias("key_value"), "occurrences")
 

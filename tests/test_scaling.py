@@ -11,8 +11,10 @@ from ledgerloom.books import Books
 from ledgerloom.catalog import all_queries
 from ledgerloom.functions.period import REPORTING_PERIOD
 from ledgerloom.mart import star
+from ledgerloom.models.risk import settlements
 from ledgerloom.operators.joins import with_group_totals
 from ledgerloom.operators.ordered import in_order
+from ledgerloom.operators.skew import distinct_by
 from ledgerloom.quality.expectations import STAR_CHECKS
 from ledgerloom.quality.screening import failing_rows
 from ledgerloom.sources import scratch
@@ -85,6 +87,18 @@ def test_a_hot_key_is_split_when_rows_meet_their_group_totals(skewed, plan, conf
     assert "skew=true" in plan(joined)
 
 
+def test_one_shuffle_per_feed_removes_copies_and_pairs_sales_with_payments(spark, sample_dir, plan):
+    settled = settlements(*Books(spark, sample_dir).sales_and_their_payments())
+    assert plan(settled).count("Exchange hashpartitioning") == 2
+
+
+def test_rows_are_not_partitioned_by_a_hot_key(skewed, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    partitions = distinct_by(skewed.union(skewed), "key").groupBy(F.spark_partition_id()).count().collect()
+    assert sum(row["count"] for row in partitions) == 330_000
+    assert max(row["count"] for row in partitions) < 330_000 / 8 * 1.5
+
+
 def test_a_hot_group_is_scanned_in_even_slices(skewed, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     slices = in_order(skewed, ["id"], ["key"]).frame.groupBy("_slice").count().collect()
