@@ -3,8 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.concurrency import side_by_side
 from ledgerloom.functions.dates import parse_date
 from ledgerloom.functions.text import csv_fields, null_if_marker
+from ledgerloom.operators.cleaning import computed_once
 from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.warehouse import Warehouse
 
@@ -17,14 +19,18 @@ _AMOUNT = r"\A-?\d+(\.\d+)?\z"
 EXPENSE_COLUMNS = ("expense_id", "expense_date", "provider", "category", "amount_usd", "country")
 
 
-def load_expense_lines(lines: DataFrame, warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
+def load_expense_lines(lines: DataFrame, warehouse: Warehouse) -> list[DataFrame]:
     """Replace `branch_expenses` with the readable lines and `quarantine_expense_lines` with the others."""
-    judged = parse_expense_lines(lines)
     is_ok = F.col("outcome") == OK
-    judged = materialize(judged.withColumn("line_text", F.when(~is_ok, F.col("line_text"))), "parsed-lines")
-    readable = judged.where(is_ok).select("line_id", "file_name", *EXPENSE_COLUMNS)
-    unreadable = judged.where(~is_ok).select(*lines.columns, "outcome")
-    return warehouse.write("branch_expenses", readable), warehouse.write("quarantine_expense_lines", unreadable)
+    parsed = parse_expense_lines(lines).withColumn("line_text", F.when(~is_ok, F.col("line_text")))
+    parsed = materialize(parsed, "parsed-lines")
+    readable = parsed.where(is_ok).select("line_id", "file_name", *EXPENSE_COLUMNS)
+    unreadable = parsed.where(~is_ok).select(*lines.columns, "outcome")
+    return side_by_side(
+        warehouse.spark,
+        lambda: warehouse.write("branch_expenses", readable),
+        lambda: warehouse.write("quarantine_expense_lines", unreadable),
+    )
 
 
 def parse_expense_lines(lines: DataFrame) -> DataFrame:
@@ -35,18 +41,16 @@ def parse_expense_lines(lines: DataFrame) -> DataFrame:
     fields and columns are null, as is an unreadable date.
     """
     body = lines.where((F.col("line_no") != 1) & (F.col("line_text") != ""))
-    # Generators keep each line from being split again for every value that is taken from it.
-    split = body.join(_layouts(lines), "file_name", "left").withColumn(
-        "fields", F.explode(F.array(csv_fields(F.col("line_text"))))
-    )
-    texts = [null_if_marker(f"get(fields, {name}_at)").alias(name) for name in _HEADER_NAMES]
-    cells = split.select(
-        *lines.columns, (F.array_size("fields") <= F.col("width")).alias("fits"), F.inline(F.array(F.struct(*texts)))
+    split = body.join(_layouts(lines), "file_name", "left").withColumn("fields", csv_fields(F.col("line_text")))
+    cells = computed_once(split, "fields").select(
+        *lines.columns,
+        (F.array_size("fields") <= F.col("width")).alias("fits"),
+        *[null_if_marker(f"get(fields, {name}_at)").alias(name) for name in _HEADER_NAMES],
     )
 
     is_malformed = ~F.col("fits").eqNullSafe(True)
     has_bad_number = ~F.col("expense_id").rlike(_ID) | ~F.col("amount_usd").rlike(_AMOUNT)
-    judged = cells.withColumn(
+    classified = computed_once(cells, *_HEADER_NAMES).withColumn(
         "outcome", F.when(is_malformed, "malformed").when(has_bad_number, "bad_number").otherwise(OK)
     )
     typed = {
@@ -55,7 +59,7 @@ def parse_expense_lines(lines: DataFrame) -> DataFrame:
         "amount_usd": F.col("amount_usd").try_cast("double"),
     }
     values = [F.when(F.col("outcome") == OK, typed.get(name, F.col(name))).alias(name) for name in EXPENSE_COLUMNS]
-    return judged.select(*lines.columns, "outcome", *values)
+    return classified.select(*lines.columns, "outcome", *values)
 
 
 def _layouts(lines: DataFrame) -> DataFrame:

@@ -15,6 +15,9 @@ from ledgerloom.sources.tables import nan_as_null
 # One task parses a file of this size about as fast as a job finds out whether it can be split.
 UNSPLIT_BYTES = 8 * 2**20
 
+# A quote within a field is doubled, and no other character escapes anything.
+_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -56,8 +59,7 @@ class Delivery:
     def write(self, rows: DataFrame, feed: Feed) -> None:
         """Export a feed's rows unchanged, as a folder of CSV files with headers. Fails if it exists."""
         rows.write.options(
-            header=True,
-            escape='"',
+            **_DIALECT,
             ignoreLeadingWhiteSpace=False,
             ignoreTrailingWhiteSpace=False,
             timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
@@ -76,7 +78,7 @@ def _read_as_text(spark: SparkSession, path: str) -> DataFrame:
 
     Spark would cut a long line short, leaving every value after the stray comma in the wrong column.
     """
-    reader = spark.read.options(header=True, escape='"', multiLine=not _should_split(spark, path))
+    reader = spark.read.options(**_DIALECT, multiLine=not _should_split(spark, path))
     header = reader.csv(path).columns
     if not header:
         raise ValueError(f"{path} has no header")

@@ -2,7 +2,6 @@
 
 import tempfile
 from contextlib import AbstractContextManager
-from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,15 +11,18 @@ from ledgerloom.sources.files import Files
 # The most rows of an aggregate that the application holds in its own memory.
 SUMMARY_ROWS = 10_000
 
+# This application's subfolder of each shared folder that it has used.
+_own_folders: dict[str, str] = {}
+
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """An unused path under `spark.checkpoint.dir` that lasts until the application ends."""
-    return f"{_own_folder(spark, shared_folder(spark))}/{name}-{uuid4().hex[:12]}"
+    return f"{_own_folder(spark)}/{name}-{uuid4().hex[:12]}"
 
 
 def scratch_folder(spark: SparkSession, name: str) -> AbstractContextManager[str]:
     """A new folder under `spark.checkpoint.dir` that lasts until the `with` block ends."""
-    return Files(spark).temporary_folder(_own_folder(spark, shared_folder(spark)), name)
+    return Files(spark).temporary_folder(_own_folder(spark), name)
 
 
 def materialize(frame: DataFrame, name: str) -> DataFrame:
@@ -55,6 +57,8 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-@cache
-def _own_folder(spark: SparkSession, shared: str) -> str:
-    return Files(spark).make_temporary_folder(shared, "ledgerloom")
+def _own_folder(spark: SparkSession) -> str:
+    shared = shared_folder(spark)
+    if shared not in _own_folders:
+        _own_folders[shared] = Files(spark).make_temporary_folder(shared, "ledgerloom")
+    return _own_folders[shared]

@@ -33,7 +33,7 @@ class ExpenseIngest(StreamJob):
         self.quarantine = BatchLog(self.home, "quarantine", _SCHEMA)
 
     def process(self, batch: int, expenses: DataFrame) -> None:
-        judged = tidy(self._arrivals.admit(batch, expenses).rows, EXPENSES).select(
+        classified = tidy(self._arrivals.admit(batch, expenses).rows, EXPENSES).select(
             "expense_id",
             date_key("expense_date").alias("date_key"),
             "provider",
@@ -45,8 +45,8 @@ class ExpenseIngest(StreamJob):
         )
         side_by_side(
             self.spark,
-            lambda: self.fact.write(batch, judged.where(F.col("outcome") == LOADED)),
-            lambda: self.quarantine.write(batch, judged.where(F.col("outcome") != LOADED)),
+            lambda: self.fact.write(batch, classified.where(F.col("outcome") == LOADED)),
+            lambda: self.quarantine.write(batch, classified.where(F.col("outcome") != LOADED)),
         )
 
     def result(self) -> DataFrame:

@@ -80,6 +80,7 @@ def test_dates_may_come_in_another_named_format(warehouse, tmp_path):
 
 def test_an_export_reads_back_exactly(spark, tmp_path):
     providers = [' a, "b" ', "two\nlines", "cr\rlf\r\n", "back\\", '\\"', "#1", "\t", "é𝒜", '"', "x" * 100_000, None]
+    providers += ["lone\r", '\0"\0']
     stamp = datetime(2024, 3, 10, 2, 30, 0, 1)
     rows = [
         expense(2**63 - 1 - at, math.pi * 10**at, provider=name, received_at=stamp) for at, name in enumerate(providers)

@@ -1,6 +1,7 @@
 """Properties of the physical plans that small inputs would never show by their running time."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -110,6 +111,14 @@ def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in name for name in files)
 
 
+def test_a_scratch_folder_goes_with_its_block_and_takes_nothing_else_along(spark):
+    kept = scratch.materialize(spark.range(3), "numbers")
+    with scratch.scratch_folder(spark, "numbers") as folder:
+        kept.write.parquet(f"{folder}/copy")
+    assert not Path(folder).exists()
+    assert kept.count() == 3
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
