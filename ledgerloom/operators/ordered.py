@@ -79,6 +79,7 @@ class OrderedRows:
         if not self.is_sliced:
             return scanned
 
+        # Without a group Spark warns that this window has no partitions. It holds one row per slice.
         slices_before = earlier(self.group, [_SLICE])
         carry = {name: f"_carried_{name}" for name in values}
         carried = (

@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Hash rather than sort the smaller side of a join, once its partitions have been measured as small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A year has more months times countries than the 128 sketches after which a task would sort its input.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     # The daily run generates several hundred classes, many of them more than once.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # The jobs add no artifacts. Isolated, each streaming batch would compile its code anew.

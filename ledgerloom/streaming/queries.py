@@ -32,7 +32,7 @@ def stream_monthly_revenue(spark: SparkSession, data_dir: str, period: Period =
 
 
 def stream_daily_cash_flow(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
-    """Each day's revenue and spend and the balance so far, updated with each batch of either.
+    """Each day's revenue and spend and the year's balance so far, updated with each batch of either.
 
     One row per day with a sale or an expense, rounded to cents.
     """

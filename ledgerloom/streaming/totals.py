@@ -50,7 +50,7 @@ class MonthlyRevenue(StreamJob):
 
 
 class DailyCashFlow(StreamJob):
-    """Keeps each day's revenue and spend, and the balance since the period began, up to date."""
+    """Keeps each day's revenue and spend, and the balance since January, up to date."""
 
     name = "live_daily_cash_flow"
     inputs = (TRANSACTIONS, EXPENSES)
@@ -71,8 +71,8 @@ class DailyCashFlow(StreamJob):
             earned.select(F.col("transaction_date").alias("date_day"), F.col("total_usd").alias("revenue_usd")),
             spent.select(F.col("expense_date").alias("date_day"), F.col("amount_usd").alias("spend_usd")),
         ]
-        # This window is over the table of days, which has 366 rows a year at most.
-        balance = F.sum(F.col("revenue_usd") - F.col("spend_usd")).over(Window.orderBy("date_day"))
+        year_so_far = Window.partitionBy(F.year("date_day")).orderBy("date_day")
+        balance = F.sum(F.col("revenue_usd") - F.col("spend_usd")).over(year_so_far)
         self._days.update(lambda days: _add_up([days, *added], ["date_day"]).withColumn("balance_usd", balance), batch)
 
     def result(self) -> DataFrame:
