@@ -92,16 +92,18 @@ def projected_margin(totals: DataFrame, months_ahead: int = series.MONTHS_AHEAD)
     )
 
 
-def projected_margin_by_country(revenue_view: DataFrame, expense_view: DataFrame) -> DataFrame:
+def projected_margin_by_country(
+    revenue_view: DataFrame, expense_view: DataFrame, months_ahead: int = series.MONTHS_AHEAD
+) -> DataFrame:
     """The unrounded projected margin of each named country, whose series end in their own last months."""
     totals = monthly_series({REVENUE: revenue_view, SPEND: expense_view}, "pais")
-    lines = series.linear_forecast(totals.where(F.col("pais").isNotNull()), ["series", "pais"])
+    lines = series.linear_forecast(totals.where(F.col("pais").isNotNull()), ["series", "pais"], months_ahead)
     return _side_by_side(lines, ["pais", "periodo"], [REVENUE, SPEND]).withColumn(
         "margen_usd", F.col("ingresos_forecast") - F.col("gastos_forecast")
     )
 
 
-def backtest(revenue_view: DataFrame, period: Period) -> DataFrame:
+def backtest(revenue_view: DataFrame, period: Period, months_ahead: int = series.MONTHS_AHEAD) -> DataFrame:
     """The mean error that the revenue forecast would have made, beside that of repeating the last month.
 
     A month without sales counts as 0; months after the period are unknown and not compared.
@@ -111,7 +113,7 @@ def backtest(revenue_view: DataFrame, period: Period) -> DataFrame:
     outcomes = monthly.select("country", F.col("periodo").alias("target"), F.col("value_usd").alias("actual"))
     actual = F.coalesce("actual", F.lit(0.0))
     return (
-        series.past_forecasts(monthly, ["country"])
+        series.past_forecasts(monthly, ["country"], months_ahead)
         .where(period.holds("target"))
         .join(outcomes, ["country", "target"], "left")
         .groupBy("country", "horizon")
@@ -123,14 +125,14 @@ def backtest(revenue_view: DataFrame, period: Period) -> DataFrame:
     )
 
 
-def customer_forecasts(sales: DataFrame, period: Period) -> DataFrame:
+def customer_forecasts(sales: DataFrame, period: Period, months_ahead: int = series.MONTHS_AHEAD) -> DataFrame:
     """The straight-line forecast of every customer's monthly revenue."""
     monthly = (
         sales.where(period.holds("transaction_date") & F.col("customer_id").isNotNull())
         .groupBy("customer_id", month_start("transaction_date").alias("periodo"))
         .agg(F.sum("total_usd").alias("value_usd"))
     )
-    return series.linear_forecast(monthly, ["customer_id"])
+    return series.linear_forecast(monthly, ["customer_id"], months_ahead)
 
 
 def _side_by_side(lines: DataFrame, keys: list[str], names: list[str]) -> DataFrame:

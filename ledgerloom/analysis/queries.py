@@ -56,42 +56,50 @@ def trend_statistics(spark: SparkSession, data_dir: str, period: Period = REPORT
     return outlook.trends(monthly_series(spark, data_dir, period))
 
 
-def projected_margin(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
+def projected_margin(
+    spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD, months_ahead: int = MONTHS_AHEAD
+) -> DataFrame:
     """The margin to expect in the next three months if revenue and spend keep to their lines.
 
     One row per month with a revenue forecast, beside the forecasts of spend and MRR, with the margin in dollars
     and percent.
     """
-    return outlook.projected_margin(monthly_series(spark, data_dir, period))
+    return outlook.projected_margin(monthly_series(spark, data_dir, period), months_ahead)
 
 
-def projected_margin_by_country(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
+def projected_margin_by_country(
+    spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD, months_ahead: int = MONTHS_AHEAD
+) -> DataFrame:
     """The margin to expect in each country in the next three months.
 
     One row per named country and month with a revenue forecast. Each series is continued from its own last
     month, so the margin is null where the two forecasts don't overlap.
     """
     return outlook.projected_margin_by_country(
-        monthly_revenue(spark, data_dir, period), monthly_expenses(spark, data_dir, period)
+        monthly_revenue(spark, data_dir, period), monthly_expenses(spark, data_dir, period), months_ahead
     )
 
 
-def customer_revenue_forecast(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
+def customer_revenue_forecast(
+    spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD, months_ahead: int = MONTHS_AHEAD
+) -> DataFrame:
     """What each customer can be expected to buy in the next three months.
 
     Three rows per customer who bought in at least three months, for account managers to spot those who are
     fading.
     """
-    return outlook.customer_forecasts(Books(spark, data_dir).sales(period), period)
+    return outlook.customer_forecasts(Books(spark, data_dir).sales(period), period, months_ahead)
 
 
-def forecast_backtest(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
+def forecast_backtest(
+    spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD, months_ahead: int = MONTHS_AHEAD
+) -> DataFrame:
     """Whether the straight-line forecast is better than assuming no change.
 
     One row per country and horizon, with the mean absolute error that each method would have made from every
     past month.
     """
-    return outlook.backtest(monthly_revenue(spark, data_dir, period), period)
+    return outlook.backtest(monthly_revenue(spark, data_dir, period), period, months_ahead)
 
 
 def revenue_bridge(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:

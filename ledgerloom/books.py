@@ -42,7 +42,9 @@ class Books:
         an id that the rows will be grouped or joined by, so that one shuffle can serve for that too. Rows
         without that id are left out.
         """
-        wanted = is_bookable(feed) & F.isnotnull(by) if by else is_bookable(feed)
+        wanted = is_bookable(feed)
+        if by:
+            wanted &= F.col(by).isNotNull()
         warehouse = Warehouse(self.spark, self.data_dir)
         if warehouse.has(feed.name):
             raw = with_declared_columns(warehouse.read(feed.name, period), feed)

@@ -61,8 +61,8 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     query = all_queries()[options.name]
-    settings = _given(query, options, "month", "quarter", "half", "as_of", "warehouse_dir")
-    _deliver(query(spark, options.data_dir, **settings), options)
+    names = ("month", "quarter", "half", "as_of", "months_ahead", "language_model", "warehouse_dir")
+    _deliver(query(spark, options.data_dir, **_given(query, options, *names)), options)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -135,6 +135,8 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--quarter", type=int, choices=range(1, 5))
     query.add_argument("--half", type=int, choices=(1, 2))
     query.add_argument("--as-of", type=date.fromisoformat, metavar="YYYY-MM-DD")
+    query.add_argument("--months-ahead", type=int, help="how far a monthly forecast reaches")
+    query.add_argument("--language-model", type=resolve_name, help="module:function that answers a prompt")
 
     stream = commands.add_parser("stream", parents=[stored, dated], help="start or resume a streaming job")
     stream.set_defaults(act=_stream)

@@ -1,6 +1,9 @@
 """Append-only tables for streams, and the one that tells new rows from copies."""
 
+import math
+import operator
 from datetime import datetime, timedelta
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +15,9 @@ from ledgerloom.sources.files import Files
 from ledgerloom.sources.tables import small_frame
 from ledgerloom.sources.warehouse import Warehouse
 
+# Suspected copies are looked for in at most this many spans of arrival time.
+LOOKUP_RANGES = 64
+
 
 class BatchLog:
     """A Parquet table partitioned by `batch`. A batch that is repeated replaces its own earlier rows."""
@@ -68,8 +74,8 @@ class Arrivals:
 
         earliest, latest = stored.select(F.min(stamp), F.max(stamp)).first()
         if earliest and clock and earliest <= clock:
-            earlier = self.read(before=batch).where(stamp.between(instant(earliest), instant(latest)))
-            cleared = _absent_from(earlier, _with_standing(stored, "suspect"))
+            suspects = _with_standing(stored, "suspect")
+            cleared = _absent_from(self.read(before=batch).where(near_stamps(suspects, earliest, clock)), suspects)
             stored = self._log.write(batch, cleared.withColumn("standing", F.lit("new")), "standing", mode="append")
 
         clock = max(filter(None, (clock, latest)), default=None)
@@ -94,6 +100,18 @@ def instant(moment: datetime | None) -> Column:
     return F.lit(moment and moment.isoformat()).cast("timestamp_ntz")
 
 
+def near_stamps(rows: DataFrame, earliest: datetime, latest: datetime) -> Column:
+    """A test on `received_at` that Parquet can evaluate, and that all `rows`, stamped within the bounds, pass.
+
+    It is a few tight ranges rather than one, so that a single old row does not cover all the time since.
+    """
+    seconds = math.floor((latest - earliest).total_seconds() / LOOKUP_RANGES) + 1
+    part = F.floor(F.timestamp_diff("SECOND", instant(earliest), "received_at") / seconds)
+    ranges = rows.groupBy(part).agg(F.min("received_at"), F.max("received_at")).collect()
+    tests = [F.col("received_at").between(instant(first), instant(last)) for _, first, last in ranges]
+    return reduce(operator.or_, tests, F.lit(False))
+
+
 def _with_standing(rows: DataFrame, standing: str) -> DataFrame:
     return rows.where(F.col("standing") == standing).drop("standing")
 

@@ -43,6 +43,14 @@ def test_a_second_extract_replaces_the_six_raw_tables(warehouse, tmp_path):
     assert all(warehouse.read(row.feed).count() == row.rows_loaded > 0 for row in first)
 
 
+def test_a_bad_file_leaves_its_raw_table_as_it_was(spark, warehouse, tmp_path):
+    extract(write_delivery(tmp_path / "good"), warehouse)
+    before = warehouse.read(PAYMENTS.name).collect()
+    with pytest.raises(PySparkException, match="payment_id is not a bigint"):
+        extract(write_delivery(tmp_path / "bad", payments="payment_id,amount_usd\nfirst,5\n"), warehouse)
+    assert_rows(Warehouse(spark, warehouse.root).read(PAYMENTS.name), before)
+
+
 def test_a_failed_write_fails_the_job(spark, tmp_path):
     (tmp_path / "file").write_text("not a folder")
     with pytest.raises(Py4JJavaError):

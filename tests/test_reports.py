@@ -2,7 +2,14 @@
 
 from datetime import date
 
-from ledgerloom.analysis.queries import revenue_bridge
+import pytest
+
+from ledgerloom.analysis.queries import (
+    customer_revenue_forecast,
+    projected_margin,
+    projected_margin_by_country,
+    revenue_bridge,
+)
 from ledgerloom.cash.queries import credit_loss_allowance, receivables_rollforward
 from ledgerloom.quality.queries import label_variants, sale_total_mismatches
 from ledgerloom.spend.queries import expense_leading_digits
@@ -23,6 +30,13 @@ def test_the_bridge_tells_volume_from_price_and_range(spark, tmp_path):
     assert_rows(bridge.where("month(month_start) = 2"), [(date(2024, 2, 1), 107.0, 20.0, 12.0, 9.0, -7.0, 5.0, 146.0)])
 
 
+@pytest.mark.parametrize("query", [projected_margin, projected_margin_by_country, customer_revenue_forecast])
+def test_a_forecast_reaches_as_far_as_asked(spark, tmp_path, query):
+    sales = [sale(month, transaction_date=f"2024-{month}-1") for month in (1, 2, 3)]
+    forecast = query(spark, write_tables(tmp_path, src_transactions=sales), months_ahead=5)
+    assert_rows(forecast.select("periodo"), [(date(2024, month, 1),) for month in range(4, 9)])
+
+
 def test_receivables_open_with_what_earlier_years_left(spark, tmp_path):
     sales = [sale(1, 80.0, transaction_date="2022-5-5"), sale(2, 60.0, transaction_date="2024-4-30")]
     payments = [payment(1, 1, 30.0, payment_date="2023-1-1"), payment(2, None, 20.0, payment_date="2024-4-1")]

@@ -12,10 +12,11 @@ from ledgerloom.books import Books
 from ledgerloom.operators.joins import union_all
 from ledgerloom.sources.feeds import PAYMENTS, SUBSCRIPTIONS, TRANSACTIONS, Table
 from ledgerloom.streaming.ingest import ExpenseIngest
+from ledgerloom.streaming.logs import near_stamps
 from ledgerloom.streaming.matching import PaymentMatching
 from ledgerloom.streaming.totals import CurrentMrr, DailyCashFlow, FeedMonitor, MonthlyRevenue
 from tests.messy import messy_rows
-from tests.support import NOON, arrow_table, assert_matches_definition, assert_rows, payment, sale
+from tests.support import NOON, arrow_table, assert_matches_definition, assert_rows, frame, payment, sale
 
 JOBS = {
     "stream_expense_ingest": ExpenseIngest,
@@ -67,6 +68,13 @@ def test_the_summary_is_current_after_each_batch(warehouse, tmp_path):
     assert_rows(job.result(), [(2024, 3, "NORLAND", 2, 105.0)])
 
 
+def test_one_old_stamp_does_not_cover_the_time_since(spark):
+    stamps = [NOON + timedelta(days) for days in range(1000)]
+    log = frame(spark, TRANSACTIONS, [sale(at, received_at=stamp) for at, stamp in enumerate(stamps)])
+    near = near_stamps(log.where("transaction_id IN (0, 997, 999)"), stamps[0], stamps[-1])
+    assert_rows(log.where(near).select("transaction_id"), zip([0, 997, 998, 999]))
+
+
 def test_a_sale_is_flagged_once_payments_have_passed_its_wait(warehouse, tmp_path):
     job = PaymentMatching(warehouse)
 
