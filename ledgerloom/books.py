@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.concurrency import for_each
@@ -10,6 +10,7 @@ from ledgerloom.functions.period import Days
 from ledgerloom.operators.cleaning import clean_labels, is_bookable, tidy
 from ledgerloom.operators.skew import distinct_by
 from ledgerloom.sources import feeds
+from ledgerloom.sources.delivery import Delivery
 from ledgerloom.sources.feeds import Feed, Table
 from ledgerloom.sources.tables import read_table, with_declared_columns
 from ledgerloom.sources.warehouse import Warehouse
@@ -21,17 +22,21 @@ class Books:
 
     Exact copies, equal in every column as written, count once; different rows under one id all count.
 
-    `data_dir` holds either the feeds as delivered, one `<table>.parquet` each, or the raw tables that the
-    extract job has made of them. Both give the same rows. Removing copies takes a shuffle of the whole
-    feed, which for most reports is the only large one, and the raw tables have it behind them.
+    `data_dir` holds the feeds as delivered, each a `<table>.parquet` or a CSV export, or else the raw tables
+    that the extract job has made of them. All give the same rows. Removing copies takes a shuffle of the
+    whole feed, which for most reports is the only large one, and the raw tables have it behind them.
     """
 
     spark: SparkSession
     data_dir: str
 
-    def delivered(self, table: Table) -> DataFrame:
-        """A table before any cleaning."""
-        return read_table(self.spark, self.data_dir, table)
+    def delivered(self, table: Table, narrow: Column | None = None) -> DataFrame:
+        """A table before any cleaning, or only its rows that meet the condition `narrow`."""
+        delivery = Delivery(self.data_dir)
+        if isinstance(table, Feed) and delivery.has(self.spark, table):
+            rows = with_declared_columns(delivery.read(self.spark, table), table)
+            return rows if narrow is None else rows.where(narrow)
+        return read_table(self.spark, self.data_dir, table, narrow)
 
     def booked(
         self, feed: Feed, period: Days | None = None, keep_copies: bool = False, by: str | None = None
@@ -48,14 +53,14 @@ class Books:
         warehouse = Warehouse(self.spark, self.data_dir)
         if warehouse.has(feed.name):
             raw = with_declared_columns(warehouse.read(feed.name, period), feed)
-            rows = clean_labels(raw.where(wanted), feed)
+            rows = clean_labels(raw.where(wanted).selectExpr(*feed.columns), feed)
         else:
             if period:
                 wanted &= period.may_hold_text(feed.dates[0])
-            rows = read_table(self.spark, self.data_dir, feed, wanted)
+            rows = self.delivered(feed, wanted)
             if not keep_copies:
                 rows = distinct_by(rows, by) if by else rows.distinct()
-            rows = tidy(rows, feed)
+            rows = tidy(rows.selectExpr(*feed.columns), feed)
         return rows.where(period.holds(feed.dates[0])) if period else rows
 
     def sales(self, period: Days | None = None, keep_copies: bool = False) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import parse_date
-from ledgerloom.functions.text import clean_label
+from ledgerloom.functions.text import clean_label, quoted
 from ledgerloom.sources.feeds import Feed, Table
 
 
@@ -58,8 +58,8 @@ def computed_once(rows: DataFrame, *names: str) -> DataFrame:
     """
     if not names:
         return rows
-    others = [name for name in rows.columns if name not in names]
-    return rows.selectExpr(*others, f"inline(array(struct({', '.join(names)})))").selectExpr(*rows.columns)
+    others = [quoted(name) for name in rows.columns if name not in names]
+    return rows.selectExpr(*others, f"inline(array(struct({', '.join(names)})))").selectExpr(*map(quoted, rows.columns))
 
 
 def _key_rules(feed: Feed) -> list[str]:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.dates import parse_date
 from ledgerloom.functions.money import total, total_if
 from ledgerloom.functions.period import Period
+from ledgerloom.functions.text import quoted
 from ledgerloom.operators.cleaning import rejection
 from ledgerloom.operators.joins import union_all
 from ledgerloom.sources.feeds import Feed
@@ -54,11 +55,12 @@ def reconcile_feed(rows: DataFrame, feed: Feed, period: Period, warehouse: Wareh
     )
     first_copy = F.struct(fault.alias("outcome"), F.lit(1).cast("bigint").alias("copies"))
     surplus = F.struct(F.lit("repeat").alias("outcome"), (F.col("count") - 1).alias("copies"))
+    written = [quoted(name) for name in rows.columns]
     outcomes = (
-        rows.groupBy(*feed.columns)
+        rows.groupBy(*written)
         .count()
         .withColumn("day", parse_date(feed.dates[0]))
-        .select(*feed.columns, F.inline(F.array(first_copy, surplus)))
+        .select(*written, F.inline(F.array(first_copy, surplus)))
         .where(F.col("copies") > 0)
     )
 

@@ -9,7 +9,7 @@ BATCHES = 3
 
 
 def in_batches(rows: DataFrame, order: str, batches: int = BATCHES) -> list[DataFrame]:
-    """`rows` cut into consecutive ranges of the non-null column `order`, of about equal size.
+    """`rows` cut into consecutive ranges of the column `order`, of about equal size, with nulls in the first.
 
     Each batch is a range filter that reaches the scan. Rows that are equal in `order` stay together, so
     a batch may be empty.
@@ -26,4 +26,4 @@ def in_batches(rows: DataFrame, order: str, batches: int = BATCHES) -> list[Data
     position, kind = F.col(order), rows.schema[order].dataType
     cuts = [F.lit(border).cast(kind) for border in borders]
     between = [(position > low) & (position <= high) for low, high in pairwise(cuts)]
-    return [rows.where(is_in) for is_in in (position <= cuts[0], *between, position > cuts[-1])]
+    return [rows.where(is_in) for is_in in (position.isNull() | (position <= cuts[0]), *between, position > cuts[-1])]

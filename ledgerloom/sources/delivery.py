@@ -1,6 +1,5 @@
 """The daily delivery: a folder with one CSV export per feed."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,12 +33,14 @@ class Delivery:
     def path(self, feed: Feed) -> str:
         return f"{self.folder.rstrip('/')}/{feed.file_name}"
 
-    def require(self, spark: SparkSession, feeds: Sequence[Feed] = FEEDS) -> None:
+    def has(self, spark: SparkSession, feed: Feed) -> bool:
+        return Files(spark).exists(self.path(feed))
+
+    def require(self, spark: SparkSession) -> None:
         """Raise `FileNotFoundError`, naming what is missing, unless the delivery is complete."""
-        files = Files(spark)
-        if not files.exists(self.folder):
+        if not Files(spark).exists(self.folder):
             raise FileNotFoundError(f"The delivery folder does not exist: {self.folder}")
-        missing = [feed.file_name for feed in feeds if not files.exists(self.path(feed))]
+        missing = [feed.file_name for feed in FEEDS if not self.has(spark, feed)]
         if missing:
             raise FileNotFoundError(f"The delivery in {self.folder} lacks {', '.join(missing)}")
 
@@ -87,8 +88,10 @@ def _read_as_text(spark: SparkSession, path: str) -> DataFrame:
 
     line = F.regexp_replace("_misfit", r"[\r\n]", "")
     is_too_long = F.col("_misfit").isNotNull() & (F.array_size(csv_fields(line)) > len(header))
-    complaint = F.raise_error(F.concat(F.lit(f"{path} has a line with more fields than its header: "), line))
-    return rows.where(F.when(is_too_long, complaint).otherwise(True)).drop("_misfit")
+    # Naming the first field also keeps a plain count possible: Spark refuses to read `_misfit` alone.
+    first = F.col(quoted(header[0]))
+    complaint = F.format_string("Row %s of %s has more fields than its header: %s", first, F.lit(path), line)
+    return rows.where(F.when(is_too_long, F.raise_error(complaint)).otherwise(True)).drop("_misfit")
 
 
 def _should_split(spark: SparkSession, path: str) -> bool:

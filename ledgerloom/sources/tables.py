@@ -21,10 +21,9 @@ def read_table(spark: SparkSession, data_dir: str, table: Table, narrow: Column
 
 
 def with_declared_columns(rows: DataFrame, table: Table) -> DataFrame:
-    """Exactly the table's declared columns. One that `rows` lacks, as an export may, is null."""
-    return rows.selectExpr(
-        *[name if name in rows.columns else f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.columns.items()]
-    )
+    """Add, as nulls, those of the table's declared columns that `rows` lacks, as an export may."""
+    missing = {name: F.lit(None).cast(kind) for name, kind in table.columns.items() if name not in rows.columns}
+    return rows.withColumns(missing) if missing else rows
 
 
 def nan_as_null(rows: DataFrame, table: Table) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Stored tables, and reports that start from them instead of from the feeds."""
+"""Stored tables, and reports that start from them or from CSV exports instead of from feed tables."""
 
 import re
 
@@ -10,7 +10,7 @@ from ledgerloom.catalog import all_queries
 from ledgerloom.functions.period import Period
 from ledgerloom.plans.extract import extract, load_feeds
 from ledgerloom.sources.warehouse import Warehouse
-from tests.support import assert_matches_definition, assert_rows, write_delivery
+from tests.support import CLEAN_CSV, assert_matches_definition, assert_rows, write_delivery
 
 QUERIES = all_queries()
 
@@ -55,3 +55,13 @@ def test_columns_that_an_export_lacks_are_null_in_reports(spark, warehouse, tmp_
     extract(write_delivery(tmp_path / "in"), warehouse)
     flows = QUERIES["country_cash_flow"](spark, warehouse.root).where("month(month_start) = 3")
     assert_rows(flows.select("country", "ytd_fcf_usd"), [("NORLAND", 150.0), ("SUDLAND", 300.0)])
+
+
+def test_an_undeclared_column_tells_rows_apart_in_exports_and_raw_tables_alike(spark, warehouse, tmp_path):
+    header, line, *_ = CLEAN_CSV["transactions"].splitlines()
+    delivery = write_delivery(tmp_path / "in", transactions=f"{header},till.no\n{line},1\n{line},1\n{line},2\n")
+    extract(delivery, warehouse)
+    for folder in (delivery.folder, warehouse.root):
+        assert_rows(QUERIES["monthly_revenue"](spark, folder), [(2024, 1, "NORLAND", 2, 200.0)])
+    accounted = QUERIES["feed_reconciliation"](spark, delivery.folder).where("feed = 'src_transactions'")
+    assert_rows(accounted.drop("feed"), [("reported", 2, 200.0), ("repeat", 1, 100.0)])
