@@ -1,6 +1,8 @@
 """The rows that count: the starting point of every report."""
 
 from dataclasses import dataclass
+from datetime import date
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,13 +32,21 @@ class Books:
     spark: SparkSession
     data_dir: str
 
+    @cached_property
+    def delivery(self) -> Delivery:
+        """How the feeds are written, which the folder may say in a `delivery.json`."""
+        return Delivery.described_in(self.spark, self.data_dir)
+
+    def warehouse(self, root: str | None = None) -> Warehouse:
+        """A warehouse for tables that are merged or streamed from these feeds, with ids of their type."""
+        return Warehouse(self.spark, root, self.delivery.text_ids)
+
     def delivered(self, table: Table, narrow: Column | None = None) -> DataFrame:
         """A table before any cleaning, or only its rows that meet the condition `narrow`."""
-        delivery = Delivery(self.data_dir)
-        if isinstance(table, Feed) and delivery.has(self.spark, table):
-            rows = with_declared_columns(delivery.read(self.spark, table), table)
+        if isinstance(table, Feed) and self.delivery.has(self.spark, table):
+            rows = with_declared_columns(self.delivery.read(self.spark, table), table)
             return rows if narrow is None else rows.where(narrow)
-        return read_table(self.spark, self.data_dir, table, narrow)
+        return read_table(self.spark, self.data_dir, table, narrow, self.delivery.text_ids)
 
     def booked(
         self, feed: Feed, period: Days | None = None, keep_copies: bool = False, by: str | None = None
@@ -55,12 +65,12 @@ class Books:
             raw = with_declared_columns(warehouse.read(feed.name, period), feed)
             rows = clean_labels(raw.where(wanted).selectExpr(*feed.columns), feed)
         else:
-            if period:
+            if period and not self.delivery.date_format:
                 wanted &= period.may_hold_text(feed.dates[0])
             rows = self.delivered(feed, wanted)
             if not keep_copies:
                 rows = distinct_by(rows, by) if by else rows.distinct()
-            rows = tidy(rows.selectExpr(*feed.columns), feed)
+            rows = tidy(rows.selectExpr(*feed.columns), feed, self.delivery.date_format)
         return rows.where(period.holds(feed.dates[0])) if period else rows
 
     def sales(self, period: Days | None = None, keep_copies: bool = False) -> DataFrame:
@@ -69,10 +79,10 @@ class Books:
     def payments(self, period: Days | None = None) -> DataFrame:
         return self.booked(feeds.PAYMENTS, period)
 
-    def sales_and_their_payments(self) -> list[DataFrame]:
-        """All sales, and the payments that name a transaction, both ready to be grouped by transaction."""
-        both = (feeds.TRANSACTIONS, feeds.PAYMENTS)
-        return for_each(self.spark, both, lambda feed: self.booked(feed, by="transaction_id"))
+    def sales_and_their_payments(self, through: date | None = None) -> list[DataFrame]:
+        """Sales, and the payments that name one, ready to be grouped by transaction: all, or those `through` a day."""
+        both, days = (feeds.TRANSACTIONS, feeds.PAYMENTS), through and Days(date.min, through)
+        return for_each(self.spark, both, lambda feed: self.booked(feed, days, by="transaction_id"))
 
     def expenses(self, period: Days | None = None, keep_copies: bool = False) -> DataFrame:
         return self.booked(feeds.EXPENSES, period, keep_copies)

@@ -1,12 +1,29 @@
 """Reading date text and deriving calendar attributes."""
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The layout that feeds use unless another is named: yyyy-M-d. There is no year 0.
-_DATE_LAYOUT = r"\A(?!0000)\d{4}-\d{1,2}-\d{1,2}\z"
+# The layout that feeds use unless another is named.
+USUAL_LAYOUT = "yyyy-M-d"
+
+# The common layouts, each with the exact shape of its text. There is no year 0.
+LAYOUTS = {
+    USUAL_LAYOUT: r"\A(?!0000)\d{4}-\d{1,2}-\d{1,2}\z",
+    "yyyy-M-d HH:mm:ss": r"\A\d{4}-\d{1,2}-\d{1,2} \d\d:\d\d:\d\d\z",
+    "M/d/yyyy": r"\A\d{1,2}/\d{1,2}/\d{4}\z",
+    "d/M/yyyy": r"\A\d{1,2}/\d{1,2}/\d{4}\z",
+}
+
+# A Spark datetime pattern for all date columns, or one for each of some. Others have the usual layout.
+DateFormats = str | Mapping[str, str] | None
+
+
+def format_of(formats: DateFormats, column: str) -> str | None:
+    """The pattern that is named for a column, if any."""
+    return formats.get(column) if isinstance(formats, Mapping) else formats
 
 
 def parse_date(text: str, date_format: str | None = None) -> Column:
@@ -14,9 +31,10 @@ def parse_date(text: str, date_format: str | None = None) -> Column:
 
     A bare cast would also accept `2024-06`, padding and a time of day, and so invent dates.
     """
-    if date_format:
-        return F.try_to_date(text, date_format)
-    return F.expr(f"CASE WHEN {text} RLIKE r'{_DATE_LAYOUT}' THEN try_cast({text} AS DATE) END")
+    if date_format in (None, USUAL_LAYOUT):
+        return F.expr(f"CASE WHEN {text} RLIKE r'{LAYOUTS[USUAL_LAYOUT]}' THEN try_cast({text} AS DATE) END")
+    day = F.try_to_date(text, date_format)
+    return F.when(F.col(text).rlike(LAYOUTS.get(date_format, "")) & F.year(day).between(1, 9999), day)
 
 
 def date_key(day: str) -> Column:

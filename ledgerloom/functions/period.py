@@ -19,7 +19,7 @@ class Days:
     last_day: date
 
     def __post_init__(self) -> None:
-        if not date(1000, 1, 1) <= self.first_day <= self.last_day < date(9999, 1, 1):
+        if not self.first_day <= self.last_day < date(9999, 1, 1):
             raise ValueError(f"Not a span within four-digit years: {self.first_day} to {self.last_day}")
 
     @staticmethod
@@ -27,6 +27,13 @@ class Days:
         """The months `first` through `last` of a year."""
         return Days(date(year, first, 1), date(year, last, calendar.monthrange(year, last)[1]))
 
+    @property
+    def months(self) -> list[date]:
+        """The days that are the first of their month, in order."""
+        years = range(self.first_day.year, self.last_day.year + 1)
+        firsts = (date(year, month, 1) for year in years for month in range(1, 13))
+        return [day for day in firsts if self.first_day <= day <= self.last_day]
+
     def days(self) -> Column:
         """An array of every day."""
         return F.sequence(F.lit(self.first_day), F.lit(self.last_day))
@@ -44,8 +51,8 @@ class Days:
         first, last = self.first_day, self.last_day
         months = range(first.month, last.month + 1)
         if first.year < last.year or len(months) == 12:
-            return F.expr(f"{text} >= '{first.year}' AND {text} < '{last.year + 1}'")
-        spellings = sorted({f"{first.year}-{month:0{digits}d}-" for month in months for digits in (1, 2)})
+            return F.expr(f"{text} >= '{first.year:04d}' AND {text} < '{last.year + 1:04d}'")
+        spellings = sorted({f"{first.year:04d}-{month:0{digits}d}-" for month in months for digits in (1, 2)})
         return F.expr(" OR ".join(f"startswith({text}, '{spelling}')" for spelling in spellings))
 
 
@@ -63,12 +70,6 @@ class Period(Days):
         """The year `first_year`, or all years from it through `last_year`."""
         return cls(date(first_year, 1, 1), date(last_year or first_year, 12, 31))
 
-    @property
-    def months(self) -> list[date]:
-        """The first day of each month, in order."""
-        years = range(self.first_day.year, self.last_day.year + 1)
-        return [date(year, month, 1) for year in years for month in range(1, 13)]
-
     def months_before(self, count: int) -> list[date]:
         """The first days of the last `count` months before the period, in order."""
         return Period.of(self.first_day.year - math.ceil(count / 12), self.first_day.year - 1).months[-count:]

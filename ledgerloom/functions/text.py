@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 # What exports write in place of a missing value.
 NULL_MARKERS = ("", "NA", "N/A", "n/a", "#N/A", "NULL", "null", "NaN", "nan", "None")
 
-# A CSV field is wholly quoted, with inner quotes doubled, or free of quotes. The quantifiers are
-# possessive so that a field of any length is matched without backtracking or recursion.
-_FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
+# A CSV field is wholly quoted, with inner quotes doubled, or free of quotes. A loose one may also have quotes after
+# its first character. The quantifiers are possessive so that any length is matched without backtracking or recursion.
+_IN_QUOTES = r'"(?:[^"]++|"")*+'
+_FIELD = rf'{_IN_QUOTES}"|[^",]*+'
+_LOOSE_FIELD = rf'{_IN_QUOTES}"|(?!")[^,\r\n]*+'
 
 
 def quoted(name: str) -> str:
@@ -26,16 +28,24 @@ def null_if_marker(text: str) -> Column:
     return F.expr(f"CASE WHEN {text} NOT IN {NULL_MARKERS} THEN {text} END")
 
 
-def csv_fields(line: Column) -> Column:
-    """The unquoted fields of one CSV line, or null if its quoting is broken.
+def csv_fields(line: Column, loose: bool = False) -> Column:
+    """The unquoted fields of one CSV record, or null if its quoting is broken.
 
     Spark's own CSV parser repairs broken quoting by guessing, which would move values between columns.
     """
-    ended = F.concat(line, F.lit(","))
-    fields = F.regexp_extract_all(ended, F.lit(rf"\G({_FIELD}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        ended.rlike(rf"\A(?:(?:{_FIELD}),)*+\z"), F.transform(fields, _unquote)
-    )
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_LOOSE_FIELD if loose else _FIELD}),"), 1)
+    is_plain = ~line.contains('"') & ~line.contains("\r")
+    return F.when(is_plain, F.split(line, ",")).when(is_csv_record(line, loose), F.transform(fields, _unquote))
+
+
+def is_csv_record(line: Column, loose: bool = False) -> Column:
+    """Whether a text is a run of whole CSV fields."""
+    return F.concat(line, F.lit(",")).rlike(rf"\A(?:(?:{_LOOSE_FIELD if loose else _FIELD}),)*+\z")
+
+
+def ends_in_quotes(line: Column) -> Column:
+    """Whether a text is a run of loose CSV fields of which the last has opened a quote and not closed it."""
+    return line.rlike(rf"\A(?:(?:{_LOOSE_FIELD}),)*+{_IN_QUOTES}\z")
 
 
 def _unquote(field: Column) -> Column:

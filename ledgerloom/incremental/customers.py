@@ -24,7 +24,7 @@ class CustomerHistory:
     """
 
     def __init__(self, warehouse: Warehouse, name: str = "customer_history"):
-        self._table = VersionedTable(warehouse, name, _SCHEMA)
+        self._table = VersionedTable(warehouse, name, _SCHEMA, "customer_id")
 
     def start_from(self, customers: DataFrame) -> None:
         """Give each customer, one row per id, a first version. A table that was started before is left alone."""
@@ -35,7 +35,7 @@ class CustomerHistory:
     def merge(self, updates: DataFrame) -> None:
         """Apply a batch of the change log, working out anew the versions of the customers in it."""
         states = tidy(updates, CUSTOMER_UPDATES).withColumnRenamed("updated_at", "valid_from")
-        self._table.merge(states, "customer_id", _number_versions)
+        self._table.merge(states, _number_versions)
 
     def read(self) -> DataFrame:
         """All versions. `valid_from` is null for the one registered and `valid_to` for the current one."""

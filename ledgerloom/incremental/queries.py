@@ -8,7 +8,6 @@ from ledgerloom.incremental.sales import CurrentSales
 from ledgerloom.incremental.subscriptions import CurrentSubscriptions
 from ledgerloom.sources.batches import BATCHES, in_batches
 from ledgerloom.sources.feeds import CUSTOMER_UPDATES, SUBSCRIPTION_UPDATES, SUBSCRIPTIONS, TRANSACTIONS
-from ledgerloom.sources.warehouse import Warehouse
 
 
 def upsert_fact_transactions(
@@ -19,8 +18,9 @@ def upsert_fact_transactions(
     One row per transaction as its latest version has it; a correction with unsound amounts voids the sale.
     Merging a delivery again changes nothing.
     """
-    sales = CurrentSales(Warehouse(spark, warehouse_dir))
-    for delivery in in_batches(Books(spark, data_dir).delivered(TRANSACTIONS), "received_at", batches):
+    books = Books(spark, data_dir)
+    sales = CurrentSales(books.warehouse(warehouse_dir))
+    for delivery in in_batches(books.delivered(TRANSACTIONS), "received_at", batches):
         sales.merge(delivery)
     return sales.read()
 
@@ -33,7 +33,8 @@ def merge_subscriptions(
     One row per subscription as its latest update left it, unless that removed it. One without updates keeps its
     exported rows.
     """
-    books, subscriptions = Books(spark, data_dir), CurrentSubscriptions(Warehouse(spark, warehouse_dir))
+    books = Books(spark, data_dir)
+    subscriptions = CurrentSubscriptions(books.warehouse(warehouse_dir))
     subscriptions.start_from(books.delivered(SUBSCRIPTIONS))
     for updates in in_batches(books.delivered(SUBSCRIPTION_UPDATES), "update_id", batches):
         subscriptions.merge(updates)
@@ -48,7 +49,8 @@ def customer_history(
     One row per customer and version, with the time from and until which it held. An update that arrives late
     corrects the versions after it.
     """
-    books, history = Books(spark, data_dir), CustomerHistory(Warehouse(spark, warehouse_dir))
+    books = Books(spark, data_dir)
+    history = CustomerHistory(books.warehouse(warehouse_dir))
     history.start_from(books.customers())
     for updates in in_batches(books.delivered(CUSTOMER_UPDATES), "update_id", batches):
         history.merge(updates)

@@ -27,7 +27,7 @@ class CurrentSales:
     """
 
     def __init__(self, warehouse: Warehouse, name: str = "current_sales"):
-        self._table = VersionedTable(warehouse, name, _SCHEMA)
+        self._table = VersionedTable(warehouse, name, _SCHEMA, TRANSACTIONS.key)
 
     def merge(self, delivery: DataFrame) -> None:
         """Insert, replace or remove the sales that a delivery of the sales feed names."""
@@ -42,7 +42,7 @@ class CurrentSales:
             "total_usd",
             "received_at",
         )
-        self._table.merge(rows, TRANSACTIONS.key, _latest)
+        self._table.merge(rows, _latest)
 
     def read(self) -> DataFrame:
         return self._table.read().where(has_sound_amounts(TRANSACTIONS))

@@ -24,7 +24,7 @@ class CurrentSubscriptions:
     """
 
     def __init__(self, warehouse: Warehouse, name: str = "current_subscriptions"):
-        self._table = VersionedTable(warehouse, name, _SCHEMA)
+        self._table = VersionedTable(warehouse, name, _SCHEMA, SUBSCRIPTIONS.key)
 
     def start_from(self, export: DataFrame) -> None:
         """Store the export that the change log follows. A table that was started before is left alone."""
@@ -34,12 +34,24 @@ class CurrentSubscriptions:
 
     def merge(self, updates: DataFrame) -> None:
         """Apply a batch of the change log."""
-        changes = tidy(nan_as_null(updates, SUBSCRIPTION_UPDATES), SUBSCRIPTION_UPDATES)
-        self._table.merge(changes, SUBSCRIPTIONS.key, _latest)
+        self._table.merge(_changes(updates), _latest)
+
+    def preview(self, updates: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The subscriptions that a batch names, as they are and as merging it would leave them."""
+        stored = self._table.lookup(updates)
+        return _existing(stored), _existing(_latest(union_all([stored, _changes(updates)])))
 
     def read(self) -> DataFrame:
         """The subscriptions that exist. `updated_at` is null for those that are still as exported."""
-        return self._table.read().where(~F.col("is_deleted")).drop("update_id", "is_deleted")
+        return _existing(self._table.read())
+
+
+def _changes(updates: DataFrame) -> DataFrame:
+    return tidy(nan_as_null(updates, SUBSCRIPTION_UPDATES), SUBSCRIPTION_UPDATES)
+
+
+def _existing(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col("is_deleted")).drop("update_id", "is_deleted")
 
 
 def _latest(rows: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.books import Books
-from ledgerloom.functions.dates import date_key, key_year, mondays_so_far, quarter_label
+from ledgerloom.functions.dates import date_key, mondays_so_far, quarter_label
 from ledgerloom.functions.period import Days, Period
 from ledgerloom.mart.staging import stage_booked, staging_name
 from ledgerloom.sources import feeds
@@ -29,15 +29,21 @@ class StarTable:
     columns: Mapping[str, str]
     is_dimension: bool = False
 
+    @property
+    def booking_day(self) -> str | None:
+        """The date key by which the table is laid out, if its feed is a journal."""
+        days = [name for name, source in self.columns.items() if source in self.feed.dates]
+        return days[0] if self.feed.is_journal else None
+
     def from_staged(self, staged: DataFrame, *carried: str) -> DataFrame:
         """The table's rows, made from those of its staging table, and any columns to be `carried` along."""
         sources = [date_key(source) if source in self.feed.dates else source for source in self.columns.values()]
         rows = staged.select(*sources, *carried).toDF(*self.columns, *carried)
         return rows.distinct() if self.is_dimension else rows
 
-    def from_books(self, books: Books, period: Days | None = None) -> DataFrame:
+    def from_books(self, books: Books, period: Days | None = None, keep_copies: bool = False) -> DataFrame:
         """The table computed straight from its feed, or only the part dated in `period`."""
-        booked = books.booked(self.feed, period, keep_copies=self.is_dimension)
+        booked = books.booked(self.feed, period, keep_copies or self.is_dimension)
         return self.from_staged(stage_booked(booked, self.feed))
 
     def keys_from_books(self, books: Books) -> DataFrame:
@@ -50,11 +56,10 @@ class StarTable:
     def store(self, staged: DataFrame, warehouse: Warehouse) -> DataFrame:
         """Replace the feed's staging table, then this table, and return it as stored.
 
-        The facts of sales, payments and expenses are partitioned by year.
+        The facts of sales, payments and expenses are partitioned by year and sorted by day.
         """
         staged = warehouse.write(staging_name(self.feed), staged)
-        day = next(name for name, source in self.columns.items() if source in self.feed.dates)
-        return warehouse.write(self.name, self.from_staged(staged), key_year(day) if self.feed.is_journal else None)
+        return warehouse.write(self.name, self.from_staged(staged), self.booking_day)
 
 
 DIM_CUSTOMERS = StarTable(

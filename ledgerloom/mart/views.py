@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import key_month, key_of, key_year, quarter_label
 from ledgerloom.functions.money import round_cents, total
-from ledgerloom.functions.period import Period
+from ledgerloom.functions.period import Days, Period
 from ledgerloom.operators.joins import union_all, with_group_totals
 from ledgerloom.subscriptions.terms import ACTIVE
 
@@ -49,7 +49,7 @@ def new_customers_by_channel(dim_customers: DataFrame, period: Period, per_quart
     )
 
 
-def monthly_mrr(fact_subscriptions: DataFrame, dim_customers: DataFrame, period: Period) -> DataFrame:
+def monthly_mrr(fact_subscriptions: DataFrame, dim_customers: DataFrame, period: Days) -> DataFrame:
     """Active subscriptions and their prices on each month's first day, per customer country and plan.
 
     A subscription runs from its start up to, but not on, its end. Its price counts once for each row

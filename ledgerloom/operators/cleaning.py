@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.dates import parse_date
+from ledgerloom.functions.dates import DateFormats, format_of, parse_date
 from ledgerloom.functions.text import clean_label, quoted
 from ledgerloom.sources.feeds import Feed, Table
 
@@ -34,10 +34,10 @@ def all_of(conditions: list[str]) -> Column:
     return F.expr(" AND ".join(conditions) or "TRUE")
 
 
-def parse_dates(rows: DataFrame, table: Table, date_format: str | None = None) -> DataFrame:
+def parse_dates(rows: DataFrame, table: Table, date_format: DateFormats = None) -> DataFrame:
     """Turn the table's date text into dates, null where unreadable. Absent columns are skipped."""
-    dates = [name for name in table.dates if name in rows.columns]
-    return rows.withColumns({name: parse_date(name, date_format) for name in dates}) if dates else rows
+    dates = {name: parse_date(name, format_of(date_format, name)) for name in table.dates if name in rows.columns}
+    return rows.withColumns(dates) if dates else rows
 
 
 def clean_labels(rows: DataFrame, table: Table) -> DataFrame:
@@ -45,9 +45,9 @@ def clean_labels(rows: DataFrame, table: Table) -> DataFrame:
     return rows.withColumns({name: clean_label(name) for name in table.labels})
 
 
-def tidy(rows: DataFrame, table: Table) -> DataFrame:
+def tidy(rows: DataFrame, table: Table, date_format: DateFormats = None) -> DataFrame:
     """Parse dates and clean labels for a report to work with, keeping every row."""
-    return clean_labels(computed_once(parse_dates(rows, table), *table.dates), table)
+    return clean_labels(computed_once(parse_dates(rows, table, date_format), *table.dates), table)
 
 
 def computed_once(rows: DataFrame, *names: str) -> DataFrame:

@@ -19,11 +19,27 @@ _ODD_MULTIPLIER = 0x61C8864680B583EB
 
 
 def with_component(rows: DataFrame, node: str, links: DataFrame, near: str = "b") -> DataFrame:
-    """Add the `component` of each row's `node`. A node without links is a component of its own."""
-    components = connected_components(links, near).withColumnRenamed("node", node)
+    """Add the `component` of each row's `node`, of any type. A node without links is a component of its own."""
+    find = connected_components if dict(links.dtypes)["a"] == "bigint" else _by_number
+    components = find(links, near).withColumnRenamed("node", node)
     return rows.join(components, node, "left").withColumn("component", F.coalesce("component", node))
 
 
+def _by_number(links: DataFrame, near: str) -> DataFrame:
+    """`connected_components` for nodes that are not whole numbers, which get one for the time being."""
+    nodes = links.select(F.explode(F.array("a", "b")).alias("name")).distinct()
+    nodes = materialize(nodes.withColumn("number", F.monotonically_increasing_id()), "nodes")
+
+    def translate(frame: DataFrame, columns: list[str], source: str, target: str) -> DataFrame:
+        for column in columns:
+            joined = join_skewed(frame, nodes.withColumnRenamed(source, column), [column])
+            frame = joined.withColumn(column, F.col(target)).drop(target)
+        return frame
+
+    numbered = connected_components(translate(links, ["a", "b"], "name", "number"), near)
+    return translate(numbered, ["node", "component"], "number", "name")
+
+
 def connected_components(links: DataFrame, near: str = "b") -> DataFrame:
     """Give each node of the bigint links (`a`, `b`) a `component`: the id of some node in it.
 

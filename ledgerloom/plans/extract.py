@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from ledgerloom.concurrency import for_each
+from ledgerloom.functions.dates import DateFormats
 from ledgerloom.quality.validation import load_raw_table
 from ledgerloom.sources.delivery import Delivery
 from ledgerloom.sources.feeds import FEEDS, Feed
@@ -25,7 +26,7 @@ def extract(delivery: Delivery, warehouse: Warehouse) -> DataFrame:
     return load_feeds(lambda feed: delivery.read(warehouse.spark, feed), warehouse, delivery.date_format)
 
 
-def load_feeds(read: Callable[[Feed], DataFrame], warehouse: Warehouse, date_format: str | None = None) -> DataFrame:
+def load_feeds(read: Callable[[Feed], DataFrame], warehouse: Warehouse, date_format: DateFormats = None) -> DataFrame:
     """Replace each raw table with the validated rows that `read` gives for its feed, and `load_report`."""
     found = for_each(warehouse.spark, FEEDS, lambda feed: load_raw_table(read(feed), feed, warehouse, date_format))
     rows = [

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.dates import DateFormats
 from ledgerloom.functions.text import quoted
 from ledgerloom.operators.cleaning import all_of, parse_dates
 from ledgerloom.sources.feeds import Feed
@@ -31,9 +32,10 @@ class Validation:
     amount_dropped: int
     rows_loaded: int
     null_dates: int
+    lost_dates: dict[str, int]
 
     def report(self) -> None:
-        """Warn of nulls, repeated rows and negative amounts, and log the row counts."""
+        """Warn of nulls, repeated rows, negative amounts and unreadable dates, and log the row counts."""
         if self.nulls:
             log.warning("%s: nulls in %s", self.feed, _listed(self.nulls))
         if self.repeats_dropped:
@@ -41,6 +43,8 @@ class Validation:
         if self.negatives:
             found = _listed(self.negatives)
             log.warning("%s: negative amounts in %s; dropped %d rows", self.feed, found, self.amount_dropped)
+        if self.lost_dates:
+            log.warning("%s: loaded rows lost unreadable dates in %s", self.feed, _listed(self.lost_dates))
         log.info("%s: read %d rows, loaded %d", self.feed, self.rows_read, self.rows_loaded)
 
 
@@ -54,7 +58,7 @@ def validated(rows: DataFrame, feed: Feed) -> DataFrame:
     return parse_dates(rows.where(all_of(_not_negative(_enforced_amounts(rows, feed)))).distinct(), feed)
 
 
-def load_raw_table(rows: DataFrame, feed: Feed, warehouse: Warehouse, date_format: str | None = None) -> Validation:
+def load_raw_table(rows: DataFrame, feed: Feed, warehouse: Warehouse, date_format: DateFormats = None) -> Validation:
     """Replace the raw table named after `feed` with its `validated` rows, and report what was found.
 
     Rows are counted on their way out, after the one shuffle: in the writing stage, Spark counts a task
@@ -65,6 +69,9 @@ def load_raw_table(rows: DataFrame, feed: Feed, warehouse: Warehouse, date_forma
     measures |= {f"null {name}": f"sum(if({quoted(name)} IS NULL, _copies, 0))" for name in rows.columns}
     for turn, name in enumerate(enforced):
         measures[f"negative {name}"] = f"count_if({' AND '.join([*_not_negative(enforced[:turn]), f'{name} < 0'])})"
+    dates = [name for name in feed.dates if name in rows.columns]
+    for name in dates:
+        measures[f"written {name}"] = f"count_if({' AND '.join([*_not_negative(enforced), f'{name} IS NOT NULL'])})"
 
     observation = Observation()
     survivors = (
@@ -74,13 +81,13 @@ def load_raw_table(rows: DataFrame, feed: Feed, warehouse: Warehouse, date_forma
         .where(all_of(_not_negative(enforced)))
         .drop("_copies")
     )
-    dates = [name for name in feed.dates if name in rows.columns]
-    year = F.year(dates[0]) if feed.is_journal and dates else None
-    stored = warehouse.write(feed.name, parse_dates(survivors, feed, date_format), year)
+    day = dates[0] if feed.is_journal and dates else None
+    stored = warehouse.write(feed.name, parse_dates(survivors, feed, date_format), day)
 
     rows_loaded, *dated = stored.select(F.count("*"), *map(F.count, dates)).first()
     # Of an empty feed nothing is observed.
     seen = Counter(observation.get if rows_loaded or enforced else {})
+    lost = {name: seen[f"written {name}"] - count for name, count in zip(dates, dated, strict=True)}
     validation = Validation(
         feed=feed.name,
         rows_read=seen["read"],
@@ -90,6 +97,7 @@ def load_raw_table(rows: DataFrame, feed: Feed, warehouse: Warehouse, date_forma
         amount_dropped=seen["distinct"] - rows_loaded,
         rows_loaded=rows_loaded,
         null_dates=sum(rows_loaded - count for count in dated),
+        lost_dates={name: count for name, count in lost.items() if count},
     )
     validation.report()
     return validation

@@ -1,18 +1,19 @@
 """The daily delivery: a folder with one CSV export per feed."""
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from ledgerloom.functions.text import csv_fields, null_if_marker, quoted
+from ledgerloom.functions.dates import DateFormats
+from ledgerloom.functions.text import null_if_marker, quoted
+from ledgerloom.sources.csv_files import read_csv
 from ledgerloom.sources.feeds import FEEDS, Feed
 from ledgerloom.sources.files import Files
 from ledgerloom.sources.tables import nan_as_null
 
-# One task parses a file of this size about as fast as a job finds out whether it can be split.
-UNSPLIT_BYTES = 8 * 2**20
+# A folder can say how its feeds are written, in a JSON object with `text_ids` or `date_format`.
+DESCRIPTION = "delivery.json"
 
 # A quote within a field is doubled, and no other character escapes anything.
 _DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
@@ -22,13 +23,19 @@ _DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 class Delivery:
     """A folder in which each feed's `file_name` is a CSV file with a header, or a folder of such files.
 
-    With `text_ids`, ids are kept as written instead of being read as whole numbers. `date_format` is a
-    Spark datetime pattern, for exports whose dates are not yyyy-M-d.
+    With `text_ids`, ids are kept as written instead of being read as whole numbers. `date_format` is for dates
+    that are not yyyy-M-d: a Spark datetime pattern for all of them, or one for each column that it names.
     """
 
     folder: str
     text_ids: bool = False
-    date_format: str | None = None
+    date_format: DateFormats = None
+
+    @classmethod
+    def described_in(cls, spark: SparkSession, folder: str) -> "Delivery":
+        """The delivery in a folder, as its `DESCRIPTION` has it, if there is one."""
+        files, path = Files(spark), f"{folder}/{DESCRIPTION}"
+        return cls(folder, **json.loads(files.read_text(path))) if files.exists(path) else cls(folder)
 
     def path(self, feed: Feed) -> str:
         return f"{self.folder.rstrip('/')}/{feed.file_name}"
@@ -51,7 +58,7 @@ class Delivery:
         does not declare are kept as text. A value that is not of its column's type fails the job
         rather than vanishing from the books.
         """
-        written = _read_as_text(spark, self.path(feed))
+        written = read_csv(spark, self.path(feed))
         aliases = {alias: name for alias, name in feed.header_aliases.items() if name not in written.columns}
         names = [aliases.get(name, name) for name in written.columns]
         text = written.select([null_if_marker(quoted(name)) for name in written.columns]).toDF(*names)
@@ -72,36 +79,3 @@ class Delivery:
             return quoted(name)
         complaint = f"raise_error('{feed.file_name}: {name} is not a {kind}: ' || {name})"
         return f"coalesce(try_cast({name} AS {kind}), CASE WHEN trim({name}) != '' THEN {complaint} END) AS {name}"
-
-
-def _read_as_text(spark: SparkSession, path: str) -> DataFrame:
-    """A text column for each name in the header. A short line is filled with nulls, and a long one fails the job.
-
-    Spark would cut a long line short, leaving every value after the stray comma in the wrong column.
-    """
-    reader = spark.read.options(**_DIALECT, multiLine=not _should_split(spark, path))
-    header = reader.csv(path).columns
-    if not header:
-        raise ValueError(f"{path} has no header")
-    schema = StructType([StructField(name, StringType()) for name in (*header, "_misfit")])
-    rows = reader.csv(path, schema, enforceSchema=False, columnNameOfCorruptRecord="_misfit")
-
-    line = F.regexp_replace("_misfit", r"[\r\n]", "")
-    is_too_long = F.col("_misfit").isNotNull() & (F.array_size(csv_fields(line)) > len(header))
-    # Naming the first field also keeps a plain count possible: Spark refuses to read `_misfit` alone.
-    first = F.col(quoted(header[0]))
-    complaint = F.format_string("Row %s of %s has more fields than its header: %s", first, F.lit(path), line)
-    return rows.where(F.when(is_too_long, F.raise_error(complaint)).otherwise(True)).drop("_misfit")
-
-
-def _should_split(spark: SparkSession, path: str) -> bool:
-    """Whether a task per file would leave cores idle, and files may be cut at any line end.
-
-    They may if no quoted field runs across one.
-    """
-    sizes = Files(spark).sizes(path)
-    fair_share = sum(sizes) / spark.sparkContext.defaultParallelism
-    if max(sizes, default=0) <= max(UNSPLIT_BYTES, 2 * fair_share):
-        return False
-    leaves_quote_open = """(length(value) - length(replace(value, '"'))) % 2 = 1"""
-    return spark.read.text(path).where(leaves_quote_open).isEmpty()

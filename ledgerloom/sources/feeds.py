@@ -1,5 +1,6 @@
 """The declared layout of every input table, and what each column means to the cleaning rules."""
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -49,6 +50,11 @@ class Feed(Table):
         return [name for name in self.columns if name.endswith("_id")]
 
 
+def with_text_ids(schema: str) -> str:
+    """A schema in which the business's ids are text. An `update_id` numbers a change log and stays a number."""
+    return re.sub(r"\b(?!update_id)(\w+_id) bigint", r"\1 string", schema)
+
+
 TRANSACTIONS = Feed(
     "src_transactions",
     {
@@ -201,4 +207,31 @@ FX_RATES = Table(
     {"conv_rate_key": "bigint", "currency_key": "bigint", "date_key": "int", "usd_conv_rate": "double"},
 )
 
-TABLES = (*FEEDS, SUBSCRIPTION_UPDATES, CUSTOMER_UPDATES, EXPENSE_CSV_LINES, CURRENCIES, FX_RATES)
+PAYMENT_REMITTANCES = Table(
+    "payment_remittances", {"payment_id": "bigint", "currency_key": "bigint", "total_local_currency": "double"}
+)
+
+BUDGET_LINES = Table(
+    "budget_lines",
+    {
+        "budget_line_id": "bigint",
+        "budget_month": "string",
+        "country": "string",
+        "kind": "string",
+        "category": "string",
+        "planned_usd": "double",
+    },
+    dates=("budget_month",),
+    labels=("country", "kind", "category"),
+)
+
+TABLES = (
+    *FEEDS,
+    SUBSCRIPTION_UPDATES,
+    CUSTOMER_UPDATES,
+    EXPENSE_CSV_LINES,
+    CURRENCIES,
+    FX_RATES,
+    PAYMENT_REMITTANCES,
+    BUDGET_LINES,
+)

@@ -1,11 +1,14 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# The folders and files that this application has made, and that it may therefore remove again.
+_own_paths: set[str] = set()
+
 
 class Files:
     """Paths resolved through the session's Hadoop configuration: local, HDFS or object storage."""
@@ -29,11 +32,6 @@ class Files:
             return []
         return sorted(entry.getPath().getName() for entry in system.listStatus(located))
 
-    def sizes(self, path: str) -> list[int]:
-        """The bytes in a file, or in each file of a folder."""
-        system, located = self._locate(path)
-        return [entry.getLen() for entry in system.listStatus(located)]
-
     def read_text(self, path: str) -> str:
         system, located = self._locate(path)
         stream = system.open(located)
@@ -42,19 +40,21 @@ class Files:
         finally:
             stream.close()
 
-    def write_text(self, path: str, text: str) -> None:
+    def write_text(self, path: str, pieces: Iterable[str]) -> None:
         system, located = self._locate(path)
         stream = system.create(located, True)
         try:
-            stream.write(bytearray(text.encode()))
+            for piece in pieces:
+                stream.write(bytearray(piece.encode()))
         finally:
             stream.close()
 
     def publish_text(self, path: str, text: str) -> None:
         """Create a new file that readers see whole or not at all. Fails if it exists."""
         draft = f"{path}.draft"
-        self.write_text(draft, text)
+        self.write_text(draft, [text])
         self.publish(draft, path)
+        _own_paths.add(path)
 
     def publish(self, draft: str, path: str) -> None:
         """Give a finished file or folder the name under which readers look for it. Fails if that is taken."""
@@ -72,7 +72,7 @@ class Files:
 
     def make_temporary_folder(self, parent: str, prefix: str) -> str:
         """Create a folder of a new name that is removed again when the application ends, and return it."""
-        folder = self._make_new_folder(parent, prefix)
+        folder = self.make_new_folder(parent, prefix)
         system, located = self._locate(folder)
         system.deleteOnExit(located)
         return folder
@@ -80,14 +80,22 @@ class Files:
     @contextmanager
     def temporary_folder(self, parent: str, prefix: str) -> Iterator[str]:
         """A folder of a new name that is removed again when the block ends."""
-        folder = self._make_new_folder(parent, prefix)
+        folder = self.make_new_folder(parent, prefix)
         try:
             yield folder
         finally:
-            system, located = self._locate(folder)
-            system.delete(located, True)
+            self.remove_own(folder)
 
-    def _make_new_folder(self, parent: str, prefix: str) -> str:
+    def make_new_folder(self, parent: str, prefix: str) -> str:
+        """Create a folder of a new name, and return it."""
         folder = f"{parent}/{prefix}-{uuid4().hex}"
         self.make_folder(folder)
+        _own_paths.add(folder)
         return folder
+
+    def remove_own(self, path: str) -> None:
+        """Remove what this application made: a published text, a new folder or an entry of one. Nothing else."""
+        if path in _own_paths or path.rpartition("/")[0] in _own_paths:
+            system, located = self._locate(path)
+            system.delete(located, True)
+            _own_paths.discard(path)

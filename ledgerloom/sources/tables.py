@@ -8,15 +8,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ledgerloom.sources.feeds import Table
+from ledgerloom.sources.feeds import Table, with_text_ids
 
 
-def read_table(spark: SparkSession, data_dir: str, table: Table, narrow: Column | None = None) -> DataFrame:
+def read_table(
+    spark: SparkSession, data_dir: str, table: Table, narrow: Column | None = None, text_ids: bool = False
+) -> DataFrame:
     """The rows of `<data_dir>/<table>.parquet` as delivered.
 
     `narrow` filters the stored values before anything is derived from them, so it reaches the scan.
     """
-    rows = spark.read.schema(table.schema).parquet(f"{data_dir}/{table.name}.parquet")
+    schema = with_text_ids(table.schema) if text_ids else table.schema
+    rows = spark.read.schema(schema).parquet(f"{data_dir}/{table.name}.parquet")
     return nan_as_null(rows if narrow is None else rows.where(narrow), table)
 
 

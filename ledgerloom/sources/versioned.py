@@ -1,99 +1,109 @@
-"""A Parquet table that is changed in place, for jobs that keep a result up to date."""
+"""A Parquet table that is kept up to date by merges, each of which costs only the files that it touches."""
 
-import json
+from collections import defaultdict
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from posixpath import basename
-from uuid import uuid4
+from itertools import groupby
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.search import rank_among
 from ledgerloom.operators.joins import join_skewed, union_all
-from ledgerloom.sources.files import Files
-from ledgerloom.sources.scratch import materialize
-from ledgerloom.sources.tables import small_frame
+from ledgerloom.sources.versions import Version, Versions
 from ledgerloom.sources.warehouse import Warehouse
 
-# Up to this many files, rewriting them all is quicker than finding out which of them a merge touches.
-FEW_FILES = 4
+# The keys that a part should hold. One is split when it has half as many again, and small neighbours are joined.
+KEYS_PER_PART = 2_000_000
 
+_SAMPLES_PER_PART = 16
 
-@dataclass(frozen=True)
-class Version:
-    """The `files` that make up the table, and the stream `batch` that it is up to date with."""
-
-    number: int = 0
-    files: Sequence[str] = ()
-    batch: int = -1
+Change = Callable[[DataFrame], DataFrame]
 
 
 class VersionedTable:
-    """A table with one writer, in which a change writes new files and then publishes a new list of files.
+    """A table whose parts hold consecutive ranges of a `key` that is never null.
 
-    Readers, and a job that restarts after a failure, therefore see each change whole or not at all.
-    Files that later versions no longer list are left in place for readers that are still at work.
+    A part's range runs from its `start` up to the next part's, so every key, stored or new, belongs to one part, and
+    small files cannot pile up. Without a key the table is one part, as suits a summary that changes as a whole.
+    A change that names a stream `batch` is skipped if the table is already up to date with that.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str, schema: str):
-        self._spark = warehouse.spark
-        self._files = Files(warehouse.spark)
-        self._path = warehouse.path(name)
-        self._schema = schema
+    def __init__(self, warehouse: Warehouse, name: str, schema: str, key: str | None = None):
+        self._versions = Versions(warehouse.spark, warehouse.path(name))
+        self._schema = warehouse.typed(schema)
+        self._key = key
 
     def version(self) -> Version:
-        """The latest version. That of a table nobody has written to has the number 0."""
-        published = [name for name in self._files.names(f"{self._path}/_versions") if name.endswith(".json")]
-        if not published:
-            return Version()
-        return Version(**json.loads(self._files.read_text(f"{self._path}/_versions/{published[-1]}")))
+        return self._versions.latest()
 
     def read(self) -> DataFrame:
-        return self._scan(self.version().files)
-
-    def update(self, change: Callable[[DataFrame], DataFrame], batch: int) -> None:
-        """Replace all rows with `change` of them, unless this or a later batch has already done so."""
-        current = self.version()
-        if batch > current.batch:
-            self._publish(current, [], change(self._scan(current.files)), batch)
+        return self._versions.scan(self.version().parts, self._schema)
 
-    def merge(self, changes: DataFrame, key: str, resolve: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the rows of each key in `changes` with what `resolve` makes of its stored and new rows.
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The stored rows of the keys that occur in `keys`, read from their parts only."""
+        parts = self.version().parts
+        stored = self._versions.scan([parts[at] for at in self._owners(parts, keys)], self._schema)
+        return join_skewed(stored, keys.select(self._key).distinct(), [self._key], "semi")
 
-        Only files that hold such a key are rewritten; of the others, nothing but the key column is read.
-        """
+    def update(self, change: Change, batch: int | None = None, keys: DataFrame | None = None) -> None:
+        """Replace all rows with `change` of them, or only the rows of the parts that the given `keys` belong to."""
         current = self.version()
-        keys, touched = changes.select(key).distinct(), set(current.files)
-        if len(current.files) > FEW_FILES:
-            keys, touched = self._locate(keys, current.files)
-        if touched:
-            stored = self._scan(sorted(touched))
-            earlier = join_skewed(stored, keys, [key], "semi")
-            unchanged = join_skewed(stored.withColumn("_file", F.hash("_metadata.file_name")), keys, [key], "anti")
-            if len(touched) > FEW_FILES:
-                # A join by shuffle would mix old rows with recent ones, and the next merge touch them all.
-                unchanged = unchanged.hint("rebalance", "_file")
-            rows = union_all([unchanged.drop("_file"), resolve(union_all([earlier, changes]))])
+        if batch is not None and batch <= current.batch:
+            return
+        touched = range(len(current.parts)) if keys is None else self._owners(current.parts, keys)
+        stored = self._versions.scan([current.parts[at] for at in touched], self._schema)
+        rows = change(stored)
+        if not self._key:
+            parts = [{"path": self._versions.write(rows)}]
+        elif touched or not current.parts:
+            census = rows if keys is None else union_all([stored.select(self._key), keys.select(self._key)])
+            parts = self._rewrite(current.parts or [{"start": None}], set(touched or [0]), rows, census)
         else:
-            rows = resolve(changes)
-        self._publish(current, [name for name in current.files if name not in touched], rows, current.batch)
-
-    def _locate(self, keys: DataFrame, files: Sequence[str]) -> tuple[DataFrame, set[str]]:
-        """Those of `keys` that are stored, which are often few enough to broadcast, and the files they are in."""
-        stored = self._scan(files).select(*keys.columns, "_metadata.file_name")
-        found = materialize(join_skewed(stored, keys, keys.columns, "semi").distinct(), "stored-keys")
-        names = {row.file_name for row in found.select("file_name").distinct().collect()}
-        return found.drop("file_name"), {name for name in files if basename(name) in names}
-
-    def _scan(self, files: Sequence[str]) -> DataFrame:
-        if not files:
-            return small_frame(self._spark, [], self._schema)
-        return self._spark.read.schema(self._schema).parquet(*[f"{self._path}/{name}" for name in files])
-
-    def _publish(self, current: Version, kept: list[str], rows: DataFrame, batch: int) -> None:
-        number = current.number + 1
-        folder = f"{number:010d}-{uuid4().hex[:8]}"
-        rows.write.parquet(f"{self._path}/{folder}")
-        written = [name for name in self._files.names(f"{self._path}/{folder}") if name.endswith(".parquet")]
-        version = Version(number, kept + [f"{folder}/{name}" for name in written], batch)
-        self._files.publish_text(f"{self._path}/_versions/{number:010d}.json", json.dumps(vars(version)))
+            parts = current.parts
+        self._versions.publish(current, parts, -1 if batch is None else batch)
+
+    def merge(self, changes: DataFrame, resolve: Change) -> None:
+        """Replace the rows of each key in `changes` with what `resolve` makes of its stored and new rows."""
+        keys = changes.select(self._key).distinct()
+
+        def merged(stored: DataFrame) -> DataFrame:
+            earlier, unchanged = (join_skewed(stored, keys, [self._key], how) for how in ("semi", "anti"))
+            return union_all([unchanged, resolve(union_all([earlier, changes]))])
+
+        self.update(merged, keys=changes)
+
+    def _owners(self, parts: Sequence[dict], keys: DataFrame) -> list[int]:
+        if len(parts) < 2:
+            return list(range(len(parts)))
+        return sorted(row[0] for row in keys.select(self._owner(parts, keys)).distinct().collect())
+
+    def _owner(self, parts: Sequence[dict], rows: DataFrame) -> Column:
+        return rank_among(F.col(self._key), [part["start"] for part in parts[1:]], rows.schema[self._key].dataType)
+
+    def _rewrite(self, parts: Sequence[dict], touched: set[int], rows: DataFrame, census: DataFrame) -> list[dict]:
+        """Write `rows` in place of the `touched` parts. Each run of those is cut anew by a sample of its keys."""
+        step = max(KEYS_PER_PART // _SAMPLES_PER_PART, 1)
+        sample = census.select(self._key).where(F.xxhash64(self._key) % step == 0).distinct()
+        sampled = defaultdict(list)
+        for _, owner, text in sorted(sample.select("*", self._owner(parts, rows), sample[0].cast("string")).collect()):
+            sampled[owner].append(text)
+
+        planned = []
+        for is_touched, run in groupby(range(len(parts)), touched.__contains__):
+            run = list(run)
+            if is_touched:
+                planned += [{"start": start} for start in (parts[run[0]]["start"], *_cuts(run, sampled, step))]
+            else:
+                planned += [parts[at] for at in run]
+
+        dealt = rows.withColumn("part", self._owner(planned, rows)).hint("rebalance", "part")
+        folder = self._versions.write(dealt.sortWithinPartitions("part", self._key), "part")
+        for path in self._versions.names(folder):
+            planned[int(path.rpartition("=")[2])]["path"] = path
+        return [part for part in planned if "path" in part]
+
+
+def _cuts(run: list[int], sampled: dict[int, list[str]], step: int) -> list[str]:
+    keys = [key for owner in run for key in sampled[owner]]
+    pieces = round(len(keys) * step / KEYS_PER_PART)
+    return [keys[len(keys) * piece // pieces] for piece in range(1, pieces)]

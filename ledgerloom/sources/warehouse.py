@@ -1,14 +1,19 @@
-"""The folder of Parquet tables that the batch jobs fill and read."""
+"""The folder of Parquet tables that the jobs fill and read."""
+
+from collections.abc import Iterator
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
+from ledgerloom.functions.dates import key_year
 from ledgerloom.functions.period import Days
+from ledgerloom.sources.feeds import with_text_ids
 from ledgerloom.sources.files import Files
 from ledgerloom.sources.scratch import scratch_path
+from ledgerloom.sources.versions import RECORDS, Versions
 
 # The partition column of the tables that grow with time. It is null for undated rows.
 BOOKING_YEAR = "booking_year"
@@ -19,31 +24,37 @@ class UnreadableTable(RuntimeError):
 
 
 class Warehouse:
-    """Tables by name, one folder each. Without a `root` they go to a new scratch folder."""
+    """Tables by name, one folder each. Without a `root` they go to a new scratch folder.
+
+    With `text_ids`, the tables of merges and streams keep the business's ids as text, not as whole numbers.
+    """
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    def __init__(self, spark: SparkSession, root: str | None = None, text_ids: bool = False):
         self.spark = spark
         self.root = (root or scratch_path(spark, "warehouse")).rstrip("/")
-        self._written: dict[str, StructType] = {}
+        self.text_ids = text_ids
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def write(self, name: str, rows: DataFrame, year: Column | None = None) -> DataFrame:
-        """Replace the table and return it as stored. Given each row's `year`, it is partitioned by that.
+    def typed(self, schema: str) -> str:
+        """A declared schema with the ids that this warehouse keeps."""
+        return with_text_ids(schema) if self.text_ids else schema
 
-        Reports cover whole years, so years are what they skip. There are also few enough of them for
-        each task to write its own files, where months or days would call for a shuffle first.
+    def write(self, name: str, rows: DataFrame, day: str | None = None) -> DataFrame:
+        """Replace the table and return it as stored. Until the write has succeeded, readers get the earlier one.
+
+        `day` names a date or yyyymmdd column. The table is then partitioned by its year, of which there are few
+        enough for each task to write its own files, and sorted by it within each file, so that Parquet can skip
+        the other months.
         """
-        partitions = [] if year is None else [BOOKING_YEAR]
-        if partitions:
-            rows = rows.withColumn(BOOKING_YEAR, year)
-        rows.write.option("partitionOverwriteMode", "static").parquet(self.path(name), "overwrite", partitions or None)
-        if partitions and not any(entry.startswith(BOOKING_YEAR) for entry in Files(self.spark).names(self.path(name))):
-            # A partitioned write of no rows leaves no file from which a later job could learn the columns.
-            rows.limit(0).write.parquet(self.path(name), mode="append")
-        self._written[name] = rows.schema
-        return self.read(name)
+        if day:
+            year = F.year(day) if rows.schema[day].dataType == DateType() else key_year(day)
+            rows = rows.withColumn(BOOKING_YEAR, year).sortWithinPartitions(BOOKING_YEAR, day)
+        versions = self._versions(name)
+        part = {"path": versions.write(rows, day and BOOKING_YEAR), "schema": rows.schema.jsonValue()}
+        versions.publish(versions.latest(), [part])
+        return versions.scan([part], rows.schema).drop(BOOKING_YEAR)
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the table and make it available to `spark.sql` under its name."""
@@ -58,12 +69,16 @@ class Warehouse:
             rows = rows.where(F.col(BOOKING_YEAR).between(period.first_day.year, period.last_day.year))
         return rows.drop(BOOKING_YEAR)
 
+    def location(self, name: str) -> str:
+        """The plain Parquet folder that holds the table at present, for other tools."""
+        return self._versions(name).path(self._part(name)["path"])
+
     def has(self, name: str) -> bool:
-        """Whether the table has been written completely."""
-        return Files(self.spark).exists(f"{self.path(name)}/_SUCCESS")
+        """Whether `write` has stored such a table."""
+        return any("schema" in part for part in self._versions(name).latest().parts)
 
     def tables(self) -> list[str]:
-        """The names of all completely written tables."""
+        """The names of all tables that `write` has stored."""
         return [name for name in Files(self.spark).names(self.root) if self.has(name)]
 
     def attach(self) -> None:
@@ -71,9 +86,27 @@ class Warehouse:
         for name in self.tables():
             self._open(name).createOrReplaceTempView(name)
 
+    def obsolete(self) -> Iterator[str]:
+        """What earlier runs left behind and no table, merged or streamed ones included, needs any longer."""
+        files = Files(self.spark)
+        for name in files.names(self.root):
+            entries = files.names(self.path(name))
+            for table in [name] if RECORDS in entries else [f"{name}/{entry}" for entry in entries]:
+                if files.exists(self.path(f"{table}/{RECORDS}")):
+                    yield from self._versions(table).obsolete()
+
+    def _versions(self, name: str) -> Versions:
+        return Versions(self.spark, self.path(name))
+
+    def _part(self, name: str) -> dict:
+        parts = [part for part in self._versions(name).latest().parts if "schema" in part]
+        if not parts:
+            raise UnreadableTable(f"There is no table {name} in {self.root}")
+        return parts[0]
+
     def _open(self, name: str) -> DataFrame:
-        reader = self.spark.read.schema(self._written[name]) if name in self._written else self.spark.read
+        part = self._part(name)
         try:
-            return reader.parquet(self.path(name))
+            return self._versions(name).scan([part], StructType.fromJson(part["schema"]))
         except (PySparkException, Py4JJavaError) as error:
             raise UnreadableTable(f"Cannot read {name} from {self.root}") from error

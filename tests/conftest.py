@@ -10,6 +10,11 @@ from tests.messy import messy_rows
 from tests.support import write_tables
 
 
+def pytest_sessionstart() -> None:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise pytest.UsageError("Set TEST_DATA_DIR to the folder that holds the samples sf0.001, sf0.01 and sf0.1")
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {

@@ -112,6 +112,13 @@ def messy_rows(seed: int = 1) -> dict[str, list[dict]]:
         day = make.mostly([20240201, 20240208, 20240231, 20240601, 20241109])
         return [make.id(5), make.id(3), day, make.mostly([0.5, 1.25, 3.0])]
 
+    def remittance(number: int) -> list:
+        return [number, make.id(4), make.amount()]
+
+    def budget_line(_: int) -> list:
+        labels = [make.country(), make.label("Revenue", "Spend", "Capital"), make.label("Marketing", "Reserve")]
+        return [make.id(150), make.day(), *labels, make.amount()]
+
     return dict(
         [
             make.rows(feeds.TRANSACTIONS, 700, sale),
@@ -125,5 +132,7 @@ def messy_rows(seed: int = 1) -> dict[str, list[dict]]:
             make.rows(feeds.CURRENCIES, 8, currency),
             make.rows(feeds.FX_RATES, 40, rate),
             make.csv_lines(),
+            make.rows(feeds.PAYMENT_REMITTANCES, 350, remittance),
+            make.rows(feeds.BUDGET_LINES, 200, budget_line),
         ]
     )

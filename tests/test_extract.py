@@ -11,9 +11,8 @@ from pyspark.errors import PySparkException
 from ledgerloom.plans.extract import LOAD_REPORT, extract
 from ledgerloom.quality import validation
 from ledgerloom.quality.validation import load_raw_table, validated
-from ledgerloom.sources import delivery as delivery_module
 from ledgerloom.sources.delivery import Delivery
-from ledgerloom.sources.feeds import EXPENSES, FEEDS, PAYMENTS, TRANSACTIONS
+from ledgerloom.sources.feeds import EXPENSES, FEEDS, PAYMENTS, SUBSCRIPTIONS, TRANSACTIONS
 from ledgerloom.sources.tables import nan_as_null
 from ledgerloom.sources.warehouse import Warehouse
 from tests.support import assert_rows, expense, frame, sale, write_delivery
@@ -70,15 +69,6 @@ def test_a_value_of_the_wrong_type_fails_rather_than_vanishes(spark, tmp_path):
     assert_rows(read_csv(spark, tmp_path, PAYMENTS, "payment_id\nP-1\n", text_ids=True), [("P-1",)])
 
 
-@pytest.mark.parametrize("unsplit_bytes", [0, 1000])
-def test_a_short_line_is_filled_and_a_long_one_fails(spark, tmp_path, monkeypatch, unsplit_bytes):
-    monkeypatch.setattr(delivery_module, "UNSPLIT_BYTES", unsplit_bytes)
-    header = "expense_id,provider,category\n"
-    assert_rows(read_csv(spark, tmp_path, EXPENSES, header + '1,"Acme, Ltd"\n'), [(1, "Acme, Ltd", None)])
-    with pytest.raises(PySparkException, match="more fields than its header: 1,Acme, Ltd"):
-        read_csv(spark, tmp_path, EXPENSES, header + '1,Acme, Ltd,"Rent"\n').collect()
-
-
 def test_dates_may_come_in_another_named_format(warehouse, tmp_path):
     payments = "payment_id,payment_date\n1,10/03/2024 02:30\n2,30/02/2024 10:00\n3,2024-03-10\n"
     folder = write_delivery(tmp_path / "in", payments=payments).folder
@@ -98,14 +88,14 @@ def test_an_export_reads_back_exactly(spark, tmp_path):
     assert set(delivery.read(spark, EXPENSES).collect()) == set(original.collect())
 
 
-@pytest.mark.parametrize(("provider", "is_split"), [("one, line", True), ("two\nlines", False)])
-def test_a_large_file_is_split_unless_a_field_spans_lines(spark, tmp_path, configure, monkeypatch, provider, is_split):
-    configure({"spark.sql.files.maxPartitionBytes": "1000"})
-    monkeypatch.setattr(delivery_module, "UNSPLIT_BYTES", 1000)
-    text = "expense_id,provider\n" + "".join(f'{at},"{provider}"\n' for at in range(300))
-    rows = read_csv(spark, tmp_path, EXPENSES, text)
-    assert (rows.rdd.getNumPartitions() > 1) == is_split
-    assert_rows(rows, [(at, provider) for at in range(300)])
+def test_each_column_may_have_its_own_format_and_lost_dates_are_warned_of(spark, warehouse, tmp_path, caplog):
+    header = "subscription_id,start_date,end_date\n"
+    rows = read_csv(spark, tmp_path, SUBSCRIPTIONS, header + "1,2024-3-1,2/4/2024\n2,,2024-4-2\n3,1/3/2024,soon\n")
+    with caplog.at_level(logging.WARNING):
+        load_raw_table(rows, SUBSCRIPTIONS, warehouse, {"end_date": "d/M/yyyy"})
+    expected = [(1, date(2024, 3, 1), date(2024, 4, 2)), (2, None, None), (3, None, None)]
+    assert_rows(warehouse.read(SUBSCRIPTIONS.name), expected)
+    assert "lost unreadable dates in start_date (1), end_date (2)" in caplog.text
 
 
 def test_rules_for_columns_that_a_file_lacks_are_skipped(spark, warehouse, tmp_path):

@@ -1,14 +1,18 @@
 """Stored tables, and reports that start from them or from CSV exports instead of from feed tables."""
 
 import re
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from ledgerloom.books import Books
 from ledgerloom.catalog import all_queries
 from ledgerloom.functions.period import Period
 from ledgerloom.plans.extract import extract, load_feeds
+from ledgerloom.sources import files as files_module
 from ledgerloom.sources.warehouse import Warehouse
 from tests.support import CLEAN_CSV, assert_matches_definition, assert_rows, write_delivery
 
@@ -38,19 +42,57 @@ def test_a_report_on_raw_tables_reads_one_year_and_shuffles_only_its_totals(spar
 
 def test_replacing_a_table_removes_the_years_that_it_no_longer_has(spark, warehouse, configure):
     configure({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
-    warehouse.write("years", spark.range(2020, 2025), year=F.col("id"))
-    assert_rows(warehouse.read("years", Period.of(2021, 2022)), [(2021,), (2022,)])
-    assert_rows(warehouse.write("years", spark.range(2024, 2025), year=F.col("id")), [(2024,)])
+    warehouse.write("days", spark.range(20200101, 20250101, 10000), day="id")
+    assert_rows(warehouse.read("days", Period.of(2021, 2022)), [(20210101,), (20220101,)])
+    assert_rows(warehouse.write("days", spark.range(20240101, 20240102), day="id"), [(20240101,)])
 
 
 @pytest.mark.parametrize("rows", [0, 2])
 def test_a_later_job_can_read_a_table_without_any_year(spark, warehouse, rows):
-    warehouse.write("undated", spark.range(rows), year=F.lit(None).cast("int"))
+    warehouse.write("undated", spark.range(rows).withColumn("day", F.lit(None).cast("date")), day="day")
     later = Warehouse(spark, warehouse.root)
-    assert_rows(later.read("undated"), zip(range(rows)))
+    assert_rows(later.read("undated").drop("day"), zip(range(rows)))
     assert_rows(later.read("undated", Period.of(2024)), [])
 
 
+def test_a_write_that_fails_halfway_leaves_the_earlier_table_readable(spark, warehouse):
+    warehouse.write("numbers", spark.range(3))
+    broken = spark.range(80, numPartitions=8).select(F.when(F.col("id") == 79, F.raise_error("disk full")).otherwise(1))
+    with pytest.raises(PySparkException, match="disk full"):
+        warehouse.write("numbers", broken.toDF("id"))
+    assert_rows(Warehouse(spark, warehouse.root).read("numbers"), zip(range(3)))
+    (debris,) = warehouse.obsolete()
+    assert debris != warehouse.location("numbers")
+
+
+def test_journals_are_sorted_by_date_within_their_files(spark, raw_dir):
+    files = list(Path(Warehouse(spark, raw_dir).location("src_transactions")).glob("booking_year=2024/*.parquet"))
+    days = [pq.read_table(file)["transaction_date"].to_pylist() for file in files]
+    assert days and all(len(set(stored)) > 1 and stored == sorted(stored) for stored in days)
+
+
+def test_only_versions_of_the_same_run_are_removed_and_the_others_are_listed(spark, warehouse, monkeypatch):
+    warehouse.write("numbers", spark.range(1))
+    from_an_earlier_run = warehouse.location("numbers")
+    monkeypatch.setattr(files_module, "_own_paths", set())
+    for count in range(2, 7):
+        warehouse.write("numbers", spark.range(count))
+    assert len(list(Path(warehouse.path("numbers")).glob("rows-*"))) == 3
+    assert list(warehouse.obsolete()) == [warehouse.path("numbers/_versions/0000000001.json"), from_an_earlier_run]
+
+
+def test_a_folder_may_declare_text_ids_and_its_date_formats(spark, tmp_path):
+    header = CLEAN_CSV["subscriptions"].splitlines()[0]
+    terms = ["S2,C1,,2024-1-1,1/2/2024,,1", "S1,C1,,2024-2-1,,,1", "S3,C2,,2024-2-1,,,1"]
+    sales = CLEAN_CSV["transactions"] + "T4,C1,P9,2024-04-10,Sudland,1,1,177\n"
+    write_delivery(tmp_path, subscriptions="\n".join([header, *terms]), transactions=sales)
+    (tmp_path / "delivery.json").write_text('{"text_ids": true, "date_format": {"end_date": "d/M/yyyy"}}')
+    chains = QUERIES["subscription_renewal_chains"](spark, str(tmp_path)).drop("chain_start")
+    assert_rows(chains, [("S1", "S1", 2), ("S2", "S1", 2), ("S3", "S3", 1)])
+    merged = QUERIES["upsert_fact_transactions"](spark, str(tmp_path), batches=2)
+    assert_rows(merged.select("transaction_id"), zip(["1", "2", "3", "T4"]))
+
+
 def test_columns_that_an_export_lacks_are_null_in_reports(spark, warehouse, tmp_path):
     extract(write_delivery(tmp_path / "in"), warehouse)
     flows = QUERIES["country_cash_flow"](spark, warehouse.root).where("month(month_start) = 3")
