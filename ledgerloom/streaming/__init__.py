@@ -2,5 +2,5 @@
 
 Books may not lose a row for being late, so no job has a watermark, and without one Spark's state store
 would keep every row ever seen on the executors. The jobs keep what they must remember in Parquet instead,
-and read back only the spans of arrival time that a batch touches.
+and read back only the days of arrival that a batch touches.
 """

@@ -10,7 +10,7 @@ from ledgerloom.operators.joins import union_all
 from ledgerloom.sources.feeds import EXPENSES
 from ledgerloom.sources.warehouse import Warehouse
 from ledgerloom.streaming.job import StreamJob
-from ledgerloom.streaming.logs import Arrivals, BatchLog
+from ledgerloom.streaming.logs import Arrivals, TimeLog
 
 LOADED = "loaded"
 
@@ -29,11 +29,11 @@ class ExpenseIngest(StreamJob):
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
         self._arrivals = Arrivals(self.home, EXPENSES)
-        self.fact = BatchLog(self.home, "fact_expenses", _SCHEMA)
-        self.quarantine = BatchLog(self.home, "quarantine", _SCHEMA)
+        self.fact = TimeLog(self.home, "fact_expenses", _SCHEMA)
+        self.quarantine = TimeLog(self.home, "quarantine", _SCHEMA)
 
     def process(self, batch: int, expenses: DataFrame) -> None:
-        classified = tidy(self._arrivals.admit(batch, expenses).rows, EXPENSES).select(
+        classified = tidy(self._arrivals.append(batch, expenses), EXPENSES).select(
             "expense_id",
             date_key("expense_date").alias("date_key"),
             "provider",
@@ -45,9 +45,9 @@ class ExpenseIngest(StreamJob):
         )
         side_by_side(
             self.spark,
-            lambda: self.fact.write(batch, classified.where(F.col("outcome") == LOADED)),
-            lambda: self.quarantine.write(batch, classified.where(F.col("outcome") != LOADED)),
+            lambda: self.fact.append(batch, classified.where(F.col("outcome") == LOADED)),
+            lambda: self.quarantine.append(batch, classified.where(F.col("outcome") != LOADED)),
         )
 
     def result(self) -> DataFrame:
-        return union_all([self.fact.read(), self.quarantine.read()]).drop("batch")
+        return union_all([self.fact.read(), self.quarantine.read()])

@@ -17,7 +17,7 @@ from ledgerloom.sources.warehouse import Warehouse
 BYTES_PER_BATCH = 256 * 2**30
 
 
-def landed(spark: SparkSession, landing_dir: str, table: Table) -> DataFrame:
+def landed(spark: SparkSession, landing_dir: str, table: Table, schema: str | None = None) -> DataFrame:
     """The stream of Parquet files that appear anywhere under `<landing_dir>/<table>`.
 
     The landing folder must exist. The table's own is created if it has delivered nothing yet.
@@ -26,7 +26,7 @@ def landed(spark: SparkSession, landing_dir: str, table: Table) -> DataFrame:
     if not files.exists(landing_dir):
         raise FileNotFoundError(f"The landing folder does not exist: {landing_dir}")
     files.make_folder(folder)
-    reader = spark.readStream.schema(table.schema).option("maxBytesPerTrigger", BYTES_PER_BATCH)
+    reader = spark.readStream.schema(schema or table.schema).option("maxBytesPerTrigger", BYTES_PER_BATCH)
     return reader.parquet(folder, recursiveFileLookup=True)
 
 
@@ -43,7 +43,7 @@ class StreamJob(ABC):
 
     def __init__(self, warehouse: Warehouse):
         self.spark = warehouse.spark
-        self.home = Warehouse(warehouse.spark, warehouse.path(self.name))
+        self.home = Warehouse(warehouse.spark, warehouse.path(self.name), warehouse.text_ids)
 
     @abstractmethod
     def process(self, batch: int, *rows: DataFrame) -> None:
@@ -64,7 +64,8 @@ class StreamJob(ABC):
 
     def follow(self, landing_dir: str, every: str | None = None) -> None:
         """Run on the files of a landing folder: without end if `every` is given, else until caught up."""
-        query = self.start(*[landed(self.spark, landing_dir, table) for table in self.inputs], every=every)
+        streams = [landed(self.spark, landing_dir, table, self.home.typed(table.schema)) for table in self.inputs]
+        query = self.start(*streams, every=every)
         try:
             query.awaitTermination()
         finally:

@@ -1,122 +1,165 @@
 """Append-only tables for streams, and the one that tells new rows from copies."""
 
 import math
-import operator
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from datetime import datetime, timedelta
-from functools import reduce
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.joins import join_nulls_equal
 from ledgerloom.sources.feeds import Feed
-from ledgerloom.sources.files import Files
-from ledgerloom.sources.tables import small_frame
+from ledgerloom.sources.versions import Version, Versions
 from ledgerloom.sources.warehouse import Warehouse
 
-# Suspected copies are looked for in at most this many spans of arrival time.
-LOOKUP_RANGES = 64
+# Once there are `SMALL_FILES` files with less than half of `ROWS_PER_FILE`, they are rewritten as full ones.
+ROWS_PER_FILE = 2_000_000
+SMALL_FILES = 32
 
+# For each day, the first and the last stamp on it. All are ISO text, which sorts as time does.
+Spans = dict[str, Sequence[str]]
 
-class BatchLog:
-    """A Parquet table partitioned by `batch`. A batch that is repeated replaces its own earlier rows."""
 
-    def __init__(self, warehouse: Warehouse, name: str, schema: str):
-        self._spark = warehouse.spark
-        self._path = warehouse.path(name)
-        self._schema = schema
-
-    def write(self, batch: int, rows: DataFrame, partition_by: str | None = None, mode: str = "overwrite") -> DataFrame:
-        """Store a batch's rows, or with the mode `append` more of them, and return the batch as stored."""
-        folder = f"{self._path}/batch={batch}"
-        rows.write.option("partitionOverwriteMode", "static").parquet(folder, mode, partition_by)
-        return self._spark.read.schema(self._schema).parquet(folder)
-
-    def read(self) -> DataFrame:
-        """The rows of all batches, each with its `batch`."""
-        schema = f"{self._schema}, batch bigint"
-        if not Files(self._spark).exists(self._path):
-            return small_frame(self._spark, [], schema)
-        return self._spark.read.schema(schema).parquet(self._path)
+class TimeLog:
+    """An append-only table that knows, for each of its files, the batch that wrote it and the days that it holds.
 
+    Files are sorted by the column `stamp`, which is never null. Reading a stretch of time opens only the files that
+    have rows in it. A batch that is repeated adds nothing.
+    """
 
-class Admitted(NamedTuple):
-    """A batch's new `rows`, which are stamped from `earliest` to `latest`. An empty batch has neither."""
+    def __init__(self, warehouse: Warehouse, name: str, schema: str, stamp: str = "received_at"):
+        self._versions = Versions(warehouse.spark, warehouse.path(name))
+        self._schema = warehouse.typed(schema)
+        self._stamp = stamp
 
-    rows: DataFrame
-    earliest: datetime | None
-    latest: datetime | None
+    def append(self, batch: int, rows: DataFrame) -> DataFrame:
+        """Store a batch's rows, and return what it added."""
+        current = self._versions.latest()
+        if batch > current.batch:
+            added = [file | {"batch": batch} for file in self._new_files(rows, current)]
+            self._versions.publish(current, [*self._compacted(current.parts), *added], batch)
+        return self._scan(self._files_of(batch))
 
-    def reaches(self, back: timedelta, ahead: timedelta) -> Column:
-        """Whether `received_at` lies within the batch's stamps, widened by so much on either side."""
-        return F.col("received_at").between(instant(self.earliest) - F.lit(back), instant(self.latest) + F.lit(ahead))
+    def read(self) -> DataFrame:
+        return self._scan(self._versions.latest().parts)
+
+    def read_near(self, spans: Spans, back: timedelta, ahead: timedelta, before: float = math.inf) -> DataFrame:
+        """Rows from `before` a batch that include all stamped up to so long `back` or `ahead` of the `spans`."""
+        reach = _widened(spans, back, ahead)
+        earlier = [file for file in self._versions.latest().parts if file["batch"] < before]
+        return self._scan(_overlapping(earlier, reach)).where(_within(self._stamp, reach))
+
+    def spans(self, batch: int | None = None) -> Spans:
+        """When the rows that the latest `batch` added, or else all rows, are stamped."""
+        return _spans(self._versions.latest().parts if batch is None else self._files_of(batch))
+
+    def _files_of(self, batch: int) -> list[dict]:
+        return [file for file in self._versions.latest().parts if file["batch"] == batch]
+
+    def _scan(self, files: Sequence[dict]) -> DataFrame:
+        return self._versions.scan(files, self._schema)
+
+    def _new_files(self, rows: DataFrame, current: Version) -> list[dict]:
+        return self._write(rows)
+
+    def _write(self, rows: DataFrame) -> list[dict]:
+        folder, stamp = self._versions.write(rows.sortWithinPartitions(self._stamp)), F.col(self._stamp)
+        days = (
+            self._scan([{"path": folder}])
+            .groupBy("_metadata.file_name", stamp.cast("date"))
+            .agg(F.min(stamp).cast("string"), F.max(stamp).cast("string"), F.count("*"))
+        )
+        files = defaultdict(lambda: {"rows": 0, "spans": {}})
+        for name, day, first, last, count in days.collect():
+            files[name]["rows"] += count
+            files[name]["spans"][str(day)] = (first, last)
+        if not files:
+            self._versions.discard([{"path": folder}], needed=[])
+        return [{"path": f"{folder}/{name}", **file} for name, file in files.items()]
+
+    def _compacted(self, files: Sequence[dict]) -> Sequence[dict]:
+        small = [file for file in files if file["rows"] < ROWS_PER_FILE / 2]
+        if len(small) < SMALL_FILES:
+            return files
+        count = max(sum(file["rows"] for file in small) // ROWS_PER_FILE, 1)
+        rows = self._scan(small)
+        merged = self._write(rows.repartitionByRange(count, self._stamp, *rows.columns))
+        batch = max(file["batch"] for file in small)
+        return [*_without(files, small), *(file | {"batch": batch} for file in merged)]
+
+
+class Arrivals(TimeLog):
+    """One of each distinct row that a feed's stream has brought: a batch adds only rows that no earlier one had.
+
+    A watermark would drop late rows. Here, as a copy carries the `received_at` of its original, they are looked up
+    in the files that hold their day, and count as new if they are not found.
+    """
 
+    def __init__(self, warehouse: Warehouse, feed: Feed):
+        super().__init__(warehouse, feed.name, feed.schema)
 
-class Arrivals:
-    """One of each distinct row that a feed's stream has brought, with the `batch` that brought it first.
+    def _new_files(self, rows: DataFrame, current: Version) -> list[dict]:
+        # One shuffle puts the rows in order of time and brings copies together. A busy second is split by the rest.
+        files = self._write(rows.repartitionByRange(self._stamp, *rows.columns).distinct())
+        suspect = _overlapping(files, _spans(current.parts))
+        shared = _intersection(_spans(suspect), _spans(current.parts))
+        earlier = _overlapping(current.parts, shared)
+        if not earlier:
+            return files
+        is_shared = _within(self._stamp, shared)
+        # Looking for the suspects in the log, not the other way round, spares it a shuffle while they are few.
+        suspects = self._scan(suspect)
+        copies = join_nulls_equal(self._scan(earlier).where(is_shared), suspects.where(is_shared), rows.columns, "semi")
+        kept = [*_without(files, suspect), *self._write(join_nulls_equal(suspects, copies, rows.columns, "anti"))]
+        self._versions.discard(suspect, needed=kept)
+        return kept
 
-    A copy carries the `received_at` of its original, so a row stamped after all earlier ones is new.
-    The others are suspects. A watermark would drop them; here they are looked up in the part of the log
-    that has their stamps, and count as new if they are not found.
-    """
 
-    def __init__(self, warehouse: Warehouse, feed: Feed):
-        self._log = BatchLog(warehouse, feed.name, f"{feed.schema}, standing string")
-        self._files = Files(warehouse.spark)
-        self._clocks = warehouse.path(f"{feed.name}_clock")
+def instant(moment: str | None) -> Column:
+    """A literal to compare stamps with, whatever the time zone of the session."""
+    return F.lit(moment).cast("timestamp_ntz")
 
-    def admit(self, batch: int, rows: DataFrame) -> Admitted:
-        """Record a batch, reading it once, and return the rows in it that no earlier one had."""
-        clock, stamp = self.clock(batch - 1), F.col("received_at")
-        standing = F.when(stamp <= instant(clock), "suspect").otherwise("new")
-        stored = self._log.write(batch, rows.distinct().withColumn("standing", standing), "standing")
 
-        earliest, latest = stored.select(F.min(stamp), F.max(stamp)).first()
-        if earliest and clock and earliest <= clock:
-            suspects = _with_standing(stored, "suspect")
-            cleared = _absent_from(self.read(before=batch).where(near_stamps(suspects, earliest, clock)), suspects)
-            stored = self._log.write(batch, cleared.withColumn("standing", F.lit("new")), "standing", mode="append")
+def _without(files: Sequence[dict], unwanted: Sequence[dict]) -> list[dict]:
+    paths = {file["path"] for file in unwanted}
+    return [file for file in files if file["path"] not in paths]
 
-        clock = max(filter(None, (clock, latest)), default=None)
-        self._files.write_text(f"{self._clocks}/{batch}", clock.isoformat() if clock else "")
-        return Admitted(_with_standing(stored, "new"), earliest, latest)
 
-    def clock(self, batch: int | None = None) -> datetime | None:
-        """The latest `received_at` up to and including a batch, by default the last; None without rows."""
-        if batch is None:
-            batch = max(map(int, self._files.names(self._clocks)), default=-1)
-        text = self._files.read_text(f"{self._clocks}/{batch}") if batch >= 0 else ""
-        return datetime.fromisoformat(text) if text else None
+def _spans(files: Iterable[dict]) -> Spans:
+    return _joined(span for file in files for span in file["spans"].items())
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """All rows, or those that came `before` a batch."""
-        rows = _with_standing(self._log.read(), "new")
-        return rows if before is None else rows.where(F.col("batch") < before)
 
+def _joined(spans: Iterable[tuple[str, Sequence[str]]]) -> Spans:
+    joined = {}
+    for day, span in spans:
+        stamps = (*span, *joined.get(day, ()))
+        joined[day] = (min(stamps), max(stamps))
+    return joined
 
-def instant(moment: datetime | None) -> Column:
-    """A literal to compare arrival stamps with, whatever the time zone of the session."""
-    return F.lit(moment and moment.isoformat()).cast("timestamp_ntz")
 
+def _intersection(spans: Spans, others: Spans) -> Spans:
+    both = ((day, span, others[day]) for day, span in spans.items() if day in others)
+    shared = {day: (max(span[0], other[0]), min(span[1], other[1])) for day, span, other in both}
+    return {day: (first, last) for day, (first, last) in shared.items() if first <= last}
 
-def near_stamps(rows: DataFrame, earliest: datetime, latest: datetime) -> Column:
-    """A test on `received_at` that Parquet can evaluate, and that all `rows`, stamped within the bounds, pass.
 
-    It is a few tight ranges rather than one, so that a single old row does not cover all the time since.
-    """
-    seconds = math.floor((latest - earliest).total_seconds() / LOOKUP_RANGES) + 1
-    part = F.floor(F.timestamp_diff("SECOND", instant(earliest), "received_at") / seconds)
-    ranges = rows.groupBy(part).agg(F.min("received_at"), F.max("received_at")).collect()
-    tests = [F.col("received_at").between(instant(first), instant(last)) for _, first, last in ranges]
-    return reduce(operator.or_, tests, F.lit(False))
+def _overlapping(files: Sequence[dict], spans: Spans) -> list[dict]:
+    return [file for file in files if _intersection(file["spans"], spans)]
 
 
-def _with_standing(rows: DataFrame, standing: str) -> DataFrame:
-    return rows.where(F.col("standing") == standing).drop("standing")
+def _widened(spans: Spans, back: timedelta, ahead: timedelta) -> Spans:
+    """The whole days within a whole number of days of the `spans`."""
+    numbers = {datetime.fromisoformat(day).toordinal() for day in spans}
+    reached = {number + step for number in numbers for step in range(-back.days, ahead.days + 1)}
+    days = (datetime.fromordinal(number).date() for number in reached if 1 <= number <= datetime.max.toordinal())
+    return {str(day): (f"{day} 00:00:00", f"{day} 23:59:59.999999") for day in days}
 
 
-def _absent_from(log: DataFrame, suspects: DataFrame) -> DataFrame:
-    """Looking for the suspects in the log, not the other way round, spares it a shuffle while they are few."""
-    copies = join_nulls_equal(log, suspects, suspects.columns, "semi")
-    return join_nulls_equal(suspects, copies, suspects.columns, "anti")
+def _within(stamp: str, spans: Spans) -> Column:
+    """Whether a stamp is on a day of the `spans`. Their outer bounds come as a range, which Parquet can evaluate."""
+    if not spans:
+        return F.lit(False)
+    days = ", ".join(f"DATE '{day}'" for day in spans)
+    first, last = spans[min(spans)][0], spans[max(spans)][1]
+    return F.col(stamp).between(instant(first), instant(last)) & F.expr(f"date({stamp}) IN ({days})")

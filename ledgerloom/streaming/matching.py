@@ -1,6 +1,6 @@
 """Matching the stream of payments to the stream of sales."""
 
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,9 +9,10 @@ from ledgerloom.concurrency import side_by_side
 from ledgerloom.operators.cleaning import is_bookable
 from ledgerloom.operators.joins import join_skewed, union_all
 from ledgerloom.sources.feeds import PAYMENTS, TRANSACTIONS
+from ledgerloom.sources.versioned import VersionedTable
 from ledgerloom.sources.warehouse import Warehouse
 from ledgerloom.streaming.job import StreamJob
-from ledgerloom.streaming.logs import Admitted, Arrivals, BatchLog, instant
+from ledgerloom.streaming.logs import Arrivals, TimeLog, instant
 
 # How long before and after its sale a payment may be received.
 LONGEST_ADVANCE = timedelta(days=7)
@@ -24,9 +25,9 @@ _PAYMENT_SCHEMA = "payment_id bigint, payment_received_at timestamp_ntz, amount_
 class PaymentMatching(StreamJob):
     """Appends to `matches` each pair of a sale and a payment for it, as soon as both are there.
 
-    A sale without one is appended to `overdue` once the payment stream has passed the end of its wait.
-    Either stream may run ahead. Only a batch's new rows are joined, and only to those rows of the other
-    stream that were received within their reach.
+    A sale without one is added to `unpaid`, and taken out again by the batch that brings its payment, however long
+    that was held up. Either stream may run ahead. Only a batch's new rows are joined, and only to those rows of the
+    other stream that were received on days within their reach.
     """
 
     name = "payment_matching"
@@ -36,45 +37,38 @@ class PaymentMatching(StreamJob):
         super().__init__(warehouse)
         self._sales = Arrivals(self.home, TRANSACTIONS)
         self._payments = Arrivals(self.home, PAYMENTS)
-        self.matches = BatchLog(self.home, "matches", f"{_SALE_SCHEMA}, {_PAYMENT_SCHEMA}")
-        self.overdue = BatchLog(self.home, "overdue", _SALE_SCHEMA)
+        self.matches = TimeLog(self.home, "matches", f"{_SALE_SCHEMA}, {_PAYMENT_SCHEMA}", "payment_received_at")
+        self.unpaid = VersionedTable(self.home, "unpaid", _SALE_SCHEMA, "sale_received_at")
 
     def process(self, batch: int, sales: DataFrame, payments: DataFrame) -> None:
         payments = payments.where(is_bookable(PAYMENTS) & F.isnotnull("transaction_id"))
         new_sales, new_payments = side_by_side(
             self.spark,
-            lambda: self._sales.admit(batch, sales.where(is_bookable(TRANSACTIONS))),
-            lambda: self._payments.admit(batch, payments),
+            lambda: _as_sales(self._sales.append(batch, sales.where(is_bookable(TRANSACTIONS)))),
+            lambda: self._payments.append(batch, payments),
+        )
+        sale = ["transaction_id", "sale_received_at"]
+        paid = self.matches.append(batch, self._new_matches(batch, new_sales, new_payments)).select(sale)
+        self.unpaid.update(
+            lambda waiting: join_skewed(union_all([waiting, new_sales]), paid.distinct(), sale, "anti"),
+            batch,
+            keys=union_all([new_sales, paid]),
         )
-        self.matches.write(batch, self._new_matches(batch, new_sales, new_payments))
-        self.overdue.write(batch, self._newly_overdue(batch, new_sales))
 
     def result(self) -> DataFrame:
-        """All matches, and each sale without one, whether its wait has run out or not.
+        """All matches, and each sale without one, whether its wait has run out or not."""
+        return union_all([self.matches.read(), self.unpaid.read()])
 
-        A payment that was held up in transit overturns an earlier finding that its sale is overdue.
-        """
-        waiting = self._sales.read().where(F.col("received_at") >= _waiting_since(self._payments.clock()))
-        matches = self.matches.read()
-        unpaid = _unmatched(union_all([self.overdue.read(), _as_sales(waiting)]), matches)
-        return union_all([matches, unpaid]).drop("batch")
+    def overdue(self) -> DataFrame:
+        """The unpaid sales whose wait the payment stream has passed."""
+        clock = max((last for _, last in self._payments.spans().values()), default=None)
+        return self.unpaid.read().where(F.col("sale_received_at") < instant(clock) - F.lit(LONGEST_WAIT))
 
-    def _new_matches(self, batch: int, new_sales: Admitted, new_payments: Admitted) -> DataFrame:
+    def _new_matches(self, batch: int, new_sales: DataFrame, new_payments: DataFrame) -> DataFrame:
         """New sales with any payments, and earlier sales with new payments."""
-        payments = self._payments.read().where(new_sales.reaches(LONGEST_ADVANCE, LONGEST_WAIT))
-        earlier_sales = self._sales.read(before=batch).where(new_payments.reaches(LONGEST_WAIT, LONGEST_ADVANCE))
-        return union_all([_matched(new_sales.rows, payments), _matched(earlier_sales, new_payments.rows)])
-
-    def _newly_overdue(self, batch: int, new_sales: Admitted) -> DataFrame:
-        """The unmatched sales whose wait ended during this batch, or had ended before they arrived."""
-        waited_before, waits_now = (_waiting_since(self._payments.clock(number)) for number in (batch - 1, batch))
-        undecided = union_all(
-            [new_sales.rows, self._sales.read(before=batch).where(F.col("received_at") >= waited_before)]
-        )
-        matches = self.matches.read().where(
-            F.col("sale_received_at") >= F.least(waited_before, instant(new_sales.earliest))
-        )
-        return _unmatched(_as_sales(undecided.where(F.col("received_at") < waits_now)), matches)
+        payments = self._payments.read_near(self._sales.spans(batch), LONGEST_ADVANCE, LONGEST_WAIT)
+        sales = self._sales.read_near(self._payments.spans(batch), LONGEST_WAIT, LONGEST_ADVANCE, before=batch)
+        return union_all([_matched(new_sales, payments), _matched(_as_sales(sales), new_payments)])
 
 
 def _as_sales(rows: DataFrame) -> DataFrame:
@@ -82,18 +76,20 @@ def _as_sales(rows: DataFrame) -> DataFrame:
 
 
 def _matched(sales: DataFrame, payments: DataFrame) -> DataFrame:
-    """An inner join, so that a transaction id may be hot in either stream and still be split."""
-    paid = payments.selectExpr("transaction_id", "payment_id", "received_at AS payment_received_at", "amount_usd")
-    sold = F.col("sale_received_at")
-    in_time = F.col("payment_received_at").between(sold - F.lit(LONGEST_ADVANCE), sold + F.lit(LONGEST_WAIT))
-    return _as_sales(sales).join(paid, "transaction_id").where(in_time)
+    """An inner join, so that a transaction id may be hot in either stream and still be split.
 
+    Its key includes a stretch of time as long as a sale's reach, so rows of one id that lie far apart never meet.
+    """
 
-def _unmatched(sales: DataFrame, matches: DataFrame) -> DataFrame:
-    sale = ["transaction_id", "sale_received_at"]
-    return join_skewed(sales, matches.select(sale).distinct(), sale, "anti")
-
+    def stretch(stamp: Column) -> Column:
+        return F.floor(F.unix_date(stamp.cast("date")) / (LONGEST_ADVANCE + LONGEST_WAIT).days)
 
-def _waiting_since(clock: datetime | None) -> Column:
-    """The oldest stamp of a sale that can still be paid when the payment stream has reached `clock`."""
-    return instant(clock) - F.lit(LONGEST_WAIT) if clock else instant(datetime.min)
+    sold, received = F.col("sale_received_at"), F.col("payment_received_at")
+    earliest, latest = sold - F.lit(LONGEST_ADVANCE), sold + F.lit(LONGEST_WAIT)
+    paid = payments.selectExpr("transaction_id", "payment_id", "received_at AS payment_received_at", "amount_usd")
+    return (
+        sales.withColumn("stretch", F.explode(F.array(stretch(earliest), stretch(latest))))
+        .join(paid.withColumn("stretch", stretch(received)), ["transaction_id", "stretch"])
+        .where(received.between(earliest, latest))
+        .drop("stretch")
+    )

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.books import Books
 from ledgerloom.functions.period import REPORTING_PERIOD, Period
 from ledgerloom.sources.feeds import SUBSCRIPTIONS
-from ledgerloom.sources.warehouse import Warehouse
 from ledgerloom.streaming.ingest import ExpenseIngest
 from ledgerloom.streaming.job import StreamJob
 from ledgerloom.streaming.matching import PaymentMatching
@@ -20,7 +19,7 @@ def stream_expense_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per distinct feed row, from the fact or from quarantine, with the outcome that sent it there.
     """
-    return _replayed(ExpenseIngest(Warehouse(spark)), data_dir)
+    return _replayed(ExpenseIngest(Books(spark, data_dir).warehouse()), data_dir)
 
 
 def stream_monthly_revenue(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
@@ -28,7 +27,7 @@ def stream_monthly_revenue(spark: SparkSession, data_dir: str, period: Period =
 
     The same rows as `monthly_revenue`. A late sale is added to the month it is dated in.
     """
-    return _replayed(MonthlyRevenue(Warehouse(spark), period), data_dir)
+    return _replayed(MonthlyRevenue(Books(spark, data_dir).warehouse(), period), data_dir)
 
 
 def stream_daily_cash_flow(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
@@ -36,7 +35,7 @@ def stream_daily_cash_flow(spark: SparkSession, data_dir: str, period: Period =
 
     One row per day with a sale or an expense, rounded to cents.
     """
-    return _replayed(DailyCashFlow(Warehouse(spark), period), data_dir)
+    return _replayed(DailyCashFlow(Books(spark, data_dir).warehouse(), period), data_dir)
 
 
 def stream_payment_matching(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +44,7 @@ def stream_payment_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per sale and payment received from 7 days before to 60 days after it, and one with null payment
     columns for a sale that has none.
     """
-    return _replayed(PaymentMatching(Warehouse(spark)), data_dir)
+    return _replayed(PaymentMatching(Books(spark, data_dir).warehouse()), data_dir)
 
 
 def stream_current_mrr(spark: SparkSession, data_dir: str, as_of: date = MRR_DAY) -> DataFrame:
@@ -53,7 +52,7 @@ def stream_current_mrr(spark: SparkSession, data_dir: str, as_of: date = MRR_DAY
 
     One row per plan with an active subscription running on that day.
     """
-    job = CurrentMrr(Warehouse(spark), as_of)
+    job = CurrentMrr(Books(spark, data_dir).warehouse(), as_of)
     job.subscriptions.start_from(Books(spark, data_dir).delivered(SUBSCRIPTIONS))
     return _replayed(job, data_dir)
 
@@ -63,7 +62,7 @@ def stream_feed_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per hour of arrival, counting rows, copies, missing ids, negative amounts, bad dates and late rows.
     """
-    return _replayed(FeedMonitor(Warehouse(spark)), data_dir)
+    return _replayed(FeedMonitor(Books(spark, data_dir).warehouse()), data_dir)
 
 
 def _replayed(job: StreamJob, data_dir: str) -> DataFrame:

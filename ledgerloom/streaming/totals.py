@@ -19,7 +19,7 @@ from ledgerloom.sources.versioned import VersionedTable
 from ledgerloom.sources.warehouse import Warehouse
 from ledgerloom.streaming.job import StreamJob
 from ledgerloom.streaming.logs import Arrivals
-from ledgerloom.subscriptions.recurring import mrr_on
+from ledgerloom.subscriptions.recurring import EXACT_PRICE, active_on
 
 # The day for which current MRR is stated, unless another is given.
 MRR_DAY = date(2025, 5, 1)
@@ -82,7 +82,11 @@ class DailyCashFlow(StreamJob):
 
 
 class CurrentMrr(StreamJob):
-    """Applies subscription changes to the export, and restates MRR per plan on one day after each batch."""
+    """Applies subscription changes to the export, and keeps one day's MRR per plan up to date.
+
+    A batch takes the rows that it changes off the totals and adds their successors. The sums are decimals, so
+    nothing is left behind by that.
+    """
 
     name = "live_mrr"
     inputs = (SUBSCRIPTION_UPDATES,)
@@ -91,15 +95,26 @@ class CurrentMrr(StreamJob):
         super().__init__(warehouse)
         self._as_of = as_of
         self.subscriptions = CurrentSubscriptions(self.home)
-        self._totals = VersionedTable(self.home, "totals", "plan string, subscriptions bigint, mrr_usd double")
+        self._totals = VersionedTable(self.home, "totals", f"plan string, subscriptions bigint, mrr_usd {EXACT_PRICE}")
 
     def process(self, batch: int, updates: DataFrame) -> None:
+        def restated(totals: DataFrame) -> DataFrame:
+            opening = totals if self._totals.version().number else self._counted(self.subscriptions.read(), "+")
+            before, after = self.subscriptions.preview(updates)
+            return _add_up([opening, self._counted(before, "-"), self._counted(after, "+")], ["plan"])
+
+        # The totals go first: once the merge is stored, the rows that it replaced can no longer be taken off.
+        self._totals.update(restated, batch)
         self.subscriptions.merge(updates)
-        totals = mrr_on(self.subscriptions.read().where(is_bookable(SUBSCRIPTIONS)), self._as_of)
-        self._totals.update(lambda _: totals, batch)
 
     def result(self) -> DataFrame:
-        return self._totals.read()
+        plans = self._totals.read().where(F.col("subscriptions") > 0)
+        return plans.withColumn("mrr_usd", F.round("mrr_usd", 2).cast("double"))
+
+    def _counted(self, subscriptions: DataFrame, sign: str) -> DataFrame:
+        return active_on(subscriptions.where(is_bookable(SUBSCRIPTIONS)), self._as_of).selectExpr(
+            "plan", f"{sign}1L AS subscriptions", f"CAST({sign}monthly_price_usd AS {EXACT_PRICE}) AS mrr_usd"
+        )
 
 
 class FeedMonitor(StreamJob):
@@ -131,7 +146,7 @@ class FeedMonitor(StreamJob):
             F.count_if(F.isnull("transaction_date")).alias("bad_dates"),
             F.count_if(F.datediff(arrival, "transaction_date") > GRACE_DAYS).alias("late_rows"),
         )
-        new = self._arrivals.admit(batch, sales).rows.groupBy(hour).agg((-F.count("*")).alias("repeats"))
+        new = self._arrivals.append(batch, sales).groupBy(hour).agg((-F.count("*")).alias("repeats"))
         self._hours.update(lambda hours: _add_up([hours, counts, new], ["hour_start"]), batch)
 
     def result(self) -> DataFrame:
@@ -141,7 +156,7 @@ class FeedMonitor(StreamJob):
 def _newly_booked(home: Warehouse, feed: Feed, batch: int, rows: DataFrame, period: Period) -> DataFrame:
     """The cleaned rows of a batch that count in the period and have not been counted before."""
     (day,) = feed.dates
-    new = Arrivals(home, feed).admit(batch, rows.where(is_bookable(feed) & period.may_hold_text(day))).rows
+    new = Arrivals(home, feed).append(batch, rows.where(is_bookable(feed) & period.may_hold_text(day)))
     return tidy(new, feed).where(period.holds(day))
 
 

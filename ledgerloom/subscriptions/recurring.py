@@ -11,15 +11,13 @@ from ledgerloom.operators.joins import union_all
 from ledgerloom.sources.tables import small_frame
 from ledgerloom.subscriptions.terms import ACTIVE, running_terms, runs_on, terms_within
 
+# Prices are summed in this type wherever some are taken off again later.
+EXACT_PRICE = "decimal(38, 12)"
 
-def mrr_on(subscriptions: DataFrame, day: date) -> DataFrame:
-    """The active subscriptions that run on one day, and their recurring revenue, per plan."""
-    return (
-        running_terms(subscriptions)
-        .where((F.col("status") == ACTIVE) & runs_on(day))
-        .groupBy("plan")
-        .agg(F.count("*").alias("subscriptions"), round_cents(F.sum("monthly_price_usd")).alias("mrr_usd"))
-    )
+
+def active_on(subscriptions: DataFrame, day: date) -> DataFrame:
+    """The active subscriptions that run on one day."""
+    return running_terms(subscriptions).where((F.col("status") == ACTIVE) & runs_on(day))
 
 
 def daily_mrr(subscriptions: DataFrame, period: Period) -> DataFrame:
@@ -40,7 +38,7 @@ def daily_mrr(subscriptions: DataFrame, period: Period) -> DataFrame:
     levels = ("subscriptions", "open_ended", "mrr")
     steps = (
         terms_within(subscriptions.where(F.col("status") == ACTIVE), period)
-        .withColumn("price", F.col("monthly_price_usd").cast("decimal(38, 12)"))
+        .withColumn("price", F.col("monthly_price_usd").cast(EXACT_PRICE))
         .select("plan", F.inline(F.array(step(F.col("first_day"), 1), step(F.date_add("last_day", 1), -1))))
         .groupBy("plan", "day")
         .agg(*[F.sum(name).alias(name) for name in levels])
@@ -93,7 +91,7 @@ def movements(subscriptions: DataFrame, period: Period) -> DataFrame:
     }
     every_month = small_frame(subscriptions.sparkSession, zip(period.months), "month_start date")
     return (
-        union_all([_customer_months(subscriptions, period, months_back=1), every_month])
+        union_all([customer_months(subscriptions, period, months_back=1), every_month])
         .groupBy("month_start")
         .agg(
             *[F.round(amount, 2).alias(name) for name, amount in amounts.items()],
@@ -110,7 +108,7 @@ def revenue_retention(subscriptions: DataFrame, period: Period) -> DataFrame:
     """
     before, after = F.col("before"), F.col("after")
     return (
-        _customer_months(subscriptions, period, months_back=12)
+        customer_months(subscriptions, period, months_back=12)
         .where(before > 0)
         .groupBy("month_start")
         .agg(
@@ -152,7 +150,7 @@ def _in_months(day: Column) -> Column:
     return F.year(day) * 12 + F.month(day) + (F.dayofmonth(day) - 1) / F.dayofmonth(F.last_day(day))
 
 
-def _customer_months(subscriptions: DataFrame, period: Period, months_back: int) -> DataFrame:
+def customer_months(subscriptions: DataFrame, period: Period, months_back: int) -> DataFrame:
     """Each customer's MRR on each `month_start`, as `after`, and so many months `before`.
 
     With a column per month, one aggregation gives all of them, and comparing them needs no window or join.
@@ -163,7 +161,8 @@ def _customer_months(subscriptions: DataFrame, period: Period, months_back: int)
         .groupBy("customer_id")
         .agg(F.array([total_if(runs_on(month), "monthly_price_usd") for month in months]).alias("mrr"))
     )
-    return wide.select("mrr", F.posexplode(F.lit(period.months)).alias("at", "month_start")).select(
+    return wide.select("*", F.posexplode(F.lit(period.months)).alias("at", "month_start")).select(
+        "customer_id",
         "month_start",
         round_cents(F.get("mrr", F.col("at"))).alias("before"),
         round_cents(F.get("mrr", F.col("at") + months_back)).alias("after"),

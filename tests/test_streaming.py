@@ -1,7 +1,9 @@
 """Streaming jobs under copies in other batches, rows out of order, stops and crashes."""
 
+import re
 from datetime import timedelta
 from pathlib import Path
+from urllib.parse import urlparse
 from uuid import uuid4
 
 import pyarrow.parquet as pq
@@ -9,14 +11,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ledgerloom.books import Books
-from ledgerloom.operators.joins import union_all
-from ledgerloom.sources.feeds import PAYMENTS, SUBSCRIPTIONS, TRANSACTIONS, Table
+from ledgerloom.sources import versioned
+from ledgerloom.sources.feeds import PAYMENTS, SUBSCRIPTION_UPDATES, SUBSCRIPTIONS, TRANSACTIONS, Table
+from ledgerloom.streaming import logs
 from ledgerloom.streaming.ingest import ExpenseIngest
-from ledgerloom.streaming.logs import near_stamps
 from ledgerloom.streaming.matching import PaymentMatching
 from ledgerloom.streaming.totals import CurrentMrr, DailyCashFlow, FeedMonitor, MonthlyRevenue
 from tests.messy import messy_rows
-from tests.support import NOON, arrow_table, assert_matches_definition, assert_rows, frame, payment, sale
+from tests.support import NOON, arrow_table, assert_matches_definition, assert_rows, frame, payment, sale, subscription
 
 JOBS = {
     "stream_expense_ingest": ExpenseIngest,
@@ -68,27 +70,68 @@ def test_the_summary_is_current_after_each_batch(warehouse, tmp_path):
     assert_rows(job.result(), [(2024, 3, "NORLAND", 2, 105.0)])
 
 
-def test_one_old_stamp_does_not_cover_the_time_since(spark):
-    stamps = [NOON + timedelta(days) for days in range(1000)]
-    log = frame(spark, TRANSACTIONS, [sale(at, received_at=stamp) for at, stamp in enumerate(stamps)])
-    near = near_stamps(log.where("transaction_id IN (0, 997, 999)"), stamps[0], stamps[-1])
-    assert_rows(log.where(near).select("transaction_id"), zip([0, 997, 998, 999]))
+def test_a_batch_with_a_few_old_copies_opens_only_the_files_of_their_days(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(logs, "ROWS_PER_FILE", 12)
+    monkeypatch.setattr(logs, "SMALL_FILES", 4)
+    arrivals = logs.Arrivals(warehouse, TRANSACTIONS)
 
+    def of_day(day: int, number: int) -> dict:
+        return sale(10 * day + number, received_at=NOON + timedelta(day, hours=number))
 
-def test_a_sale_is_flagged_once_payments_have_passed_its_wait(warehouse, tmp_path):
+    from_the_future = sale(-1, received_at=NOON + timedelta(9000))
+    for day in range(30):
+        rows = [of_day(day, number) for number in (0, 2, 4)] + [from_the_future] * (day == 0)
+        arrivals.append(day, frame(spark, TRANSACTIONS, rows))
+    files = [Path(urlparse(name).path) for name in arrivals.read().inputFiles()]
+    assert len(files) <= 10 and len(list(Path(warehouse.root).rglob("*.parquet"))) <= 14
+
+    def days_in(file: Path) -> set[int]:
+        return {number // 10 for number in pq.read_table(file)["transaction_id"].to_pylist()}
+
+    others = {file: file.read_bytes() for file in files if not days_in(file) & {5, 22}}
+    for file in others:
+        file.write_bytes(b"deliberately unreadable")
+    batch = frame(spark, TRANSACTIONS, [of_day(5, 2), of_day(22, 0), of_day(22, 1), of_day(30, 0)])
+    assert_rows(arrivals.append(30, batch).select("transaction_id"), [(221,), (300,)])
+    for file, content in others.items():
+        if file.exists():
+            file.write_bytes(content)
+    assert len(others) == len(files) - 2 and arrivals.read().count() == 93
+
+
+def test_mrr_is_updated_from_the_changed_subscriptions_alone(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "KEYS_PER_PART", 10)
+    job = CurrentMrr(warehouse)
+    job.subscriptions.start_from(frame(spark, SUBSCRIPTIONS, [subscription(at, "2025-1-1", None) for at in range(40)]))
+
+    def change(number: int, **columns) -> str:
+        usual = {"update_id": number, "is_deleted": False, "updated_at": NOON}
+        return land(tmp_path / "in", SUBSCRIPTION_UPDATES, [subscription(1, "2025-1-1", None, **usual | columns)])
+
+    job.follow(change(1, plan="Gold", monthly_price_usd=0.1))
+    assert_rows(job.result(), [("BASIC", 39, 390.0), ("GOLD", 1, 0.1)])
+    for file in Path(warehouse.root).glob("live_mrr/current_subscriptions/*/part=[123]/*.parquet"):
+        file.write_bytes(b"deliberately unreadable")
+    job.follow(change(2, is_deleted=True))
+    assert_rows(job.result(), [("BASIC", 39, 390.0)])
+
+
+def test_unpaid_sales_are_stored_flagged_after_their_wait_and_withdrawn_when_paid(warehouse, tmp_path, plan):
     job = PaymentMatching(warehouse)
 
-    def after_payment(payment_id: int, transaction_id: int, delay: timedelta):
+    def overdue_after_payment(payment_id: int, transaction_id: int, delay: timedelta):
         job.follow(land(tmp_path, PAYMENTS, [payment(payment_id, transaction_id, received_at=NOON + delay)]))
-        return union_all([job.matches.read(), job.overdue.read()]).select("transaction_id", "payment_id")
+        return job.overdue().select("transaction_id")
 
     job.follow(land(tmp_path, TRANSACTIONS, [sale(1), sale(2)]))
-    assert_rows(job.result().select("transaction_id", "payment_id"), [(1, None), (2, None)])
-    assert_rows(after_payment(7, 1, timedelta(60)), [(1, 7)])
-    assert_rows(after_payment(8, 2, timedelta(60, microseconds=1)), [(1, 7), (2, None)])
+    assert_rows(job.unpaid.read().select("transaction_id"), [(1,), (2,)])
+    assert_rows(overdue_after_payment(7, 1, timedelta(60)), [])
+    assert_rows(overdue_after_payment(8, 2, timedelta(60, microseconds=1)), [(2,)])
+    assert_rows(job.result().select("transaction_id", "payment_id"), [(1, 7), (2, None)])
 
-    after_payment(9, 2, timedelta(-7))
+    assert_rows(overdue_after_payment(9, 2, timedelta(-7)), [])
     assert_rows(job.result().select("transaction_id", "payment_id"), [(1, 7), (2, 9)])
+    assert not re.search("Join|Exchange", plan(job.result()))
 
 
 def test_a_missing_landing_folder_is_named(warehouse, tmp_path):
