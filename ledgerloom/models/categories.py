@@ -1,11 +1,9 @@
-"""A naive Bayes classifier of expenses by provider, size and country.
+"""Classifying expenses by provider and, where the provider is new, by size and country.
 
-The model is three tables that are joined to the expenses, not a matrix that each task must hold, so it has
-room for any number of providers. A row of such a table holds one weight per category.
+Counts stay in tables that are joined to the expenses, so there is room for any number of providers and categories.
 """
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -13,69 +11,65 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import size_band
 from ledgerloom.functions.text import clean_label
-from ledgerloom.operators.joins import join_skewed
+from ledgerloom.operators.joins import join_nulls_equal, join_skewed
+from ledgerloom.operators.ordered import in_order
 from ledgerloom.sources.scratch import materialize
 
-# The model chooses among this many categories, the most frequent. Rarer labels are taken for slips.
-MOST_CATEGORIES = 200
+# Size and country are weak evidence that shifts with prices. So they overrule the most frequent category for at
+# most this share of the expenses, or this number if that is more, the surest cases first. That bounds what they
+# can cost in accuracy, whatever the new expenses are like.
+OVERRULED_SHARE = 0.02
+OVERRULED_ANYWAY = 20
 
-# For each feature, how many imagined expenses of the usual mix are added to those seen with a value.
-# Providers mostly keep to one category, so a single invoice of theirs is already telling.
-_SMOOTHING = {"provider_name": 0.2, "size_band": 20.0, "country": 200.0}
+_CELL = ["size_band", "country"]
 
 
-@dataclass(frozen=True)
-class CategoryModel:
-    """`priors` has each category's share of the training expenses.
+def classify(examples: DataFrame, expenses: DataFrame) -> DataFrame:
+    """Add a `predicted_category` to the expenses, from `examples` that all have a category; no rows without any.
 
-    `evidence` has a table per feature, with the factors by which each of its values multiplies those shares.
+    It is the provider's most frequent category. For a null or unseen provider it is the most frequent of all, unless
+    another has the majority among expenses of that size and country. Ties go to the least name.
     """
-
-    priors: Mapping[str, float]
-    evidence: Mapping[str, DataFrame]
-
-    @classmethod
-    def fit(cls, expenses: DataFrame) -> "CategoryModel":
-        """Learn from expenses that all have a category. They are read once, into a table of counts."""
-        cells = materialize(_with_features(expenses).groupBy("category", *_SMOOTHING).count(), "category-counts")
-        sizes = cells.groupBy("category").agg(F.sum("count").alias("expenses"))
-        frequent = dict(sizes.orderBy(F.desc("expenses"), "category").take(MOST_CATEGORIES))
-        priors = {category: count / sum(frequent.values()) for category, count in frequent.items()}
-
-        def factors(feature: str) -> DataFrame:
-            per_category = [
-                F.sum(F.when(F.col("category") == category, F.col("count")).otherwise(0)) / prior + _SMOOTHING[feature]
-                for category, prior in priors.items()
-            ]
-            return cells.groupBy(feature).agg(F.array(per_category).alias(f"by_{feature}"))
-
-        return cls(priors, {feature: factors(feature) for feature in _SMOOTHING})
-
-    def predict(self, expenses: DataFrame) -> DataFrame:
-        """Add `predicted_category`: the likeliest one, or null if nothing was learned."""
-        if not self.priors:
-            return expenses.withColumn("predicted_category", F.lit(None).cast("string"))
-        rows = _with_features(expenses)
-        for feature, factors in self.evidence.items():
-            rows = join_skewed(rows, factors, [feature], "left")
-        scores = F.array(
-            [
-                F.expr(" * ".join(f"coalesce(by_{feature}[{at}], 1)" for feature in self.evidence)) * prior
-                for at, prior in enumerate(self.priors.values())
-            ]
-        )
-        best = F.array_position("scores", F.array_max("scores")).cast("int")
-        likeliest = F.element_at(F.lit(list(self.priors)), best)
-        return rows.withColumn("scores", scores).select(*expenses.columns, likeliest.alias("predicted_category"))
+    counts = materialize(_with_features(examples).groupBy("category", "provider_name", *_CELL).count(), "categories")
+    overall = _most_frequent(counts, []).first().leader
+    providers = _most_frequent(counts, ["provider_name"]).select("provider_name", "leader")
+    rows = materialize(join_skewed(_with_features(expenses), providers, ["provider_name"], "left"), "expenses")
+    guesses = _guesses(counts, rows.where(F.isnull("leader")), overall, rows.count())
+    predicted = F.coalesce("leader", "guess", F.lit(overall)).alias("predicted_category")
+    classified = join_nulls_equal(rows, guesses, _CELL, "left").select(*expenses.columns, predicted)
+    return classified.where(F.lit(overall is not None))
 
 
 def classify_new_expenses(expenses: DataFrame, new_from: date) -> DataFrame:
     """Learn from the categorised expenses dated before `new_from`, if any, and classify all the others."""
     is_example = ((F.col("expense_date") < new_from) & (F.col("category") != "")).eqNullSafe(True)
-    model = CategoryModel.fit(expenses.where(is_example))
-    classified = model.predict(expenses.where(~is_example) if model.priors else expenses.limit(0))
+    classified = classify(expenses.where(is_example), expenses.where(~is_example))
     return classified.select("expense_id", "amount_usd", "category", "predicted_category")
 
 
 def _with_features(expenses: DataFrame) -> DataFrame:
     return expenses.withColumns({"provider_name": clean_label("provider"), "size_band": size_band("amount_usd")})
+
+
+def _most_frequent(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """For each value of `by`, the `leader` among its categories and its `share`, counting one expense against it."""
+    per_category = counts.groupBy(*by, "category").agg(F.sum("count").alias("count"))
+    leader = F.min(F.struct(-F.col("count"), "category")).category
+    return per_category.groupBy(*by).agg(leader.alias("leader"), (F.max("count") / (F.sum("count") + 1)).alias("share"))
+
+
+def _guesses(counts: DataFrame, unknown: DataFrame, overall: str | None, expenses: int) -> DataFrame:
+    """The sizes and countries whose `unknown` expenses get another `guess` than the `overall` category."""
+
+    def evidence(by: list[str], name: str) -> DataFrame:
+        return _most_frequent(counts, by).select(*by, F.struct("share", "leader").alias(name))
+
+    cells = join_nulls_equal(unknown.groupBy(*_CELL).count(), evidence(_CELL, "by_both"), _CELL, "left")
+    surer = F.greatest("by_both", "by_size")
+    cells = cells.join(evidence(["size_band"], "by_size"), "size_band", "left").select(
+        *_CELL, "count", surer.leader.alias("guess"), (1 - surer.share).alias("doubt")
+    )
+    allowed = max(OVERRULED_SHARE * expenses, OVERRULED_ANYWAY)
+    contrary = cells.where((F.col("guess") != overall) & (F.col("doubt") < 0.5) & (F.col("count") <= allowed))
+    ranked = in_order(contrary, ["doubt", *_CELL]).with_running_totals(overruled=F.col("count")).rows()
+    return ranked.where(F.col("overruled") <= allowed).select(*_CELL, "guess")

@@ -1,4 +1,4 @@
-"""The risks that a subscription is cancelled and that a sale is paid late, by logistic regression."""
+"""The risks that a subscription is cancelled and that a sale is paid late."""
 
 from datetime import date, timedelta
 
@@ -7,16 +7,13 @@ from pyspark.sql import functions as F
 
 from ledgerloom.cash.receivables import with_payments
 from ledgerloom.functions.money import round_cents, size_band, total_if
-from ledgerloom.models.logistic import LogisticModel
+from ledgerloom.models.odds import OddsModel
 from ledgerloom.operators.joins import join_skewed
 from ledgerloom.sources.scratch import materialize
 from ledgerloom.subscriptions.terms import ACTIVE, CANCELLED
 
 PAYMENT_TERM_DAYS = 30
 
-# A customer's own record and that of similar sales weigh the same once the customer has this many sales.
-RECORD_BREAK_EVEN = 25
-
 
 def cancellation_risk(subscriptions: DataFrame, customers: DataFrame, new_from: date) -> DataFrame:
     """Learn from subscriptions that started before `new_from`, and score those that started since.
@@ -26,16 +23,12 @@ def cancellation_risk(subscriptions: DataFrame, customers: DataFrame, new_from:
     """
     decided = subscriptions.where(F.col("status").isin(ACTIVE, CANCELLED) & F.col("start_date").isNotNull())
     cases = join_skewed(decided, customers, ["customer_id"], "left").withColumns(
-        {
-            "cancelled": F.col("status") == CANCELLED,
-            "price_band": size_band("monthly_price_usd"),
-            "offer": F.concat("plan", F.lit(" via "), "acquisition_channel"),
-        }
+        {"cancelled": F.col("status") == CANCELLED, "price_band": size_band("monthly_price_usd")}
     )
     is_new = F.col("start_date") >= new_from
-    features = ["plan", "acquisition_channel", "offer", "segment", "price_band"]
-    probability = LogisticModel.fit(cases.where(~is_new), features, "cancelled").probability()
-    return cases.where(is_new).select("subscription_id", "customer_id", "cancelled", probability.alias("probability"))
+    groups = [["plan"], ["acquisition_channel"], ["plan", "acquisition_channel"], ["segment"], ["price_band"]]
+    scored = OddsModel.fit(cases.where(~is_new), groups, "cancelled").with_probability(cases.where(is_new))
+    return scored.select("subscription_id", "customer_id", "cancelled", "probability")
 
 
 def settlements(sales: DataFrame, payments: DataFrame) -> DataFrame:
@@ -51,17 +44,13 @@ def settlements(sales: DataFrame, payments: DataFrame) -> DataFrame:
 def late_payment_risk(settled: DataFrame, customers: DataFrame, new_from: date) -> DataFrame:
     """Score the `settlements` dated from `new_from` on, knowing only those whose term had ended by then.
 
-    The regression rates a sale by its size and its customer's segment. That is then drawn towards the
+    The model rates a sale by its customer's segment and its size. That is then drawn towards the
     customer's own record of paying late, the more so the longer the record is.
     """
     segments = customers.select("customer_id", "segment")
     cases = join_skewed(settled, segments, ["customer_id"], "left").withColumn("size_band", size_band("billed"))
     cases = materialize(cases.drop("billed"), "settlements")
     known = cases.where(F.col("sale_date") < new_from - timedelta(PAYMENT_TERM_DAYS))
-    model = LogisticModel.fit(known, ["segment", "size_band"], "late")
-
-    records = known.groupBy("customer_id").agg(F.count("*").alias("sales"), F.count_if("late").alias("late_sales"))
-    expected_late = F.zeroifnull("late_sales") + model.probability() * RECORD_BREAK_EVEN
-    probability = expected_late / (F.zeroifnull("sales") + RECORD_BREAK_EVEN)
-    new = join_skewed(cases.where(F.col("sale_date") >= new_from), records, ["customer_id"], "left")
-    return new.select("transaction_id", "late", probability.alias("probability"))
+    model = OddsModel.fit(known, [["segment"], ["size_band"], ["customer_id"]], "late")
+    scored = model.with_probability(cases.where(F.col("sale_date") >= new_from))
+    return scored.select("transaction_id", "late", "probability")

@@ -1,5 +1,6 @@
 """Models against simple baselines on rows they were not trained on, or against direct computation."""
 
+import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 from itertools import pairwise
@@ -10,9 +11,9 @@ import pytest
 
 from ledgerloom.functions.period import REPORTING_PERIOD
 from ledgerloom.models import queries
-from ledgerloom.models.logistic import LogisticModel
+from ledgerloom.models.odds import OddsModel
 from ledgerloom.subscriptions.queries import plan_mix_projection
-from tests.support import assert_rows, defined, expense, payment, sale, subscription, write_tables
+from tests.support import assert_rows, customer, defined, expense, payment, sale, subscription, write_tables
 
 
 def table(name: str, data_dir: str) -> pd.DataFrame:
@@ -56,6 +57,58 @@ def test_unseen_providers_are_classified_by_size_and_never_by_their_own_label(sp
     assert_rows(found.select("expense_id", "predicted_category"), [(50, "TRAVEL"), (51, "RENT")])
 
 
+def many_categories() -> tuple[list[tuple], list[tuple]]:
+    rows = [(f"Provider {at % 300}", f"Category {at % 300}", 100.0) for at in range(7500)]
+    return rows[:6000], rows[6000:]
+
+
+def known_providers_at_unusual_amounts() -> tuple[list[tuple], list[tuple]]:
+    usual = [(f"Hall {at}", "Rent", 9000.0) for at in range(750)] + [(f"Cab {at}", "Travel", 20.0) for at in range(750)]
+    return usual, [(name, kind, usd if at % 5 else 9020.0 - usd) for at, (name, kind, usd) in enumerate(usual)]
+
+
+def a_hot_unseen_provider() -> tuple[list[tuple], list[tuple]]:
+    usual = [("Hall", "Rent", 9000.0)] * 900 + [("Cab", "Travel", 20.0)] * 600
+    return usual, usual[::3] + [("Lockers", "Rent", 20.0)] * 1000
+
+
+@pytest.mark.parametrize("case", [many_categories, known_providers_at_unusual_amounts, a_hot_unseen_provider])
+def test_categories_are_right_wherever_the_provider_or_the_majority_tells_them(spark, tmp_path, case):
+    rows = [
+        expense(at, usd, provider=provider, category=category, expense_date=day)
+        for day, expenses in zip(("2024-3-1", "2024-11-1"), case())
+        for at, (provider, category, usd) in enumerate(expenses)
+    ]
+    found = queries.expense_category_model(spark, write_tables(tmp_path, src_expenses=rows)).toPandas()
+    assert len(found) == 1500 and (found.predicted_category == found.category).all()
+
+
+@pytest.mark.parametrize("channel_weight", [0.0, 0.7])
+def test_cancellation_risk_keeps_up_with_hundreds_of_channels_and_with_nulls(spark, tmp_path, channel_weight):
+    generator = random.Random(1)
+    plans, channels = [None, *"ABCD"], [None, *(f"AD {number}" for number in range(599))]
+    by_channel = {channel: generator.random() for channel in channels}
+    terms = pd.DataFrame(
+        (number, plan, channel, start, generator.random() < rate)
+        for number, channel in enumerate(channels)
+        for plan in plans
+        for rate in [channel_weight * by_channel[channel] + (1 - channel_weight) * generator.random()]
+        for start in ["2024-1-1", "2024-8-1"] * (200 if channel is None else 8)
+    ).set_axis(["customer_id", "plan", "channel", "start", "outcome"], axis="columns")
+    rows = [
+        subscription(at, start, None, customer_id=number, plan=plan, status="Cancelled" if outcome else "Active")
+        for at, number, plan, _, start, outcome in terms.itertuples()
+    ]
+    customers = [customer(number, acquisition_channel=channel) for number, channel in enumerate(channels)]
+    data_dir = write_tables(tmp_path, src_subscriptions=rows, src_customers=customers)
+
+    found = queries.subscription_cancellation_model(spark, data_dir).toPandas()
+
+    is_new = terms.start == "2024-8-1"
+    baseline = area_by_group_rate(terms[~is_new], terms[is_new], ["plan", "channel"])
+    assert area_under_curve(found.cancelled, found.probability) >= baseline - 0.005
+
+
 def test_nothing_is_classified_without_examples(spark, tmp_path):
     rows = [expense(1, category=" "), expense(2, expense_date="2024-10-01")]
     assert queries.expense_category_model(spark, write_tables(tmp_path, src_expenses=rows)).collect() == []
@@ -162,10 +215,10 @@ def test_a_missing_day_is_unusual_and_steady_sales_are_not(spark, tmp_path):
     assert_rows(found.select("country", "date_day", "revenue_usd"), [("NORLAND", date(2024, 5, 6), 0.0)])
 
 
-def test_the_regression_finds_the_rates_among_very_many_examples(spark):
+def test_the_model_finds_the_rates_among_very_many_examples(spark):
     examples = spark.range(3_000_000).selectExpr("id % 2 AS kind", "id DIV 2 % 10 < if(id % 2 = 0, 1, 7) AS outcome")
-    model = LogisticModel.fit(examples, ["kind"], "outcome")
-    kinds = spark.range(2).toDF("kind").select(model.probability())
+    model = OddsModel.fit(examples, [["kind"]], "outcome")
+    kinds = model.with_probability(spark.range(2).toDF("kind")).orderBy("kind").select("probability")
     assert [row[0] for row in kinds.collect()] == pytest.approx([0.1, 0.7], abs=0.001)
 
 
