@@ -1,14 +1,17 @@
-"""The report's key figures as plain text, for people and for a language model to read."""
+"""The report as plain text, in parts that people and a language model can read one at a time."""
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.analysis.outlook import MRR, REVENUE, SPEND
+from ledgerloom.operators.ordered import in_order
 
-# How many of the largest categories and plans a briefing names. The report table has them all.
-BRIEFED_ITEMS = 20
+# The items in one part of the briefing. A longer report has more parts.
+ITEMS_PER_PART = 200
+
+_NAME_WIDTH, _CELL_WIDTH = 24, 20
 
 SERIES_TITLES = {REVENUE: "Revenue", SPEND: "Spend", MRR: "MRR"}
 
@@ -40,40 +43,72 @@ _TABLES = {
     ),
 }
 
+# The sections that have an item for every label in the data.
+_SHARES = ("category", "plan")
+
 # One section's values by item and metric.
 Items = dict[str, dict[str, float | None]]
 
 
-def key_figures(report: DataFrame) -> dict[str, Items]:
-    """The report by section, with only the `BRIEFED_ITEMS` largest items of each, largest first."""
-    size = F.max(F.when(F.col("metric").isin("total", "mrr_total"), F.col("value")))
-    items = report.groupBy("section", "item").agg(
-        size.alias("size"), F.map_from_entries(F.collect_list(F.struct("metric", "value"))).alias("metrics")
+def briefing_parts(report: DataFrame) -> DataFrame:
+    """Every item of the report, largest first, as the `text` of parts that are numbered from 1.
+
+    A part has a table for each section in it. The short sections come first, so that they share the first part.
+    """
+    order = F.array_position(F.lit(sorted(_TABLES, key=lambda section: section in _SHARES)), F.col("section"))
+    items = _items(report).withColumns({"order": order, "smallness": -F.col("size")})
+    numbered = in_order(items, ["order", "smallness", "item"]).with_running_totals(number=F.lit(1)).rows()
+    lines = numbered.select(
+        F.ceil(F.col("number") / ITEMS_PER_PART).alias("part"),
+        "number",
+        _by_section({name: F.lit(_heading(*table)) for name, table in _TABLES.items()}).alias("heading"),
+        _by_section({name: _line(headings) for name, (_, headings) in _TABLES.items()}).alias("text"),
+    )
+    tables = lines.groupBy("part", "heading").agg(
+        F.concat_ws("\n", "heading", _joined("\n")).alias("text"), F.min("number").alias("number")
     )
+    return tables.groupBy("part").agg(_joined("\n\n").alias("text"))
+
+
+def key_figures(report: DataFrame) -> dict[str, Items]:
+    """What the fixed rules look at: the few trends and forecasts, and the largest category and plan."""
     rank = F.row_number().over(Window.partitionBy("section").orderBy(F.desc("size"), "item"))
-    largest = items.withColumn("rank", rank).where(F.col("rank") <= BRIEFED_ITEMS).collect()
+    items, is_share = _items(report), F.col("section").isin(*_SHARES)
+    largest = items.where(is_share).withColumn("rank", rank).where("rank = 1").drop("rank")
     figures = {section: {} for section in _TABLES}
-    for row in sorted(largest, key=lambda row: row.rank):
+    for row in sorted(items.where(~is_share).union(largest).collect(), key=lambda row: row.item):
         figures[row.section][row.item] = row.metrics
     return figures
 
 
-def render_briefing(figures: Mapping[str, Items]) -> str:
-    """A table per section."""
-    return "\n\n".join(_table(*_TABLES[section], items) for section, items in figures.items())
+def _items(report: DataFrame) -> DataFrame:
+    size = F.max(F.when(F.col("metric").isin("total", "mrr_total"), F.col("value")))
+    return report.groupBy("section", "item").agg(
+        size.alias("size"), F.map_from_entries(F.collect_list(F.struct("metric", "value"))).alias("metrics")
+    )
+
+
+def _by_section(values: Mapping[str, Column]) -> Column:
+    return F.coalesce(*[F.when(F.col("section") == section, value) for section, value in values.items()])
+
+
+def _joined(separator: str) -> Column:
+    return F.array_join(F.sort_array(F.collect_list(F.struct("number", "text"))).getField("text"), separator)
+
+
+def _layout(cells: int) -> str:
+    return f"%-{_NAME_WIDTH}s" + f" %{_CELL_WIDTH}s" * cells
 
 
-def _table(title: str, headings: Mapping[str, str], items: Items) -> str:
-    if not items:
-        return f"{title}: not enough data"
-    rows = [[title, *headings.values()]]
-    for item, values in items.items():
-        name = SERIES_TITLES.get(item, item or "(blank)")
-        rows.append([name, *(_cell(values[metric], heading) for metric, heading in headings.items())])
-    name_width, *widths = (max(map(len, column)) for column in zip(*rows, strict=True))
-    return "\n".join("  ".join([name.ljust(name_width), *map(str.rjust, cells, widths)]) for name, *cells in rows)
+def _heading(title: str, headings: Mapping[str, str]) -> str:
+    return _layout(len(headings)) % (title, *headings.values())
 
 
-def _cell(value: float | None, heading: str) -> str:
-    places = 2 if "USD" in heading or "%" in heading else 0
-    return "unknown" if value is None else f"{value:,.{places}f}"
+def _line(headings: Mapping[str, str]) -> Column:
+    titles = [F.when(F.col("item") == item, title) for item, title in {**SERIES_TITLES, "": "(blank)"}.items()]
+    cells = [
+        F.format_number(F.col("metrics")[metric], 2 if "USD" in heading or "%" in heading else 0)
+        for metric, heading in headings.items()
+    ]
+    known = [F.coalesce(cell, F.lit("unknown")) for cell in cells]
+    return F.format_string(_layout(len(headings)), F.coalesce(*titles, "item"), *known)

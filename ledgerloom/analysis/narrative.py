@@ -2,12 +2,12 @@
 
 import logging
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from ledgerloom.analysis.briefing import SERIES_TITLES, Items, key_figures, render_briefing
+from ledgerloom.analysis.briefing import SERIES_TITLES, Items, key_figures
 from ledgerloom.analysis.outlook import REVENUE, SPEND
 
 log = logging.getLogger(__name__)
@@ -25,6 +25,7 @@ Put each point on its own line and begin it with CONCLUSION:, RISK: or RECOMMEND
 Give at most five conclusions and three recommendations, and back each point with a figure from below.
 Say which spend categories need attention and whether the forecast margin can be sustained.
 """
+_REVISION = "This is your note on the earlier parts of the report. Revise it in the light of the part below."
 _POINT = re.compile(r"^\W*(?:\d+\W+)?(conclusion|risk|recommendation)s?[\s*_]*:[\s*_]*", re.I | re.M)
 
 
@@ -40,27 +41,37 @@ class Point:
 class Narrative:
     """`author` is `model` or `rules`."""
 
-    briefing: str
     points: list[Point]
     author: str
 
     def as_text(self) -> str:
         lines = [f"{point.kind.capitalize()}: {point.text}" for point in self.points]
-        return "\n".join([self.briefing, "", f"Reading of the figures (by {self.author})", *lines, ""])
+        return "\n".join([f"Reading of the figures (by {self.author})", *lines, ""])
 
 
-def narrate(report: DataFrame, model: LanguageModel | None = None) -> Narrative:
-    """Have `model` read the report. Without one, or if it fails or says nothing, fixed rules do."""
-    figures = key_figures(report)
-    briefing = render_briefing(figures)
+def narrate(report: DataFrame, title: str, parts: Iterable[str], model: LanguageModel | None = None) -> Narrative:
+    """Have `model` read the `parts` of the report. Without one, or if it fails or says nothing, fixed rules do.
+
+    The model revises its note after each part, so the last note rests on all and no prompt grows with the report.
+    """
     if model:
         try:
-            if points := _parse_points(model(f"{_INSTRUCTIONS}\n{briefing}")):
-                return Narrative(briefing, points, "model")
+            if points := _parse_points(_final_note(title, parts, model)):
+                return Narrative(points, "model")
             log.warning("The language model gave no answer; using the fixed rules")
         except Exception:
             log.exception("The language model failed; using the fixed rules")
-    return Narrative(briefing, list(_points_by_rule(figures)), "rules")
+    return Narrative(list(_points_by_rule(key_figures(report))), "rules")
+
+
+def _final_note(title: str, parts: Iterable[str], model: LanguageModel) -> str:
+    note = ""
+    for part in parts:
+        earlier = f"\n{_REVISION}\n{note}\n" if note else ""
+        note = model(f"{_INSTRUCTIONS}{earlier}\n{title}\n\n{part}").strip()
+        if not note:
+            break
+    return note
 
 
 def _parse_points(answer: str) -> list[Point]:

@@ -1,17 +1,26 @@
 """The analysis job: from the published views to the report, the monthly outlook and their narrative."""
 
+from collections.abc import Iterator
+from datetime import datetime, timezone
+from itertools import chain
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerloom.analysis import outlook
+from ledgerloom.analysis.briefing import briefing_parts
 from ledgerloom.analysis.narrative import LanguageModel, narrate
 from ledgerloom.analysis.report import financial_report
 from ledgerloom.concurrency import for_each
+from ledgerloom.functions.period import REPORTING_PERIOD, Days
+from ledgerloom.mart.star import CALENDAR
 from ledgerloom.sources.files import Files
 from ledgerloom.sources.tables import small_frame
 from ledgerloom.sources.warehouse import Warehouse
 
 REPORT = "financial_report"
 OUTLOOK = "monthly_outlook"
+BRIEFING = "financial_briefing"
 NARRATIVE = "financial_narrative"
 REPORT_TEXT = "financial_report.txt"
 
@@ -19,8 +28,9 @@ REPORT_TEXT = "financial_report.txt"
 def analyse(warehouse: Warehouse, model: LanguageModel | None = None) -> None:
     """Replace the report, the outlook and the narrative. Nothing is written if a view cannot be read."""
     views = read_views(warehouse)
+    period = Days(*warehouse.read(CALENDAR).select(F.min("date_day"), F.max("date_day")).first())
     report, _ = for_each(warehouse.spark, (write_report, write_outlook), lambda write: write(views, warehouse))
-    write_narrative(report, warehouse, model)
+    write_narrative(report, warehouse, model, period)
 
 
 def read_views(warehouse: Warehouse) -> outlook.MonthlyViews:
@@ -36,10 +46,21 @@ def write_outlook(views: outlook.MonthlyViews, warehouse: Warehouse) -> DataFram
     return warehouse.write(OUTLOOK, outlook.actuals_and_forecasts(views.monthly_totals()))
 
 
-def write_narrative(report: DataFrame, warehouse: Warehouse, model: LanguageModel | None = None) -> DataFrame:
-    """Store the reading of the report as a table, and with its figures as a text file for people."""
-    narrative = narrate(report, model)
-    Files(warehouse.spark).write_text(warehouse.path(REPORT_TEXT), narrative.as_text())
+def write_narrative(
+    report: DataFrame, warehouse: Warehouse, model: LanguageModel | None = None, period: Days = REPORTING_PERIOD
+) -> DataFrame:
+    """Store the report's text and its reading as tables, and both together as a text file for people."""
+    briefing = warehouse.write(BRIEFING, briefing_parts(report))
+
+    def parts() -> Iterator[str]:
+        for row in briefing.orderBy("part").toLocalIterator():
+            yield row.text
+
+    now = datetime.now(timezone.utc)
+    title = f"Financial report for {period.first_day} to {period.last_day}, made on {now:%Y-%m-%d at %H:%M} UTC"
+    narrative = narrate(report, title, parts(), model)
+    figures = (f"{text}\n\n" for text in chain([title], parts()))
+    Files(warehouse.spark).write_text(warehouse.path(REPORT_TEXT), chain(figures, [narrative.as_text()]))
     rows = [(at, point.kind, point.text, narrative.author) for at, point in enumerate(narrative.points, 1)]
     schema = "position int, kind string, text string, author string"
     return warehouse.write(NARRATIVE, small_frame(warehouse.spark, rows, schema))

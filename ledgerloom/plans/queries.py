@@ -90,10 +90,10 @@ def analysis_narrative(
     """Replace the report and put it into words.
 
     One row per conclusion, risk or recommendation, by `language_model` if one is given and answers, else by
-    fixed rules. The text is also saved beside the report.
+    fixed rules. The whole report is also saved as text, with these points, its period and the time of the run.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    return analysis.write_narrative(_write_report(data_dir, period, warehouse), warehouse, language_model)
+    return analysis.write_narrative(_write_report(data_dir, period, warehouse), warehouse, language_model, period)
 
 
 @contextmanager

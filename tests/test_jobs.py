@@ -1,19 +1,21 @@
 """The transform and analysis jobs, and the daily run."""
 
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime, timezone
 from pathlib import Path
 
 import pytest
 
+from ledgerloom.analysis import briefing
 from ledgerloom.plans import analysis, daily
 from ledgerloom.plans.daily import DailyRun, RunFailed
 from ledgerloom.plans.extract import extract
+from ledgerloom.plans.queries import analysis_narrative
 from ledgerloom.plans.transform import BUILD_STATUS, CHECK_REPORT, transform
 from ledgerloom.quality.checks import IS_DOUBLE, Check, run_checks
 from ledgerloom.sources.delivery import Delivery
 from ledgerloom.sources.warehouse import UnreadableTable, Warehouse
-from tests.support import CLEAN_CSV, assert_rows, write_delivery
+from tests.support import CLEAN_CSV, assert_rows, expense, write_delivery, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -157,6 +159,28 @@ def test_a_language_model_is_briefed_and_its_points_are_saved(built, warehouse):
     assert "Recommendation: Add a plan." in Path(warehouse.path(analysis.REPORT_TEXT)).read_text()
 
 
+@pytest.mark.parametrize("items_per_part, parts", [(200, 1), (12, 3)])
+def test_the_model_and_the_text_get_every_category(spark, warehouse, tmp_path, monkeypatch, items_per_part, parts):
+    monkeypatch.setattr(briefing, "ITEMS_PER_PART", items_per_part)
+    names, prompts = [f"KIND {number:02}" for number in range(30)], []
+    expenses = [expense(at, 100.0 - at, category=name) for at, name in enumerate(names)]
+
+    def model(prompt: str) -> str:
+        prompts.append(prompt)
+        # This answer is made up for the test.
+        return f"CONCLUSION: Read {len(prompts)} so far."
+
+    data_dir, began = write_tables(tmp_path / "in", src_expenses=expenses), datetime.now(timezone.utc)
+    points = analysis_narrative(spark, data_dir, warehouse_dir=warehouse.root, language_model=model)
+
+    assert_rows(points, [(1, "conclusion", f"Read {parts} so far.", "model")])
+    assert all(f"Read {number} so far." in prompt for number, prompt in enumerate(prompts[1:], 1))
+    for text in ("".join(prompts), Path(warehouse.path(analysis.REPORT_TEXT)).read_text()):
+        assert [line[:7] for line in text.splitlines() if line.startswith("KIND")] == names
+        days = (began, datetime.now(timezone.utc))
+        assert any(f"for 2024-01-01 to 2024-12-31, made on {day:%Y-%m-%d}" in text for day in days)
+
+
 def unreachable_model(prompt: str) -> str:
     raise ConnectionError("no route to the model")
 
