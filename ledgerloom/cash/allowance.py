@@ -16,8 +16,10 @@ def loss_allowance(sales: DataFrame, payments: DataFrame, as_of: date, lost_afte
     """For each age bracket, the dollars open at the end of a day, the share of them to expect to lose, and that sum.
 
     The share is learned from sales at least `lost_after` days old: of what was owed on them as they
-    entered the bracket, the part still owed at that age. It is null without such sales.
+    entered the bracket, the part still owed at that age. It is null without such sales. Sales of that age have a
+    bracket of their own, `lost`, which is provided for in full.
     """
+    younger = {name: (ages[0], min(ages[1], lost_after - 1)) for name, ages in AGE_BRACKETS.items()}
 
     def owed(is_paid: Column) -> Column:
         return F.greatest(round_cents(F.col("billed") - total_if(is_paid, "paid")), F.lit(0.0))
@@ -40,10 +42,15 @@ def loss_allowance(sales: DataFrame, payments: DataFrame, as_of: date, lost_afte
             round_cents(total_if(F.col("age").between(*ages), "open")).alias("open_usd"),
             F.try_divide(total_if(is_decided, "lost"), total_if(is_decided, name)).alias("loss_rate"),
         )
-        for name, ages in AGE_BRACKETS.items()
+        for name, ages in younger.items()
     ]
+    lost = F.struct(
+        F.lit("lost").alias("bracket"),
+        round_cents(total_if(is_decided, "open")).alias("open_usd"),
+        F.lit(1.0).alias("loss_rate"),
+    )
     return (
-        balances.agg(F.array(brackets).alias("brackets"))
+        balances.agg(F.array(*brackets, lost).alias("brackets"))
         .select(F.inline("brackets"))
         .withColumn("allowance_usd", F.col("open_usd") * F.col("loss_rate"))
     )

@@ -1,15 +1,68 @@
-"""Finding the sale behind a payment that names none, or one that does not exist."""
+"""Finding the sale behind a payment that names none, or one that does not exist.
 
-from pyspark.sql import DataFrame, Window
+Rules are tried in turn, each on the payments and sales that those before it left. A rule gives both a key made from
+their amounts, and within a key they are paired in order of time, so no candidate pairs are ever listed.
+"""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.cash.receivables import open_sales
+from ledgerloom.concurrency import side_by_side
 from ledgerloom.functions.money import round_cents
 from ledgerloom.operators.joins import join_skewed, union_all
 from ledgerloom.operators.ordered import in_order
 from ledgerloom.sources.scratch import materialize
 
 LONGEST_DELAY_DAYS = 120
+LONGEST_ADVANCE_DAYS = 7
+
+# A band of amounts is a dollar wide, or this share if that is more. Amounts in adjoining bands are near.
+NEAR_SHARE = 0.005
+
+
+def _cents(amount: Column) -> Column:
+    return F.rint(round_cents(amount) * 100)
+
+
+def _halves(balance: Column) -> Column:
+    smaller = F.rint(_cents(balance) / 2 - 0.25)
+    return F.array(smaller, _cents(balance) - smaller)
+
+
+def _band(amount: Column) -> Column:
+    return F.floor(F.when(amount * NEAR_SHARE < 1, amount).otherwise((1 + F.log(amount * NEAR_SHARE)) / NEAR_SHARE))
+
+
+def _adjoining_bands(balance: Column) -> Column:
+    return F.array([_band(balance).cast("double") + step for step in (-1, 0, 1)])
+
+
+@dataclass(frozen=True)
+class _Rule:
+    """A payment fits if the `key` of its amount is among the `dues` of a balance, by default just that one's key.
+
+    It comes up to `days` after the sale, or before it if that is negative. A sale is proposed only to exactly so
+    many `payments`, and by a weak rule only if it is their `only_candidate`.
+    """
+
+    name: str
+    days: int = LONGEST_DELAY_DAYS
+    key: Callable[[Column], Column] = _cents
+    dues: Callable[[Column], Column] | None = None
+    payments: int = 1
+    only_candidate: bool = False
+
+
+_RULES = (
+    _Rule("exact"),
+    _Rule("advance", days=-LONGEST_ADVANCE_DAYS),
+    _Rule("instalment", dues=_halves, payments=2),
+    _Rule("near", key=_band, dues=_adjoining_bands, only_candidate=True),
+)
 
 
 def orphan_payments(payments: DataFrame, delivered_sales: DataFrame) -> DataFrame:
@@ -21,66 +74,91 @@ def orphan_payments(payments: DataFrame, delivered_sales: DataFrame) -> DataFram
     return join_skewed(payments, known, ["transaction_id"], "anti")
 
 
-def propose_sales(
-    orphans: DataFrame, sales: DataFrame, payments: DataFrame, longest_delay: int = LONGEST_DELAY_DAYS
-) -> DataFrame:
-    """Each orphan payment with the open sale that it most likely settles, or nulls if none fits.
+def propose_sales(orphans: DataFrame, sales: DataFrame, payments: DataFrame) -> DataFrame:
+    """Each orphan payment with the open sale that it most likely settles and the `rule` that found it, or nulls.
+
+    - `exact`: just its amount is still owed on an earlier sale, which covers a last instalment too.
+    - `advance`: the same, for a sale of the following week.
+    - `instalment`: it and another orphan are each half of what is owed.
+    - `near`: it is slightly short of or over what is owed, and no other sale is that close.
 
-    A sale fits if exactly the payment's amount is still owed on it and it was made up to `longest_delay`
-    days before. Most sales are paid within days, so payments take, in order of date, the most recent
-    such sale that is still free; no sale is proposed twice. `candidates` counts all sales that fit, so
-    a proposal with 1 is the safest. Rows without a readable date count as dated on their arrival.
+    Most sales are paid within days, so payments take the closest sale in time that is still free. No sale is
+    proposed twice, except to its two instalments. `candidates` counts the sales that fitted the rule, so a proposal
+    with 1 is the safest. Rows without a readable date count as dated on their arrival.
     """
     arrival = F.col("received_at").cast("date")
     owed = open_sales(sales.withColumn("transaction_date", F.coalesce("transaction_date", arrival)), payments)
-    bills = owed.select(
-        F.col("balance_usd").alias("due"),
-        F.col("sale_date").alias("day"),
-        F.lit(False).alias("is_payment"),
-        F.struct("transaction_id", "customer_id", "sale_date").alias("sale"),
-    )
     receipts = orphans.select(
-        round_cents("amount_usd").alias("due"),
-        F.coalesce("payment_date", arrival).alias("day"),
-        F.lit(True).alias("is_payment"),
-        F.struct("payment_id", "transaction_id", "payment_date", "amount_usd", "received_at").alias("payment"),
+        F.monotonically_increasing_id().alias("receipt"),
+        "payment_id",
+        F.col("transaction_id").alias("stated_transaction_id"),
+        "payment_date",
+        "amount_usd",
+        F.coalesce("payment_date", arrival).alias("paid_on"),
     )
-    events = materialize(union_all([bills, receipts]), "open-items")
-
-    paired = _pair_with_latest_free_sale(events)
-    delay = F.datediff("day", "sale.sale_date")
-    return (
-        join_skewed(paired, _count_candidates(events, longest_delay), ["due", "day"])
-        .withColumn("sale", F.when(delay <= longest_delay, F.col("sale")))
-        .select(
-            "payment.payment_id",
-            F.col("payment.transaction_id").alias("stated_transaction_id"),
-            "payment.payment_date",
-            "payment.amount_usd",
-            F.col("sale.transaction_id").alias("proposed_transaction_id"),
-            "sale.customer_id",
-            "sale.sale_date",
-            delay.alias("days_after_sale"),
-            "candidates",
-        )
+    owed, receipts = side_by_side(
+        sales.sparkSession, lambda: materialize(owed, "open-sales"), lambda: materialize(receipts, "orphans")
     )
 
+    found, free_sales, free_receipts = [], owed, receipts
+    for rule in _RULES:
+        found.append(materialize(_proposals(rule, free_sales, free_receipts), "proposals"))
+        free_sales = owed.join(union_all(found), "transaction_id", "anti")
+        free_receipts = receipts.join(union_all(found), "receipt", "anti")
+    return receipts.join(union_all(found), "receipt", "left").select(
+        "payment_id",
+        "stated_transaction_id",
+        "payment_date",
+        "amount_usd",
+        F.col("transaction_id").alias("proposed_transaction_id"),
+        "customer_id",
+        "sale_date",
+        F.datediff("paid_on", "sale_date").alias("days_after_sale"),
+        "rule",
+        F.zeroifnull("candidates").alias("candidates"),
+    )
+
+
+def _proposals(rule: _Rule, owed: DataFrame, receipts: DataFrame) -> DataFrame:
+    def day(name: str) -> Column:
+        return (F.unix_date(name) * (1 if rule.days > 0 else -1)).alias("day")
+
+    balance = F.col("balance_usd")
+    dues = rule.dues(balance) if rule.dues else F.array(rule.key(balance))
+    sale = F.struct("transaction_id", "customer_id", "sale_date").alias("sale")
+    bills = owed.select(day("sale_date"), sale, dues.alias("dues")).select("*", F.posexplode("dues").alias("at", "due"))
+    bills = bills.withColumn("is_candidate", F.expr("array_position(dues, due) = at + 1")).drop("dues", "at")
+    payment = F.struct("payment_id", "stated_transaction_id", "amount_usd", "receipt").alias("payment")
+    paid = receipts.select(day("paid_on"), payment, rule.key(F.col("amount_usd")).alias("due"))
+    events = union_all([bills, paid]).withColumn("is_payment", F.isnotnull("payment"))
+
+    paired = _pair_with_latest_free_sale(events).where(F.col("day") - F.col("sale_day") <= abs(rule.days))
+    counted = join_skewed(paired, _count_candidates(events, abs(rule.days)), ["due", "day"])
+    proposals = counted.select("payment.receipt", "sale.*", F.lit(rule.name).alias("rule"), "candidates")
+    if rule.only_candidate:
+        proposals = proposals.where("candidates = 1")
+    if rule.dues:
+        takers = F.count("*").over(Window.partitionBy("transaction_id"))
+        proposals = proposals.withColumn("takers", takers).where(F.col("takers") == rule.payments).drop("takers")
+    return proposals
+
 
 def _pair_with_latest_free_sale(events: DataFrame) -> DataFrame:
-    """Match each amount's sales and payments as opening and closing brackets are matched.
+    """Match each key's sales and payments as opening and closing brackets are matched.
 
     Sales raise a running depth and payments lower it. At one depth they alternate, with at most one of
-    each per day, so a payment's sale is the event before it there and no candidate pairs are listed.
+    each per day, so a payment's sale is the event before it there.
     """
     is_payment = F.col("is_payment")
     nested = in_order(events, ["day", "is_payment", "sale", "payment"], ["due"]).with_running_totals(
         depth=F.when(is_payment, -1).otherwise(1)
     )
     level = Window.partitionBy("due", F.col("depth") + is_payment.cast("int")).orderBy("day", "is_payment")
-    return nested.rows().withColumn("sale", F.lag("sale").over(level)).where(is_payment)
+    before = {"sale": F.lag("sale").over(level), "sale_day": F.lag("day").over(level)}
+    return nested.rows().withColumns(before).where(is_payment)
 
 
-def _count_candidates(events: DataFrame, longest_delay: int) -> DataFrame:
-    recent = Window.partitionBy("due").orderBy(F.unix_date("day")).rangeBetween(-longest_delay, Window.currentRow)
-    daily = events.groupBy("due", "day").agg(F.count_if(~F.col("is_payment")).alias("sales"))
+def _count_candidates(events: DataFrame, days: int) -> DataFrame:
+    recent = Window.partitionBy("due").orderBy("day").rangeBetween(-days, Window.currentRow)
+    daily = events.groupBy("due", "day").agg(F.count_if("is_candidate").alias("sales"))
     return daily.select("due", "day", F.sum("sales").over(recent).alias("candidates"))

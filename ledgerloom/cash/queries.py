@@ -5,9 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.books import Books
-from ledgerloom.cash import allowance, flow, orphans, receivables
+from ledgerloom.cash import allowance, budget, flow, orphans, receivables
 from ledgerloom.functions.period import REPORTING_PERIOD, Period
-from ledgerloom.sources.feeds import TRANSACTIONS
+from ledgerloom.sources.feeds import BUDGET_LINES, TRANSACTIONS
+from ledgerloom.sources.scratch import materialize
 
 
 def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,14 +27,15 @@ def receivables_aging(spark: SparkSession, data_dir: str, as_of: date = REPORTIN
     One row per customer with an open sale, with the balances in four age brackets: the work list for
     collections.
     """
-    sales, payments = Books(spark, data_dir).sales_and_their_payments()
+    sales, payments = Books(spark, data_dir).sales_and_their_payments(as_of)
     return receivables.aging(sales, payments, as_of)
 
 
 def receivables_rollforward(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
     """How billing and collection moved the receivables balance.
 
-    One row per month of the period, with opening and closing balance and days sales outstanding.
+    One row per month of the period, with opening and closing balance, the cash that no sale accounts for, and days
+    sales outstanding.
     """
     books = Books(spark, data_dir)
     return receivables.rollforward(books.sales(), books.payments(), period)
@@ -43,9 +45,9 @@ def credit_loss_allowance(spark: SparkSession, data_dir: str, as_of: date = REPO
     """How much of the open receivables to provide for as lost.
 
     One row per age bracket, with its open dollars, the loss rate that past sales of that age went on to have,
-    and the product of the two.
+    and the product of the two. What has been open for 180 days is provided for in full.
     """
-    sales, payments = Books(spark, data_dir).sales_and_their_payments()
+    sales, payments = Books(spark, data_dir).sales_and_their_payments(as_of)
     return allowance.loss_allowance(sales, payments, as_of)
 
 
@@ -61,14 +63,13 @@ def collections_by_method(spark: SparkSession, data_dir: str, period: Period = R
 def match_orphan_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest the sale behind each payment whose transaction id is missing or unknown.
 
-    One row per such payment, with a recent open sale on which exactly its amount is owed, or nulls. No sale is
-    suggested twice, and `candidates` tells how many would have fitted. Nothing is booked.
+    One row per such payment, with an open sale that it pays in full, in advance, by half or nearly, or nulls.
+    `rule` tells which of those, and `candidates` how many sales would have fitted. Nothing is booked.
     """
     books = Books(spark, data_dir)
-    sales, payments = books.sales_and_their_payments()
-    misdirected = orphans.orphan_payments(payments, books.delivered(TRANSACTIONS))
-    unnamed = books.payments().where("transaction_id IS NULL")
-    return orphans.propose_sales(misdirected.unionByName(unnamed), sales, payments)
+    payments = materialize(books.payments().drop("payment_method"), "payments")
+    unplaced = orphans.orphan_payments(payments, books.delivered(TRANSACTIONS))
+    return orphans.propose_sales(unplaced, books.sales(), payments)
 
 
 def country_cash_flow(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
@@ -89,6 +90,17 @@ def late_restatement(spark: SparkSession, data_dir: str, period: Period = REPORT
     return flow.restatements(_ledger(spark, data_dir, period))
 
 
+def budget_variance(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
+    """Where revenue and spend departed from the budget.
+
+    One row per kind, month, country and spend category that has actual or planned dollars, with both, their
+    difference, and that as a percentage of the budget.
+    """
+    books = Books(spark, data_dir)
+    plan = budget.planned(books.delivered(BUDGET_LINES), period)
+    return budget.variance(books.sales(period), books.expenses(period), plan)
+
+
 def _ledger(spark: SparkSession, data_dir: str, period: Period) -> DataFrame:
     books = Books(spark, data_dir)
     return flow.ledger(books.sales(period), books.expenses(period))

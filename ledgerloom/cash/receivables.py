@@ -102,27 +102,40 @@ def aging(sales: DataFrame, payments: DataFrame, as_of: date) -> DataFrame:
 def rollforward(sales: DataFrame, payments: DataFrame, period: Period) -> DataFrame:
     """The receivables account month by month: opening balance, plus billed, less collected.
 
-    This is the account's net balance, which advances and payments without a sale reduce too.
-    `days_sales_outstanding` is the closing balance in days of the month's billing.
+    Cash counts as collected only as far as it settles a sale that has been billed, so each closing balance is the
+    total of that day's `aging`. The rest stays in `unapplied_usd`: advances until their sale is billed,
+    overpayments, and payments for no booked and dated sale. `days_sales_outstanding` is the closing balance in days
+    of the month's billing.
     """
     entries = union_all(
         [
-            sales.selectExpr("transaction_date AS day", "total_usd AS billed"),
-            payments.selectExpr("payment_date AS day", "amount_usd AS collected"),
+            sales.selectExpr("transaction_id", "transaction_date AS day", "total_usd AS billed"),
+            payments.selectExpr("transaction_id", "payment_date AS day", "amount_usd AS received"),
             small_frame(sales.sparkSession, [(period.first_day,)], "day date"),
         ]
     )
-    monthly = (
+    # All earlier months count as one, so a transaction's window holds a row per month of the period and one more.
+    per_month = (
         entries.where(F.col("day") <= period.last_day)
-        .groupBy(period.month_of("day").alias("booked_in"))
-        .agg(total("billed").alias("billed"), total("collected").alias("collected"))
+        .groupBy("transaction_id", F.greatest(period.month_of("day"), F.lit(-1)).alias("booked_in"))
+        .agg(total("billed").alias("billed"), total("received").alias("received"))
     )
-    is_current, change = F.col("booked_in") == F.col("month"), F.col("billed") - F.col("collected")
+    in_time = Window.partitionBy("transaction_id").orderBy("booked_in")
+    balances = per_month.withColumn("balance", round_cents(F.sum(F.col("billed") - F.col("received")).over(in_time)))
+    changes = {}
+    for name, sign in (("owed", 1), ("unapplied", -1)):
+        level = F.greatest(sign * F.col("balance"), F.lit(0.0))
+        changes[name] = level - F.lag(level, 1, 0.0).over(in_time)
+    sums = [F.sum(name).alias(name) for name in ("billed", *changes)]
+    monthly = balances.withColumns(changes).groupBy("booked_in").agg(*sums)
+
+    is_current = F.col("booked_in") == F.col("month")
     amounts = {
-        "opening_usd": total_if(~is_current, change),
+        "opening_usd": total_if(~is_current, "owed"),
         "billed_usd": total_if(is_current, "billed"),
-        "collected_usd": total_if(is_current, "collected"),
-        "closing_usd": total(change),
+        "collected_usd": total_if(is_current, F.col("billed") - F.col("owed")),
+        "closing_usd": total("owed"),
+        "unapplied_usd": total("unapplied"),
     }
     outstanding = F.try_divide("closing_usd", "billed_usd") * F.dayofmonth(F.last_day("month_start"))
     return (

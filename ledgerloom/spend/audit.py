@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.money import whole_cents
+from ledgerloom.functions.money import round_cents, whole_cents
 from ledgerloom.functions.text import clean_label
 from ledgerloom.operators.ordered import in_order
 
@@ -54,11 +54,13 @@ def leading_digits(expenses: DataFrame) -> DataFrame:
     """How often each category's amounts begin with each digit from 1 to 9, against Benford's law.
 
     `z_score` is the gap between `share` and `expected_share` in standard errors. Amounts that round to
-    no cent have no leading digit and are left out.
+    no cent, and infinite ones, have no leading digit and are left out.
     """
+    # Large amounts have no cents to round, and too many to count in a bigint.
+    amount = F.when(F.col("amount_usd") < 1e15, round_cents("amount_usd")).otherwise(F.col("amount_usd"))
     counted = (
-        expenses.select("category", F.substring(whole_cents("amount_usd").cast("string"), 1, 1).alias("first"))
-        .where(F.col("first") != "0")
+        expenses.select("category", F.regexp_substr(amount.cast("string"), F.lit("[1-9]")).alias("first"))
+        .where(F.isnotnull("first"))
         .groupBy("category")
         .agg(
             F.count("*").alias("all_expenses"),

@@ -1,8 +1,12 @@
+from collections import Counter
+
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.books import Books
 from ledgerloom.cash.orphans import propose_sales
 from ledgerloom.cash.queries import match_orphan_payments
+from ledgerloom.operators.joins import union_all
 from tests.support import assert_rows, defined, payment, sale, write_tables
 
 
@@ -14,7 +18,7 @@ def proposals(spark, folder, sales, payments):
 def test_payments_take_the_latest_free_sale_and_no_sale_is_proposed_twice(spark, tmp_path):
     sales = [sale(at, transaction_date=day) for at, day in enumerate(["2024-2-1", "2024-2-20", "2024-6-1"], 1)]
     payments = [payment(at, stated, payment_date=f"2024-3-{at}") for at, stated in enumerate([None, 404, None], 1)]
-    assert_rows(proposals(spark, tmp_path, sales, payments), [(1, 2, 2), (2, 1, 2), (3, None, 2)])
+    assert_rows(proposals(spark, tmp_path, sales, payments), [(1, 2, 2), (2, 1, 2), (3, None, 0)])
 
 
 def test_a_payment_must_equal_what_is_still_owed(spark, tmp_path):
@@ -26,6 +30,17 @@ def test_a_sale_from_long_ago_is_not_proposed(spark, tmp_path):
     assert_rows(proposals(spark, tmp_path, [sale(1, transaction_date="2023-1-1")], [payment(1, None)]), [(1, None, 0)])
 
 
+def test_advances_instalments_and_near_amounts_each_have_their_rule(spark, tmp_path):
+    sales = [sale(at, usd) for at, usd in enumerate([100.0, 300.01, 20.0, 5000.0, 900.0, 700.0, 701.0], 1)]
+    paid = [(100.0, "2024-2-23"), (150.0, "2024-3-5"), (150.01, "2024-4-5"), (19.0, "2024-3-2"), (5020.0, "2024-3-2")]
+    too_early, lone_half, between_two = (900.0, "2024-2-22"), (450.0, "2024-3-2"), (700.5, "2024-3-2")
+    paid += [too_early, lone_half, between_two]
+    payments = [payment(at, None, usd, payment_date=day) for at, (usd, day) in enumerate(paid)]
+    found = match_orphan_payments(spark, write_tables(tmp_path, src_transactions=sales, src_payments=payments))
+    expected = [(1, "advance"), (2, "instalment"), (2, "instalment"), (3, "near"), (4, "near"), *[(None, None)] * 3]
+    assert found.orderBy("payment_id").select("proposed_transaction_id", "rule").collect() == expected
+
+
 def test_a_payment_for_a_rejected_sale_is_no_orphan(spark, tmp_path):
     assert_rows(proposals(spark, tmp_path, [sale(1, -100.0), sale(2)], [payment(1, 1)]), [])
 
@@ -40,9 +55,10 @@ def test_every_orphan_among_messy_rows_is_listed_once(spark, messy_dir):
     payments = defined("booked_payments", messy_dir).to_pylist()
     orphans = [row for row in payments if row["transaction_id"] not in delivered]
     found = match_orphan_payments(spark, messy_dir).collect()
-    proposed = [row.proposed_transaction_id for row in found if row.proposed_transaction_id is not None]
+    proposed = Counter((row.proposed_transaction_id, row.rule) for row in found if row.rule)
     assert sorted(row.payment_id for row in found) == sorted(row["payment_id"] for row in orphans)
-    assert len(proposed) == len(set(proposed)) > 0
+    assert len(proposed) == len(dict(proposed.keys())) > 0
+    assert all(count == (2 if rule == "instalment" else 1) for (_, rule), count in proposed.items())
 
 
 def test_hidden_transaction_ids_are_mostly_recovered(spark, sample_dir):
@@ -55,4 +71,37 @@ def test_hidden_transaction_ids_are_mostly_recovered(spark, sample_dir):
     is_right = found.proposed_transaction_id == found.stated_transaction_id
     is_proposed = found.proposed_transaction_id.notna()
     assert is_right.mean() > 0.65
-    assert is_right[is_proposed & (found.candidates == 1)].mean() > 0.95
+    assert is_right[found.rule == "exact"].mean() > 0.7
+    assert is_right[is_proposed & (found.rule == "exact") & (found.candidates == 1)].mean() > 0.95
+
+
+@pytest.fixture(scope="module")
+def planted(spark, sample_dir):
+    """Proposals for made-up advances, instalments and short payments, in place of some real ones."""
+    books = Books(spark, sample_dir)
+    turn = F.pmod(F.hash("transaction_id"), F.lit(120))
+    half = F.round(F.col("total_usd") / 2, 2)
+    ways = [
+        [(F.col("total_usd"), -3)],
+        [(half, 5), (F.col("total_usd") - half, 25)],
+        [(F.col("total_usd") - 0.37, 4)],
+    ]
+    orphans = union_all(
+        books.sales()
+        .where((turn == number) & F.isnotnull("transaction_date"))
+        .withColumns({"payment_id": turn, "amount_usd": usd, "payment_date": F.date_add("transaction_date", days)})
+        for number, way in enumerate(ways)
+        for usd, days in way
+    )
+    found = propose_sales(orphans, books.sales(), books.payments().where(turn >= len(ways))).toPandas()
+    found["way"] = found.payment_id.map(dict(enumerate(["advance", "instalment", "near"])))
+    return found.assign(is_right=found.proposed_transaction_id == found.stated_transaction_id)
+
+
+# Many sample sales share a price, so an older open one often fits as well. Recall is therefore modest.
+@pytest.mark.parametrize(
+    "rule, recall, precision", [("advance", 0.4, 0.9), ("instalment", 0.35, 0.8), ("near", 0.07, 0.65)]
+)
+def test_each_further_rule_recovers_its_kind_of_payment(planted, rule, recall, precision):
+    assert planted.is_right[planted.way == rule].mean() > recall
+    assert planted.is_right[planted.rule == rule].mean() > precision

@@ -10,7 +10,7 @@ from ledgerloom.analysis.queries import (
     projected_margin_by_country,
     revenue_bridge,
 )
-from ledgerloom.cash.queries import credit_loss_allowance, receivables_rollforward
+from ledgerloom.cash.queries import credit_loss_allowance, receivables_aging, receivables_rollforward
 from ledgerloom.quality.queries import label_variants, sale_total_mismatches
 from ledgerloom.spend.queries import expense_leading_digits
 from ledgerloom.subscriptions.queries import net_revenue_retention, subscription_backlog, subscription_survival
@@ -41,8 +41,31 @@ def test_receivables_open_with_what_earlier_years_left(spark, tmp_path):
     sales = [sale(1, 80.0, transaction_date="2022-5-5"), sale(2, 60.0, transaction_date="2024-4-30")]
     payments = [payment(1, 1, 30.0, payment_date="2023-1-1"), payment(2, None, 20.0, payment_date="2024-4-1")]
     months = receivables_rollforward(spark, write_tables(tmp_path, src_transactions=sales, src_payments=payments))
-    expected = [(date(2024, 4, 1), 50.0, 60.0, 20.0, 90.0, 45.0), (date(2024, 5, 1), 90.0, 0.0, 0.0, 90.0, None)]
-    assert_rows(months.where("month(month_start) IN (4, 5)"), expected)
+    expected = [(50.0, 60.0, 0.0, 110.0, 20.0, 55.0), (110.0, 0.0, 0.0, 110.0, 20.0, None)]
+    assert_rows(months.where("month(month_start) IN (4, 5)").drop("month_start"), expected)
+
+
+def test_cash_is_unapplied_until_there_is_a_billed_sale_to_settle(spark, tmp_path):
+    sales = [sale(1, 100.0, transaction_date="2024-2-2"), sale(2, -5.0), sale(3, 9.0, transaction_date=None)]
+    paid = [(1, 40.0, "2024-1-31"), (2, 5.0, "2024-1-1"), (3, 9.0, "2024-1-1"), (1, 67.0, "2024-3-1")]
+    payments = [payment(at, sold, usd, payment_date=day) for at, (sold, usd, day) in enumerate(paid)]
+    months = receivables_rollforward(spark, write_tables(tmp_path, src_transactions=sales, src_payments=payments))
+    found = months.where("month(month_start) <= 3").select("collected_usd", "closing_usd", "unapplied_usd")
+    assert_rows(found, [(0.0, 0.0, 54.0), (40.0, 60.0, 14.0), (60.0, 0.0, 21.0)])
+
+
+def test_the_closing_balance_and_the_allowance_tie_to_the_aging(spark, sample_dir):
+    aged = sum(sum(row[2:]) for row in receivables_aging(spark, sample_dir).collect())
+    assert max(receivables_rollforward(spark, sample_dir).collect()).closing_usd == pytest.approx(aged, abs=0.005)
+    assert sum(row.open_usd for row in credit_loss_allowance(spark, sample_dir).collect()) == pytest.approx(aged)
+
+
+def test_a_balance_past_the_loss_age_is_provided_for_in_full(spark, tmp_path):
+    days = ["2024-1-1"] * 4 + ["2024-7-4", "2024-7-5"]
+    sales = [sale(at, transaction_date=day) for at, day in enumerate(days)]
+    payments = [payment(at, at, payment_date="2024-5-1") for at in range(3)]
+    allowance = credit_loss_allowance(spark, write_tables(tmp_path, src_transactions=sales, src_payments=payments))
+    assert_rows(allowance.where("open_usd > 0"), [("over_90", 100.0, 0.4, 40.0), ("lost", 200.0, 1.0, 200.0)])
 
 
 def test_the_loss_rate_rises_as_good_payers_leave_the_brackets(spark, tmp_path):
@@ -53,7 +76,8 @@ def test_the_loss_rate_rises_as_good_payers_leave_the_brackets(spark, tmp_path):
         ("days_0_30", 40.0, 0.25, 10.0),
         ("days_31_60", 0.0, 0.5, 0.0),
         ("days_61_90", 0.0, 1.0, 0.0),
-        ("over_90", 100.0, 1.0, 100.0),
+        ("over_90", 0.0, 1.0, 0.0),
+        ("lost", 100.0, 1.0, 100.0),
     ]
     assert_rows(allowance, expected)
 
@@ -92,6 +116,12 @@ def test_leading_digits_ignore_the_size_of_an_amount(spark, tmp_path):
     assert_rows(digits.select("digit", "share"), [(1, 0.25), *((digit, 0.0) for digit in range(2, 9)), (9, 0.75)])
 
 
+def test_leading_digits_survive_extreme_amounts(spark, tmp_path):
+    expenses = [expense(at, amount) for at, amount in enumerate([1e17, 1e30, 7.5e30, 1.7e308, float("inf")])]
+    digits = expense_leading_digits(spark, write_tables(tmp_path, src_expenses=expenses))
+    assert_rows(digits.where("expenses > 0").select("digit", "expenses"), [(1, 3), (7, 1)])
+
+
 def test_a_label_is_compared_with_those_of_other_feeds(spark, tmp_path):
     sales = [sale(1, country="Río Sur"), sale(2, country=" río sur")]
     customers = [customer(1, country="Rio Sur\t"), customer(2, segment="Rio Sur")]
