@@ -7,6 +7,7 @@ from ledgerloom.functions.money import total
 from ledgerloom.functions.period import Period
 from ledgerloom.mart.views import MARKETING
 from ledgerloom.operators.joins import union_all
+from ledgerloom.subscriptions.recurring import customer_months
 
 
 def channel_payback(
@@ -57,6 +58,34 @@ def cohort_retention(sales: DataFrame, customers: DataFrame, period: Period) ->
     )
 
 
+def lifetime_value(subscriptions: DataFrame, customers: DataFrame, costs: DataFrame, period: Period) -> DataFrame:
+    """What a subscriber won by each channel pays before leaving, against the channel's `cac_usd` in `costs`.
+
+    A customer is exposed in each month that follows one with MRR, and lost if there is none then. Mean MRR over
+    the monthly rate of loss is the sum that a customer can be expected to pay.
+    """
+    channel = "acquisition_channel"
+    exposures = (
+        customer_months(subscriptions, period, months_back=1)
+        .where("before > 0")
+        .groupBy("customer_id")
+        .agg(F.count("*").alias("months"), F.expr("count_if(after = 0) AS losses"), F.sum("before").alias("mrr"))
+    )
+    channels = (
+        exposures.join(customers.where(F.isnotnull(channel)), "customer_id")
+        .groupBy(channel)
+        .agg(
+            F.sum("months").alias("customer_months"),
+            F.sum("losses").alias("churned"),
+            (F.sum("mrr") / F.sum("months")).alias("average_mrr_usd"),
+            (F.sum("losses") / F.sum("months")).alias("churn_rate"),
+        )
+        .withColumn("lifetime_value_usd", F.try_divide("average_mrr_usd", "churn_rate"))
+    )
+    priced = channels.join(costs.select(channel, "cac_usd"), channel, "left")
+    return priced.withColumn("ltv_to_cac", F.try_divide("lifetime_value_usd", "cac_usd"))
+
+
 def _monthly_purchases(sales: DataFrame, period: Period) -> DataFrame:
     return (
         sales.where(period.holds("transaction_date"))

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.books import Books
 from ledgerloom.customers import acquisition, estimates, revenue
 from ledgerloom.functions.period import REPORTING_PERIOD, REPORTING_YEAR, Period
+from ledgerloom.mart.queries import cac_by_channel
 from ledgerloom.operators.cleaning import tidy
 from ledgerloom.sources.feeds import CUSTOMER_UPDATES
 
@@ -58,6 +59,17 @@ def cohort_retention(spark: SparkSession, data_dir: str, period: Period = REPORT
     return acquisition.cohort_retention(books.sales(period), books.customers(), period)
 
 
+def customer_lifetime_value(spark: SparkSession, data_dir: str, year: int = REPORTING_YEAR) -> DataFrame:
+    """Whether each channel's subscribers are worth what it costs to win them.
+
+    One row per channel with subscribers in the year: their mean MRR and monthly churn, the lifetime value that
+    follows, and its ratio to the channel's acquisition cost.
+    """
+    books, period = Books(spark, data_dir), Period.of(year)
+    costs = cac_by_channel(spark, data_dir, period)
+    return acquisition.lifetime_value(books.subscriptions(), books.customers(), costs, period)
+
+
 def approx_buyers(spark: SparkSession, data_dir: str, year: int = REPORTING_YEAR) -> DataFrame:
     """About how many different customers bought, by month and country.
 

@@ -39,15 +39,26 @@ def at_same_day_rate(sales: DataFrame, fx_rates: DataFrame) -> DataFrame:
 
 
 def rates_in_force(sales: DataFrame, fx_rates: DataFrame) -> DataFrame:
-    """For each currency and day with a sale, the latest rate quoted by then and its `rate_date_key`.
+    """The `rates_on` each currency and day with a sale."""
+    return rates_on(_keyed(sales).select(_QUOTE), fx_rates)
+
+
+def rates_on(needed: DataFrame, fx_rates: DataFrame) -> DataFrame:
+    """For each pair of a currency and a date key, the latest rate quoted by then and its `rate_date_key`.
 
     Of several quotes for one day, the one published last holds.
     """
     quoted = fx_rates.dropna(subset=[*_QUOTE, "usd_conv_rate"])
     final = greatest_per_key(quoted, _QUOTE, ["conv_rate_key", "usd_conv_rate"])
     quotes = final.select(*_QUOTE, F.col("date_key").alias("rate_date_key"), "usd_conv_rate")
-    needed = _keyed(sales).select(_QUOTE).dropna().distinct()
-    return materialize(with_values_in_force(needed, quotes, *_QUOTE), "rates-in-force")
+    days = needed.toDF(*_QUOTE).dropna().distinct()
+    return materialize(with_values_in_force(days, quotes, *_QUOTE), "rates-in-force")
+
+
+def current_rates(currencies: DataFrame) -> DataFrame:
+    """Each currency's most recently updated rate; the greatest of those that tie."""
+    rated = currencies.select("currency_key", "last_updated_at", "usd_conv_rate").dropna(subset=["usd_conv_rate"])
+    return greatest_per_key(rated, ["currency_key"], ["last_updated_at", "usd_conv_rate"]).drop("last_updated_at")
 
 
 def at_latest_known_rate(sales: DataFrame, rates: DataFrame) -> DataFrame:
@@ -64,8 +75,6 @@ def at_latest_known_rate(sales: DataFrame, rates: DataFrame) -> DataFrame:
 
 def revaluation(sales: DataFrame, currencies: DataFrame, period: Period) -> DataFrame:
     """Each month's revenue per currency as booked and at the currency's most recent rate."""
-    rated = currencies.select("currency_key", "last_updated_at", "usd_conv_rate").dropna(subset=["usd_conv_rate"])
-    current = greatest_per_key(rated, ["currency_key"], ["last_updated_at", "usd_conv_rate"])
     exposure = (
         sales.where(period.holds("transaction_date"))
         .where(F.col("currency_key").isNotNull() & F.col("total_local_currency").isNotNull())
@@ -77,7 +86,7 @@ def revaluation(sales: DataFrame, currencies: DataFrame, period: Period) -> Data
         )
     )
     revalued = F.col("local_total") * F.col("usd_conv_rate")
-    return exposure.join(current, "currency_key", "left").select(
+    return exposure.join(current_rates(currencies), "currency_key", "left").select(
         *exposure.columns, revalued.alias("revalued_usd"), (revalued / F.col("booked_usd")).alias("ratio")
     )
 

@@ -1,14 +1,24 @@
 """The mart's tables, views and standard questions, each computed straight from a folder of feed tables."""
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerloom.books import Books
+from ledgerloom.concurrency import side_by_side
 from ledgerloom.functions.period import REPORTING_PERIOD, REPORTING_YEAR, Days, Period
-from ledgerloom.mart import currency, questions, star, views
+from ledgerloom.mart import conversion, currency, pseudonyms, questions, star, views
 from ledgerloom.mart.staging import stage_booked
-from ledgerloom.sources.feeds import CURRENCIES, FX_RATES
+from ledgerloom.operators.joins import union_all
+from ledgerloom.sources.feeds import CURRENCIES, FX_RATES, PAYMENT_REMITTANCES
 from ledgerloom.sources.warehouse import Warehouse
 
+SECRET_VARIABLE = "LEDGERLOOM_PSEUDONYM_SECRET"
+
+# This made-up secret is no secret. It only serves trial runs, whose tables are gone when the application ends.
+_TRIAL_SECRET = "trial-run-only"
+
 
 def dim_customers(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Stage the customer feed and replace the customer dimension.
@@ -147,7 +157,9 @@ def mrr_of_month(spark: SparkSession, data_dir: str, year: int = REPORTING_YEAR,
 
     Always one row; the amount is null if no subscription counts.
     """
-    return questions.mrr_of_month(monthly_mrr(spark, data_dir, Period.of(year)), year, month)
+    books = Books(spark, data_dir)
+    tables = star.FACT_SUBSCRIPTIONS.from_books(books), star.DIM_CUSTOMERS.from_books(books)
+    return questions.mrr_of_month(views.monthly_mrr(*tables, Days.of_months(year, month, month)), year, month)
 
 
 def new_customers_of_quarter(
@@ -157,7 +169,8 @@ def new_customers_of_quarter(
 
     Always one row; the number is null if no customer row falls in the quarter.
     """
-    view = new_customers_by_channel(spark, data_dir, Period.of(year))
+    days = Days.of_months(year, 3 * quarter - 2, 3 * quarter)
+    view = views.new_customers_by_channel(star.DIM_CUSTOMERS.from_books(Books(spark, data_dir), days), Period.of(year))
     return questions.new_customers_of_quarter(view, year, quarter)
 
 
@@ -243,6 +256,62 @@ def fx_revaluation(spark: SparkSession, data_dir: str, period: Period = REPORTIN
     return currency.revaluation(books.sales(period), books.delivered(CURRENCIES), period)
 
 
+def build_multicurrency_facts(
+    spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Replace the sales and payment facts that carry their conversion, and publish converted monthly revenue.
+
+    One row per stored sale or payment, with its local amount, the rate applied, where that came from, and the
+    dollars that result. The rate is the last quoted by the row's day, or else the currency's current one.
+    """
+    books, warehouse = Books(spark, data_dir), Warehouse(spark, warehouse_dir)
+    remitted = conversion.with_remittance(books.payments(), books.delivered(PAYMENT_REMITTANCES))
+    rates = books.delivered(FX_RATES), books.delivered(CURRENCIES)
+    sales, payments = conversion.store_converted_facts(books.sales(), remitted, *rates, warehouse)
+    warehouse.publish(conversion.CONVERTED_REVENUE, conversion.converted_revenue(sales, period))
+    sides = ((sales, "sale", "transaction_key", "date_key"), (payments, "payment", "payment_key", "payment_date_key"))
+    return union_all(
+        fact.selectExpr(f"'{kind}' AS kind", f"{key} AS row_key", f"{day} AS date_key", *conversion.CONVERSION)
+        for fact, kind, key, day in sides
+    )
+
+
+def realised_fx_result(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was gained or lost because the rate moved between a sale and its payment.
+
+    One row per payment, with both days' rates and the result in dollars, positive for a gain. It is null where the
+    remittance, a sale in its currency or a rate is missing.
+    """
+    books = Books(spark, data_dir)
+    remitted = conversion.with_remittance(books.payments(), books.delivered(PAYMENT_REMITTANCES))
+    return conversion.realised_results(books.sales(keep_copies=True), remitted, books.delivered(FX_RATES))
+
+
+def publish_pseudonymised_mart(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, secret: str | None = None
+) -> DataFrame:
+    """Replace a copy of the dimensions and facts in which every id is a pseudonym, and the tables still join.
+
+    The copy goes to the warehouse's folder `published` and the lookup to its folder `restricted`. One row per kind
+    and id, with its pseudonym and the published rows that bear it or refer to it. A copy that is to stay needs a
+    `secret`, which may also come from the environment variable LEDGERLOOM_PSEUDONYM_SECRET.
+    """
+    secret = secret or os.environ.get(SECRET_VARIABLE) or (None if warehouse_dir else _TRIAL_SECRET)
+    if not secret:
+        raise ValueError(f"Set {SECRET_VARIABLE} to publish into a warehouse")
+    books, home = Books(spark, data_dir), Warehouse(spark, warehouse_dir)
+    names = pseudonyms.Pseudonymiser(spark, secret.encode())
+    tables = {table: table.from_books(books) for table in star.TABLES}
+    with_copies = {table: table.from_books(books, keep_copies=True) for table in star.TABLES}
+    copies, lookup = side_by_side(
+        spark,
+        lambda: pseudonyms.publish(tables, names, Warehouse(spark, home.path("published"))),
+        lambda: pseudonyms.store_lookup(with_copies, names, Warehouse(spark, home.path("restricted"))),
+    )
+    id_type = "string" if books.delivery.text_ids else "bigint"
+    return pseudonyms.usage(copies, lookup.withColumn("source_id", F.col("source_id").cast(id_type)))
+
+
 def _build(table: star.StarTable, spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> DataFrame:
     staged = stage_booked(Books(spark, data_dir).booked(table.feed), table.feed)
     return table.store(staged, Warehouse(spark, warehouse_dir))

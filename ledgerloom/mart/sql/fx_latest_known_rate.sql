@@ -1,11 +1,3 @@
-WITH final_quotes AS (
-    SELECT *
-    FROM fx_rates
-    WHERE usd_conv_rate IS NOT NULL
-    QUALIFY row_number() OVER (
-        PARTITION BY currency_key, date_key ORDER BY conv_rate_key DESC NULLS LAST, usd_conv_rate DESC
-    ) = 1
-)
 SELECT
     transaction_id,
     s.currency_key,
