@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.books import Books
 from ledgerloom.catalog import all_queries
 from ledgerloom.functions.period import REPORTING_YEAR, Period
+from ledgerloom.incremental.audit import ExportAudit
 from ledgerloom.plans.daily import ALL, STEPS, DailyRun
+from ledgerloom.plans.onboarding import onboard
 from ledgerloom.session import build_session
 from ledgerloom.sources.delivery import Delivery
-from ledgerloom.sources.feeds import SUBSCRIPTIONS
+from ledgerloom.sources.feeds import CUSTOMERS, FEEDS, SUBSCRIPTIONS
 from ledgerloom.sources.warehouse import Warehouse
 from ledgerloom.streaming.ingest import ExpenseIngest
 from ledgerloom.streaming.matching import PaymentMatching
@@ -52,13 +54,40 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     DailyRun(
         Warehouse(spark, options.warehouse),
-        options.delivery and Delivery(options.delivery, options.text_ids, options.date_format),
+        options.delivery and _delivery(spark, options),
         gate=options.gate,
         keep_open_ended=options.keep_open_ended,
         **_given(DailyRun, options, "language_model", "announce", "retry_wait_seconds"),
     ).run(options.step)
 
 
+def _onboard(spark: SparkSession, options: argparse.Namespace) -> None:
+    warehouse = Warehouse(spark, options.warehouse)
+    _deliver(onboard(_delivery(spark, options), warehouse, **_given(onboard, options)), options)
+
+
+def _delivery(spark: SparkSession, options: argparse.Namespace) -> Delivery:
+    """The delivery as its folder describes it, unless the options say otherwise."""
+    described = Delivery.described_in(spark, options.delivery)
+    dates, formats = [name for feed in FEEDS for name in feed.dates], {}
+    for column, _, pattern in sorted(text.rpartition("=") for text in options.date_format):
+        if column not in ("", *dates):
+            raise ValueError(f"{column} is not one of the date columns {', '.join(dates)}")
+        formats |= dict.fromkeys([column] if column else dates, pattern)
+    return Delivery(options.delivery, options.text_ids or described.text_ids, formats or described.date_format)
+
+
+def _audit(spark: SparkSession, options: argparse.Namespace) -> None:
+    old, new = Books(spark, options.old), Books(spark, options.new)
+    exports = {feed: (old.delivered(feed), new.delivered(feed)) for feed in (CUSTOMERS, SUBSCRIPTIONS)}
+    _deliver(ExportAudit(new.warehouse(options.warehouse)).compare(exports), options)
+
+
+def _obsolete(spark: SparkSession, options: argparse.Namespace) -> None:
+    for path in Warehouse(spark, options.warehouse).obsolete():
+        print(path)
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     query = all_queries()[options.name]
     names = ("month", "quarter", "half", "as_of", "months_ahead", "language_model", "warehouse_dir")
@@ -67,7 +96,7 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     kind = _STREAMS[options.name]
-    job = kind(Warehouse(spark, options.warehouse), **_given(kind, options, "as_of"))
+    job = kind(Warehouse(spark, options.warehouse, options.text_ids), **_given(kind, options, "as_of"))
     if isinstance(job, CurrentMrr) and options.data_dir:
         job.subscriptions.start_from(Books(spark, options.data_dir).delivered(SUBSCRIPTIONS))
     job.follow(options.landing, options.every)
@@ -102,7 +131,15 @@ def _years(text: str) -> list[int]:
 
 
 def _parser() -> argparse.ArgumentParser:
-    dated, stored, shown = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    dated, stored, shown, ids, layouts = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    ids.add_argument("--text-ids", action="store_true", help="ids are text rather than whole numbers")
+    layouts.add_argument(
+        "--date-format",
+        action="append",
+        default=[],
+        metavar="[COLUMN=]PATTERN",
+        help="the date pattern, like dd/MM/yyyy, of one column or of all others; may be repeated",
+    )
     dated.add_argument("--years", type=_years, help=f"a year, or a range like 2022-2024 (default: {REPORTING_YEAR})")
     stored.add_argument("--warehouse", required=True, help="the folder of stored tables")
     shown.add_argument("--output", help="write the whole result to this new Parquet folder instead of showing it")
@@ -114,18 +151,30 @@ def _parser() -> argparse.ArgumentParser:
     describe = commands.add_parser("describe", help="tell what one query returns")
     describe.add_argument("name", choices=all_queries(), metavar="name", help="see the command list")
 
-    run = commands.add_parser("run", parents=[stored, dated], help="the daily run, or one step of it")
+    run = commands.add_parser("run", parents=[stored, dated, ids, layouts], help="the daily run, or one step of it")
     run.set_defaults(act=_run)
     run.add_argument("--step", choices=(*STEPS, ALL), default=ALL)
     run.add_argument("--delivery", help="the folder with the six CSV exports; needed by the extract step")
-    run.add_argument("--text-ids", action="store_true", help="ids are text rather than whole numbers")
-    run.add_argument("--date-format", help="the exports' date pattern, like dd/MM/yyyy (default: yyyy-M-d)")
     run.add_argument("--gate", action="store_true", help="build nothing downstream of a failing check")
     run.add_argument("--keep-open-ended", action="store_true", help="count subscriptions without an end in MRR")
     run.add_argument("--language-model", type=resolve_name, help="module:function that answers a prompt")
     run.add_argument("--announce", type=resolve_name, help="module:function to be told how the run ended")
     run.add_argument("--retry-wait-seconds", type=float, help="the pause before a failed step is tried again")
 
+    first = commands.add_parser(
+        "onboard", parents=[stored, dated, ids, layouts, shown], help="load a delivery whose date layouts are unknown"
+    )
+    first.set_defaults(act=_onboard)
+    first.add_argument("--delivery", required=True, help="the folder with the six CSV exports")
+
+    audit = commands.add_parser("audit", parents=[stored, shown], help="compare customer and subscription exports")
+    audit.set_defaults(act=_audit)
+    audit.add_argument("old", help="the folder of the last exports")
+    audit.add_argument("new", help="the folder of the new exports")
+
+    obsolete = commands.add_parser("obsolete", parents=[stored], help="list the files that no table needs any longer")
+    obsolete.set_defaults(act=_obsolete)
+
     query = commands.add_parser("query", parents=[dated, shown], help="one query over feed tables or a warehouse")
     query.set_defaults(act=_query)
     query.add_argument("name", choices=all_queries(), metavar="name", help="see the command list")
@@ -138,7 +187,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--months-ahead", type=int, help="how far a monthly forecast reaches")
     query.add_argument("--language-model", type=resolve_name, help="module:function that answers a prompt")
 
-    stream = commands.add_parser("stream", parents=[stored, dated], help="start or resume a streaming job")
+    stream = commands.add_parser("stream", parents=[stored, dated, ids], help="start or resume a streaming job")
     stream.set_defaults(act=_stream)
     stream.add_argument("name", choices=_STREAMS)
     stream.add_argument("--landing", required=True, help="the folder with a subfolder of Parquet files per feed")
