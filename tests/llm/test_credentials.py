@@ -27,8 +27,8 @@ def kinds(spark, rows: list[tuple], **settings) -> dict[str, list[str]]:
 
 
 def test_the_strong_rules_find_what_plain_regular_expressions_find(spark):
-    pieces = ["token", "API_KEY", "Passwd", "ſecret", "=", ":", " ", '"', "'", "abc", "0123456789abcdef", ACCESS, "AKIA"]
-    pieces += ["😀", "\n", "\n\n", "[", "token = "]
+    pieces = ["token", "API_KEY", "Passwd", "ſecret", "=", ":", " ", '"', "'", "abc", "0123456789abcdef"]
+    pieces += [ACCESS, "AKIA", "😀", "\n", "\n\n", "[", "token = "]
     generator = random.Random(3)
     rows = [(number, "".join(generator.choices(pieces, k=40))) for number in range(400)] + odd_rows()
     rows += [rows[0], (rows[1][0], rows[2][1]), (None, rows[3][1]), (5000, "é token=abcdef\n\n" * 20_000)]

@@ -37,8 +37,8 @@ def marked(spark, texts: list[str], **settings) -> set[tuple[str, str]]:
 
 
 def test_the_rules_find_what_plain_regular_expressions_find(spark):
-    pieces = ["a@b.c", "@", ".", "-", " ", "+", "x", "😀", "\n", "10.0.0.1", "256", "0007", "4111 1111 1111 1111", "(", "+49"]
-    pieces += ["+1 (555) 010-9999", "5500-0000-0000-0004", "é", "%"]
+    pieces = ["a@b.c", "@", ".", "-", " ", "+", "x", "😀", "\n", "10.0.0.1", "256", "0007", "4111 1111 1111 1111"]
+    pieces += ["(", "+49", "+1 (555) 010-9999", "5500-0000-0000-0004", "é", "%"]
     generator = random.Random(2)
     rows = [(number, "".join(generator.choices(pieces, k=25))) for number in range(400)] + odd_rows()
     rows += [rows[0], (rows[1][0], rows[2][1]), (None, rows[3][1])]

@@ -39,7 +39,8 @@ def test_the_rebuilt_tokenizer_encodes_and_decodes_like_the_original(model):
 def test_a_unigram_model_is_rebuilt_from_its_scores(model):
     texts = [prose(1), "  two  spaces ", "<s>😀\x00\n", " ", ""]
     unigram = as_unigram(model)
-    assert [encoding.ids for encoding in rebuild_tokenizer(unigram).encode_batch(texts)] == original(unigram).encode(texts)
+    encodings = rebuild_tokenizer(unigram).encode_batch(texts)
+    assert [encoding.ids for encoding in encodings] == original(unigram).encode(texts)
 
 
 @pytest.mark.parametrize("has_prefix", [True, False])

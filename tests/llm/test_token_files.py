@@ -28,8 +28,8 @@ def test_files_give_back_the_ids_of_whole_texts_in_order(spark, tmp_path, config
     shards = write_token_files(documents(spark, rows), tokenizer_file(name), str(tmp_path), end_id, by_word, SMALL)
     found = read_token_files(spark, str(tmp_path)).orderBy("start").collect()
 
-    tokenizer = Tokenizer.from_file(tokenizer_file(name))
-    expected = [(doc_id, [*tokenizer.encode(text or "", add_special_tokens=False).ids, end_id]) for doc_id, text in rows]
+    encode = Tokenizer.from_file(tokenizer_file(name)).encode
+    expected = [(doc_id, [*encode(text or "", add_special_tokens=False).ids, end_id]) for doc_id, text in rows]
     actual = [(row.doc_id, np.frombuffer(row.ids, "<u4").tolist()) for row in found]
     assert len(shards) > 1 and sorted(actual, key=repr) == sorted(expected, key=repr)
     assert [row.doc_id for row in found] == [None, None, *sorted(row[0] for row in rows if row[0] is not None)]
