@@ -75,11 +75,13 @@ def broadcast_if_small(table: DataFrame, entries: Column | None = None) -> DataF
 
 def join_on_key(docs: DataFrame, keyed: DataFrame, how: str) -> DataFrame:
     """Join documents to a table that has the columns of `KEY`. Its other columns replace any of their name."""
-    packed = unused_name("keyed")
-    doc_id, text_hash = key_columns()
-    same = doc_id.eqNullSafe(F.col(packed).doc_id) & (text_hash == F.col(packed).text_hash)
-    joined = docs.join(keyed.select(F.struct("*").alias(packed)), same, how)
-    return joined.withColumns({name: F.col(packed)[name] for name in keyed.columns if name not in KEY}).drop(packed)
+    packed, text_hash = unused_name("keyed"), unused_name("text_hash")
+    # Hashed before the join, a text that is not needed afterwards stays out of its shuffle.
+    hashed = docs.withColumn(text_hash, F.xxhash64("text"))
+    same = F.col("doc_id").eqNullSafe(F.col(packed).doc_id) & (F.col(text_hash) == F.col(packed).text_hash)
+    joined = hashed.join(keyed.select(F.struct("*").alias(packed)), same, how)
+    added = {name: F.col(packed)[name] for name in keyed.columns if name not in KEY}
+    return joined.withColumns(added).drop(packed, text_hash)
 
 
 def with_findings(docs: DataFrame, findings: DataFrame, name: str) -> DataFrame:
