@@ -59,8 +59,11 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float) -> DataFrame:
-    """The rows, with their own columns, whose `with_language` score is above `min_score`; `und` never is."""
-    return docs.where(_prediction(model).score > max(min_score, 0.0))
+    """The rows, with their own columns, that have a letter and whose `with_language` score is above `min_score`.
+
+    A model that has learnt nothing has no ground to reject a text with a letter.
+    """
+    return docs.where(_prediction(model).score > max(min_score, 0.0) if model.languages else _has_letter())
 
 
 def fit_language_model(

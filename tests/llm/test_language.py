@@ -59,6 +59,8 @@ def test_another_script_is_rejected(spark, model):
     assert kept.columns == docs.columns and [row.doc_id for row in kept.collect()] == [0]
 
 
-def test_without_labels_every_text_is_undetermined(spark):
+def test_without_labels_every_text_is_undetermined_and_none_with_a_letter_rejected(spark):
     unlearnt = fit_language_model(labelled(spark, [(None, prose(1))]))
     assert with_language(documents(spark, [(1, prose(1))]), unlearnt).select("lang_pred", "score").first() == ("und", 0)
+    kept = keep_identified(documents(spark, [(1, prose(1)), (2, "42")]), unlearnt, 0.2)
+    assert [row.doc_id for row in kept.collect()] == [1]
