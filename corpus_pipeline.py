@@ -23,7 +23,7 @@ MIN_LANGUAGE_SCORE = 0.2
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or resemble no language that the labelled documents teach.
 
-    If no document has a label, no language is known and all are dropped.
+    If no document has a label, all that have a letter stay.
     """
     return keep_identified(docs, fit_language_model(docs), MIN_LANGUAGE_SCORE)
 
