@@ -17,14 +17,24 @@ from ledgerloom.llm.sharding import shard_manifest
 from ledgerloom.llm.simhash import near_duplicate_groups
 from ledgerloom.llm.spans import listing
 from ledgerloom.llm.token_files import read_token_files, write_token_files
+from ledgerloom.sources.files import Files
 from ledgerloom.sources.scratch import scratch_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 
+# Spark reads a Parquet row group in one task, which is too coarse for work on every word.
+_ROW_GROUP_BYTES = 128 << 20
+_FEWEST_BYTES_PER_TASK = 1 << 20
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/documents.parquet")
+    """The documents. A table of so few and small files that cores would stay idle is spread over them first."""
+    path, cores = f"{data_dir}/documents.parquet", spark.sparkContext.defaultParallelism
+    docs = spark.read.parquet(path)
+    size = Files(spark).size(path) if len(docs.inputFiles()) < cores else 0
+    tasks = min(size // _FEWEST_BYTES_PER_TASK, cores)
+    return docs.repartition(tasks) if tasks > 1 and size < cores * _ROW_GROUP_BYTES else docs
 
 
 def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
