@@ -32,6 +32,11 @@ class Files:
             return []
         return sorted(entry.getPath().getName() for entry in system.listStatus(located))
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files under a folder."""
+        system, located = self._locate(path)
+        return system.getContentSummary(located).getLength()
+
     def read_text(self, path: str) -> str:
         system, located = self._locate(path)
         stream = system.open(located)

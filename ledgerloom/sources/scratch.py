@@ -53,7 +53,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerloom-"))
+    context.setCheckpointDir(Files(spark).make_temporary_folder(tempfile.gettempdir(), "ledgerloom"))
     return context.getCheckpointDir()
 
 

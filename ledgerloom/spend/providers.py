@@ -18,6 +18,9 @@ TOP_PROVIDERS = 10
 FREQUENT_SHARE = 0.005
 FREQUENCY_ERROR = 0.001
 
+# Sketches are merged in two levels, so that no task gets one from every partition.
+_SKETCHES_PER_TASK = 256
+
 
 def largest_per_category(expenses: DataFrame, how_many: int = TOP_PROVIDERS) -> DataFrame:
     """The providers, as written, with the highest spend in each quarter and category, and their shares.
@@ -52,12 +55,14 @@ def most_frequent(expenses: DataFrame, share: float = FREQUENT_SHARE, error: flo
     if not 0 < error < share:
         raise ValueError("The error must be positive and smaller than the share")
     # A sketch of n items miscounts by at most 3.5 / n of the total, here less than half the error.
-    sketch = F.call_function(
-        "approx_top_k", clean_label("provider"), F.lit(math.ceil(1 / (share - error))), F.lit(math.ceil(8 / error))
-    )
+    items, listed = F.lit(math.ceil(8 / error)), F.lit(math.ceil(1 / (share - error)))
+    sketch = F.call_function("approx_top_k_accumulate", clean_label("provider"), items)
+    leaders = F.call_function("approx_top_k_estimate", F.call_function("approx_top_k_combine", "sketch", items), listed)
     return (
         expenses.where(F.col("provider").isNotNull())
-        .agg(sketch.alias("leaders"), F.count("*").alias("total_expenses"))
+        .groupBy(F.floor(F.spark_partition_id() / _SKETCHES_PER_TASK))
+        .agg(sketch.alias("sketch"), F.count("*").alias("expenses"))
+        .agg(leaders.alias("leaders"), F.sum("expenses").alias("total_expenses"))
         .select(F.inline("leaders").alias("provider", "expenses"), "total_expenses")
         .where(F.col("expenses") >= F.col("total_expenses") * (share - error / 2))
     )

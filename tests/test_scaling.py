@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerloom.books import Books
 from ledgerloom.catalog import all_queries
 from ledgerloom.functions.period import REPORTING_PERIOD
-from ledgerloom.mart import star
+from ledgerloom.mart import currency, star
 from ledgerloom.models.risk import settlements
 from ledgerloom.operators.joins import with_group_totals
 from ledgerloom.operators.ordered import in_order
@@ -34,6 +34,17 @@ def test_a_question_about_one_month_reads_that_month(spark, sample_dir, plan):
     assert "StringStartsWith(transaction_date,2024-12-)" in plan(QUERIES["free_cash_flow_of_month"](spark, sample_dir))
 
 
+@pytest.mark.parametrize(
+    "name, pushed",
+    [
+        ("receivables_aging", "LessThan(payment_date,2025)"),
+        ("new_customers_of_quarter", "StringStartsWith(registration_date,2024-03-)"),
+    ],
+)
+def test_a_reports_last_day_or_quarter_reaches_the_scan(spark, sample_dir, plan, name, pushed):
+    assert pushed in plan(QUERIES[name](spark, sample_dir))
+
+
 def test_dates_are_parsed_once(spark, sample_dir, plan):
     assert plan(QUERIES["monthly_revenue"](spark, sample_dir), "formatted").count("RLIKE") == 1
 
@@ -73,7 +84,8 @@ def skewed(spark) -> DataFrame:
     return spark.range(330_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
 
 
-def test_a_hot_key_is_split_when_rows_meet_their_group_totals(skewed, plan, configure):
+@pytest.fixture
+def small_skew_thresholds(configure) -> None:
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -83,11 +95,26 @@ def test_a_hot_key_is_split_when_rows_meet_their_group_totals(skewed, plan, conf
             "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
         }
     )
+
+
+def test_a_hot_key_is_split_when_rows_meet_their_group_totals(skewed, plan, small_skew_thresholds):
     joined = with_group_totals(skewed, ["key"], F.count("*").alias("rows")).select(F.sum("id"), F.max("rows"))
     assert joined.collect()[0][1] == 110_000
     assert "skew=true" in plan(joined)
 
 
+@pytest.mark.parametrize("join", [star.sales_with_customers, currency.at_current_rate, currency.at_same_day_rate])
+def test_a_hot_customer_or_currency_is_split_when_sales_meet_its_rows(skewed, plan, small_skew_thresholds, join):
+    shared = ["key AS currency_key", "string(key) AS customer_key", "20240301 AS date_key", "'NORLAND' AS country"]
+    amounts = ["double(id) AS total_usd", "1D AS total_local_currency", "DATE '2024-03-01' AS transaction_date"]
+    ids = ["id AS transaction_id", "string(id) AS transaction_key", "key AS customer_id"]
+    sales = skewed.selectExpr(*ids, *shared, *amounts)
+    lookup = skewed.where("key = id").selectExpr("'SMALL' AS segment", "'AAA' AS code", "2D AS usd_conv_rate", *shared)
+    joined = join(sales, lookup).select(F.count("*"), F.max("transaction_key"))
+    assert joined.collect()[0][0] == 330_000
+    assert "skew=true" in plan(joined)
+
+
 def test_one_shuffle_per_feed_removes_copies_and_pairs_sales_with_payments(spark, sample_dir, plan):
     settled = settlements(*Books(spark, sample_dir).sales_and_their_payments())
     assert plan(settled).count("Exchange hashpartitioning") == 2
