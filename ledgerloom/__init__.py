@@ -1,3 +1,3 @@
 """A finance mart for subscription businesses, on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
