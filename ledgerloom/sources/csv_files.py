@@ -39,7 +39,7 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("number"),
         F.col("value").alias("text"),
     )
-    lines = materialize(_parsed(lines, cells).withColumns(_marks()), "csv-lines")
+    lines = _stored(_parsed(lines, cells).withColumns(_marks()), cells)
     splits = materialize_summary(_splits(lines), "csv-splits")
     records = lines.join(splits, ["file", "split"]).withColumn("line_no", F.col("number") + F.col("shift"))
     if not splits.where("has_open_quote").isEmpty():
@@ -87,6 +87,15 @@ def _marks() -> dict[str, Column]:
     }
 
 
+def _stored(lines: DataFrame, cells: list[str]) -> DataFrame:
+    """The same rows from a scratch table, which wastes no room on a `text` that its cells already spell out."""
+    text = F.col("text")
+    is_plain = (F.col("width") == len(cells)) & ~text.contains('"')
+    ending = F.when(text.endswith("\r"), "\r").otherwise("")
+    stored = materialize(lines.withColumns({"text": F.when(is_plain, None).otherwise(text), "ending": ending}), "csv")
+    return stored.withColumn("text", F.coalesce(text, F.concat(F.concat_ws(",", *cells), "ending"))).drop("ending")
+
+
 def _splits(lines: DataFrame) -> DataFrame:
     """For each split, the `shift` from its lines' numbers to those in the file, and the file's `header_no`."""
     counted = lines.groupBy("file", "split").agg(

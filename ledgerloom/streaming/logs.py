@@ -20,12 +20,15 @@ SMALL_FILES = 32
 # For each day, the first and the last stamp on it. All are ISO text, which sorts as time does.
 Spans = dict[str, Sequence[str]]
 
+# The day and the stamps of rows that have none.
+_UNSTAMPED = ""
+
 
 class TimeLog:
     """An append-only table that knows, for each of its files, the batch that wrote it and the days that it holds.
 
-    Files are sorted by the column `stamp`, which is never null. Reading a stretch of time opens only the files that
-    have rows in it. A batch that is repeated adds nothing.
+    Files are sorted by the column `stamp`. Reading a stretch of time opens only the files that have rows in it.
+    A batch that is repeated adds nothing.
     """
 
     def __init__(self, warehouse: Warehouse, name: str, schema: str, stamp: str = "received_at"):
@@ -67,13 +70,14 @@ class TimeLog:
         folder, stamp = self._versions.write(rows.sortWithinPartitions(self._stamp)), F.col(self._stamp)
         days = (
             self._scan([{"path": folder}])
-            .groupBy("_metadata.file_name", stamp.cast("date"))
+            .groupBy("_metadata.file_name", stamp.cast("date").cast("string"))
             .agg(F.min(stamp).cast("string"), F.max(stamp).cast("string"), F.count("*"))
         )
         files = defaultdict(lambda: {"rows": 0, "spans": {}})
-        for name, day, first, last, count in days.collect():
+        for name, *stamps, count in days.collect():
+            day, first, last = (stamp or _UNSTAMPED for stamp in stamps)
             files[name]["rows"] += count
-            files[name]["spans"][str(day)] = (first, last)
+            files[name]["spans"][day] = (first, last)
         if not files:
             self._versions.discard([{"path": folder}], needed=[])
         return [{"path": f"{folder}/{name}", **file} for name, file in files.items()]
@@ -150,7 +154,7 @@ def _overlapping(files: Sequence[dict], spans: Spans) -> list[dict]:
 
 def _widened(spans: Spans, back: timedelta, ahead: timedelta) -> Spans:
     """The whole days within a whole number of days of the `spans`."""
-    numbers = {datetime.fromisoformat(day).toordinal() for day in spans}
+    numbers = {datetime.fromisoformat(day).toordinal() for day in spans if day != _UNSTAMPED}
     reached = {number + step for number in numbers for step in range(-back.days, ahead.days + 1)}
     days = (datetime.fromordinal(number).date() for number in reached if 1 <= number <= datetime.max.toordinal())
     return {str(day): (f"{day} 00:00:00", f"{day} 23:59:59.999999") for day in days}
@@ -158,6 +162,8 @@ def _widened(spans: Spans, back: timedelta, ahead: timedelta) -> Spans:
 
 def _within(stamp: str, spans: Spans) -> Column:
     """Whether a stamp is on a day of the `spans`. Their outer bounds come as a range, which Parquet can evaluate."""
+    if _UNSTAMPED in spans:
+        return F.isnull(stamp) | _within(stamp, {day: span for day, span in spans.items() if day != _UNSTAMPED})
     if not spans:
         return F.lit(False)
     days = ", ".join(f"DATE '{day}'" for day in spans)

@@ -99,6 +99,13 @@ def test_a_batch_with_a_few_old_copies_opens_only_the_files_of_their_days(spark,
     assert len(others) == len(files) - 2 and arrivals.read().count() == 93
 
 
+def test_copies_without_a_stamp_count_once_too(spark, warehouse):
+    arrivals = logs.Arrivals(warehouse, TRANSACTIONS)
+    for batch in range(2):
+        arrivals.append(batch, frame(spark, TRANSACTIONS, [sale(7, received_at=None), sale(batch, received_at=None)]))
+    assert_rows(arrivals.read().select("transaction_id"), [(0,), (1,), (7,)])
+
+
 def test_mrr_is_updated_from_the_changed_subscriptions_alone(spark, warehouse, tmp_path, monkeypatch):
     monkeypatch.setattr(versioned, "KEYS_PER_PART", 10)
     job = CurrentMrr(warehouse)
