@@ -12,6 +12,7 @@ from ledgerloom.operators.components import with_component
 from ledgerloom.operators.joins import join_nulls_equal, with_group_totals
 from ledgerloom.operators.similarity import one_edit_links
 from ledgerloom.sources.scratch import materialize
+from ledgerloom.sources.tables import small_frame
 
 TOP_PROVIDERS = 10
 
@@ -58,13 +59,17 @@ def most_frequent(expenses: DataFrame, share: float = FREQUENT_SHARE, error: flo
     items, listed = F.lit(math.ceil(8 / error)), F.lit(math.ceil(1 / (share - error)))
     sketch = F.call_function("approx_top_k_accumulate", clean_label("provider"), items)
     leaders = F.call_function("approx_top_k_estimate", F.call_function("approx_top_k_combine", "sketch", items), listed)
+    # Spark cannot merge no sketches at all, so a row without a provider makes sure of one.
+    nobody = small_frame(expenses.sparkSession, [(None,)], "provider string")
     return (
-        expenses.where(F.col("provider").isNotNull())
+        expenses.select("provider")
+        .dropna()
+        .union(nobody)
         .groupBy(F.floor(F.spark_partition_id() / _SKETCHES_PER_TASK))
-        .agg(sketch.alias("sketch"), F.count("*").alias("expenses"))
+        .agg(sketch.alias("sketch"), F.count("provider").alias("expenses"))
         .agg(leaders.alias("leaders"), F.sum("expenses").alias("total_expenses"))
         .select(F.inline("leaders").alias("provider", "expenses"), "total_expenses")
-        .where(F.col("expenses") >= F.col("total_expenses") * (share - error / 2))
+        .where(F.isnotnull("provider") & (F.col("expenses") >= F.col("total_expenses") * (share - error / 2)))
     )
 
 
