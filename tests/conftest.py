@@ -1,5 +1,6 @@
 import os
 from collections.abc import Callable, Iterator
+from threading import Event, Thread
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,9 @@ from ledgerloom.sources.warehouse import Warehouse
 from tests.messy import messy_rows
 from tests.support import write_tables
 
+# Spark gives up on a stage after its fourth failed attempt.
+LOSSES = 3
+
 
 def pytest_sessionstart() -> None:
     if "TEST_DATA_DIR" not in os.environ:
@@ -66,6 +70,24 @@ def plan(capsys, configure) -> Callable[..., str]:
     return explain
 
 
+@pytest.fixture
+def losing_shuffles(spark, configure):
+    """Has Spark forget all shuffle output a few times, as it does when an executor is lost."""
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "20"})
+    environment, has_ended = spark._jvm.org.apache.spark.SparkEnv.get(), Event()
+
+    def lose() -> None:
+        for _ in range(LOSSES):
+            if not has_ended.wait(0.6):
+                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    saboteur = Thread(target=lose)
+    saboteur.start()
+    yield
+    has_ended.set()
+    saboteur.join()
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -1,33 +1,10 @@
 """Jobs that count rows in passing, number them or merge them, while Spark has to redo parts of their work."""
 
-from threading import Event, Thread
-
 import pytest
 
 from ledgerloom.catalog import all_queries
 from tests.support import assert_matches_definition
 
-# Spark gives up on a stage after its fourth failed attempt.
-LOSSES = 3
-
-
-@pytest.fixture
-def losing_shuffles(spark, configure):
-    """Has Spark forget all shuffle output a few times, as it does when an executor is lost."""
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "20"})
-    environment, has_ended = spark._jvm.org.apache.spark.SparkEnv.get(), Event()
-
-    def lose() -> None:
-        for _ in range(LOSSES):
-            if not has_ended.wait(0.6):
-                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-
-    saboteur = Thread(target=lose)
-    saboteur.start()
-    yield
-    has_ended.set()
-    saboteur.join()
-
 
 @pytest.mark.parametrize("name", ["feed_reconciliation", "revenue_concentration", "upsert_fact_transactions"])
 def test_results_stay_exact_when_shuffle_output_is_lost(spark, sample_dir, losing_shuffles, name):
