@@ -14,7 +14,8 @@ from ledgerloom.llm.personal_data import redact_personal_data
 from ledgerloom.llm.queries import PIECE_MODEL, read_benchmark, read_documents, tokenizer_file
 from ledgerloom.llm.sentence_pieces import load_model, with_piece_ids
 from ledgerloom.llm.simhash import drop_near_duplicates
-from ledgerloom.sources.scratch import materialize
+from ledgerloom.sources.files import Files
+from ledgerloom.sources.scratch import scratch_path
 
 # Text in a learnt language scores near 1, an even mix of four near 0.25, and another script near 0.
 MIN_LANGUAGE_SCORE = 0.2
@@ -59,8 +60,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written as Parquet to the shared folder and read again."""
-    docs = read_documents(spark, sf_dir)
+    """Apply the stages to `documents`.
+
+    Each result is written as Parquet to the shared folder and read again. It is removed once the next is written, and
+    the last when the application ends.
+    """
+    files, home = Files(spark), scratch_path(spark, "corpus")
+    docs, written = read_documents(spark, sf_dir), []
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        result = stage(spark, docs, sf_dir)
+        written.append(files.make_new_folder(home, name))
+        result.write.parquet(written[-1], mode="append")
+        docs = spark.read.schema(result.schema).parquet(written[-1])
+        if len(written) > 1:
+            files.remove_own(written[-2])
     return docs
