@@ -43,27 +43,31 @@ def unused_name(purpose: str) -> str:
     return f"{purpose}_{uuid4().hex}"
 
 
-def portions(sizes: pa.Array) -> Iterator[slice]:
-    """Consecutive slices of rows whose `sizes`, but for the last row's, add up to less than `PORTION_BYTES`."""
+def portions(sizes: pa.Array, limit: int = PORTION_BYTES) -> Iterator[slice]:
+    """Consecutive slices of rows whose `sizes`, but for the last row's, add up to less than `limit`."""
     sizes = sizes.fill_null(0).to_numpy()
-    _, starts = np.unique((np.cumsum(sizes) - sizes) // PORTION_BYTES, return_index=True)
+    _, starts = np.unique((np.cumsum(sizes) - sizes) // limit, return_index=True)
     return map(slice, starts, [*starts[1:], len(sizes)])
 
 
-def map_texts(text: Column, work: Callable[[list[bytes]], Sequence], result_type: str) -> Column:
-    """One value per row, which `work` computes from a portion of texts in UTF-8. Null is the empty text."""
-    spark_type = DataType.fromDDL(result_type)
-    arrow_type = to_arrow_type(spark_type)
+def map_portions(text: Column, work: Callable[[pa.Array], pa.Array], result_type: str, limit: int) -> Column:
+    """One value per row, which `work` computes from about `limit` bytes of texts in UTF-8. Null is the empty text."""
 
-    @F.arrow_udf(spark_type)
+    @F.arrow_udf(result_type)
     def in_portions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            for rows in portions(pc.binary_length(texts)):
-                yield pa.array(work(texts[rows].to_pylist()), arrow_type)
+            for rows in portions(pc.binary_length(texts), limit):
+                yield work(texts[rows].cast(pa.binary()))
 
     return in_portions(utf8(text))
 
 
+def map_texts(text: Column, work: Callable[[list[bytes]], Sequence], result_type: str) -> Column:
+    """Like `map_portions`, for `work` on Python's own values."""
+    arrow_type = to_arrow_type(DataType.fromDDL(result_type))
+    return map_portions(text, lambda texts: pa.array(work(texts.to_pylist()), arrow_type), result_type, PORTION_BYTES)
+
+
 def broadcast_if_small(table: DataFrame, entries: Column | None = None) -> DataFrame:
     """Mark a stored table for broadcast if its rows, or their `entries`, number `BROADCAST_ENTRIES` at most.
 

@@ -74,7 +74,7 @@ def personal_data_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_file_index(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write all token ids as Arrow files, and give from them each document's place, length and checksum."""
     folder, tokenizer = scratch_path(spark, "token-files"), tokenizer_file(WORD_TOKENIZER, tokenizer_dir)
-    write_token_files(read_documents(spark, data_dir), tokenizer, folder, end_id=1, by_word=True)
+    write_token_files(read_documents(spark, data_dir), tokenizer, folder, end_id=1)
     return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 

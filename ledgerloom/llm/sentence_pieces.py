@@ -4,8 +4,6 @@ The model's protobuf is parsed, and its normaliser, space marker, scores and byt
 `tokenizers.Tokenizer`. A unigram model keeps its scores. In a BPE model the scores rank the merges.
 """
 
-import re
-from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
@@ -19,20 +17,21 @@ from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers
 
-from ledgerloom.llm.documents import map_texts, portions
-from ledgerloom.llm.word_cache import encode_words, use_task_cores
+from ledgerloom.llm.documents import map_portions, portions
+from ledgerloom.llm.word_cache import (
+    LOOKUP_BYTES,
+    as_bytes,
+    as_single_words,
+    chained,
+    from_bytes,
+    look_up,
+    use_task_cores,
+)
 
 MARKER = "▁"
 
 _Piece = ModelProto.SentencePiece
 
-# A space that follows a word, not another space or the marker, and does not end the text.
-_WORD_GAP = re.compile(rb" (?<=[^ ] )(?<!%b )(?!\Z)" % MARKER.encode())
-
-
-class _Corrected(bytes):
-    """The ids that `sentencepiece` gives a word for which the rebuilt tokenizer gave others."""
-
 
 def load_model(model_file: str) -> ModelProto:
     return ModelProto.FromString(Path(model_file).read_bytes())
@@ -51,22 +50,22 @@ def with_piece_ids(docs: DataFrame, model: ModelProto) -> DataFrame:
     # A Python worker unpacks a broadcast once, so the words that it learns in one task serve its next.
     shared = docs.sparkSession.sparkContext.broadcast((rebuild_tokenizer(model), original, {}))
 
-    def encode_and_compare(words: list[str]) -> Iterator[bytes]:
+    def encode_and_compare(words: list[str]) -> pa.StructArray:
         tokenizer, processor, _ = shared.value
         expected = processor.encode(words, num_threads=use_task_cores())
-        for encoding, wanted in zip(tokenizer.encode_batch_fast(words, add_special_tokens=False), expected):
-            ids = encoding.ids
-            yield bytes(array("i", ids)) if ids == wanted else _Corrected(array("i", wanted))
-
-    def encode(texts: list[bytes]) -> list[tuple]:
-        words = [_WORD_GAP.split(text) if by_word else [text] for text in texts]
-        results = []
-        for text, parts in zip(texts, encode_words(words, shared.value[2], encode_and_compare)):
-            ids = np.frombuffer(b"".join(parts), np.int32)
-            results.append((ids, _Corrected not in map(type, parts), decoder.decode(ids) == text))
-        return results
-
-    encoded = map_texts(F.col("text"), encode, "ids array<int>, parity boolean, round_trip boolean")
+        rebuilt = (encoding.ids for encoding in tokenizer.encode_batch_fast(words, add_special_tokens=False))
+        compared = [(ids, False) if ids == wanted else (wanted, True) for ids, wanted in zip(rebuilt, expected)]
+        return pa.array(compared, pa.struct({"ids": pa.list_(pa.int32()), "differs": pa.bool_()}))
+
+    def encode(texts: pa.Array) -> pa.StructArray:
+        codes = look_up(_words(texts) if by_word else as_single_words(texts), shared.value[2], encode_and_compare)
+        word_ids, differs = codes.values.flatten()
+        ids = chained(pa.ListArray.from_arrays(codes.offsets, word_ids))
+        parity = np.diff(np.searchsorted(np.flatnonzero(differs), codes.offsets)) == 0
+        round_trip = [decoder.decode(row.values) == text.as_py() for row, text in zip(ids, texts)]
+        return pa.StructArray.from_arrays([ids, parity, round_trip], ["ids", "parity", "round_trip"])
+
+    encoded = map_portions(F.col("text"), encode, "ids array<int>, parity boolean, round_trip boolean", LOOKUP_BYTES)
     return docs.withColumns({name: encoded[name] for name in ("ids", "parity", "round_trip")})
 
 
@@ -140,13 +139,24 @@ def _encodes_words_apart(model: ModelProto) -> bool:
     )
 
 
+def _words(texts: pa.BinaryArray) -> pa.ListArray:
+    """Split at each space within a text that follows neither another space nor what may be the marker."""
+    content, edges = as_bytes(texts)
+    before = np.roll(content, 1)
+    is_gap = (content == ord(" ")) & (before != ord(" ")) & (before != MARKER.encode()[-1])
+    is_gap[edges] = is_gap[edges - 1] = False
+    # This byte never occurs in UTF-8.
+    content[is_gap] = 0xFF
+    return pc.split_pattern(from_bytes(content, edges), b"\xff")
+
+
 @dataclass(frozen=True)
 class _Decoder:
     surfaces: pa.Array
     unknown_id: int
     prefix: bytes
 
-    def decode(self, ids: np.ndarray) -> bytes:
+    def decode(self, ids: pa.Array | np.ndarray) -> bytes:
         _, offsets, data = self.surfaces.take(ids).buffers()
         return data[: np.frombuffer(offsets, np.int64)[len(ids)]].to_pybytes().removeprefix(self.prefix)
 

@@ -12,7 +12,6 @@ are therefore never read.
 """
 
 import json
-from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain
@@ -27,8 +26,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from ledgerloom.llm import word_bpe
 from ledgerloom.llm.documents import KEY, key_columns, portions, utf8
-from ledgerloom.llm.word_cache import encode_words, use_task_cores
+from ledgerloom.llm.word_cache import LOOKUP_BYTES, as_single_words, chained, look_up, use_task_cores
 from ledgerloom.sources.files import Files
 from ledgerloom.sources.tables import small_frame
 
@@ -48,13 +48,13 @@ class Layout:
 
 
 def write_token_files(
-    docs: DataFrame, tokenizer_file: str, folder: str, end_id: int, by_word: bool = False, layout: Layout = Layout()
+    docs: DataFrame, tokenizer_file: str, folder: str, end_id: int, layout: Layout = Layout()
 ) -> list[dict]:
     """Encode every whole text, add `end_id`, and write the ids to `folder` by ascending `doc_id`. Gives the shards.
 
     `folder` is an absolute path or a URI that all executors reach, and must have no manifest yet. There is a shard
-    for each shuffle partition. Ids take two bytes if the vocabulary allows. Set `by_word` for a tokenizer that
-    splits at white space and drops it: each different word is then encoded once, with the same result.
+    for each shuffle partition. Ids take two bytes if the vocabulary allows. Where the tokenizer's settings
+    show that it gives the same result, each different word is encoded only once.
 
     A null text is empty and has only the end id. Null ids come first, the hash of the text orders rows that share
     an id, and repeated rows are all written. An empty table gives no shards. Other columns are ignored.
@@ -67,20 +67,21 @@ def write_token_files(
     tokenizer.no_truncation()
     tokenizer.no_padding()
     id_type = np.dtype(np.uint16 if max(end_id, *tokenizer.get_vocab().values()) < 1 << 16 else np.uint32)
+    word_ends = word_bpe.word_end_ids(tokenizer)
     # A Python worker unpacks a broadcast once, so the words that it learns in one task serve its next.
     shared = spark.sparkContext.broadcast((tokenizer, {}))
 
-    def encode(pieces: list[str]) -> list[bytes]:
-        encodings = shared.value[0].encode_batch_fast(pieces, add_special_tokens=False)
-        return [array(id_type.char, encoding.ids).tobytes() for encoding in encodings]
+    def encode(words: list[str]) -> pa.Array:
+        if word_ends is None:
+            return word_bpe.encode_each(shared.value[0], words, id_type)
+        return word_bpe.encode_together(shared.value[0], words, id_type, word_ends)
 
-    def encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[bytes]]]:
-        end = id_type.type(end_id).tobytes()
+    def encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+        split = as_single_words if word_ends is None else word_bpe.words
         for batch in batches:
-            for rows in portions(pc.binary_length(batch["text"])):
-                pieces = [text.split() if by_word else [text] for text in batch["text"][rows].to_pylist()]
-                ids = [b"".join(parts) + end for parts in encode_words(pieces, shared.value[1], encode)]
-                yield batch["doc_id"][rows], ids
+            for rows in portions(pc.binary_length(batch["text"]), LOOKUP_BYTES):
+                ids = chained(look_up(split(batch["text"][rows]), shared.value[1], encode))
+                yield batch["doc_id"][rows], np.diff(ids.offsets) + 1, np.insert(ids.values, ids.offsets[1:], end_id)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is not None:
@@ -168,13 +169,12 @@ def _write_shard(shard: str, encoded: Iterable[tuple], id_type: np.dtype, layout
         pa.ipc.new_stream(sequence_file, _sequences(ids, starts, layout).schema) as sequences,
         pa.ipc.new_stream(document_file, _DOCUMENTS) as documents,
     ):
-        for doc_ids, packed in encoded:
-            lengths = np.array([len(document) // id_type.itemsize for document in packed])
+        for doc_ids, lengths, more_ids in encoded:
             documents.write(pa.record_batch([doc_ids, lengths], schema=_DOCUMENTS))
             n_documents, n_tokens = n_documents + len(lengths), n_tokens + int(lengths.sum())
             is_start = np.zeros(lengths.sum(), bool)
             is_start[np.cumsum(lengths) - lengths] = True
-            ids, starts = np.append(ids, np.frombuffer(b"".join(packed), id_type)), np.append(starts, is_start)
+            ids, starts = np.append(ids, more_ids), np.append(starts, is_start)
             while len(ids) >= layout.batch_tokens:
                 sequences.write(_sequences(ids[: layout.batch_tokens], starts[: layout.batch_tokens], layout))
                 ids, starts = ids[layout.batch_tokens :], starts[layout.batch_tokens :]

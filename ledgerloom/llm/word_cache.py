@@ -1,31 +1,64 @@
 """Encoding each different word once. In running text, more than nine words in ten have been seen before."""
 
 import os
-from collections.abc import Callable, Iterable
-from itertools import chain
+from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 
-# The words that a Python worker remembers, in about 150 MB. When there are more it starts afresh.
+from ledgerloom.llm.documents import portions
+
+# The words that a Python worker remembers, in about 35 MB. When there are more it starts afresh.
 REMEMBERED_WORDS = 1_000_000
 
+# Each look-up hashes the remembered words again, which pays off for this many bytes of text.
+LOOKUP_BYTES = 10 << 20
+
 # Longer words hardly ever come again, and are forgotten at once.
 _LONGEST_REMEMBERED = 32
 
+# The bytes of new words in one batch for the tokenizer, whose results take a hundred times as many.
+_ENCODED_BYTES = 1 << 16
+
+
+def look_up(words: pa.ListArray, memory: dict, encode: Callable[[list[str]], pa.Array]) -> pa.ListArray:
+    """For each text's list of `words`, the list of their codes. Only words not yet in `memory` go through `encode`."""
+    if not memory or len(memory["words"]) > REMEMBERED_WORDS:
+        memory.update(words=pa.array([], pa.string()), codes=encode([]))
+    known = len(memory["words"])
+    # A dictionary lists values as they first appear, so the remembered words keep their places.
+    numbered = pa.concat_arrays([memory["words"], words.flatten().cast(pa.string())]).dictionary_encode()
+    new = numbered.dictionary[known:]
+    encoded = [encode(new[rows].to_pylist()) for rows in portions(pc.binary_length(new), _ENCODED_BYTES)]
+    codes = pa.concat_arrays([memory["codes"], *encoded])
+    is_short = pc.less_equal(pc.binary_length(numbered.dictionary), _LONGEST_REMEMBERED)
+    memory.update(words=numbered.dictionary.filter(is_short), codes=codes.filter(is_short))
+    return pa.ListArray.from_arrays(words.offsets, codes.take(numbered.indices[known:]))
+
+
+def as_bytes(texts: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """A copy of the texts end to end, with a spare byte after them, and where each starts and the last ends."""
+    content = np.frombuffer(bytearray().join([*texts.to_pylist(), b"\0"]), np.uint8)
+    return content, np.append(0, np.cumsum(pc.binary_length(texts)))
+
+
+def from_bytes(content: np.ndarray, edges: np.ndarray) -> pa.BinaryArray:
+    """The texts that lie between the `edges` in `content`."""
+    buffers = [None, pa.py_buffer(edges.astype(np.int32)), pa.py_buffer(content)]
+    return pa.BinaryArray.from_buffers(pa.binary(), len(edges) - 1, buffers)
+
+
+def as_single_words(texts: pa.Array) -> pa.ListArray:
+    """Each text as a list of one word, for a tokenizer that has to see it whole."""
+    return pa.ListArray.from_arrays(range(len(texts) + 1), texts)
+
 
-def encode_words(
-    texts: list[list[bytes]], known: dict[bytes, bytes], encode: Callable[[list[str]], Iterable[bytes]]
-) -> list[list[bytes]]:
-    """The encoding of every word of every text. Only words that are not yet `known` go through `encode`."""
-    if len(known) > REMEMBERED_WORDS:
-        known.clear()
-    new = list(set(chain.from_iterable(texts)).difference(known))
-    known.update(zip(new, encode([word.decode() for word in new]), strict=True))
-    encoded = [list(map(known.__getitem__, words)) for words in texts]
-    for word in new:
-        if len(word) > _LONGEST_REMEMBERED:
-            del known[word]
-    return encoded
+def chained(ids_by_word: pa.ListArray) -> pa.ListArray:
+    """Each text's lists of ids as one list."""
+    words = ids_by_word.values
+    return pa.ListArray.from_arrays(words.offsets.take(ids_by_word.offsets), words.values)
 
 
 def use_task_cores() -> int:

@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from ledgerloom.llm import word_cache
+from ledgerloom.llm import word_bpe, word_cache
 from ledgerloom.llm.queries import WORD_TOKENIZER, tokenizer_file
 from ledgerloom.llm.token_files import Layout, TokenShard, read_token_files, write_token_files
 from tests.llm.corpus import documents, odd_rows, prose
@@ -21,11 +21,11 @@ def awkward_texts(count: int) -> list[str]:
     return ["".join(generator.choices(pieces, k=generator.randint(1, 30))) for _ in range(count)]
 
 
-@pytest.mark.parametrize("name, by_word, end_id", [(WORD_TOKENIZER, True, 1), ("byte_bpe_50k.json", False, 70_000)])
-def test_files_give_back_the_ids_of_whole_texts_in_order(spark, tmp_path, configure, name, by_word, end_id):
+@pytest.mark.parametrize("name, end_id", [(WORD_TOKENIZER, 1), ("byte_bpe_50k.json", 70_000)])
+def test_files_give_back_the_ids_of_whole_texts_in_order(spark, tmp_path, configure, name, end_id):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = [*odd_rows(), *reversed(list(enumerate(awkward_texts(300), -5)))]
-    shards = write_token_files(documents(spark, rows), tokenizer_file(name), str(tmp_path), end_id, by_word, SMALL)
+    shards = write_token_files(documents(spark, rows), tokenizer_file(name), str(tmp_path), end_id, SMALL)
     found = read_token_files(spark, str(tmp_path)).orderBy("start").collect()
 
     encode = Tokenizer.from_file(tokenizer_file(name)).encode
@@ -37,6 +37,22 @@ def test_files_give_back_the_ids_of_whole_texts_in_order(spark, tmp_path, config
     assert [row.n_tokens for row in found] == [len(ids) for _, ids in actual]
 
 
+@pytest.mark.parametrize("rare", ["", "İ"])
+def test_encoding_word_by_word_gives_the_ids_of_whole_texts(rare):
+    tokenizer, generator = Tokenizer.from_file(tokenizer_file(WORD_TOKENIZER)), random.Random(9)
+    pieces = [*"'srelvmdt.!-/ \n5Aé中", "́", "<|endoftext|>", "<|ENDOFTEXT|>", rare]
+    texts = ["".join(generator.choices(pieces, k=generator.randint(0, 25))) for _ in range(5000)]
+    id_type, ends = np.dtype(np.uint16), word_bpe.word_end_ids(tokenizer)
+    words = word_bpe.words(pa.array(texts, pa.binary()))
+    found = word_cache.look_up(words, {}, lambda new: word_bpe.encode_together(tokenizer, new, id_type, ends))
+    assert word_cache.chained(found) == word_bpe.encode_each(tokenizer, texts, id_type)
+
+
+def test_only_a_tokenizer_that_drops_white_space_is_taken_word_by_word():
+    assert len(word_bpe.word_end_ids(Tokenizer.from_file(tokenizer_file(WORD_TOKENIZER)))) > 30_000
+    assert word_bpe.word_end_ids(Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))) is None
+
+
 def test_any_sequence_is_read_without_copying(spark, tmp_path):
     docs = documents(spark, [(number, prose(number, 31)) for number in range(5)])
     (shard,) = write_token_files(docs, tokenizer_file(WORD_TOKENIZER), tmp_path.as_uri(), 1, layout=SMALL)
@@ -65,8 +81,14 @@ def test_files_of_a_lost_attempt_are_ignored_and_finished_ones_are_not_replaced(
 
 def test_the_word_cache_stays_bounded(monkeypatch):
     monkeypatch.setattr(word_cache, "REMEMBERED_WORDS", 10)
-    known = {}
+    memory, asked = {}, []
+
+    def upper(words: list[str]) -> pa.Array:
+        asked.extend(words)
+        return pa.array(map(str.upper, words), pa.string())
+
     for number in range(50):
-        words = [b"same", b"word%d" % number, b"long" * 50]
-        encoded = word_cache.encode_words([words], known, lambda new: [word.upper().encode() for word in new])
-        assert encoded == [[word.upper() for word in words]] and len(known) <= 11
+        words = ["same", f"word{number}", "long" * 50, "same"]
+        assert word_cache.look_up(pa.array([words, []]), memory, upper).to_pylist() == [[*map(str.upper, words)], []]
+        assert len(memory["words"]) <= 11
+    assert asked.count("same") == 5
