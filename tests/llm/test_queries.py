@@ -134,6 +134,11 @@ def test_exactly_the_documents_with_a_benchmark_passage_are_flagged(result_of, s
     assert any(flags) and flags == [not known.isdisjoint(passages(doc["text"])) for doc in sample]
 
 
+@pytest.mark.parametrize("query", [queries.token_file_index, queries.balanced_shards, queries.simhash_groups])
+def test_results_stay_the_same_when_shuffle_output_is_lost(spark, sample_dir, result_of, losing_shuffles, query):
+    assert sorted(query(spark, sample_dir).collect()) == result_of(query)
+
+
 def test_personal_data_credentials_and_leaks_are_found_without_python(spark, sample_dir, plan, monkeypatch):
     plans, store = [], shared.materialize
 
