@@ -37,8 +37,8 @@ def _band(amount: Column) -> Column:
     return F.floor(F.when(amount * NEAR_SHARE < 1, amount).otherwise((1 + F.log(amount * NEAR_SHARE)) / NEAR_SHARE))
 
 
-def _adjoining_bands(balance: Column) -> Column:
-    return F.array([_band(balance).cast("double") + step for step in (-1, 0, 1)])
+def _adjoining(band: Callable[[Column], Column]) -> Callable[[Column], Column]:
+    return lambda balance: F.array([band(balance).cast("double") + step for step in (-1, 0, 1)])
 
 
 @dataclass(frozen=True)
@@ -61,7 +61,8 @@ _RULES = (
     _Rule("exact"),
     _Rule("advance", days=-LONGEST_ADVANCE_DAYS),
     _Rule("instalment", dues=_halves, payments=2),
-    _Rule("near", key=_band, dues=_adjoining_bands, only_candidate=True),
+    # A sale within a dollar goes before any that is only within the share.
+    *(_Rule("near", key=band, dues=_adjoining(band), only_candidate=True) for band in (F.rint, _band)),
 )
 
 
