@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.concurrency import for_each
+from ledgerloom.functions.dates import format_of, parse_date
 from ledgerloom.functions.period import Days
 from ledgerloom.operators.cleaning import clean_labels, is_bookable, tidy
 from ledgerloom.operators.skew import distinct_by
@@ -42,7 +43,21 @@ class Books:
         return Warehouse(self.spark, root, self.delivery.text_ids)
 
     def delivered(self, table: Table, narrow: Column | None = None) -> DataFrame:
-        """A table before any cleaning, or only its rows that meet the condition `narrow`."""
+        """A table before any cleaning, or only its rows that meet the condition `narrow`.
+
+        Dates of a declared format come as yyyy-M-d. Text that does not fit it stays unreadable, behind a `?`.
+        """
+        formats = {name: layout for name in table.dates if (layout := format_of(self.delivery.date_format, name))}
+        if not formats:
+            return self._as_written(table, narrow)
+        usual = {
+            name: F.coalesce(parse_date(name, layout).cast("string"), F.concat(F.lit("?"), name))
+            for name, layout in formats.items()
+        }
+        rows = self._as_written(table).withColumns(usual)
+        return rows if narrow is None else rows.where(narrow)
+
+    def _as_written(self, table: Table, narrow: Column | None = None) -> DataFrame:
         if isinstance(table, Feed) and self.delivery.has(self.spark, table):
             rows = with_declared_columns(self.delivery.read(self.spark, table), table)
             return rows if narrow is None else rows.where(narrow)
@@ -67,7 +82,7 @@ class Books:
         else:
             if period and not self.delivery.date_format:
                 wanted &= period.may_hold_text(feed.dates[0])
-            rows = self.delivered(feed, wanted)
+            rows = self._as_written(feed, wanted)
             if not keep_copies:
                 rows = distinct_by(rows, by) if by else rows.distinct()
             rows = tidy(rows.selectExpr(*feed.columns), feed, self.delivery.date_format)

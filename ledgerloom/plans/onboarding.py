@@ -35,13 +35,13 @@ def onboard(delivery: Delivery, warehouse: Warehouse, period: Period = REPORTING
     spark = warehouse.spark
     delivery.require(spark)
 
-    def survey(feed: Feed) -> tuple[DataFrame, list[tuple]]:
+    def examine(feed: Feed) -> tuple[DataFrame, list[tuple]]:
         rows = with_declared_columns(delivery.read(spark, feed), feed)
         ids = rows.select(feed.key).distinct().select(F.count(feed.key), F.min(feed.key).cast("string")).first()
         found = find_layouts(rows.distinct(), feed, delivery.date_format)
         return rows, [(feed.name, column, *reading, *ids) for column, reading in found.items()]
 
-    feeds, findings = zip(*for_each(spark, FEEDS, survey), strict=True)
+    feeds, findings = zip(*for_each(spark, FEEDS, examine), strict=True)
     report = [line for lines in findings for line in lines]
     for table, column, layout, _, lost, *_ in report:
         if lost:

@@ -93,6 +93,15 @@ def test_a_folder_may_declare_text_ids_and_its_date_formats(spark, tmp_path):
     assert_rows(merged.select("transaction_id"), zip(["1", "2", "3", "T4"]))
 
 
+def test_merges_and_streams_follow_a_folders_declarations_too(spark, tmp_path):
+    header = CLEAN_CSV["transactions"].splitlines()[0]
+    write_delivery(tmp_path, transactions=f"{header}\nT1,C1,P1,2/3/2024,Norland,1,1,7\nT2,C1,P1,2024-3-2,Norland,1,1,9")
+    (tmp_path / "delivery.json").write_text('{"text_ids": true, "date_format": "d/M/yyyy"}')
+    merged = QUERIES["upsert_fact_transactions"](spark, str(tmp_path), batches=1)
+    assert_rows(merged.select("transaction_id", "date_key"), [("T1", 20240302), ("T2", None)])
+    assert_rows(QUERIES["stream_monthly_revenue"](spark, str(tmp_path)), [(2024, 3, "NORLAND", 1, 7.0)])
+
+
 def test_columns_that_an_export_lacks_are_null_in_reports(spark, warehouse, tmp_path):
     extract(write_delivery(tmp_path / "in"), warehouse)
     flows = QUERIES["country_cash_flow"](spark, warehouse.root).where("month(month_start) = 3")
