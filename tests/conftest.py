@@ -26,7 +26,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         # No result may depend on the time zone, so the tests use one with daylight saving.
         "spark.sql.session.timeZone": "America/St_Johns",
-        "spark.driver.memory": "2g",
+        "spark.driver.memory": "3g",
         "spark.buffer.pageSize": "1m",
         # By default the last thousand plans stay in memory.
         "spark.sql.ui.retainedExecutions": "20",
@@ -35,7 +35,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         # This writer makes a file per partition and task, which takes longer than sorting a few rows.
         "spark.shuffle.sort.bypassMergeThreshold": "1",
         # Tiny inputs never repay the optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=700m -XX:+UseParallelGC",
         "spark.log.level": "OFF",
     }
     session = build_session("local[*]", settings)
