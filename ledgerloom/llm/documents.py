@@ -58,6 +58,8 @@ def map_portions(text: Column, work: Callable[[pa.Array], pa.Array], result_type
         for texts in batches:
             for rows in portions(pc.binary_length(texts), limit):
                 yield work(texts[rows].cast(pa.binary()))
+                # Arrow would keep what it has freed, for as long as the worker lives.
+                pa.default_memory_pool().release_unused()
 
     return in_portions(utf8(text))
 

@@ -18,18 +18,13 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers
 
 from ledgerloom.llm.documents import map_portions, portions
-from ledgerloom.llm.word_cache import (
-    LOOKUP_BYTES,
-    as_bytes,
-    as_single_words,
-    chained,
-    from_bytes,
-    look_up,
-    use_task_cores,
-)
+from ledgerloom.llm.word_cache import as_bytes, as_single_words, chained, from_bytes, look_up, use_task_cores
 
 MARKER = "▁"
 
+_LOOKUP_BYTES = 5 << 20
+_REMEMBERED_WORDS = 700_000
+
 _Piece = ModelProto.SentencePiece
 
 
@@ -58,14 +53,15 @@ def with_piece_ids(docs: DataFrame, model: ModelProto) -> DataFrame:
         return pa.array(compared, pa.struct({"ids": pa.list_(pa.int32()), "differs": pa.bool_()}))
 
     def encode(texts: pa.Array) -> pa.StructArray:
-        codes = look_up(_words(texts) if by_word else as_single_words(texts), shared.value[2], encode_and_compare)
+        words = _words(texts) if by_word else as_single_words(texts)
+        codes = look_up(words, shared.value[2], encode_and_compare, _REMEMBERED_WORDS)
         word_ids, differs = codes.values.flatten()
         ids = chained(pa.ListArray.from_arrays(codes.offsets, word_ids))
         parity = np.diff(np.searchsorted(np.flatnonzero(differs), codes.offsets)) == 0
         round_trip = [decoder.decode(row.values) == text.as_py() for row, text in zip(ids, texts)]
         return pa.StructArray.from_arrays([ids, parity, round_trip], ["ids", "parity", "round_trip"])
 
-    encoded = map_portions(F.col("text"), encode, "ids array<int>, parity boolean, round_trip boolean", LOOKUP_BYTES)
+    encoded = map_portions(F.col("text"), encode, "ids array<int>, parity boolean, round_trip boolean", _LOOKUP_BYTES)
     return docs.withColumns({name: encoded[name] for name in ("ids", "parity", "round_trip")})
 
 

@@ -28,12 +28,14 @@ from tokenizers import Tokenizer
 
 from ledgerloom.llm import word_bpe
 from ledgerloom.llm.documents import KEY, key_columns, portions, utf8
-from ledgerloom.llm.word_cache import LOOKUP_BYTES, as_single_words, chained, look_up, use_task_cores
+from ledgerloom.llm.word_cache import as_single_words, chained, look_up, use_task_cores
 from ledgerloom.sources.files import Files
 from ledgerloom.sources.tables import small_frame
 
 MANIFEST = "manifest.json"
 
+_LOOKUP_BYTES = 10 << 20
+
 _DOCUMENTS = pa.schema({"doc_id": pa.int64(), "n_tokens": pa.int64()})
 
 
@@ -79,7 +81,7 @@ def write_token_files(
     def encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
         split = as_single_words if word_ends is None else word_bpe.words
         for batch in batches:
-            for rows in portions(pc.binary_length(batch["text"]), LOOKUP_BYTES):
+            for rows in portions(pc.binary_length(batch["text"]), _LOOKUP_BYTES):
                 ids = chained(look_up(split(batch["text"][rows]), shared.value[1], encode))
                 yield batch["doc_id"][rows], np.diff(ids.offsets) + 1, np.insert(ids.values, ids.offsets[1:], end_id)
 

@@ -10,12 +10,9 @@ from pyspark import TaskContext
 
 from ledgerloom.llm.documents import portions
 
-# The words that a Python worker remembers, in about 35 MB. When there are more it starts afresh.
+# The words that a Python worker remembers, unless told otherwise. They take about 35 MB, and thrice that to look in.
 REMEMBERED_WORDS = 1_000_000
 
-# Each look-up hashes the remembered words again, which pays off for this many bytes of text.
-LOOKUP_BYTES = 10 << 20
-
 # Longer words hardly ever come again, and are forgotten at once.
 _LONGEST_REMEMBERED = 32
 
@@ -23,9 +20,14 @@ _LONGEST_REMEMBERED = 32
 _ENCODED_BYTES = 1 << 16
 
 
-def look_up(words: pa.ListArray, memory: dict, encode: Callable[[list[str]], pa.Array]) -> pa.ListArray:
-    """For each text's list of `words`, the list of their codes. Only words not yet in `memory` go through `encode`."""
-    if not memory or len(memory["words"]) > REMEMBERED_WORDS:
+def look_up(
+    words: pa.ListArray, memory: dict, encode: Callable[[list[str]], pa.Array], capacity: int = REMEMBERED_WORDS
+) -> pa.ListArray:
+    """For each text's list of `words`, the list of their codes. Only words not yet in `memory` go through `encode`.
+
+    A memory that has outgrown its `capacity` starts afresh. Each call hashes it again, so give it megabytes of text.
+    """
+    if not memory or len(memory["words"]) > capacity:
         memory.update(words=pa.array([], pa.string()), codes=encode([]))
     known = len(memory["words"])
     # A dictionary lists values as they first appear, so the remembered words keep their places.

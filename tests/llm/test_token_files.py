@@ -79,8 +79,7 @@ def test_files_of_a_lost_attempt_are_ignored_and_finished_ones_are_not_replaced(
         write_token_files(*arguments)
 
 
-def test_the_word_cache_stays_bounded(monkeypatch):
-    monkeypatch.setattr(word_cache, "REMEMBERED_WORDS", 10)
+def test_the_word_cache_stays_bounded():
     memory, asked = {}, []
 
     def upper(words: list[str]) -> pa.Array:
@@ -89,6 +88,7 @@ def test_the_word_cache_stays_bounded(monkeypatch):
 
     for number in range(50):
         words = ["same", f"word{number}", "long" * 50, "same"]
-        assert word_cache.look_up(pa.array([words, []]), memory, upper).to_pylist() == [[*map(str.upper, words)], []]
+        codes = word_cache.look_up(pa.array([words, []]), memory, upper, capacity=10)
+        assert codes.to_pylist() == [[*map(str.upper, words)], []]
         assert len(memory["words"]) <= 11
     assert asked.count("same") == 5
