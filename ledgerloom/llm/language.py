@@ -105,11 +105,13 @@ def _prediction(model: LanguageModel) -> Column:
 
 
 def _examples(labelled: DataFrame, texts_per_language: int) -> DataFrame:
-    rows = labelled.select("lang", "text").where(F.isnotnull("lang"))
-    counts = materialize_summary(rows.groupBy("lang").count(), "language-counts")
+    rows = labelled.select("lang", "text").where(F.isnotnull("lang") & _has_letter())
+    # Copies are drawn together or not at all, so the rate has to follow the number of different texts.
+    different = F.approx_count_distinct("text").alias("texts")
+    counts = materialize_summary(rows.groupBy("lang").agg(different), "language-counts")
     # About twice the texts wanted pass this filter, so a language is small before it is sorted.
     draw = F.shiftrightunsigned(F.xxhash64("text"), 11) / 2**53
-    drawn = join_skewed(rows, counts, ["lang"]).where((draw * F.col("count") < 2 * texts_per_language) & _has_letter())
+    drawn = join_skewed(rows, counts, ["lang"]).where(draw * F.col("texts") < 2 * texts_per_language)
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(draw))
     sample = drawn.select("lang", "text").distinct().withColumn("rank", rank).where(f"rank <= {texts_per_language}")
     excerpt = F.expr("substr(text, length(text) div 2, shiftleft(8, rank % 6))")

@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerloom.llm.language import LanguageModel, fit_language_model, keep_identified, with_language
 from ledgerloom.sources.tables import small_frame
@@ -22,6 +23,15 @@ def test_only_labels_of_texts_with_letters_are_learnt(model):
     assert model.languages == ["east", "north", "south"]
 
 
+@pytest.mark.parametrize("filler", [prose(0, 60, "north"), "123", None], ids=["copies", "digits", "nulls"])
+def test_rows_that_teach_nothing_do_not_crowd_a_language_out_of_the_sample(spark, filler):
+    rows = labelled(spark, [(language, prose(seed, 60, language)) for language in SYLLABLES for seed in range(10)])
+    crowd = spark.range(100_000).select(F.lit("north"), F.lit(filler).cast("string"))
+    plain, crowded = (fit_language_model(given, texts_per_language=10) for given in (rows, rows.union(crowd)))
+    assert crowded.languages == plain.languages
+    np.testing.assert_allclose(crowded.weights, plain.weights, atol=1e-3)
+
+
 def test_unseen_texts_of_any_length_are_recognised(spark, model):
     cases = [(language, words) for language in SYLLABLES for words in (3, 10, 100, 3000) for _ in range(10)]
     texts = [prose(5000 + seed, words, language).title() for seed, (language, words) in enumerate(cases)]
