@@ -2,13 +2,15 @@
 
 Only the words of highest inverse document frequency among the templates are indexed, each with its offset in its
 template. Such a word in a text votes for the place where the template would have to start. Where two votes agree,
-the template is laid over the text and its key phrases are verified. One pass, and no shuffle.
+give or take the words that may be added or missing, the template is aligned with the text and its key phrases are
+verified. One pass, and no shuffle.
 """
 
 import string
 from collections import Counter, defaultdict
 from collections.abc import Sequence
-from math import log
+from itertools import accumulate
+from math import inf, log
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,10 +33,10 @@ _SCAN = """struct<
 def with_licences(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, tolerance: float = 0.2) -> DataFrame:
     """Add `n_words` and `licences`: every place of each whole text where a template stands, in order.
 
-    Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z lower-cased. Up to the share
-    `tolerance` of a template's words, but none of a key phrase, may be replaced or cut off by the text's edge.
-    A place has the number of its first `word`, the `template`'s index, its `label`, and a `score` below 1: the
-    matching words over the template's words plus one, so that a full notice outranks a bare name.
+    Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z lower-cased. Words may be
+    replaced, added or missing, up to the share `tolerance` of a template's, but none within a key phrase.
+    A place has its first `word`, counted back from its first key phrase, the `template`'s index, its `label`, and a
+    `score` below 1: the template's words less the edits, over its words plus one. A full notice outranks a name.
 
     Null and empty texts have no words and no licences. Each row is scanned alone, so repeated rows agree, and
     templates that stand at the same place are all listed.
@@ -51,7 +53,10 @@ def _words(text: bytes) -> list[bytes]:
 class _Notice:
     def __init__(self, template: Template, tolerance: float):
         self.label, self.words = template.label, _words(template.notice.encode())
-        self.mandatory = {at for phrase in template.key_phrases or [template.notice] for at in self._offsets(phrase)}
+        phrases = [self._offsets(phrase) for phrase in template.key_phrases or [template.notice]]
+        self.anchor = min(phrases, key=lambda phrase: phrase.start)
+        self.mandatory = {offset for phrase in phrases for offset in phrase}
+        self.continues_phrase = {offset for phrase in phrases for offset in phrase[1:]}
         self.spare = min(int(tolerance * len(self.words)), len(self.words) - len(self.mandatory))
         self.votes_needed = min(_AGREEING_VOTES, len(self.words) - self.spare)
 
@@ -63,11 +68,25 @@ class _Notice:
         raise ValueError(f"The notice for {self.label} lacks its key phrase {phrase!r}")
 
     def score(self, words: list[bytes], start: int) -> float:
-        """The score of this notice laid over `words` from `start`, or 0 if it does not stand there."""
-        overlap = range(max(0, -start), min(len(self.words), len(words) - start))
-        matching = {offset for offset in overlap if words[start + offset] == self.words[offset]}
-        stands = self.mandatory <= matching and len(matching) >= len(self.words) - self.spare
-        return len(matching) / (len(self.words) + 1) if stands else 0.0
+        """The score of this notice with its first key phrase where `start` puts it, or 0 if it does not stand there."""
+        first, stop = self.anchor.start, self.anchor.stop
+        if start + first < 0 or words[start + first : start + stop] != self.words[first:stop]:
+            return 0.0
+        before = words[max(start - self.spare, 0) : start + first]
+        after = words[start + stop : start + len(self.words) + self.spare]
+        edits = self._edits(range(first)[::-1], before[::-1]) + self._edits(range(stop, len(self.words)), after)
+        return (len(self.words) - edits) / (len(self.words) + 1) if edits <= self.spare else 0.0
+
+    def _edits(self, offsets: range, words: list[bytes]) -> float:
+        """The fewest edits that turn the notice's words at `offsets` into a beginning of `words`."""
+        costs = [0, *[inf] * len(words)]
+        for offset in offsets:
+            if offset not in self.continues_phrase:
+                costs = list(accumulate(costs, lambda shorter, cost: min(shorter + 1, cost)))
+            miss = inf if offset in self.mandatory else 1
+            paired = [cost if word == self.words[offset] else cost + miss for cost, word in zip(costs, words)]
+            costs = [min(cost + miss, with_word) for cost, with_word in zip(costs, [inf, *paired])]
+        return min(costs)
 
 
 class _Index:
@@ -91,8 +110,17 @@ class _Index:
             for number, offset in postings[word]
         )
         places = []
-        for (start, number), count in votes.items():
+        for start, number in self._candidates(votes):
             notice = self.notices[number]
-            if count >= notice.votes_needed and (score := notice.score(words, start)):
+            if score := notice.score(words, start):
                 places.append((max(start, 0), number, notice.label, score))
         return len(words), sorted(places)
+
+    def _candidates(self, votes: Counter) -> set[tuple[int, int]]:
+        """The starts around agreeing votes. Each added or missing word moves the votes after it by one."""
+        candidates = set()
+        for start, number in votes:
+            spare, needed = self.notices[number].spare, self.notices[number].votes_needed
+            if sum(votes[start + drift, number] for drift in range(spare + 1)) >= needed:
+                candidates.update((start + drift, number) for drift in range(-spare, spare + 1))
+        return candidates

@@ -16,18 +16,33 @@ def words_of(text: str | None) -> list[str]:
 
 
 def places_by_brute_force(text: str | None) -> list[tuple[int, int]]:
-    words, places = words_of(text), []
-    for number, template in enumerate(TEMPLATES):
-        wanted = words_of(template.notice)
-        phrases = [words_of(phrase) for phrase in template.key_phrases] or [wanted]
-        firsts = [next(at for at in range(len(wanted)) if wanted[at:][: len(phrase)] == phrase) for phrase in phrases]
-        padded = [None] * len(wanted) + words + [None] * len(wanted)
-        for start in range(len(words) + len(wanted)):
-            same = [word == other for word, other in zip(padded[start : start + len(wanted)], wanted)]
-            has_phrases = all(all(same[first:][: len(phrase)]) for first, phrase in zip(firsts, phrases))
-            if has_phrases and same.count(False) <= 0.2 * len(wanted):
-                places.append((max(start - len(wanted), 0), number))
-    return sorted(places)
+    words = words_of(text)
+    starts = ((start, number) for number, template in enumerate(TEMPLATES) for start in starts_of(template, words))
+    return sorted((max(start, 0), number) for start, number in starts)
+
+
+def starts_of(template: Template, words: list[str]) -> set[int]:
+    """Try every series of edits from every word, and count back from where the first key phrase came to lie."""
+    wanted = words_of(template.notice)
+    phrases = [words_of(phrase) for phrase in template.key_phrases] or [wanted]
+    firsts = [next(at for at in range(len(wanted)) if wanted[at:][: len(phrase)] == phrase) for phrase in phrases]
+    inner = {first + step for first, phrase in zip(firsts, phrases) for step in range(1, len(phrase))}
+
+    def walk(offset: int, at: int, spare: int, start: int | None) -> set[int]:
+        if spare < 0 or at > len(words):
+            return set()
+        if offset == len(wanted):
+            return {start}
+        found = set() if offset in inner else walk(offset, at + 1, spare - 1, start)
+        if words[at : at + 1] == [wanted[offset]]:
+            found |= walk(offset + 1, at + 1, spare, at - offset if offset == min(firsts) else start)
+        if offset not in inner and offset not in firsts:
+            found |= walk(offset + 1, at + 1, spare - 1, start) | walk(offset + 1, at, spare - 1, start)
+        return found
+
+    if not all(" ".join(phrase) in " ".join(words) for phrase in phrases):
+        return set()
+    return set().union(*[walk(0, at, int(0.2 * len(wanted)), None) for at in range(len(words))])
 
 
 def labels(spark, *texts: str) -> list[set[str]]:
@@ -40,17 +55,25 @@ def test_a_notice_survives_replaced_words_but_not_a_changed_key_phrase(spark):
     assert labels(spark, GRANT.upper(), reworded, GRANT.replace("free of", "for a")) == [{"mit"}, {"mit"}, set()]
 
 
+def test_a_notice_survives_added_and_missing_words_but_not_within_a_key_phrase(spark):
+    longer = GRANT.replace("granted,", "granted by us,").replace("person", "person or company")
+    shorter = GRANT.replace("a copy of ", "")
+    broken, rewritten = GRANT.replace("hereby", "hereby not"), longer.replace("a copy of ", "")
+    assert labels(spark, longer, shorter, broken, rewritten) == [{"mit"}, {"mit"}, set(), set()]
+
+
 def test_longer_names_add_their_label_to_that_of_the_base_phrase(spark):
     texts = ("CC\nBY-NC 4.0", "GNU General Public License, version 3", "cc é by", "ÀLL rights reserved")
     assert labels(spark, *texts) == [{"cc-by", "cc-by-nc"}, {"gpl", "gpl-3.0"}, set(), set()]
 
 
-def test_the_index_finds_what_trying_every_template_everywhere_finds(spark):
+@pytest.mark.parametrize("edit", ["other", "{} other", ""], ids=["replaced", "added", "missing"])
+def test_the_index_finds_what_trying_every_template_everywhere_finds(spark, edit):
     generator = random.Random(1)
 
     def damaged(notice: str) -> str:
         # Deliberately corrupted notices, made up for this test.
-        return " ".join("other" if generator.random() < 0.07 else word for word in notice.split())
+        return " ".join(edit.format(word) if generator.random() < 0.07 else word for word in notice.split())
 
     texts = [" ".join(damaged(template.notice) for template in generator.sample(TEMPLATES, 3))[4:] for _ in range(150)]
     found = with_licences(documents(spark, enumerate(texts))).collect()
