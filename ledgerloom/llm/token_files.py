@@ -12,9 +12,11 @@ are therefore never read.
 """
 
 import json
+import re
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import accumulate, chain
 from uuid import uuid4
 
 import numpy as np
@@ -134,6 +136,9 @@ class TokenShard:
         return self
 
     def __exit__(self, *error) -> None:
+        self.close()
+
+    def close(self) -> None:
         self._file.close()
 
     def sequence(self, number: int) -> dict[str, pa.Array]:
@@ -157,8 +162,49 @@ class TokenShard:
         return pa.ipc.read_record_batch(pa.ipc.read_message(self._file), self._schema)
 
 
+class TokenSequences:
+    """All sequences of a folder by number, for a trainer's data loader. At most `open_shards` files are kept open.
+
+    Sequences stay valid after their file is closed. The folder of an empty table has none.
+    """
+
+    def __init__(self, folder: str, open_shards: int = 64):
+        system, path = _locate(f"{folder}/{MANIFEST}")
+        with system.open_input_stream(path) as file:
+            manifest = json.loads(file.read())
+        shards, length = manifest["shards"], manifest["sequence_length"]
+        self._paths = [f"{folder}/{shard['name']}" for shard in shards]
+        self._firsts = [0, *accumulate((shard["n_tokens"] + length - 1) // length for shard in shards)]
+        self._open_shards = open_shards
+        self._recent: dict[int, TokenShard] = {}
+
+    def __enter__(self) -> "TokenSequences":
+        return self
+
+    def __exit__(self, *error) -> None:
+        while self._recent:
+            self._recent.popitem()[1].close()
+
+    def __getstate__(self) -> dict:
+        """A loader's worker process opens its own files."""
+        return vars(self) | {"_recent": {}}
+
+    def __len__(self) -> int:
+        return self._firsts[-1]
+
+    def __getitem__(self, number: int) -> dict[str, pa.Array]:
+        number = range(len(self))[number]
+        at = bisect_right(self._firsts, number) - 1
+        self._recent[at] = self._recent.pop(at, None) or TokenShard(self._paths[at])
+        sequence = self._recent[at].sequence(number - self._firsts[at])
+        if len(self._recent) > self._open_shards:
+            self._recent.pop(next(iter(self._recent))).close()
+        return sequence
+
+
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(path)
+    # Hadoop calls s3a what Arrow calls s3.
+    return fs.FileSystem.from_uri(re.sub(r"\As3a://", "s3://", path))
 
 
 def _write_shard(shard: str, encoded: Iterable[tuple], id_type: np.dtype, layout: Layout) -> dict[str, int]:

@@ -1,3 +1,4 @@
+import pickle
 import random
 from itertools import accumulate
 
@@ -8,7 +9,7 @@ from tokenizers import Tokenizer
 
 from ledgerloom.llm import word_bpe, word_cache
 from ledgerloom.llm.queries import WORD_TOKENIZER, tokenizer_file
-from ledgerloom.llm.token_files import Layout, TokenShard, read_token_files, write_token_files
+from ledgerloom.llm.token_files import Layout, TokenSequences, TokenShard, read_token_files, write_token_files
 from tests.llm.corpus import documents, odd_rows, prose
 
 SMALL = Layout(sequence_length=20, sequences_per_batch=3)
@@ -53,6 +54,26 @@ def test_only_a_tokenizer_that_drops_white_space_is_taken_word_by_word():
     assert word_bpe.word_end_ids(Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))) is None
 
 
+@pytest.mark.parametrize("count", [0, 40])
+def test_a_trainer_reads_the_sequences_of_all_shards_in_any_order(spark, tmp_path, configure, count):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    docs = documents(spark, [(number, prose(number, 9)) for number in range(count)])
+    shards = write_token_files(docs, tokenizer_file(WORD_TOKENIZER), str(tmp_path), 1, SMALL)
+    streams = (pa.ipc.open_stream(tmp_path / f"{shard['name']}.arrows") for shard in shards)
+    expected = [row for stream in streams for row in stream.read_all().to_pylist()]
+    assert len(shards) > 2 or not count
+
+    def plain(sequence: dict) -> dict:
+        return {name: values.to_pylist() for name, values in sequence.items()}
+
+    with TokenSequences(str(tmp_path), open_shards=2) as sequences:
+        numbers = random.Random(3).sample(range(len(sequences)), len(expected))
+        shuffled = [sequences[number] for number in numbers]
+        with pickle.loads(pickle.dumps(sequences)) as in_worker:
+            assert list(map(plain, in_worker)) == expected
+    assert list(map(plain, shuffled)) == [expected[number] for number in numbers]
+
+
 def test_any_sequence_is_read_without_copying(spark, tmp_path):
     docs = documents(spark, [(number, prose(number, 31)) for number in range(5)])
     (shard,) = write_token_files(docs, tokenizer_file(WORD_TOKENIZER), tmp_path.as_uri(), 1, layout=SMALL)
