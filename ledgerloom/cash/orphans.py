@@ -14,7 +14,7 @@ from ledgerloom.cash.receivables import open_sales
 from ledgerloom.concurrency import side_by_side
 from ledgerloom.functions.money import round_cents
 from ledgerloom.operators.joins import join_skewed, union_all
-from ledgerloom.operators.ordered import in_order
+from ledgerloom.operators.ordered import in_measured_order, is_large_group
 from ledgerloom.sources.scratch import materialize
 
 LONGEST_DELAY_DAYS = 120
@@ -56,6 +56,9 @@ class _Rule:
     payments: int = 1
     only_candidate: bool = False
 
+    def keys_of(self, balance: Column) -> Column:
+        return self.dues(balance) if self.dues else F.array(self.key(balance))
+
 
 _RULES = (
     _Rule("exact"),
@@ -102,8 +105,9 @@ def propose_sales(orphans: DataFrame, sales: DataFrame, payments: DataFrame) ->
     )
 
     found, free_sales, free_receipts = [], owed, receipts
-    for rule in _RULES:
-        found.append(materialize(_proposals(rule, free_sales, free_receipts), "proposals"))
+    hot = _rules_with_hot_keys(owed, receipts)
+    for number, rule in enumerate(_RULES):
+        found.append(materialize(_proposals(rule, free_sales, free_receipts, number in hot), "proposals"))
         free_sales = owed.join(union_all(found), "transaction_id", "anti")
         free_receipts = receipts.join(union_all(found), "receipt", "anti")
     return receipts.join(union_all(found), "receipt", "left").select(
@@ -120,22 +124,10 @@ def propose_sales(orphans: DataFrame, sales: DataFrame, payments: DataFrame) ->
     )
 
 
-def _proposals(rule: _Rule, owed: DataFrame, receipts: DataFrame) -> DataFrame:
-    def day(name: str) -> Column:
-        return (F.unix_date(name) * (1 if rule.days > 0 else -1)).alias("day")
-
-    balance = F.col("balance_usd")
-    dues = rule.dues(balance) if rule.dues else F.array(rule.key(balance))
-    sale = F.struct("transaction_id", "customer_id", "sale_date").alias("sale")
-    bills = owed.select(day("sale_date"), sale, dues.alias("dues")).select("*", F.posexplode("dues").alias("at", "due"))
-    bills = bills.withColumn("is_candidate", F.expr("array_position(dues, due) = at + 1")).drop("dues", "at")
-    payment = F.struct("payment_id", "stated_transaction_id", "amount_usd", "receipt").alias("payment")
-    paid = receipts.select(day("paid_on"), payment, rule.key(F.col("amount_usd")).alias("due"))
-    events = union_all([bills, paid]).withColumn("is_payment", F.isnotnull("payment"))
-
-    paired = _pair_with_latest_free_sale(events).where(F.col("day") - F.col("sale_day") <= abs(rule.days))
-    counted = join_skewed(paired, _count_candidates(events, abs(rule.days)), ["due", "day"])
-    proposals = counted.select("payment.receipt", "sale.*", F.lit(rule.name).alias("rule"), "candidates")
+def _proposals(rule: _Rule, owed: DataFrame, receipts: DataFrame, has_hot_key: bool) -> DataFrame:
+    paired = _pair_with_latest_free_sale(_events(rule, owed, receipts), has_hot_key)
+    in_time = paired.where(f"day - sale_day <= {abs(rule.days)}")
+    proposals = in_time.select("payment.receipt", "sale.*", F.lit(rule.name).alias("rule"), "candidates")
     if rule.only_candidate:
         proposals = proposals.where("candidates = 1")
     if rule.dues:
@@ -144,22 +136,48 @@ def _proposals(rule: _Rule, owed: DataFrame, receipts: DataFrame) -> DataFrame:
     return proposals
 
 
-def _pair_with_latest_free_sale(events: DataFrame) -> DataFrame:
-    """Match each key's sales and payments as opening and closing brackets are matched.
+def _rules_with_hot_keys(owed: DataFrame, receipts: DataFrame) -> set[int]:
+    """The numbers of the rules under which one key may have too many events for a task. One job measures all."""
+    dues = F.array([rule.keys_of(F.col("balance_usd")) for rule in _RULES])
+    keys = F.array([F.array(rule.key(F.col("amount_usd"))) for rule in _RULES])
+    bills = owed.select(F.posexplode(dues).alias("rule", "dues"), F.lit(2).alias("events"))
+    events = bills.union(receipts.select(F.posexplode(keys), F.lit(1))).withColumn("due", F.explode("dues"))
+    hot = events.groupBy("rule", "due").agg(F.sum("events").alias("events")).where(is_large_group(F.col("events")))
+    return {row.rule for row in hot.select("rule").distinct().collect()}
+
+
+def _events(rule: _Rule, owed: DataFrame, receipts: DataFrame) -> DataFrame:
+    """The payments and sales under each key, with each sale once more on the day it passes out of reach."""
+
+    def day(name: str) -> Column:
+        return (F.unix_date(name) * (1 if rule.days > 0 else -1)).alias("day")
+
+    sale = F.struct("transaction_id", "customer_id", "sale_date").alias("sale")
+    bills = owed.select(day("sale_date"), sale, rule.keys_of(F.col("balance_usd")).alias("dues"))
+    # Equal halves put a sale under one key twice, but make one candidate.
+    once = "int(array_position(dues, due) = at + 1)"
+    bills = bills.selectExpr("*", "posexplode(dues) AS (at, due)").selectExpr("*", "explode(array(1, 0)) AS step")
+    bills = bills.selectExpr(
+        f"if(step = 1, day, day + {abs(rule.days) + 1}) AS day",
+        f"if(step = 1, 1, -1) * {once} AS in_reach",
+        "step",
+        "due",
+        "sale",
+    )
+    payment = F.struct("payment_id", "stated_transaction_id", "amount_usd", "receipt").alias("payment")
+    due = rule.key(F.col("amount_usd")).alias("due")
+    paid = receipts.select(day("paid_on"), F.lit(0).alias("in_reach"), F.lit(-1).alias("step"), due, payment)
+    return union_all([bills, paid]).withColumn("is_payment", F.isnotnull("payment"))
+
+
+def _pair_with_latest_free_sale(events: DataFrame, has_hot_key: bool) -> DataFrame:
+    """Match each key's sales and payments as opening and closing brackets are matched, and count `candidates`.
 
     Sales raise a running depth and payments lower it. At one depth they alternate, with at most one of
     each per day, so a payment's sale is the event before it there.
     """
-    is_payment = F.col("is_payment")
-    nested = in_order(events, ["day", "is_payment", "sale", "payment"], ["due"]).with_running_totals(
-        depth=F.when(is_payment, -1).otherwise(1)
-    )
-    level = Window.partitionBy("due", F.col("depth") + is_payment.cast("int")).orderBy("day", "is_payment")
+    ordered = in_measured_order(events, ["day", "is_payment", "sale", "payment"], ["due"], has_hot_key)
+    nested = ordered.with_running_totals(depth=F.col("step"), candidates=F.col("in_reach")).rows().where("step != 0")
+    level = Window.partitionBy("due", F.expr("depth + int(is_payment)")).orderBy("day", "is_payment")
     before = {"sale": F.lag("sale").over(level), "sale_day": F.lag("day").over(level)}
-    return nested.rows().withColumns(before).where(is_payment)
-
-
-def _count_candidates(events: DataFrame, days: int) -> DataFrame:
-    recent = Window.partitionBy("due").orderBy("day").rangeBetween(-days, Window.currentRow)
-    daily = events.groupBy("due", "day").agg(F.count_if("is_candidate").alias("sales"))
-    return daily.select("due", "day", F.sum("sales").over(recent).alias("candidates"))
+    return nested.withColumns(before).where("is_payment")

@@ -106,7 +106,13 @@ def in_order(
     one slice, so it should tell nearly all rows apart. Groups are measured in `census`, if given: a frame
     that is cheaper to count and has at least as many rows in each, such as `rows` before deduplication.
     """
-    if group and not _has_large_group(rows if census is None else census, group):
+    needs_slices = not group or _has_large_group(rows if census is None else census, group)
+    return in_measured_order(rows, order, group, needs_slices)
+
+
+def in_measured_order(rows: DataFrame, order: Sequence[str], group: Sequence[str], needs_slices: bool) -> OrderedRows:
+    """Like `in_order`, for a caller that already knows whether any group `is_large_group`."""
+    if not needs_slices:
         return OrderedRows(rows, group, order, is_sliced=False)
     # Range borders come from a random sample. Writing the slices down makes every later read, also one
     # repeated after a lost executor, see the same ones.
@@ -114,9 +120,14 @@ def in_order(
     return OrderedRows(materialize(sliced, "slices"), group, order, is_sliced=True)
 
 
+def is_large_group(size: Column) -> Column:
+    """Whether a group of so many rows is too much for one task."""
+    return size > ROWS_PER_TASK
+
+
 def _has_large_group(rows: DataFrame, group: Sequence[str]) -> bool:
     # Only hashes are shuffled. A collision can make a group look larger, never smaller.
-    return not rows.groupBy(F.xxhash64(*group)).count().where(F.col("count") > ROWS_PER_TASK).isEmpty()
+    return not rows.groupBy(F.xxhash64(*group)).count().where(is_large_group(F.col("count"))).isEmpty()
 
 
 def _add(left: Column, right: Column) -> Column:

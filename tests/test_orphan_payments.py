@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ledgerloom.books import Books
 from ledgerloom.cash.orphans import propose_sales
 from ledgerloom.cash.queries import match_orphan_payments
+from ledgerloom.operators import ordered
 from ledgerloom.operators.joins import union_all
 from tests.support import assert_rows, defined, payment, sale, write_tables
 
@@ -30,6 +31,21 @@ def test_a_sale_from_long_ago_is_not_proposed(spark, tmp_path):
     assert_rows(proposals(spark, tmp_path, [sale(1, transaction_date="2023-1-1")], [payment(1, None)]), [(1, None, 0)])
 
 
+def test_a_sale_is_a_candidate_for_120_days(spark, tmp_path):
+    sales = [sale(at, transaction_date=day) for at, day in enumerate(["2023-12-31", "2024-1-1", "2024-4-30"], 1)]
+    assert_rows(proposals(spark, tmp_path, sales, [payment(1, None, payment_date="2024-4-30")]), [(1, 3, 2)])
+
+
+def test_a_price_too_common_for_one_task_is_matched_alike_in_slices(spark, tmp_path, monkeypatch, configure):
+    sales = [sale(at, transaction_date=f"2024-{at % 12 + 1}-{at % 5 + 1}") for at in range(60)]
+    payments = [payment(at, None, payment_date=f"2024-{at % 9 + 1}-{at % 7 + 1}") for at in range(50)]
+    data_dir = write_tables(tmp_path, src_transactions=sales, src_payments=payments)
+    whole = match_orphan_payments(spark, data_dir).collect()
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr(ordered, "ROWS_PER_TASK", 20)
+    assert_rows(match_orphan_payments(spark, data_dir), list(map(tuple, whole)))
+
+
 def test_advances_instalments_and_near_amounts_each_have_their_rule(spark, tmp_path):
     sales = [sale(at, usd) for at, usd in enumerate([100.0, 300.01, 20.0, 5000.0, 900.0, 700.0, 701.0], 1)]
     paid = [(100.0, "2024-2-23"), (150.0, "2024-3-5"), (150.01, "2024-4-5"), (19.0, "2024-3-2"), (5020.0, "2024-3-2")]
