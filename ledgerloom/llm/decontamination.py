@@ -105,8 +105,20 @@ def _seeds(texts: DataFrame, search: Search) -> DataFrame:
     return positions.withColumn("seed", F.explode(F.array(*[seed(*mask) for mask in enumerate(search.masks)])))
 
 
+def _index(items: DataFrame, search: Search) -> DataFrame:
+    """The `item_position`s of each `seed` in each `item`.
+
+    Places with the same words around them verify alike, so the first stands for all. Otherwise every word of a
+    repetitive text, such as a table of zeros, would meet every word of a repetitive item.
+    """
+    back = F.least(F.lit(search.window - search.shortest_mask), "position")
+    around = F.slice("words", F.col("position") - back + 1, back + search.window)
+    alike = _seeds(items, search).groupBy("seed", "item", F.xxhash64(back, around).alias("around"))
+    return alike.agg(F.min("position").alias("item_position")).drop("around")
+
+
 def _verified(seeds: DataFrame, items: DataFrame, search: Search) -> DataFrame:
-    index = _seeds(items, search).select("seed", "item", F.col("position").alias("item_position"))
+    index = _index(items, search)
     hits = seeds.join(F.broadcast(index), "seed").join(F.broadcast(items.withColumnRenamed("words", "wanted")), "item")
 
     back = F.least(F.lit(search.window - search.shortest_mask), "position", "item_position")

@@ -67,6 +67,25 @@ def test_odd_rows_on_both_sides(spark):
     assert_keeps_rows_and_columns(kept, kept.collect(), clean)
 
 
+def test_texts_of_very_few_different_words_match_as_by_brute_force(spark):
+    generator = random.Random(7)
+
+    def repetitive(length: int) -> str:
+        period = generator.choices("01", k=generator.randint(1, 5))
+        return " ".join("x" if generator.random() < 0.1 else period[at % len(period)] for at in range(length))
+
+    items, texts = [repetitive(60) for _ in range(8)], [repetitive(15) for _ in range(60)]
+    pairs = ((text, item) for text in enumerate(texts) for item in enumerate(items))
+    expected = {(text[0], item[0]) for text, item in pairs if overlaps_by_brute_force(text[1], item[1])}
+    assert 20 < len(expected) < 400
+    assert leaks(spark, enumerate(texts), enumerate(items)) == expected
+
+
+def test_long_runs_of_one_word_on_both_sides_are_not_compared_pair_by_pair(spark):
+    found = with_overlaps(documents(spark, [(1, "0 " * 3000)]), benchmark(spark, [(2, "0 " * 20_000)]))
+    assert found.first().overlaps == [(2, 13, 0, 2993)]
+
+
 def test_an_empty_benchmark_overlaps_nothing(spark):
     assert leaks(spark, [(1, prose(1))], []) == set()
 
