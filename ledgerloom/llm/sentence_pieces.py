@@ -22,8 +22,8 @@ from ledgerloom.llm.word_cache import as_bytes, as_single_words, chained, from_b
 
 MARKER = "▁"
 
-_LOOKUP_BYTES = 5 << 20
-_REMEMBERED_WORDS = 700_000
+_LOOKUP_BYTES = 2 << 20
+_REMEMBERED_WORDS = 200_000
 
 _Piece = ModelProto.SentencePiece
 

@@ -10,8 +10,8 @@ from pyspark import TaskContext
 
 from ledgerloom.llm.documents import portions
 
-# The words that a Python worker remembers, unless told otherwise. They take about 35 MB, and thrice that to look in.
-REMEMBERED_WORDS = 1_000_000
+# The words that a Python worker remembers, unless told otherwise. They take about 20 MB, and thrice that to look in.
+REMEMBERED_WORDS = 600_000
 
 # Longer words hardly ever come again, and are forgotten at once.
 _LONGEST_REMEMBERED = 32
@@ -25,9 +25,9 @@ def look_up(
 ) -> pa.ListArray:
     """For each text's list of `words`, the list of their codes. Only words not yet in `memory` go through `encode`.
 
-    A memory that has outgrown its `capacity` starts afresh. Each call hashes it again, so give it megabytes of text.
+    The memory keeps the `capacity` words used most recently. Each call hashes it again, so give it megabytes of text.
     """
-    if not memory or len(memory["words"]) > capacity:
+    if not memory:
         memory.update(words=pa.array([], pa.string()), codes=encode([]))
     known = len(memory["words"])
     # A dictionary lists values as they first appear, so the remembered words keep their places.
@@ -35,9 +35,13 @@ def look_up(
     new = numbered.dictionary[known:]
     encoded = [encode(new[rows].to_pylist()) for rows in portions(pc.binary_length(new), _ENCODED_BYTES)]
     codes = pa.concat_arrays([memory["codes"], *encoded])
-    is_short = pc.less_equal(pc.binary_length(numbered.dictionary), _LONGEST_REMEMBERED)
-    memory.update(words=numbered.dictionary.filter(is_short), codes=codes.filter(is_short))
-    return pa.ListArray.from_arrays(words.offsets, codes.take(numbered.indices[known:]))
+    numbers = numbered.indices[known:].to_numpy()
+    is_idle = np.ones(len(codes), bool)
+    is_idle[numbers] = False
+    short = np.flatnonzero(pc.binary_length(numbered.dictionary).to_numpy() <= _LONGEST_REMEMBERED)
+    latest = short[np.argsort(is_idle[short], kind="stable")[:capacity]]
+    memory.update(words=numbered.dictionary.take(latest), codes=codes.take(latest))
+    return pa.ListArray.from_arrays(words.offsets, codes.take(numbers))
 
 
 def as_bytes(texts: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:

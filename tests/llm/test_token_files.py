@@ -49,6 +49,19 @@ def test_encoding_word_by_word_gives_the_ids_of_whole_texts(rare):
     assert word_cache.chained(found) == word_bpe.encode_each(tokenizer, texts, id_type)
 
 
+def test_a_full_memory_forgets_the_words_unused_for_longest():
+    memory, encoded = {}, []
+
+    def encode(new: list[str]) -> pa.Array:
+        encoded.extend(new)
+        return pa.array(map(ord, new), pa.int32())
+
+    for text in ("abc", "a", "d", "a", "e", "adb"):
+        codes = word_cache.look_up(pa.array([list(text)]), memory, encode, capacity=3)
+        assert codes.to_pylist() == [list(map(ord, text))] and len(memory["words"]) == 3
+    assert encoded == list("abcdeb")
+
+
 def test_only_a_tokenizer_that_drops_white_space_is_taken_word_by_word():
     assert len(word_bpe.word_end_ids(Tokenizer.from_file(tokenizer_file(WORD_TOKENIZER)))) > 30_000
     assert word_bpe.word_end_ids(Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))) is None
@@ -112,4 +125,4 @@ def test_the_word_cache_stays_bounded():
         codes = word_cache.look_up(pa.array([words, []]), memory, upper, capacity=10)
         assert codes.to_pylist() == [[*map(str.upper, words)], []]
         assert len(memory["words"]) <= 11
-    assert asked.count("same") == 5
+    assert asked.count("same") == 1
