@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ledgerloom.concurrency import for_each
 from ledgerloom.functions.dates import LAYOUTS, DateFormats, format_of, parse_date
 from ledgerloom.functions.period import REPORTING_PERIOD, Period
+from ledgerloom.operators.copies import without_copies
 from ledgerloom.plans.extract import load_feeds
 from ledgerloom.plans.transform import transform
 from ledgerloom.sources.delivery import Delivery
@@ -38,7 +39,7 @@ def onboard(delivery: Delivery, warehouse: Warehouse, period: Period = REPORTING
     def examine(feed: Feed) -> tuple[DataFrame, list[tuple]]:
         rows = with_declared_columns(delivery.read(spark, feed), feed)
         ids = rows.select(feed.key).distinct().select(F.count(feed.key), F.min(feed.key).cast("string")).first()
-        found = find_layouts(rows.distinct(), feed, delivery.date_format)
+        found = find_layouts(without_copies(rows, feed.key), feed, delivery.date_format)
         return rows, [(feed.name, column, *reading, *ids) for column, reading in found.items()]
 
     feeds, findings = zip(*for_each(spark, FEEDS, examine), strict=True)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.dates import DateFormats
 from ledgerloom.functions.text import quoted
 from ledgerloom.operators.cleaning import all_of, parse_dates
+from ledgerloom.operators.copies import COPIES, count_copies
 from ledgerloom.sources.feeds import Feed
 from ledgerloom.sources.warehouse import Warehouse
 
@@ -61,12 +62,12 @@ def validated(rows: DataFrame, feed: Feed) -> DataFrame:
 def load_raw_table(rows: DataFrame, feed: Feed, warehouse: Warehouse, date_format: DateFormats = None) -> Validation:
     """Replace the raw table named after `feed` with its `validated` rows, and report what was found.
 
-    Rows are counted on their way out, after the one shuffle: in the writing stage, Spark counts a task
+    Rows are counted on their way out, after all shuffles: in the writing stage, Spark counts a task
     once even if it has to run it again.
     """
     enforced = _enforced_amounts(rows, feed)
-    measures = {"read": "sum(_copies)", "distinct": "count(*)"}
-    measures |= {f"null {name}": f"sum(if({quoted(name)} IS NULL, _copies, 0))" for name in rows.columns}
+    measures = {"read": f"sum({COPIES})", "distinct": "count(*)"}
+    measures |= {f"null {name}": f"sum(if({quoted(name)} IS NULL, {COPIES}, 0))" for name in rows.columns}
     for turn, name in enumerate(enforced):
         measures[f"negative {name}"] = f"count_if({' AND '.join([*_not_negative(enforced[:turn]), f'{name} < 0'])})"
     dates = [name for name in feed.dates if name in rows.columns]
@@ -75,11 +76,10 @@ def load_raw_table(rows: DataFrame, feed: Feed, warehouse: Warehouse, date_forma
 
     observation = Observation()
     survivors = (
-        rows.groupBy(*map(quoted, rows.columns))
-        .agg(F.count("*").alias("_copies"))
+        count_copies(rows, feed.key)
         .observe(observation, *[F.expr(f"{sql} AS {quoted(name)}") for name, sql in measures.items()])
         .where(all_of(_not_negative(enforced)))
-        .drop("_copies")
+        .drop(COPIES)
     )
     day = dates[0] if feed.is_journal and dates else None
     stored = warehouse.write(feed.name, parse_dates(survivors, feed, date_format), day)

@@ -92,7 +92,8 @@ def _stored(lines: DataFrame, cells: list[str]) -> DataFrame:
     text = F.col("text")
     is_plain = (F.col("width") == len(cells)) & ~text.contains('"')
     ending = F.when(text.endswith("\r"), "\r").otherwise("")
-    stored = materialize(lines.withColumns({"text": F.when(is_plain, None).otherwise(text), "ending": ending}), "csv")
+    lean = lines.withColumns({"text": F.when(is_plain, None).otherwise(text), "ending": ending})
+    stored = materialize(lean, "csv", compact=True)
     return stored.withColumn("text", F.coalesce(text, F.concat(F.concat_ws(",", *cells), "ending"))).drop("ending")
 
 

@@ -18,6 +18,9 @@ DESCRIPTION = "delivery.json"
 # A quote within a field is doubled, and no other character escapes anything.
 _DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
+# A gzip file cannot be read in splits, so a compressed export has no more rows in one than suit a single task.
+ROWS_PER_COMPRESSED_FILE = 500_000
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -64,10 +67,15 @@ class Delivery:
         text = written.select([null_if_marker(quoted(name)) for name in written.columns]).toDF(*names)
         return nan_as_null(text.selectExpr(*[self._typed(feed, name) for name in names]), feed)
 
-    def write(self, rows: DataFrame, feed: Feed) -> None:
-        """Export a feed's rows unchanged, as a folder of CSV files with headers. Fails if it exists."""
+    def write(self, rows: DataFrame, feed: Feed, compressed: bool = False) -> None:
+        """Export a feed's rows unchanged, as a folder of CSV files with headers. Fails if it exists.
+
+        Files that are `compressed`, with gzip, read back just the same.
+        """
+        packing = {"compression": "gzip", "maxRecordsPerFile": ROWS_PER_COMPRESSED_FILE} if compressed else {}
         rows.write.options(
             **_DIALECT,
+            **packing,
             ignoreLeadingWhiteSpace=False,
             ignoreTrailingWhiteSpace=False,
             timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",

@@ -7,6 +7,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.sources.files import Files
+from ledgerloom.sources.tables import COMPACT_PARQUET
 
 # The most rows of an aggregate that the application holds in its own memory.
 SUMMARY_ROWS = 10_000
@@ -25,15 +26,16 @@ def scratch_folder(spark: SparkSession, name: str) -> AbstractContextManager[str
     return Files(spark).temporary_folder(_own_folder(spark), name)
 
 
-def materialize(frame: DataFrame, name: str) -> DataFrame:
+def materialize(frame: DataFrame, name: str, compact: bool = False) -> DataFrame:
     """Compute `frame` once into a scratch table and return that table.
 
     This cuts the lineage and fixes values such as generated ids. It also tells the planner the real
     size, so a join broadcasts the table if it is small and otherwise shuffles it, splitting hot keys.
+    `compact` spends a little more work on smaller files, for a table as large as a feed.
     """
     spark = frame.sparkSession
     path = scratch_path(spark, name)
-    frame.write.parquet(path)
+    frame.write.save(path, "parquet", **(COMPACT_PARQUET if compact else {}))
     return spark.read.schema(frame.schema).parquet(path)
 
 

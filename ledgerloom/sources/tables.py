@@ -10,6 +10,9 @@ from pyspark.sql.types import StructType
 
 from ledgerloom.sources.feeds import Table, with_text_ids
 
+# Writer options for large tables. Version 2 stores ids and times as differences from their neighbours.
+COMPACT_PARQUET = {"compression": "zstd", "parquet.writer.version": "v2"}
+
 
 def read_table(
     spark: SparkSession, data_dir: str, table: Table, narrow: Column | None = None, text_ids: bool = False

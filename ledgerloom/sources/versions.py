@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ledgerloom.sources.files import Files
-from ledgerloom.sources.tables import small_frame
+from ledgerloom.sources.tables import COMPACT_PARQUET, small_frame
 
 RECORDS = "_versions"
 
@@ -58,7 +58,7 @@ class Versions:
     def write(self, rows: DataFrame, partition_by: str | None = None) -> str:
         """Write a new subfolder, which no reader sees yet, and return its name."""
         folder = self._files.make_new_folder(self._folder, "rows")
-        rows.write.parquet(folder, "append", partition_by)
+        rows.write.save(folder, "parquet", "append", partition_by, **COMPACT_PARQUET)
         return folder.rpartition("/")[2]
 
     def publish(self, current: Version, parts: Sequence[dict], batch: int = -1) -> None:

@@ -70,6 +70,16 @@ def plan(capsys, configure) -> Callable[..., str]:
     return explain
 
 
+@pytest.fixture
+def moved(spark) -> Callable[[str], int]:
+    """Gives what the test's tasks have so far added to an executor metric, such as `shuffleBytesWritten`."""
+    metrics = spark._jvm.org.apache.spark.SparkEnv.get().metricsSystem()
+    counters = metrics.getSourcesByName("executor").head().metricRegistry()
+    names = ("shuffleBytesWritten", "shuffleRecordsWritten", "bytesWritten")
+    before = {name: counters.counter(name).getCount() for name in names}
+    return lambda name: counters.counter(name).getCount() - before[name]
+
+
 @pytest.fixture
 def losing_shuffles(spark, configure):
     """Has Spark forget all shuffle output a few times, as it does when an executor is lost."""
