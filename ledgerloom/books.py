@@ -11,6 +11,7 @@ from ledgerloom.concurrency import for_each
 from ledgerloom.functions.dates import format_of, parse_date
 from ledgerloom.functions.period import Days
 from ledgerloom.operators.cleaning import clean_labels, is_bookable, tidy
+from ledgerloom.operators.copies import without_copies
 from ledgerloom.operators.skew import distinct_by
 from ledgerloom.sources import feeds
 from ledgerloom.sources.delivery import Delivery
@@ -28,10 +29,12 @@ class Books:
     `data_dir` holds the feeds as delivered, each a `<table>.parquet` or a CSV export, or else the raw tables
     that the extract job has made of them. All give the same rows. Removing copies takes a shuffle of the
     whole feed, which for most reports is the only large one, and the raw tables have it behind them.
+    `ids_first` trades that shuffle for two more scans: only ids are shuffled, and the rows whose id repeats.
     """
 
     spark: SparkSession
     data_dir: str
+    ids_first: bool = False
 
     @cached_property
     def delivery(self) -> Delivery:
@@ -84,10 +87,13 @@ class Books:
                 wanted &= period.may_hold_text(feed.dates[0])
             rows = self._as_written(feed, wanted)
             if not keep_copies:
-                rows = distinct_by(rows, by) if by else rows.distinct()
+                rows = distinct_by(rows, by) if by else self._distinct(rows, feed)
             rows = tidy(rows.selectExpr(*feed.columns), feed, self.delivery.date_format)
         return rows.where(period.holds(feed.dates[0])) if period else rows
 
+    def _distinct(self, rows: DataFrame, feed: Feed) -> DataFrame:
+        return without_copies(rows, feed.key) if self.ids_first else rows.distinct()
+
     def sales(self, period: Days | None = None, keep_copies: bool = False) -> DataFrame:
         return self.booked(feeds.TRANSACTIONS, period, keep_copies)
 

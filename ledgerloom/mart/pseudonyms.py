@@ -57,15 +57,25 @@ def store_lookup(tables: Mapping[StarTable, DataFrame], pseudonyms: Pseudonymise
     return vault.write(LOOKUP, ids.withColumn("pseudonym", pseudonyms.of(F.col("kind"), F.col("source_id"))))
 
 
-def usage(copies: Mapping[StarTable, DataFrame], lookup: DataFrame) -> DataFrame:
-    """The lookup, with the number of published rows that bear each pseudonym and of those that refer to it."""
-    entries = union_all([lookup, _mentions(copies).withColumnRenamed("id", "pseudonym")])
-    counts = entries.groupBy("kind", "pseudonym").agg(
-        F.max("source_id").alias("source_id"),
-        F.count_if("is_own").alias("own_rows"),
-        F.count_if(~F.col("is_own")).alias("referring_rows"),
+def usage(copies: Mapping[StarTable, DataFrame], lookup: DataFrame, pseudonyms: Pseudonymiser) -> DataFrame:
+    """The lookup, with the number of published rows that bear each pseudonym and of those that refer to it.
+
+    Pseudonyms don't compress in a shuffle. So the published ones travel as bytes rather than hexadecimal digits, and
+    the lookup's ids travel without theirs, which the join computes where it needs them.
+    """
+    counts = (
+        _mentions(copies)
+        .groupBy(F.unhex("id").alias("digest"))
+        .agg(F.count_if("is_own").alias("own_rows"), F.count_if(~F.col("is_own")).alias("referring_rows"))
+    )
+    pseudonym = pseudonyms.of(F.col("kind"), F.col("source_id"))
+    counted = lookup.select("kind", "source_id").join(counts, F.unhex(pseudonym) == F.col("digest"), "left")
+    return counted.select(
+        "kind",
+        "source_id",
+        F.coalesce(F.lower(F.hex("digest")), pseudonym).alias("pseudonym"),
+        *[F.zeroifnull(name).alias(name) for name in ("own_rows", "referring_rows")],
     )
-    return counts.select(*lookup.columns, "own_rows", "referring_rows")
 
 
 def _id_kinds(table: StarTable) -> dict[str, str]:

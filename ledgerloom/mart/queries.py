@@ -299,7 +299,7 @@ def publish_pseudonymised_mart(
     secret = secret or os.environ.get(SECRET_VARIABLE) or (None if warehouse_dir else _TRIAL_SECRET)
     if not secret:
         raise ValueError(f"Set {SECRET_VARIABLE} to publish into a warehouse")
-    books, home = Books(spark, data_dir), Warehouse(spark, warehouse_dir)
+    books, home = Books(spark, data_dir, ids_first=True), Warehouse(spark, warehouse_dir)
     names = pseudonyms.Pseudonymiser(spark, secret.encode())
     tables = {table: table.from_books(books) for table in star.TABLES}
     with_copies = {table: table.from_books(books, keep_copies=True) for table in star.TABLES}
@@ -309,7 +309,7 @@ def publish_pseudonymised_mart(
         lambda: pseudonyms.store_lookup(with_copies, names, Warehouse(spark, home.path("restricted"))),
     )
     id_type = "string" if books.delivery.text_ids else "bigint"
-    return pseudonyms.usage(copies, lookup.withColumn("source_id", F.col("source_id").cast(id_type)))
+    return pseudonyms.usage(copies, lookup, names).withColumn("source_id", F.col("source_id").cast(id_type))
 
 
 def _build(table: star.StarTable, spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> DataFrame:

@@ -52,6 +52,15 @@ def test_published_tables_join_on_keyed_hashes_and_the_lookup_lies_apart(spark,
     assert_rows(sold, [(name("transaction", 1), name("customer", 1), 100.0), (name("transaction", 1), None, 5.0)])
 
 
+def test_publishing_shuffles_neither_whole_rows_nor_pseudonyms_as_text(spark, tmp_path, configure, moved):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    sales = [sale(at, (at + 1) ** 0.5) for at in range(20_000)]
+    found = publish_pseudonymised_mart(spark, write_tables(tmp_path, src_transactions=sales), secret=SECRET).collect()
+    expected = [("customer", 1, 0, len(sales)), *(("transaction", at, 1, 0) for at in range(len(sales)))]
+    assert_rows([(row.kind, row.source_id, row.own_rows, row.referring_rows) for row in found], expected)
+    assert 0 < moved("shuffleBytesWritten") < 64 * len(sales)
+
+
 def test_nothing_made_from_the_secret_shows_in_a_plan(spark, plan):
     long_secret = SECRET.encode() * 9
     for secret in (SECRET.encode(), long_secret):
