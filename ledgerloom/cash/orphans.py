@@ -1,7 +1,8 @@
 """Finding the sale behind a payment that names none, or one that does not exist.
 
 Rules are tried in turn, each on the payments and sales that those before it left. A rule gives both a key made from
-their amounts, and within a key they are paired in order of time, so no candidate pairs are ever listed.
+their amounts, and within a key they are paired in order of time, so no candidate pairs are ever listed. Counts per key
+and day tell on which days a sale is taken at all, and only the sales of those days are put in order.
 """
 
 from collections.abc import Callable
@@ -105,9 +106,8 @@ def propose_sales(orphans: DataFrame, sales: DataFrame, payments: DataFrame) ->
     )
 
     found, free_sales, free_receipts = [], owed, receipts
-    hot = _rules_with_hot_keys(owed, receipts)
-    for number, rule in enumerate(_RULES):
-        found.append(materialize(_proposals(rule, free_sales, free_receipts, number in hot), "proposals"))
+    for rule in _RULES:
+        found.append(materialize(_proposals(rule, free_sales, free_receipts), "proposals"))
         free_sales = owed.join(union_all(found), "transaction_id", "anti")
         free_receipts = receipts.join(union_all(found), "receipt", "anti")
     return receipts.join(union_all(found), "receipt", "left").select(
@@ -124,8 +124,9 @@ def propose_sales(orphans: DataFrame, sales: DataFrame, payments: DataFrame) ->
     )
 
 
-def _proposals(rule: _Rule, owed: DataFrame, receipts: DataFrame, has_hot_key: bool) -> DataFrame:
-    paired = _pair_with_latest_free_sale(_events(rule, owed, receipts), has_hot_key)
+def _proposals(rule: _Rule, owed: DataFrame, receipts: DataFrame) -> DataFrame:
+    events = _events(rule, owed, receipts)
+    paired = _pair_with_latest_free_sale(events, materialize(_pairing_days(rule, events), "pairing-days"))
     in_time = paired.where(f"day - sale_day <= {abs(rule.days)}")
     proposals = in_time.select("payment.receipt", "sale.*", F.lit(rule.name).alias("rule"), "candidates")
     if rule.only_candidate:
@@ -136,18 +137,8 @@ def _proposals(rule: _Rule, owed: DataFrame, receipts: DataFrame, has_hot_key: b
     return proposals
 
 
-def _rules_with_hot_keys(owed: DataFrame, receipts: DataFrame) -> set[int]:
-    """The numbers of the rules under which one key may have too many events for a task. One job measures all."""
-    dues = F.array([rule.keys_of(F.col("balance_usd")) for rule in _RULES])
-    keys = F.array([F.array(rule.key(F.col("amount_usd"))) for rule in _RULES])
-    bills = owed.select(F.posexplode(dues).alias("rule", "dues"), F.lit(2).alias("events"))
-    events = bills.union(receipts.select(F.posexplode(keys), F.lit(1))).withColumn("due", F.explode("dues"))
-    hot = events.groupBy("rule", "due").agg(F.sum("events").alias("events")).where(is_large_group(F.col("events")))
-    return {row.rule for row in hot.select("rule").distinct().collect()}
-
-
 def _events(rule: _Rule, owed: DataFrame, receipts: DataFrame) -> DataFrame:
-    """The payments and sales under each key, with each sale once more on the day it passes out of reach."""
+    """The payments and sales under each key. A sale is a `step` up in the key's depth, and a payment one down."""
 
     def day(name: str) -> Column:
         return (F.unix_date(name) * (1 if rule.days > 0 else -1)).alias("day")
@@ -155,29 +146,52 @@ def _events(rule: _Rule, owed: DataFrame, receipts: DataFrame) -> DataFrame:
     sale = F.struct("transaction_id", "customer_id", "sale_date").alias("sale")
     bills = owed.select(day("sale_date"), sale, rule.keys_of(F.col("balance_usd")).alias("dues"))
     # Equal halves put a sale under one key twice, but make one candidate.
-    once = "int(array_position(dues, due) = at + 1)"
-    bills = bills.selectExpr("*", "posexplode(dues) AS (at, due)").selectExpr("*", "explode(array(1, 0)) AS step")
-    bills = bills.selectExpr(
-        f"if(step = 1, day, day + {abs(rule.days) + 1}) AS day",
-        f"if(step = 1, 1, -1) * {once} AS in_reach",
-        "step",
-        "due",
-        "sale",
-    )
+    once = "array_position(dues, due) = at + 1 AS is_candidate"
+    bills = bills.selectExpr("*", "posexplode(dues) AS (at, due)").selectExpr("day", once, "1 AS step", "due", "sale")
     payment = F.struct("payment_id", "stated_transaction_id", "amount_usd", "receipt").alias("payment")
     due = rule.key(F.col("amount_usd")).alias("due")
-    paid = receipts.select(day("paid_on"), F.lit(0).alias("in_reach"), F.lit(-1).alias("step"), due, payment)
-    return union_all([bills, paid]).withColumn("is_payment", F.isnotnull("payment"))
+    paid = receipts.select(day("paid_on"), F.lit(-1).alias("step"), due, payment)
+    return union_all([bills, paid]).where("day IS NOT NULL").withColumn("is_payment", F.col("step") < 0)
+
+
+def _pairing_days(rule: _Rule, events: DataFrame) -> DataFrame:
+    """Each key's days that have a payment, or a sale that a payment takes in time: at most two for each payment.
+
+    A day comes with its number of `events`, the `opening` depth before them and the `candidates` in reach. One of its
+    sales is taken if, within the rule's days, the depth falls below the peak that they raised it to. The windows
+    hold a row per day, however common the amount.
+    """
+    daily = events.groupBy("due", "day").agg(
+        F.count_if(~F.col("is_payment")).alias("sales"),
+        F.count_if("is_payment").alias("payments"),
+        F.count_if("is_candidate").alias("new_candidates"),
+    )
+    in_time, reach = Window.partitionBy("due").orderBy("day"), abs(rule.days)
+    depths = daily.withColumn("closing", F.sum(F.col("sales") - F.col("payments")).over(in_time))
+    in_reach = {
+        "candidates": F.sum("new_candidates").over(in_time.rangeBetween(-reach, 0)),
+        "lowest": F.min("closing").over(in_time.rangeBetween(0, reach)),
+    }
+    gives_sale = F.expr("sales > 0 AND lowest < closing + payments")
+    if rule.only_candidate:
+        gives_sale &= F.col("new_candidates") == 1
+    return (
+        depths.withColumns(in_reach)
+        .where(gives_sale | (F.col("payments") > 0))
+        .selectExpr("due", "day", "sales + payments AS events", "closing + payments - sales AS opening", "candidates")
+    )
 
 
-def _pair_with_latest_free_sale(events: DataFrame, has_hot_key: bool) -> DataFrame:
-    """Match each key's sales and payments as opening and closing brackets are matched, and count `candidates`.
+def _pair_with_latest_free_sale(events: DataFrame, days: DataFrame) -> DataFrame:
+    """Match each key's sales and payments on these `days` as opening and closing brackets are matched.
 
     Sales raise a running depth and payments lower it. At one depth they alternate, with at most one of
-    each per day, so a payment's sale is the event before it there.
+    each per day, so a payment's sale is the event before it there, unless that sale's day was left out.
     """
-    ordered = in_measured_order(events, ["day", "is_payment", "sale", "payment"], ["due"], has_hot_key)
-    nested = ordered.with_running_totals(depth=F.col("step"), candidates=F.col("in_reach")).rows().where("step != 0")
-    level = Window.partitionBy("due", F.expr("depth + int(is_payment)")).orderBy("day", "is_payment")
+    group = ["due", "day"]
+    has_hot_day = not days.where(is_large_group(F.col("events"))).isEmpty()
+    ordered = in_measured_order(events.join(days, group), ["is_payment", "sale", "payment"], group, has_hot_day)
+    nested = ordered.with_running_totals(rise=F.col("step")).rows()
+    level = Window.partitionBy("due", F.expr("opening + rise + int(is_payment)")).orderBy("day", "is_payment")
     before = {"sale": F.lag("sale").over(level), "sale_day": F.lag("day").over(level)}
-    return nested.withColumns(before).where("is_payment")
+    return nested.withColumns(before).where("is_payment AND sale IS NOT NULL")

@@ -66,8 +66,8 @@ def match_orphan_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per such payment, with an open sale that it pays in full, in advance, by half or nearly, or nulls.
     `rule` tells which of those, and `candidates` how many sales would have fitted. Nothing is booked.
     """
-    books = Books(spark, data_dir)
-    payments = materialize(books.payments().drop("payment_method"), "payments")
+    books = Books(spark, data_dir, ids_first=True)
+    payments = materialize(books.payments().drop("payment_method"), "payments", compact=True)
     unplaced = orphans.orphan_payments(payments, books.delivered(TRANSACTIONS))
     return orphans.propose_sales(unplaced, books.sales(), payments)
 

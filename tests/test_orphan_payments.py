@@ -46,6 +46,20 @@ def test_a_price_too_common_for_one_task_is_matched_alike_in_slices(spark, tmp_p
     assert_rows(match_orphan_payments(spark, data_dir), list(map(tuple, whole)))
 
 
+def test_sales_that_no_payment_takes_are_not_shuffled_for_every_rule(spark, tmp_path, moved):
+    sales = [sale(0, transaction_date="2024-2-20"), *(sale(at, transaction_date="2024-2-1") for at in range(1, 5000))]
+    payments = [payment(1, None), payment(2, None, 99.5)]
+    assert_rows(proposals(spark, tmp_path, sales, payments), [(1, 0, 5000), (2, None, 0)])
+    assert 0 < moved("shuffleRecordsWritten") < 5 * len(sales)
+
+
+def test_a_day_too_busy_for_one_task_is_matched_in_slices(spark, tmp_path, monkeypatch, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr(ordered, "ROWS_PER_TASK", 20)
+    found = proposals(spark, tmp_path, [sale(at) for at in range(60)], [payment(at, None) for at in range(50)])
+    assert_rows(found, [(at, 59 - at, 60) for at in range(50)])
+
+
 def test_advances_instalments_and_near_amounts_each_have_their_rule(spark, tmp_path):
     sales = [sale(at, usd) for at, usd in enumerate([100.0, 300.01, 20.0, 5000.0, 900.0, 700.0, 701.0], 1)]
     paid = [(100.0, "2024-2-23"), (150.0, "2024-3-5"), (150.01, "2024-4-5"), (19.0, "2024-3-2"), (5020.0, "2024-3-2")]
