@@ -100,7 +100,7 @@ def analysis_narrative(
 def _as_delivery(spark: SparkSession, data_dir: str) -> Iterator[Delivery]:
     with scratch_folder(spark, "delivery") as folder:
         books, delivery = Books(spark, data_dir), Delivery(folder)
-        for_each(spark, FEEDS, lambda feed: delivery.write(books.delivered(feed), feed))
+        for_each(spark, FEEDS, lambda feed: delivery.write(books.delivered(feed), feed, compressed=True))
         yield delivery
 
 
