@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.text import quoted
+from ledgerloom.sources.scratch import materialize
 
 COPIES = "_copies"
 
@@ -32,7 +33,8 @@ def count_copies(rows: DataFrame, key: str) -> DataFrame:
     word = F.expr(f"pmod(shiftright({hashed}, 6), {BITMAP_WORDS})")
     bit = F.expr(f"shiftleft(1L, int({hashed} & 63))")
     repeated = rows.groupBy(quoted(key)).agg(F.count("*").alias(COPIES)).where(F.col(COPIES) > 1)
-    bitmap = repeated.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    # Both kinds of rows need the bitmap. Made in a job of its own, it reports an unreadable id once, as itself.
+    bitmap = materialize(repeated.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")), "repeated-ids")
     marked = rows.join(F.broadcast(bitmap), word == F.col("_word"), "left")
     may_repeat = F.zeroifnull("_bits").bitwiseAND(bit) != 0
     single, doubtful = (marked.where(side).drop("_word", "_bits") for side in (~may_repeat, may_repeat))
