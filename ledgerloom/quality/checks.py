@@ -1,14 +1,15 @@
 """Data checks on named tables: unique, not null, relationships and column types.
 
-Each kind of check is a query for its violations, and one aggregation counts those of all checks. Values
-are counted before they are shuffled or joined, so one that fills a third of a table costs nothing extra.
+A table is read once for each unique key and at most once more for its other checks, and one aggregation counts
+the violations of all. Values are counted before they are shuffled, so one that fills a third of a table costs
+nothing extra.
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -63,25 +64,59 @@ def offending_values(tables: Tables, checks: Sequence[Check]) -> DataFrame:
     return union_all(_violations(tables, checks))
 
 
-def _violations(tables: Tables, checks: Sequence[Check]) -> list[DataFrame]:
-    required = defaultdict(list)
-    for check in of_kind(checks, NOT_NULL):
-        required[check.table].append(check.column)
-    return [
-        *(_repeated_values(tables, check) for check in of_kind(checks, UNIQUE)),
-        *(_orphaned_values(tables, check) for check in of_kind(checks, RELATIONSHIP)),
-        *(_nulls(tables, table, columns) for table, columns in required.items()),
-    ]
-
-
-def _repeated_values(tables: Tables, check: Check) -> DataFrame:
-    return _labelled(_value_counts(tables, check).where("count > 1"), check)
+def _violations(tables: Tables, checks: Sequence[Check]) -> Iterator[DataFrame]:
+    """A frame for each pass over a table. Nulls get a pass of their own only where no other can count them.
 
-
-def _orphaned_values(tables: Tables, check: Check) -> DataFrame:
-    known = tables[check.parent].select(F.col(check.parent_column).alias(check.column)).distinct()
-    unknown = _value_counts(tables, check).join(known, check.column, "anti")
-    return _labelled(unknown, check).withColumn("parent", F.lit(check.parent))
+    A key shares its pass with no other column: it has a group per row, and each would take more memory.
+    """
+    by_table = defaultdict(list)
+    for check in checks:
+        by_table[check.table].append(check)
+    for table, own in by_table.items():
+        required = {check.column: check for check in of_kind(own, NOT_NULL)}
+        for check in of_kind(own, UNIQUE):
+            yield _repeated_values(tables, check, with_null=required.pop(check.column, None) is not None)
+        if relationships := of_kind(own, RELATIONSHIP):
+            yield _orphaned_values(tables, relationships, required.values())
+        elif required:
+            yield _nulls(tables, table, list(required))
+
+
+def _repeated_values(tables: Tables, check: Check, with_null: bool) -> DataFrame:
+    counts = _value_counts(tables, check)
+    repeated = counts.where("count > 1 OR value IS NULL" if with_null else "count > 1 AND value IS NOT NULL")
+    return _labelled(repeated.withColumn("column_name", F.lit(check.column)), check.table, UNIQUE)
+
+
+def _orphaned_values(tables: Tables, relationships: Sequence[Check], required: Iterable[Check]) -> DataFrame:
+    """The values that one table's parents lack and, from the same pass, the nulls in its `required` columns."""
+    checks = [*relationships, *required]
+    rows = tables[checks[0].table]
+
+    def as_text(column: str, check: Check) -> Column:
+        # Both sides take their common type first, so that 1 still matches 1.0.
+        both = rows.select(check.column).union(tables[check.parent].select(check.parent_column))
+        return F.col(column).cast(both.schema[0].dataType).cast("string")
+
+    cells = [
+        as_text(check.column, check) if check.kind == RELATIONSHIP else F.when(F.isnotnull(check.column), "filled")
+        for check in checks
+    ]
+    is_suspect = F.when(F.col("check") < len(relationships), F.isnotnull("value")).otherwise(F.isnull("value"))
+    suspects = rows.select(F.posexplode(F.array(cells)).alias("check", "value")).where(is_suspect)
+    known = union_all(
+        tables[check.parent].select(as_text(check.parent_column, check).alias("value"), F.lit(at).alias("check"))
+        for at, check in enumerate(relationships)
+    )
+    unknown = (
+        union_all([suspects.withColumn("is_known", F.lit(False)), known.withColumn("is_known", F.lit(True))])
+        .groupBy("check", "value")
+        .agg(F.count("*").alias("count"), F.bool_or("is_known").alias("is_known"))
+        .where(~F.col("is_known"))
+    )
+    names = {"column_name": [check.column for check in checks], "parent": [check.parent for check in checks]}
+    named = unknown.withColumns({name: F.get(F.lit(of_each), "check") for name, of_each in names.items()})
+    return _labelled(named, checks[0].table, RELATIONSHIP)
 
 
 def _nulls(tables: Tables, table: str, columns: Sequence[str]) -> DataFrame:
@@ -102,14 +137,17 @@ def _is_mistyped(tables: Tables, check: Check) -> bool:
 
 
 def _value_counts(tables: Tables, check: Check) -> DataFrame:
-    return tables[check.table].where(f"{check.column} IS NOT NULL").groupBy(check.column).count()
-
-
-def _labelled(counts: DataFrame, check: Check) -> DataFrame:
-    return counts.selectExpr(
-        f"'{check.table}' AS table_name",
-        f"'{check.column}' AS column_name",
-        f"'{check.kind}' AS check_name",
-        f"string({check.column}) AS value",
-        "count AS occurrences",
-    )
+    return tables[check.table].groupBy(F.col(check.column).alias("value")).count()
+
+
+def _labelled(counts: DataFrame, table: str, kind: str) -> DataFrame:
+    """A null `value` violates a check for nulls, and any other a check of this `kind`."""
+    labels = {
+        "table_name": F.lit(table),
+        "column_name": F.col("column_name"),
+        "check_name": F.when(F.isnull("value"), NOT_NULL).otherwise(kind),
+        "value": F.col("value").cast("string"),
+        "occurrences": F.col("count"),
+    }
+    parent = ["parent"] if kind == RELATIONSHIP else []
+    return counts.withColumns(labels).select(*labels, *parent)

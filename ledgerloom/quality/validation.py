@@ -74,20 +74,23 @@ def load_raw_table(rows: DataFrame, feed: Feed, warehouse: Warehouse, date_forma
     for name in dates:
         measures[f"written {name}"] = f"count_if({' AND '.join([*_not_negative(enforced), f'{name} IS NOT NULL'])})"
 
-    observation = Observation()
+    delivered, loaded = Observation(), Observation()
     survivors = (
         count_copies(rows, feed.key)
-        .observe(observation, *[F.expr(f"{sql} AS {quoted(name)}") for name, sql in measures.items()])
+        .observe(delivered, *[F.expr(f"{sql} AS {quoted(name)}") for name, sql in measures.items()])
         .where(all_of(_not_negative(enforced)))
         .drop(COPIES)
     )
+    parsed = parse_dates(survivors, feed, date_format).observe(
+        loaded, F.count("*").alias("loaded"), *[F.count(name).alias(f"dated {name}") for name in dates]
+    )
     day = dates[0] if feed.is_journal and dates else None
-    stored = warehouse.write(feed.name, parse_dates(survivors, feed, date_format), day)
+    stored = warehouse.write(feed.name, parsed, day)
 
-    rows_loaded, *dated = stored.select(F.count("*"), *map(F.count, dates)).first()
     # Of an empty feed nothing is observed.
-    seen = Counter(observation.get if rows_loaded or enforced else {})
-    lost = {name: seen[f"written {name}"] - count for name, count in zip(dates, dated, strict=True)}
+    seen = Counter(delivered.get | loaded.get if enforced or not stored.isEmpty() else {})
+    rows_loaded = seen["loaded"]
+    lost = {name: seen[f"written {name}"] - seen[f"dated {name}"] for name in dates}
     validation = Validation(
         feed=feed.name,
         rows_read=seen["read"],
@@ -96,7 +99,7 @@ def load_raw_table(rows: DataFrame, feed: Feed, warehouse: Warehouse, date_forma
         negatives={name: seen[f"negative {name}"] for name in enforced},
         amount_dropped=seen["distinct"] - rows_loaded,
         rows_loaded=rows_loaded,
-        null_dates=sum(rows_loaded - count for count in dated),
+        null_dates=sum(rows_loaded - seen[f"dated {name}"] for name in dates),
         lost_dates={name: count for name, count in lost.items() if count},
     )
     validation.report()

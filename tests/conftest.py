@@ -75,7 +75,7 @@ def moved(spark) -> Callable[[str], int]:
     """Gives what the test's tasks have so far added to an executor metric, such as `shuffleBytesWritten`."""
     metrics = spark._jvm.org.apache.spark.SparkEnv.get().metricsSystem()
     counters = metrics.getSourcesByName("executor").head().metricRegistry()
-    names = ("shuffleBytesWritten", "shuffleRecordsWritten", "bytesWritten")
+    names = ("shuffleBytesWritten", "shuffleRecordsWritten", "bytesWritten", "recordsRead")
     before = {name: counters.counter(name).getCount() for name in names}
     return lambda name: counters.counter(name).getCount() - before[name]
 

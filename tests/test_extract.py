@@ -137,3 +137,26 @@ def test_validation_warns_of_nulls_repeats_and_negatives(spark, warehouse, caplo
         "src_expenses: dropped 1 repeated rows",
         "src_expenses: negative amounts in amount_usd (1); dropped 1 rows",
     ]
+
+
+@pytest.mark.parametrize(
+    ("lines", "counts"),
+    [
+        pytest.param("", (0, 0, 0, {}), id="no rows"),
+        pytest.param("1,soon,-1\n2,2024-1-2,\n", (2, 0, 0, {}), id="all dropped"),
+        pytest.param(",,\n,,\n", (2, 1, 1, {}), id="only nulls"),
+        pytest.param("1,soon,5\n1,soon,5\n1,,5\n2,2024-1-2,5\n3,late,-1\n", (5, 3, 2, {"expense_date": 1}), id="mixed"),
+    ],
+)
+def test_loaded_rows_and_their_dates_are_counted_as_stored(spark, warehouse, tmp_path, lines, counts):
+    rows = read_csv(spark, tmp_path, EXPENSES, "expense_id,date,amount_usd\n" + lines)
+    found = load_raw_table(rows, EXPENSES, warehouse)
+    assert (found.rows_read, found.rows_loaded, found.null_dates, found.lost_dates) == counts
+    assert warehouse.read(EXPENSES.name).count() == found.rows_loaded
+
+
+def test_a_raw_table_is_not_read_back_to_be_counted(spark, warehouse, moved):
+    rows = frame(spark, EXPENSES, [expense(at, at - 1.0) for at in range(1000)]).coalesce(1)
+    assert load_raw_table(warehouse.write("delivered", rows), EXPENSES, warehouse).rows_loaded == 999
+    # One pass looks for negative amounts, and three remove copies.
+    assert moved("recordsRead") == 4 * 1000
