onboard_delivery: search each feed for copies once

Symptom: onboarding scanned each parsed feed seven times and shuffled all its ids three times before the mart was built.
Evidence: the layout search and the load each built the bitmap of repeated ids and compared the marked rows, and the report grouped the same ids once more to count them. For sales at sf0.1, that was three jobs of 244,943 rows and 1.5 MB of shuffle each.
Fix: the new find_repeats stores the bitmap and the compared rows, and counts the ids on the way. The layout search and the load both take its result, so a feed is scanned four times and its ids are shuffled once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3494 -> 3012 s, shuffle 2.77 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 11.12 -> 8.15 GB, longest task 24 -> 28 s, peak JVM execution memory of a task 622 -> 604 MB; at 6 GB of input CPU 16764 -> 13273 s, shuffle 17.32 -> 11.32 GB, spill 8.96 -> 7.37 GB, read 66.83 -> 49.02 GB, longest task 52 -> 49 s, peak JVM execution memory of a task 1315 -> 1315 MB; with hot keys, at 1 GB of input CPU 3360 -> 2729 s, shuffle 2.77 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 11.04 -> 8.10 GB, longest task 23 -> 21 s, peak JVM execution memory of a task 672 -> 604 MB.

@@ -5,7 +5,9 @@ which every task gets, and only marked rows are compared in full. An id that sha
 merely compared too: the result is exact for any input, and at worst every row is shuffled.
 """
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.text import quoted
@@ -17,30 +19,75 @@ COPIES = "_copies"
 BITMAP_WORDS = 2**20
 
 
-def without_copies(rows: DataFrame, key: str) -> DataFrame:
+@dataclass(frozen=True)
+class Repeats:
+    """What a search for copies has stored: the `bitmap`, and the marked rows `compared` and counted.
+
+    `ids` is the number of different non-null ids among all rows, and `least_id` the least of them, as text.
+    """
+
+    bitmap: DataFrame
+    compared: DataFrame
+    ids: int
+    least_id: str | None
+
+
+def find_repeats(rows: DataFrame, key: str) -> Repeats:
+    """Search for copies once, in two passes, for a job that needs the distinct rows several times."""
+    # Unlike a count, an observed minimum stays right if Spark has to run a task again.
+    least = Observation()
+    counts = _id_counts(rows, key).observe(least, F.min(quoted(key)).cast("string").alias("id"))
+    words = _bitmap(counts, key, F.count(quoted(key)).alias("_ids"))
+    (ids,) = words.select(F.zeroifnull(F.sum("_ids"))).first()
+    bitmap = words.drop("_ids")
+    _, doubtful = _split(rows, key, bitmap)
+    compared = materialize(_counted(doubtful), "repeated-rows", compact=True)
+    return Repeats(bitmap, compared, ids, least.get["id"] if ids else None)
+
+
+def without_copies(rows: DataFrame, key: str, repeats: Repeats | None = None) -> DataFrame:
     """The distinct rows, for a `key` that is meant to identify them. See `count_copies`."""
-    return count_copies(rows, key).drop(COPIES)
+    return count_copies(rows, key, repeats).drop(COPIES)
 
 
-def count_copies(rows: DataFrame, key: str) -> DataFrame:
+def count_copies(rows: DataFrame, key: str, repeats: Repeats | None = None) -> DataFrame:
     """Each distinct row, nulls being equal, with the number of its `COPIES`. The `key` may repeat, be null or absent.
 
-    `rows` is read three times, so it should come straight from files.
+    `rows` is read three times, so it should come straight from files. Given the `repeats` found in the same rows by
+    the same key, it is read once and nothing is shuffled.
     """
     if key not in rows.columns:
         return _counted(rows)
+    bitmap = repeats.bitmap if repeats else _bitmap(_id_counts(rows, key).where(F.col(COPIES) > 1), key)
+    single, doubtful = _split(rows, key, bitmap)
+    # Adding zero turns -0.0 into 0.0, as grouping does.
+    zeros = {name: F.col(quoted(name)) + 0 for name, kind in rows.dtypes if kind in ("float", "double")}
+    return single.withColumns({**zeros, COPIES: F.lit(1)}).union(repeats.compared if repeats else _counted(doubtful))
+
+
+def _id_counts(rows: DataFrame, key: str) -> DataFrame:
+    return rows.groupBy(quoted(key)).agg(F.count("*").alias(COPIES))
+
+
+def _word_and_bit(key: str) -> tuple[Column, Column]:
     hashed = f"xxhash64({quoted(key)})"
-    word = F.expr(f"pmod(shiftright({hashed}, 6), {BITMAP_WORDS})")
-    bit = F.expr(f"shiftleft(1L, int({hashed} & 63))")
-    repeated = rows.groupBy(quoted(key)).agg(F.count("*").alias(COPIES)).where(F.col(COPIES) > 1)
+    return F.expr(f"pmod(shiftright({hashed}, 6), {BITMAP_WORDS})"), F.expr(f"shiftleft(1L, int({hashed} & 63))")
+
+
+def _bitmap(id_counts: DataFrame, key: str, *measures: Column) -> DataFrame:
+    """The words that mark repeated ids, with any `measures` of their ids. Ids that occur once share a null word."""
+    word, bit = _word_and_bit(key)
+    words = id_counts.groupBy(F.when(F.col(COPIES) > 1, word).alias("_word"))
     # Both kinds of rows need the bitmap. Made in a job of its own, it reports an unreadable id once, as itself.
-    bitmap = materialize(repeated.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")), "repeated-ids")
+    return materialize(words.agg(F.bit_or(bit).alias("_bits"), *measures), "repeated-ids")
+
+
+def _split(rows: DataFrame, key: str, bitmap: DataFrame) -> list[DataFrame]:
+    """The rows whose id is sure to occur once, and the others."""
+    word, bit = _word_and_bit(key)
     marked = rows.join(F.broadcast(bitmap), word == F.col("_word"), "left")
     may_repeat = F.zeroifnull("_bits").bitwiseAND(bit) != 0
-    single, doubtful = (marked.where(side).drop("_word", "_bits") for side in (~may_repeat, may_repeat))
-    # Adding zero turns -0.0 into 0.0, as grouping does.
-    zeros = {name: F.col(quoted(name)) + 0 for name, kind in rows.dtypes if kind in ("float", "double")}
-    return single.withColumns({**zeros, COPIES: F.lit(1)}).union(_counted(doubtful))
+    return [marked.where(side).drop("_word", "_bits") for side in (~may_repeat, may_repeat)]
 
 
 def _counted(rows: DataFrame) -> DataFrame:

@@ -1,12 +1,13 @@
 """The extract job: validate the six feeds and replace the raw tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
 from ledgerloom.concurrency import for_each
 from ledgerloom.functions.dates import DateFormats
-from ledgerloom.quality.validation import load_raw_table
+from ledgerloom.operators.copies import Repeats
+from ledgerloom.quality.validation import Validation, load_raw_table
 from ledgerloom.sources.delivery import Delivery
 from ledgerloom.sources.feeds import FEEDS, Feed
 from ledgerloom.sources.tables import small_frame
@@ -26,9 +27,21 @@ def extract(delivery: Delivery, warehouse: Warehouse) -> DataFrame:
     return load_feeds(lambda feed: delivery.read(warehouse.spark, feed), warehouse, delivery.date_format)
 
 
-def load_feeds(read: Callable[[Feed], DataFrame], warehouse: Warehouse, date_format: DateFormats = None) -> DataFrame:
-    """Replace each raw table with the validated rows that `read` gives for its feed, and `load_report`."""
-    found = for_each(warehouse.spark, FEEDS, lambda feed: load_raw_table(read(feed), feed, warehouse, date_format))
+def load_feeds(
+    read: Callable[[Feed], DataFrame],
+    warehouse: Warehouse,
+    date_format: DateFormats = None,
+    repeats: Mapping[Feed, Repeats] | None = None,
+) -> DataFrame:
+    """Replace each raw table with the validated rows that `read` gives for its feed, and `load_report`.
+
+    A feed whose `repeats` are given is not searched for copies again.
+    """
+
+    def load(feed: Feed) -> Validation:
+        return load_raw_table(read(feed), feed, warehouse, date_format, (repeats or {}).get(feed))
+
+    found = for_each(warehouse.spark, FEEDS, load)
     rows = [
         (f.feed, f.rows_read, len(f.nulls), f.repeats_dropped, f.amount_dropped, f.rows_loaded, f.null_dates)
         for f in found

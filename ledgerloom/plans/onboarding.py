@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgerloom.concurrency import for_each
 from ledgerloom.functions.dates import LAYOUTS, DateFormats, format_of, parse_date
 from ledgerloom.functions.period import REPORTING_PERIOD, Period
-from ledgerloom.operators.copies import without_copies
+from ledgerloom.operators.copies import Repeats, find_repeats, without_copies
 from ledgerloom.plans.extract import load_feeds
 from ledgerloom.plans.transform import transform
 from ledgerloom.sources.delivery import Delivery
@@ -36,18 +36,20 @@ def onboard(delivery: Delivery, warehouse: Warehouse, period: Period = REPORTING
     spark = warehouse.spark
     delivery.require(spark)
 
-    def examine(feed: Feed) -> tuple[DataFrame, list[tuple]]:
+    def examine(feed: Feed) -> tuple[DataFrame, Repeats, list[tuple]]:
         rows = with_declared_columns(delivery.read(spark, feed), feed)
-        ids = rows.select(feed.key).distinct().select(F.count(feed.key), F.min(feed.key).cast("string")).first()
-        found = find_layouts(without_copies(rows, feed.key), feed, delivery.date_format)
-        return rows, [(feed.name, column, *reading, *ids) for column, reading in found.items()]
+        repeats = find_repeats(rows, feed.key)
+        ids = repeats.ids, repeats.least_id
+        found = find_layouts(without_copies(rows, feed.key, repeats), feed, delivery.date_format)
+        return rows, repeats, [(feed.name, column, *reading, *ids) for column, reading in found.items()]
 
-    feeds, findings = zip(*for_each(spark, FEEDS, examine), strict=True)
+    feeds, repeats, findings = zip(*for_each(spark, FEEDS, examine), strict=True)
     report = [line for lines in findings for line in lines]
     for table, column, layout, _, lost, *_ in report:
         if lost:
             log.warning("%s.%s: %d dates do not fit the layout %s", table, column, lost, layout)
-    load_feeds(dict(zip(FEEDS, feeds, strict=True)).get, warehouse, {line[1]: line[2] for line in report})
+    layouts = {line[1]: line[2] for line in report}
+    load_feeds(dict(zip(FEEDS, feeds, strict=True)).get, warehouse, layouts, dict(zip(FEEDS, repeats, strict=True)))
     transform(warehouse, period)
     return warehouse.write(ONBOARDING_REPORT, small_frame(spark, report, _REPORT_SCHEMA))
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.dates import DateFormats
 from ledgerloom.functions.text import quoted
 from ledgerloom.operators.cleaning import all_of, parse_dates
-from ledgerloom.operators.copies import COPIES, count_copies
+from ledgerloom.operators.copies import COPIES, Repeats, count_copies
 from ledgerloom.sources.feeds import Feed
 from ledgerloom.sources.warehouse import Warehouse
 
@@ -59,11 +59,13 @@ def validated(rows: DataFrame, feed: Feed) -> DataFrame:
     return parse_dates(rows.where(all_of(_not_negative(_enforced_amounts(rows, feed)))).distinct(), feed)
 
 
-def load_raw_table(rows: DataFrame, feed: Feed, warehouse: Warehouse, date_format: DateFormats = None) -> Validation:
+def load_raw_table(
+    rows: DataFrame, feed: Feed, warehouse: Warehouse, date_format: DateFormats = None, repeats: Repeats | None = None
+) -> Validation:
     """Replace the raw table named after `feed` with its `validated` rows, and report what was found.
 
     Rows are counted on their way out, after all shuffles: in the writing stage, Spark counts a task
-    once even if it has to run it again.
+    once even if it has to run it again. `repeats` already found in `rows` spare the search for copies.
     """
     enforced = _enforced_amounts(rows, feed)
     measures = {"read": f"sum({COPIES})", "distinct": "count(*)"}
@@ -76,7 +78,7 @@ def load_raw_table(rows: DataFrame, feed: Feed, warehouse: Warehouse, date_forma
 
     delivered, loaded = Observation(), Observation()
     survivors = (
-        count_copies(rows, feed.key)
+        count_copies(rows, feed.key, repeats)
         .observe(delivered, *[F.expr(f"{sql} AS {quoted(name)}") for name, sql in measures.items()])
         .where(all_of(_not_negative(enforced)))
         .drop(COPIES)

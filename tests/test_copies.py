@@ -6,7 +6,9 @@ from collections import Counter
 import pytest
 
 from ledgerloom.operators import copies
-from ledgerloom.operators.copies import count_copies, without_copies
+from ledgerloom.operators.copies import count_copies, find_repeats, without_copies
+from ledgerloom.plans import onboarding
+from ledgerloom.plans.extract import extract
 from ledgerloom.plans.onboarding import onboard
 from ledgerloom.sources.tables import small_frame
 from tests.support import assert_rows, write_delivery
@@ -37,3 +39,38 @@ def test_onboarding_shuffles_whole_rows_only_where_their_id_repeats(warehouse, t
     assert 0 < moved("shuffleBytesWritten") < len(text) / 4
     # The lines, the raw table, staging and the fact each hold all providers.
     assert moved("bytesWritten") < 3 * len(text)
+
+
+@pytest.mark.parametrize("words", [copies.BITMAP_WORDS, 1])
+@pytest.mark.parametrize(
+    "rows, ids, least_id",
+    [
+        pytest.param([], 0, None, id="no rows"),
+        pytest.param([(None, "a"), (None, "a"), (None, None)], 0, None, id="only null ids"),
+        pytest.param([(10, "a"), (9, "a"), (None, "a")], 2, "9", id="no repeats"),
+        pytest.param([(at % 150, "a" if at % 4 else None) for at in range(200)], 150, "0", id="copies and conflicts"),
+    ],
+)
+def test_one_search_gives_the_copies_and_the_ids(spark, monkeypatch, words, rows, ids, least_id):
+    monkeypatch.setattr(copies, "BITMAP_WORDS", words)
+    delivered = small_frame(spark, rows, "id bigint, `a.b` string")
+    repeats = find_repeats(delivered, "id")
+    assert (repeats.ids, repeats.least_id) == (ids, least_id)
+    assert_rows(count_copies(delivered, "id", repeats), [(*row, count) for row, count in Counter(rows).items()])
+
+
+def test_onboarding_loads_the_same_rows_as_an_extract_with_one_more_pass(warehouse, tmp_path, monkeypatch, moved):
+    monkeypatch.setattr(onboarding, "transform", lambda *_: None)
+    lines = [f"{at},2024-03-25,5\n" for at in [*range(2000), 7, 7, "", ""]]
+    expenses = "expense_id,expense_date,amount_usd\n" + "".join(lines)
+    delivery = write_delivery(tmp_path / "in", expenses=expenses, payments="payment_id,payment_date\n")
+
+    extracted = extract(delivery, warehouse).drop("columns_with_nulls").collect()
+    by_extract = moved("recordsRead")
+    report = onboard(delivery, warehouse)
+    by_onboarding = moved("recordsRead") - by_extract
+
+    assert by_onboarding < by_extract + 1.1 * len(lines)
+    assert_rows(warehouse.read("load_report").drop("columns_with_nulls"), extracted)
+    found = report.where("column_name IN ('expense_date', 'payment_date')").select("parsed", "ids", "least_id")
+    assert_rows(found, [(2001, 2000, "0"), (0, 0, None)])
